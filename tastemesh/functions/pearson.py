@@ -15,21 +15,23 @@ MOMENTS = ("shared_count", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
 _NOISE = 1e-12
 
 
-def _terms(x: Column, y: Column) -> dict[str, Column]:
-    return dict(zip(MOMENTS, (F.lit(1), x, y, x * x, y * y, x * y)))
+def _terms(x: str, y: str) -> dict[str, str]:
+    return dict(zip(MOMENTS, ("1", x, y, f"{x} * {x}", f"{y} * {y}", f"{x} * {y}")))
 
 
-def moment_sums(x: Column, y: Column) -> list[Column]:
-    """Aggregates for the ``MOMENTS`` columns; ``x`` and ``y`` may only be null together."""
+def moment_sums(x: str, y: str) -> list[Column]:
+    """Aggregates for the ``MOMENTS`` of two columns, which may only be null together."""
     terms = _terms(x, y)
-    sums = [F.sum(terms[name]).alias(name) for name in MOMENTS[1:]]
+    sums = [F.expr(f"sum({terms[name]}) as {name}") for name in MOMENTS[1:]]
     return [F.count(x).alias("shared_count"), *sums]
 
 
-def moment_terms(x: Column, y: Column) -> dict[str, Column]:
-    """What one co-rating adds to each moment: nothing unless both values are there."""
-    present = x.isNotNull() & y.isNotNull()
-    return {name: F.when(present, term).otherwise(0) for name, term in _terms(x, y).items()}
+def moment_terms(x: str, y: str) -> dict[str, Column]:
+    """What one co-rating adds to each moment: nothing unless both columns have a value."""
+    return {
+        name: F.expr(f"if({x} is null or {y} is null, 0, {term})")
+        for name, term in _terms(x, y).items()
+    }
 
 
 def pearson(constant: float | None, no_overlap: float | None = None) -> Column:
@@ -37,13 +39,14 @@ def pearson(constant: float | None, no_overlap: float | None = None) -> Column:
 
     It is ``no_overlap`` without co-ratings and ``constant`` if either side never varies.
     """
-    n, sum_x, sum_y, sum_xx, sum_yy, sum_xy = map(F.col, MOMENTS)
-    spread_x, noise_x = n * sum_xx - sum_x * sum_x, n * (sum_xx + 1) * _NOISE
-    spread_y, noise_y = n * sum_yy - sum_y * sum_y, n * (sum_yy + 1) * _NOISE
-    covariance = n * sum_xy - sum_x * sum_y
+    spread_x = F.expr("shared_count * sum_xx - sum_x * sum_x")
+    spread_y = F.expr("shared_count * sum_yy - sum_y * sum_y")
+    covariance = F.expr("shared_count * sum_xy - sum_x * sum_y")
+    noise_x = F.expr("shared_count * (sum_xx + 1)") * _NOISE
+    noise_y = F.expr("shared_count * (sum_yy + 1)") * _NOISE
     return (
-        F.when(n.isNull() | (n == 0), F.lit(no_overlap))
-        .when((spread_x <= noise_x) | (spread_y <= noise_y), F.lit(constant))
+        F.when(F.zeroifnull("shared_count") == 0, no_overlap)
+        .when((spread_x <= noise_x) | (spread_y <= noise_y), constant)
         .when(covariance * covariance <= noise_x * noise_y, 0.0)
         .otherwise(covariance / F.sqrt(spread_x * spread_y))
     )

@@ -68,7 +68,7 @@ def fingerprint(*member: Column) -> Column:
     return _words([F.bit_xor(F.xxhash64(F.lit(n), *member)) for n in range(FINGERPRINT_WORDS)])
 
 
-def merge_words(first: Column, second: Column, words: int) -> Column:
+def merge_words(first: str, second: str, words: int) -> Column:
     """Bitmap or fingerprint of the union of two disjoint sets."""
     return _words(_differences(first, second, words))
 
@@ -77,8 +77,8 @@ def _words(values: list[Column]) -> Column:
     return F.struct(*(value.alias(f"word_{n}") for n, value in enumerate(values)))
 
 
-def _differences(first: Column, second: Column, words: int) -> list[Column]:
-    return [first[f"word_{n}"].bitwiseXOR(second[f"word_{n}"]) for n in range(words)]
+def _differences(first: str, second: str, words: int) -> list[Column]:
+    return [F.expr(f"{first}.word_{n} ^ {second}.word_{n}") for n in range(words)]
 
 
 def jaccard(shared: Column) -> Column:
@@ -92,6 +92,6 @@ def may_reach(threshold: float) -> Column:
     Every bit in which two bitmaps differ proves a member that only one set has, so the test
     rules out most unrelated pairs and never a similar one (Sandes et al., "Bitmap Filter", 2020).
     """
-    differences = _differences(F.col("bitmap_1"), F.col("bitmap_2"), BITMAP_WORDS)
+    differences = _differences("bitmap_1", "bitmap_2", BITMAP_WORDS)
     most_shared = (F.col("size_1") + F.col("size_2") - sum(map(F.bit_count, differences))) / 2
     return (jaccard(F.least("size_1", "size_2")) >= threshold) & (jaccard(most_shared) >= threshold)

@@ -16,6 +16,7 @@ from tastemesh.functions.ratings import (
 )
 from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.prepare import distinct_pairs, join_sides, latest_ratings, side_means
+from tastemesh.operators.reports import report
 from tastemesh.sources.workspace import materialize
 
 
@@ -34,18 +35,17 @@ def baseline_errors(
         "user_mean": F.col("user_mean"),
         "business_mean": F.col("business_mean"),
     }
-    report = (
-        F.struct(
-            F.lit(method).alias("method"),
-            F.count("*").alias("row_count"),
-            F.count_if(guess.isNull()).alias("filled_rows"),
-            F.avg(squared_error(clip(F.coalesce(guess, F.lit(default))))).alias("mse"),
-        )
+    lines = (
+        {
+            "method": method,
+            "row_count": F.count("*"),
+            "filled_rows": F.count_if(guess.isNull()),
+            "mse": F.avg(squared_error(clip(F.coalesce(guess, F.lit(default))))),
+        }
         for method, guess in guesses.items()
     )
     rows = join_sides(validation.where(is_usable()), means, "mean")
-    scores = rows.agg(F.array(*report).alias("report")).select(F.inline("report"))
-    return scores.withColumn("rmse", F.sqrt("mse"))
+    return report(rows, lines).withColumn("rmse", F.sqrt("mse"))
 
 
 def predict_cold_from_means(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.ratings import BUSINESS_PAIR, PAIR, is_usable, squared_error
 from tastemesh.operators.prepare import distinct_pairs
+from tastemesh.operators.reports import report
 from tastemesh.operators.skew import lookup
 
 
@@ -19,29 +20,27 @@ def prediction_errors(predictions: DataFrame, actual: DataFrame) -> DataFrame:
     return joined.withColumn("squared_error", F.when(error < 1e-12, 0.0).otherwise(error))
 
 
-def error_metrics(scored: Column | None = None) -> list[Column]:
+def error_metrics(scored: Column | None = None) -> dict[str, Column]:
     """Aggregates ``row_count, mse, rmse`` over all rows, or over those where ``scored`` holds."""
     error = squared_error(F.col("prediction"))
     if scored is not None:
         error = F.when(scored, error)
-    mse = F.avg(error)
-    return [F.count(error).alias("row_count"), mse.alias("mse"), F.sqrt(mse).alias("rmse")]
+    return {"row_count": F.count(error), "mse": F.avg(error), "rmse": F.sqrt(F.avg(error))}
 
 
 def rmse(predictions: DataFrame, actual: DataFrame, warm_only: bool = False) -> DataFrame:
     """One row of :func:`error_metrics`; ``warm_only`` leaves out pairs marked ``is_cold``."""
     metrics = error_metrics(~F.col("is_cold") if warm_only else None)
-    return prediction_errors(predictions, actual).agg(*metrics)
+    return report(prediction_errors(predictions, actual), [metrics])
 
 
 def rmse_with_and_without_cold(predictions: DataFrame, actual: DataFrame) -> DataFrame:
     """:func:`rmse` for both values of ``warm_only``, from one pass."""
-    report = (
-        F.struct(F.lit(warm_only).alias("warm_only"), *error_metrics(scored))
-        for warm_only, scored in ((False, None), (True, ~F.col("is_cold")))
-    )
-    errors = prediction_errors(predictions, actual)
-    return errors.agg(F.array(*report).alias("report")).select(F.inline("report"))
+    lines = [
+        {"warm_only": False, **error_metrics()},
+        {"warm_only": True, **error_metrics(~F.col("is_cold"))},
+    ]
+    return report(prediction_errors(predictions, actual), lines)
 
 
 def rmse_by_activity(
@@ -64,11 +63,11 @@ def error_quantiles(errors: DataFrame, percents: Sequence[int] = (50, 90, 99)) -
     """``pct, row_count, abs_error``, from a sketch that is within 0.01% of each rank."""
     absolute = F.abs(F.col("stars") - F.col("prediction"))
     quantiles = F.percentile_approx(absolute, [percent / 100 for percent in percents])
-    return (
-        errors.agg(F.count("*").alias("row_count"), quantiles.alias("quantiles"))
-        .select("*", F.posexplode(F.lit(list(percents))).alias("index", "pct"))
-        .select("pct", "row_count", F.get("quantiles", "index").alias("abs_error"))
+    lines = (
+        {"pct": percent, "row_count": F.count("*"), "abs_error": F.get(quantiles, n)}
+        for n, percent in enumerate(percents)
     )
+    return report(errors, lines)
 
 
 def _matched(found: DataFrame, truth: DataFrame) -> DataFrame:

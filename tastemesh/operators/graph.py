@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tastemesh.concurrency import concurrently
 from tastemesh.functions.ratings import SIDES
 from tastemesh.operators.prepare import distinct_pairs, one_side
-from tastemesh.operators.profile import degrees, stack_labelled
+from tastemesh.operators.profile import degrees
+from tastemesh.operators.reports import stack_labelled
 from tastemesh.operators.skew import HotKeys
 from tastemesh.sources.workspace import materialize
 

@@ -3,17 +3,48 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh import settings
+from tastemesh.concurrency import concurrently
 from tastemesh.functions.ratings import PAIR, SIDES
 from tastemesh.operators.prepare import distinct_pairs, join_sides, latest_ratings, side_means
 from tastemesh.operators.skew import MAX_HOT_KEYS, HotKeys
 from tastemesh.sources.workspace import materialize
 
 
+@dataclass(frozen=True)
+class Crowd:
+    """The users, or the businesses, with too many ratings for one task.
+
+    Attributes:
+        degrees: by code, highest first.
+        hot: their ids and their codes.
+        dominant: whether pairing their ratings would be more work than pairing all the others'.
+    """
+
+    degrees: dict[int, int]
+    hot: HotKeys
+    dominant: bool
+
+    @classmethod
+    def among(cls, ids: DataFrame, side: str) -> Crowd:
+        spark = ids.sparkSession
+        ids, is_crowded = ids.where(F.col("side") == side), f"degree > {settings.crowd_rows(spark)}"
+        heaviest = (
+            ids.where(is_crowded)
+            .selectExpr("code", "degree", "array(xxhash64(id), xxhash64(code)) as hashes")
+            .orderBy(F.desc("degree"), "code")
+        )
+        outweighs = ids.selectExpr(f"sum(if({is_crowded}, 1D, -1D) * degree * degree) > 0")
+        rows, (dominant,) = concurrently(spark, lambda: heaviest.take(MAX_HOT_KEYS), outweighs.first)
+        hot = HotKeys.of_sizes(spark, {key: row.degree for row in rows for key in row.hashes})
+        return cls({row.code: row.degree for row in rows}, hot, bool(dominant))
+
+
 @dataclass(frozen=True)
 class RatingMatrix:
     """One cell per rated pair, with 64-bit codes for ids. Build it once to predict many times.
@@ -21,16 +52,14 @@ class RatingMatrix:
     Codes sort like the ids they stand for but have gaps, and mean nothing outside this matrix.
 
     Attributes:
-        ids: ``side, id, code, degree, mean``.
+        ids: ``side, id, degree, mean, code``.
         cells: ``user_id, business_id`` as codes, ``stars, user_degree, business_degree``.
-        crowded: per side, the degrees of the crowded codes, highest first.
-        hot: the crowded ids and their codes.
+        crowds: by side.
     """
 
     ids: DataFrame
     cells: DataFrame
-    crowded: dict[str, dict[int, int]]
-    hot: HotKeys
+    crowds: dict[str, Crowd]
 
     @classmethod
     def of(cls, train: DataFrame | RatingMatrix) -> RatingMatrix:
@@ -49,37 +78,34 @@ class RatingMatrix:
         ratings = materialize(ratings)
         in_order = side_means(ratings).orderBy("id", "side")
         ids = materialize(in_order.withColumn("code", F.monotonically_increasing_id()))
-        crowded, hot = _find_crowded(ids)
-        cells = join_sides(ratings, ids, "code", "degree", how="inner", hot=hot).select(
-            *(F.col(f"{side}_code").alias(f"{side}_id") for side in SIDES),
+        searches = (partial(Crowd.among, ids, side) for side in SIDES)
+        users, businesses = concurrently(ids.sparkSession, *searches)
+        hot = users.hot | businesses.hot
+        cells = join_sides(ratings, ids, "code", "degree", how="inner", hot=hot).selectExpr(
+            "user_code as user_id",
+            "business_code as business_id",
             "stars",
             "user_degree",
             "business_degree",
         )
-        return cls(ids, materialize(cells), crowded, hot)
+        return cls(ids, materialize(cells), {"user": users, "business": businesses})
 
     @property
     def spark(self) -> SparkSession:
         return self.cells.sparkSession
 
-    def decode(self, rows: DataFrame, **sides: str) -> DataFrame:
-        """Turn codes back into ids in the named columns, each given with its side."""
+    @property
+    def hot(self) -> HotKeys:
+        return self.crowds["user"].hot | self.crowds["business"].hot
+
+    def decode(self, rows: DataFrame, hot: HotKeys | None = None, **sides: str) -> DataFrame:
+        """Turn codes back into ids in the named columns, each given with its side.
+
+        ``hot`` is for rows whose crowded codes are not just those of the matrix.
+        """
         order = rows.columns
         for column, side in sides.items():
             entries = self.ids.where(F.col("side") == side).select("code", "id").toDF(column, "_id")
-            rows = self.hot.join(rows, entries, column).drop(column).withColumnRenamed("_id", column)
+            rows = (hot or self.crowds[side].hot).join(rows, entries, column)
+            rows = rows.drop(column).withColumnRenamed("_id", column)
         return rows.select(*order)
-
-
-def _find_crowded(ids: DataFrame) -> tuple[dict[str, dict[int, int]], HotKeys]:
-    spark = ids.sparkSession
-    above = ids.where(F.col("degree") > settings.crowd_rows(spark)).select(
-        "side", "code", "degree", F.array(F.xxhash64("id"), F.xxhash64("code")).alias("hashes")
-    )
-    users, businesses = (
-        above.where(F.col("side") == side).orderBy(F.desc("degree"), "code").limit(MAX_HOT_KEYS)
-        for side in SIDES
-    )
-    found = sorted(users.union(businesses).collect(), key=lambda row: (-row.degree, row.code))
-    crowded = {side: {row.code: row.degree for row in found if row.side == side} for side in SIDES}
-    return crowded, HotKeys.of_sizes(spark, {key: row.degree for row in found for key in row.hashes})

@@ -7,7 +7,7 @@ other users. The prediction is the weighted mean of the user's stars for the bes
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,14 +46,15 @@ class Neighbourhood:
 
     def with_sizes(self, rows: DataFrame, available: Column) -> DataFrame:
         """Repeat rows for each ``k`` and add ``size``, the number of neighbours to keep."""
-        if self.k is None:
-            size = F.floor(available * self.fraction + 1e-9)
-            return rows.withColumns({"k": F.lit(0), "size": size})
-        return self.with_k(rows).withColumn("size", F.least("k", available))
+        share = F.floor(available * self.fraction + 1e-9)
+        size = share if self.k is None else F.least("k", available)
+        return self.with_k(rows).withColumn("size", size)
 
     def with_k(self, rows: DataFrame) -> DataFrame:
-        several = isinstance(self.k, Sequence)
-        return rows.withColumn("k", F.explode(F.lit(list(self.k))) if several else F.lit(self.k or 0))
+        """Repeat rows for each ``k``; it is 0 where a fraction is kept."""
+        if isinstance(self.k, Sequence):
+            return rows.withColumn("k", F.explode(F.lit(list(self.k))))
+        return rows.withColumn("k", F.lit(self.k or 0))
 
 
 TOP_HALF = Neighbourhood()
@@ -86,7 +87,7 @@ def answer_item_based(
         .when(F.col("prediction").isNull(), "no_weight")
         .otherwise("neighbours")
     )
-    raw = requests.transform(neighbourhood.with_k).answer(averages, also_on=["k"])
+    raw = replace(requests, rows=neighbourhood.with_k(requests.rows)).answer(averages, ["k"])
     raw = raw.withColumns({"basis": basis, "neighbour_count": F.zeroifnull("neighbour_count")})
     columns = BREAKDOWN if neighbourhood.k is None else [*BREAKDOWN, "k"]
     return clip_predictions(fill_cold_start(raw, default)).select(*columns)
@@ -95,7 +96,8 @@ def answer_item_based(
 def item_weights(train: DataFrame | RatingMatrix, pairs: DataFrame) -> DataFrame:
     """:func:`item_pearson` of every business that each warm pair's user has rated."""
     requests = Requests.of(train, pairs).where("not is_cold")
-    return requests.decode(item_pearson(item_corating_stats(requests)).drop("user_degree"), **_SIDES)
+    weights = item_pearson(item_corating_stats(requests)).drop("user_degree")
+    return requests.matrix.decode(weights, requests.hot, **_SIDES)
 
 
 def item_neighbours(
@@ -103,8 +105,10 @@ def item_neighbours(
 ) -> DataFrame:
     """The businesses that each warm pair's prediction rests on, by ``neighbour_rank``."""
     requests = Requests.of(train, pairs).where("not is_cold")
-    columns = [*PAIR, "neighbour_rank", "neighbour_id", "weight", "neighbour_stars"]
-    return requests.decode(_chosen_neighbours(requests, neighbourhood).select(*columns), **_SIDES)
+    chosen = _chosen_neighbours(requests, neighbourhood).select(
+        *PAIR, "neighbour_rank", "neighbour_id", "weight", "neighbour_stars"
+    )
+    return requests.matrix.decode(chosen, requests.hot, **_SIDES)
 
 
 def item_corating_stats(requests: Requests) -> DataFrame:
@@ -114,20 +118,20 @@ def item_corating_stats(requests: Requests) -> DataFrame:
     subtracted from their own rows.
     """
     histories = requests.histories()
-    rated_targets = requests.rows.where("known_stars is not null").select("business_id").distinct()
-    with_itself = requests.hot.join(requests.matrix.cells, rated_targets, "business_id", "left_semi")
+    rated = requests.rows.where("known_stars is not null").select("business_id").distinct()
+    with_itself = requests.hot.join(requests.matrix.cells, rated, "business_id", "left_semi")
     moments = (
         requests.common_raters(histories)
         .union(with_itself.select("business_id", "business_id", "user_id", "stars", "stars"))
         .groupBy(*LINK)
-        .agg(*moment_sums(F.col("low_stars"), F.col("high_stars")))
+        .agg(*moment_sums("low_stars", "high_stars"))
     )
-    if requests.crowded_links:
+    if requests.hot_links is None:
         linked = lookup(histories, moments, LINK, "left")
     else:
         linked = histories.join(moments, LINK, "left")
     sums = ("shared_count", *by_end("sum_x", "sum_y"), *by_end("sum_xx", "sum_yy"), "sum_xy")
-    own = moment_terms(F.col("known_stars"), F.col("own_stars"))
+    own = moment_terms("known_stars", "own_stars")
     return linked.select(
         *PAIR,
         "user_degree",
@@ -178,7 +182,7 @@ def _best_first() -> list[Column]:
 
 def _chosen_neighbours(requests: Requests, neighbourhood: Neighbourhood) -> DataFrame:
     limit = settings.group_rows(requests.matrix.spark)
-    any_large = max(requests.matrix.crowded["user"].values(), default=0) > limit
+    any_large = max(requests.matrix.crowds["user"].degrees.values(), default=0) > limit
     large = F.col("user_degree") > limit if any_large else None
     return top_neighbours(item_pearson(item_corating_stats(requests)), neighbourhood, large)
 
@@ -198,7 +202,7 @@ def _averages_of_prolific(requests: Requests, neighbourhood: Neighbourhood) -> D
     stats = (
         coratings_via_raters(requests)
         .groupBy(*PAIR, F.col("other_id").alias("neighbour_id"))
-        .agg(*moment_sums(F.col("target_stars"), F.col("other_stars")))
+        .agg(*moment_sums("target_stars", "other_stars"))
     )
     weight, stranger = tie_safe(F.col("weight")), tie_safe(F.lit(NO_OVERLAP_WEIGHT))
     listed = materialize(item_pearson(stats).where(weight != stranger))
@@ -206,13 +210,13 @@ def _averages_of_prolific(requests: Requests, neighbourhood: Neighbourhood) -> D
 
     pair = Window.partitionBy(*PAIR)
     strangers = F.col("user_degree") - F.count("weight").over(pair)
-    not_positive = F.count_if(F.col("weight") <= 0).over(pair)
+    ruled_out = F.count_if(F.col("weight") <= 0).over(pair) if neighbourhood.positive_only else 0
     rank = F.row_number().over(pair.orderBy(*_best_first()))
     rows = requests.rows.join(listed, PAIR, "left").withColumns(
         {
             "strangers": strangers,
             "ahead": F.count_if(weight > stranger).over(pair),
-            "available": F.col("user_degree") - (not_positive if neighbourhood.positive_only else 0),
+            "available": F.col("user_degree") - ruled_out,
             "rank": rank + F.when(weight < stranger, strangers).otherwise(0),
             "strangers_before": F.col("place") - F.row_number().over(pair.orderBy("place")),
         }

@@ -24,7 +24,7 @@ def split_off_prolific(requests: Requests) -> tuple[Requests, Requests | None]:
     They are told apart only if crowded users would otherwise cause most of the work.
     """
     matrix, degree = requests.matrix, F.col("user_degree")
-    if not matrix.crowded["user"]:
+    if not matrix.crowds["user"].dominant:
         return requests, None
     is_crowded = degree > settings.crowd_rows(matrix.spark)
     excess = requests.rows.agg(F.sum(F.when(is_crowded, degree).otherwise(-degree))).first()[0]

@@ -2,12 +2,13 @@
 
 Both methods need the same evidence for a user and a target business: the *other* businesses of
 that user, and the *raters* who rated both the target and such another business. Finding it through
-pairs of businesses means that the raters of a popular business are never paired with each other.
+these *links* between two businesses means that the raters of a popular business are never paired
+with each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -18,10 +19,10 @@ from tastemesh.concurrency import concurrently
 from tastemesh.functions.ratings import PAIR, SIDES
 from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.prepare import distinct_pairs, join_sides
-from tastemesh.operators.skew import HotKeys, pair_up, tiled_join
+from tastemesh.operators.skew import NO_HOT_KEYS, HotKeys, pair_up, suffixed, tiled_join
 from tastemesh.sources.workspace import materialize
 
-# A pair of businesses, whichever of the two is the target.
+# The two businesses of a link, whichever of them is the target.
 LINK = ["low", "high"]
 
 
@@ -41,115 +42,106 @@ class Requests:
 
     @classmethod
     def of(cls, train: DataFrame | RatingMatrix, pairs: DataFrame) -> Requests:
-        matrix, (asked, asked_hot) = concurrently(
-            pairs.sparkSession, lambda: RatingMatrix.of(train), lambda: _distinct_with_hot(pairs)
+        matrix, asked, asked_hot = concurrently(
+            pairs.sparkSession,
+            lambda: RatingMatrix.of(train),
+            lambda: materialize(distinct_pairs(pairs)),
+            lambda: HotKeys.of(pairs.dropna(subset=PAIR), *PAIR),
         )
-        found = join_sides(asked, matrix.ids, "code", "degree", "mean", hot=asked_hot)
-        coded = found.withColumnsRenamed(
+        coded = join_sides(asked, matrix.ids, "code", "degree", "mean", hot=asked_hot)
+        coded = coded.withColumnsRenamed(
             {f"{side}_id": f"asked_{side}" for side in SIDES}
             | {f"{side}_code": f"{side}_id" for side in SIDES}
         )
-        is_cold = F.col("user_id").isNull() | F.col("business_id").isNull()
-        known = matrix.cells.select(*PAIR, F.col("stars").alias("known_stars"))
-        # Cold rows match nothing, and would all go to one task if only their null codes were hashed.
-        spread = F.when(is_cold, F.xxhash64("asked_user", "asked_business")).otherwise(0)
-        rows = materialize(
-            coded.withColumns({"is_cold": is_cold, "spread": spread})
-            .join(known.withColumn("spread", F.lit(0)), [*PAIR, "spread"], "left")
-            .drop("spread")
+        # Cold rows match nothing. Hashed by their null codes alone, they would fill one task.
+        coded = coded.selectExpr(
+            "*",
+            "user_id is null or business_id is null as is_cold",
+            "if(is_cold, xxhash64(asked_user, asked_business), 0) as spread",
         )
-        already_split = asked_hot.parts.keys() <= matrix.hot.parts.keys()
-        return cls(matrix, rows, matrix.hot if already_split else matrix.hot | HotKeys.of(rows, *PAIR))
+        known = matrix.cells.selectExpr(*PAIR, "stars as known_stars", "0L as spread")
+        rows = materialize(coded.join(known, [*PAIR, "spread"], "left").drop("spread"))
+        is_covered = asked_hot | matrix.hot == matrix.hot
+        return cls(matrix, rows, matrix.hot if is_covered else matrix.hot | HotKeys.of(rows, *PAIR))
 
     def where(self, condition: Column | str) -> Requests:
         return replace(self, rows=self.rows.where(condition))
 
-    def transform(self, change: Callable[[DataFrame], DataFrame]) -> Requests:
-        return replace(self, rows=change(self.rows))
-
-    def decode(self, rows: DataFrame, **sides: str) -> DataFrame:
-        """:meth:`RatingMatrix.decode` for rows that derive from these requests."""
-        return replace(self.matrix, hot=self.hot).decode(rows, **sides)
+    def described(self) -> DataFrame:
+        """The rows under their own ids instead of codes."""
+        return self.rows.drop(*PAIR).withColumnsRenamed({f"asked_{s}": f"{s}_id" for s in SIDES})
 
     def answer(self, evidence: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
-        """Every request under its own ids, with its row of ``evidence`` if it has one."""
+        """:meth:`described`, with each request's row of ``evidence`` if it has one."""
         warm = self.rows.where("not is_cold").join(evidence, [*PAIR, *also_on], "left")
         answered = warm.unionByName(self.rows.where("is_cold"), allowMissingColumns=True)
         return replace(self, rows=answered).described()
 
-    def described(self) -> DataFrame:
-        """The rows under their own ids instead of codes."""
-        return self.rows.drop(*PAIR).withColumnsRenamed({f"asked_{s}": f"{s}_id" for s in SIDES})
-
     @property
-    def crowded_links(self) -> bool:
-        """Whether one link can have a crowd of requests or raters. It takes two crowded ends."""
-        return len(self.matrix.crowded["business"]) > 1 or self.hot is not self.matrix.hot
+    def hot_links(self) -> HotKeys | None:
+        """No keys if no link can be crowded, for that takes two crowded ends; else unknown."""
+        at_most_one = len(self.matrix.crowds["business"].degrees) <= 1
+        return NO_HOT_KEYS if at_most_one and self.hot == self.matrix.hot else None
 
     def histories(self) -> DataFrame:
         """Each request with every business of its user: ``other_id, own_stars`` and their link."""
+        users = self.matrix.crowds["user"]
         asked = self.rows.select(*PAIR, "user_degree", "business_degree", "known_stars")
-        rated = self.matrix.cells.select("user_id", "business_id", "stars", "business_degree")
-        rated = rated.toDF("user_id", "other_id", "own_stars", "other_degree")
-        crowded = bool(self.matrix.crowded["user"]) or self.hot is not self.matrix.hot
-        ends = ("business_id", "other_id")
-        link = {"low": F.least(*ends), "high": F.greatest(*ends)}
-        return tiled_join(asked, rated, "user_id", crowded).withColumns(link)
+        rated = self.matrix.cells.select(*PAIR, "stars", "business_degree")
+        return tiled_join(
+            asked,
+            rated.toDF("user_id", "other_id", "own_stars", "other_degree"),
+            "user_id",
+            None if users.dominant or self.hot != self.matrix.hot else users.hot,
+        ).selectExpr(
+            "*", "least(business_id, other_id) as low", "greatest(business_id, other_id) as high"
+        )
 
     def common_raters(self, histories: DataFrame) -> DataFrame:
         """``low, high, rater_id, low_stars, high_stars`` for at least the links of ``histories``.
 
-        An ordinary rater's businesses are paired with the targets among them. A crowded rater has
-        too many such pairs, and is looked up for each link instead.
+        A rater's businesses are paired with the targets among them. Where crowded raters would
+        cause most of these pairs, they are looked up for each link instead.
         """
-        cells = self.matrix.cells
-        if not self.matrix.crowded["user"]:
-            return _as_links(self._pair_targets(cells))
+        cells, users = self.matrix.cells, self.matrix.crowds["user"]
+        if not users.dominant:
+            return self._pair_with_targets(cells, users.hot)
         is_crowded = F.col("user_degree") > settings.crowd_rows(self.matrix.spark)
-        paired = self._pair_targets(cells.where(~is_crowded))
-        return _as_links(paired).union(_as_links(self._look_up(cells.where(is_crowded), histories)))
+        paired = self._pair_with_targets(cells.where(~is_crowded), NO_HOT_KEYS)
+        return paired.union(self._look_up(cells.where(is_crowded), histories))
 
-    def _pair_targets(self, cells: DataFrame) -> DataFrame:
-        targets = self.rows.select("business_id").distinct().withColumn("is_target", F.lit(True))
+    def _pair_with_targets(self, cells: DataFrame, hot_users: HotKeys) -> DataFrame:
+        targets = materialize(self.rows.selectExpr("business_id", "true as is_target").distinct())
         marked = self.hot.join(cells.select(*PAIR, "stars"), targets, "business_id", "left")
-        once = F.col("is_target_2").isNull() | (F.col("business_id_1") < F.col("business_id_2"))
-        return pair_up(marked.where("is_target"), marked, "user_id", crowded=False).where(once)
+        meetings = pair_up(marked.where("is_target"), marked, "user_id", hot_users)
+        return _as_links(meetings.where("is_target_2 is null or business_id_1 < business_id_2"))
 
     def _look_up(self, cells: DataFrame, histories: DataFrame) -> DataFrame:
-        target, other = F.col("business_id"), F.col("other_id")
-        target_is_smaller = F.expr("(business_degree, business_id) < (other_degree, other_id)")
-        links = histories.where(target != other).select(
-            F.when(target_is_smaller, target).otherwise(other).alias("business_id_1"),
-            F.when(target_is_smaller, other).otherwise(target).alias("business_id_2"),
+        """Walk the raters of each link's less rated end, and look for them at the other."""
+        links = histories.where("business_id != other_id").selectExpr(
+            "if(business_degree = other_degree, low, "
+            "   if(business_degree < other_degree, business_id, other_id)) as business_id_1",
+            "if(business_id_1 = low, high, low) as business_id_2",
         )
-        first, second = (
-            cells.select(*PAIR, "stars").toDF("user_id", f"business_id_{end}", f"stars_{end}")
-            for end in "12"
-        )
-        raters = tiled_join(links.distinct(), first, "business_id_1", self.crowded_links)
-        return raters.join(second, ["user_id", "business_id_2"])
-
-
-def _distinct_with_hot(pairs: DataFrame) -> tuple[DataFrame, HotKeys]:
-    asked = materialize(distinct_pairs(pairs))
-    return asked, HotKeys.of(asked, *PAIR)
+        rated = cells.select(*PAIR, "stars")
+        first, second = suffixed(rated, "_1", "user_id"), suffixed(rated, "_2", "user_id")
+        raters = tiled_join(links.distinct(), first, "business_id_1", self.hot_links)
+        return _as_links(raters.join(second, ["user_id", "business_id_2"]))
 
 
 def _as_links(meetings: DataFrame) -> DataFrame:
-    ascending = F.col("business_id_1") < F.col("business_id_2")
-    return meetings.select(
-        F.least("business_id_1", "business_id_2").alias("low"),
-        F.greatest("business_id_1", "business_id_2").alias("high"),
-        F.col("user_id").alias("rater_id"),
-        F.when(ascending, F.col("stars_1")).otherwise(F.col("stars_2")).alias("low_stars"),
-        F.when(ascending, F.col("stars_2")).otherwise(F.col("stars_1")).alias("high_stars"),
+    return meetings.selectExpr(
+        "least(business_id_1, business_id_2) as low",
+        "greatest(business_id_1, business_id_2) as high",
+        "user_id as rater_id",
+        "if(business_id_1 < business_id_2, stars_1, stars_2) as low_stars",
+        "if(business_id_1 < business_id_2, stars_2, stars_1) as high_stars",
     )
 
 
 def by_end(low: str, high: str) -> tuple[Column, Column]:
     """Of two columns about the ends of a link, the one about the target and the other one."""
-    target_is_low = F.col("business_id") == F.col("low")
     return (
-        F.when(target_is_low, F.col(low)).otherwise(F.col(high)),
-        F.when(target_is_low, F.col(high)).otherwise(F.col(low)),
+        F.expr(f"if(business_id = low, {low}, {high})"),
+        F.expr(f"if(business_id = low, {high}, {low})"),
     )

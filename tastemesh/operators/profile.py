@@ -3,25 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.ratings import MAX_STARS, MIN_STARS, PAIR, has_ids
 from tastemesh.operators.prepare import by_side, distinct_pairs
+from tastemesh.operators.reports import report, stack_labelled
 from tastemesh.sources.lines import HEADER, OK
 
 # 2^14 registers give a distinct count a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
-def stack_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """All rows of like tables, each preceded by its table's name in the column ``label``."""
-    labelled = (table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
-    return reduce(DataFrame.unionByName, labelled)
-
-
 def matrix_summary(ratings: DataFrame) -> DataFrame:
     """One row: all rows, the exact numbers of users, businesses and pairs, and the sparsity."""
     pairs = ratings.groupBy(*PAIR).agg(F.count("*").alias("rows"))
@@ -104,13 +98,12 @@ def audit_rating_files(files: Mapping[str, DataFrame]) -> DataFrame:
         )
         accepted = pair["accepted_lines"] > 0
         per_file.append(
-            F.struct(
-                F.lit(name).alias("file_name"),
-                *(F.zeroifnull(F.sum(pair[kind])).alias(kind) for kind in line_kinds),
-                F.count_if(accepted).alias("distinct_pairs"),
-                F.count_if(pair["conflicting"]).alias("conflicting_pairs"),
-                F.count_if(accepted & (files_with_pair > 1)).alias("shared_pairs"),
-            )
+            {
+                "file_name": name,
+                **{kind: F.zeroifnull(F.sum(pair[kind])) for kind in line_kinds},
+                "distinct_pairs": F.count_if(accepted),
+                "conflicting_pairs": F.count_if(pair["conflicting"]),
+                "shared_pairs": F.count_if(accepted & (files_with_pair > 1)),
+            }
         )
-    pairs = stack_labelled(files, "file_name").groupBy(*PAIR).agg(*per_pair)
-    return pairs.agg(F.array(*per_file).alias("files")).select(F.inline("files"))
+    return report(stack_labelled(files, "file_name").groupBy(*PAIR).agg(*per_pair), per_file)

@@ -55,7 +55,7 @@ def rank_rows(
     if large is None:
         return rows.withColumns(in_window)
     rows = materialize(rows)
-    in_ranges = running_totals(rows.where(large), group, order, **{name: F.lit(1)})
+    in_ranges = _rank_in_ranges(rows.where(large), group, order, name)
     return rows.where(~large).withColumns(in_window).unionByName(in_ranges)
 
 
@@ -72,5 +72,10 @@ def top_per_group(
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         ranked = rows.withColumn(name, position)
     else:
-        ranked = running_totals(rows, group, order, **{name: F.lit(1)}).drop("group_size")
+        ranked = _rank_in_ranges(rows, group, order, name).drop("group_size")
     return ranked.where(F.col(name) <= k)
+
+
+def _rank_in_ranges(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
+    ranked = running_totals(rows, group, order, **{name: F.lit(1)})
+    return ranked.withColumn(name, F.col(name).cast("int"))

@@ -16,13 +16,14 @@ from tastemesh.functions.sketches import may_reach
 from tastemesh.operators.similarity.copies import both_ways
 from tastemesh.operators.similarity.family import (
     SIZED_PAIR,
+    SMALLER_FIRST,
     SetFamily,
     check_threshold,
     name_pair,
     set_edges,
     sketch_sets,
 )
-from tastemesh.operators.skew import HotKeys, pair_up
+from tastemesh.operators.skew import NO_HOT_KEYS, HotKeys, pair_up
 from tastemesh.sources.workspace import materialize
 
 
@@ -52,16 +53,14 @@ def rare_member_candidates(
     larger = materialize(_early_members(family, popular, threshold))
     # A partner at least as large has to share a greater part of a set, so fewer members will do.
     smaller = larger.where(_is_early(2 * threshold / (1 + threshold), threshold))
+    hot = None if popular else NO_HOT_KEYS
     if family.focused:
-        from_smaller = pair_up(smaller.where("focus"), larger, "member", bool(popular))
-        from_larger = pair_up(
-            smaller.where("not focus"), larger.where("focus"), "member", bool(popular)
+        meetings = pair_up(smaller.where("focus"), larger, "member", hot).unionByName(
+            pair_up(smaller.where("not focus"), larger.where("focus"), "member", hot)
         )
-        meetings = from_smaller.unionByName(from_larger)
     else:
-        meetings = pair_up(smaller, larger, "member", bool(popular))
-    in_order = F.expr("size_1 < size_2 or size_1 = size_2 and set_id_1 < set_id_2")
-    meetings = meetings.where(in_order & may_reach(threshold))
+        meetings = pair_up(smaller, larger, "member", hot)
+    meetings = meetings.where(SMALLER_FIRST).where(may_reach(threshold))
     return (
         (meetings if also is None else meetings.where(also))
         .groupBy(*SIZED_PAIR)
@@ -91,7 +90,7 @@ def _early_members(family: SetFamily, popular: HotKeys, threshold: float) -> Dat
     """The early members of each set. A set too large to sort in a task offers all of its own."""
     popularity = family.edges.groupBy("member").agg(F.count("*").alias("popularity"))
     rows = popular.join(family.edges, popularity, "member")
-    rows = family.hot.join(rows, family.sets.drop("fingerprint", "signature"), "set_id")
+    rows = family.hot.join(rows, family.outlines, "set_id")
     too_large = F.col("size") > settings.group_rows(rows.sparkSession)
     within_set = Window.partitionBy("set_id", F.when(too_large, F.col("member")))
     position = F.row_number().over(within_set.orderBy("popularity", "member"))

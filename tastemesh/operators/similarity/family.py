@@ -27,6 +27,7 @@ from tastemesh.operators.skew import HotKeys, suffixed, tiled_join
 from tastemesh.sources.workspace import materialize
 
 SIZED_PAIR = [*SET_PAIR, "size_1", "size_2"]
+SMALLER_FIRST = "size_1 < size_2 or size_1 = size_2 and set_id_1 < set_id_2"
 
 
 def set_edges(
@@ -36,24 +37,32 @@ def set_edges(
     return rows.select(set_column, member_column).toDF("set_id", "member").dropna().distinct()
 
 
-def sketch_sets(edges: DataFrame, banding: Banding | None = None) -> DataFrame:
-    """``set_id, size, bitmap, fingerprint`` and, given a banding, ``signature``."""
+def sketch_sets(
+    edges: DataFrame, banding: Banding | None = None, hot: HotKeys | None = None
+) -> DataFrame:
+    """``set_id, size, bitmap, fingerprint`` and, given a banding, ``signature``.
+
+    Signing reads the edges twice unless the ``hot`` sets are given.
+    """
+    members = edges.withColumn("member_hash", F.xxhash64("member"))
     sketches = [
         F.count("*").alias("size"),
         parity_bitmap(F.col("member_hash")).alias("bitmap"),
         fingerprint(F.col("member")).alias("fingerprint"),
     ]
     if banding:
+        # A partial signature is twenty times the size of an edge, so it is the edges that move.
+        members = (HotKeys.of(edges, "set_id") if hot is None else hot).cluster(members, "set_id")
         sketches.append(minhash("member_hash", banding.num_hashes, banding.seed).alias("signature"))
-    return edges.withColumn("member_hash", F.xxhash64("member")).groupBy("set_id").agg(*sketches)
+    return members.groupBy("set_id").agg(*sketches)
 
 
 def grow_sketches(stored: DataFrame, added: DataFrame) -> DataFrame:
     """Merge sketches of newly ``added`` members into the ``stored`` ones of the same sets."""
     merged = {
         "size": F.col("size") + F.col("size_old"),
-        "bitmap": merge_words(F.col("bitmap"), F.col("bitmap_old"), BITMAP_WORDS),
-        "fingerprint": merge_words(F.col("fingerprint"), F.col("fingerprint_old"), FINGERPRINT_WORDS),
+        "bitmap": merge_words("bitmap", "bitmap_old", BITMAP_WORDS),
+        "fingerprint": merge_words("fingerprint", "fingerprint_old", FINGERPRINT_WORDS),
     }
     if "signature" in added.columns:
         merged["signature"] = F.zip_with("signature", "signature_old", lambda a, b: F.least(a, b))
@@ -103,6 +112,11 @@ class SetFamily:
     def focused(self) -> bool:
         return "focus" in self.sets.columns
 
+    @property
+    def outlines(self) -> DataFrame:
+        """The narrow columns of ``sets``, which travel with a set through the candidate joins."""
+        return self.sets.drop("fingerprint", "signature")
+
     def verify(self, candidates: DataFrame, threshold: float) -> DataFrame:
         """``set_id_1, set_id_2, shared, similarity`` of the candidates that reach the threshold.
 

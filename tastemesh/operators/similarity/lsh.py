@@ -17,6 +17,7 @@ from tastemesh.operators.similarity.copies import SET_PAIR, Copies
 from tastemesh.operators.similarity.exact import rare_member_candidates
 from tastemesh.operators.similarity.family import (
     SIZED_PAIR,
+    SMALLER_FIRST,
     SetFamily,
     attach_to_pairs,
     check_threshold,
@@ -24,7 +25,7 @@ from tastemesh.operators.similarity.family import (
     set_edges,
     sketch_sets,
 )
-from tastemesh.operators.skew import HotKeys, pair_up
+from tastemesh.operators.skew import NO_HOT_KEYS, HotKeys, pair_up
 from tastemesh.sources.workspace import materialize
 
 DEFAULT_BANDING = Banding()
@@ -37,7 +38,8 @@ def minhash_signatures(
     member_column: str = "user_id",
 ) -> DataFrame:
     """Each set with its ``size`` and ``signature``."""
-    sketches = sketch_sets(set_edges(rows, set_column, member_column), banding)
+    edges = set_edges(rows, set_column, member_column)
+    sketches = sketch_sets(edges, banding, HotKeys.of(rows, set_column))
     return sketches.select(F.col("set_id").alias(set_column), "size", "signature")
 
 
@@ -71,13 +73,29 @@ def lsh_buckets(bands: DataFrame, set_column: str = "business_id") -> DataFrame:
     )
 
 
+def shared_buckets(entries: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """The entries that are not alone in their ``bucket``, with its size; and the crowded buckets.
+
+    Nearly all entries are alone, so what is left is small. If entries have a ``focus``, buckets
+    without one in focus go as well.
+    """
+    wanted = F.bool_or("focus") if "focus" in entries.columns else F.lit(True)
+    sizes = materialize(
+        entries.groupBy("bucket")
+        .agg(F.when(wanted, F.count("*")).alias("bucket_size"))
+        .where("bucket_size > 1")
+    )
+    hot = HotKeys.of_counts(sizes, "bucket_size", "bucket")
+    return materialize(hot.join(entries, sizes, "bucket")), hot
+
+
 def collisions(bands: DataFrame, *carried: Column | str) -> DataFrame:
     """One row for every band in which two sets agree, smaller ``set_id`` first."""
     # A band's first value tells apart the rare buckets that share a number.
-    key = [bucket_of().alias("bucket"), F.col("band_key")[0].alias("first_value")]
-    entries = bands.select(*key, "set_id", *carried)
-    meetings = pair_up(entries, entries, ["bucket", "first_value"])
-    return meetings.where(F.col("set_id_1") < F.col("set_id_2"))
+    check = F.col("band_key")[0].alias("check")
+    entries, hot = shared_buckets(bands.select(bucket_of().alias("bucket"), check, "set_id", *carried))
+    meetings = pair_up(entries, entries, "bucket", hot)
+    return meetings.where("set_id_1 < set_id_2 and check_1 ^ check_2 = 0")
 
 
 def candidate_pairs(
@@ -128,33 +146,21 @@ def hashed_pairs(family: SetFamily, banding: Banding, threshold: float) -> DataF
     paired off: its sets are searched by their rare members, which finds the same similar pairs.
     """
     check_threshold(threshold)
-    entries = lsh_bands(family.sets, banding).select(
-        bucket_of().alias("bucket"), *family.sets.drop("fingerprint", "signature").columns
-    )
-    hot = HotKeys.of(entries, "bucket")
-    if not hot:
-        return family.verify(_bucket_candidates(entries, family.focused, threshold), threshold)
-
-    sizes = entries.groupBy("bucket").count()
-    crowded = materialize(sizes.where(F.col("count") > settings.crowd_rows(entries.sparkSession)))
-    roomy = hot.join(entries, crowded, "bucket", "left_anti")
-    crowds = (
-        hot.join(entries, crowded, "bucket", "left_semi")
-        .groupBy("set_id")
-        .agg(F.collect_list("bucket").alias("buckets"))
-    )
-    in_crowds = replace(family, sets=family.sets.join(crowds, "set_id"))
-    candidates = _bucket_candidates(roomy, family.focused, threshold).unionByName(
-        rare_member_candidates(in_crowds, threshold, F.arrays_overlap("buckets_1", "buckets_2"))
+    bands = lsh_bands(family.sets, banding)
+    entries, hot = shared_buckets(bands.select(bucket_of().alias("bucket"), *family.outlines.columns))
+    is_crowded = F.col("bucket_size") > settings.crowd_rows(entries.sparkSession)
+    roomy = entries.where(~is_crowded)
+    candidates = (
+        pair_up(roomy, roomy, "bucket", NO_HOT_KEYS)
+        .where("focus_1 or focus_2" if family.focused else "true")
+        .where(SMALLER_FIRST)
+        .where(may_reach(threshold))
+        .select(*SIZED_PAIR)
     )
+    if hot:
+        buckets = F.collect_list("bucket").alias("buckets")
+        crowds = materialize(entries.where(is_crowded).groupBy(*family.outlines.columns).agg(buckets))
+        share_one = F.arrays_overlap("buckets_1", "buckets_2")
+        in_crowds = rare_member_candidates(replace(family, sets=crowds), threshold, share_one)
+        candidates = candidates.unionByName(in_crowds)
     return family.verify(candidates.distinct(), threshold)
-
-
-def _bucket_candidates(entries: DataFrame, focused: bool, threshold: float) -> DataFrame:
-    """Sized pairs from buckets of bounded size, the smaller set first."""
-    in_order = F.expr("size_1 < size_2 or size_1 = size_2 and set_id_1 < set_id_2")
-    if focused:
-        entries = entries.join(entries.where("focus").select("bucket"), "bucket", "left_semi")
-        in_order &= F.col("focus_1") | F.col("focus_2")
-    meetings = pair_up(entries, entries, "bucket", crowded=False)
-    return meetings.where(in_order & may_reach(threshold)).select(*SIZED_PAIR).distinct()

@@ -1,8 +1,9 @@
 """Overlaps between sets for searches that have no high threshold to prune by.
 
-Sets meet through their ordinary members. The most popular members, the *hubs*, are not joined on:
-each set carries its stars for them in a few columns, and a pair that has met reads its shared hubs
-from there. Each search then decides which pairs that share nothing but hubs it needs.
+Sets meet through their ordinary members. Members popular enough to cause most of the meetings, the
+*hubs*, are not joined on: each set carries its stars for them in a few columns, and a pair that has
+met reads its shared hubs from there. Each search then decides which of the pairs that share nothing
+but hubs it needs.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.ranking import top_per_group
 from tastemesh.operators.similarity.copies import Copies
 from tastemesh.operators.similarity.family import SIZED_PAIR
-from tastemesh.operators.skew import pair_up
+from tastemesh.operators.skew import NO_HOT_KEYS, HotKeys, pair_up
 from tastemesh.sources.workspace import materialize
 
 # Crowded members beyond this number are joined on like ordinary ones, in tiles.
@@ -34,13 +35,13 @@ class Overlaps:
         cells: ``set_id, member, stars, size`` and the set's stars for each hub, ``hub_<n>``.
         copies: the sets that are left out because identical ones, stars included, are there.
         hubs: the hubs' codes, most popular first.
-        crowded: whether an ordinary member is crowded too.
+        hot: the crowded members, if some of them are ordinary ones.
     """
 
     cells: DataFrame
     copies: Copies
     hubs: list[int]
-    crowded: bool
+    hot: HotKeys
 
     @classmethod
     def of(cls, matrix: RatingMatrix, side: str, min_size: int = 1, keep: int = 1) -> Overlaps:
@@ -54,7 +55,8 @@ class Overlaps:
         identity = fingerprint(F.col("member"), F.col("stars")).alias("fingerprint")
         copies = Copies.find(cells.groupBy("set_id", "size").agg(identity), keep=keep)
         cells = copies.thin(cells, "set_id")
-        hubs = list(matrix.crowded[other])[:MAX_HUBS]
+        crowd = matrix.crowds[other]
+        hubs = list(crowd.degrees)[:MAX_HUBS] if crowd.dominant else []
         if hubs:
             stars = (
                 F.max(F.when(F.col("member") == hub, F.col("stars"))).alias(f"hub_{n}")
@@ -62,7 +64,7 @@ class Overlaps:
             )
             carried = cells.where(F.col("member").isin(hubs)).groupBy("set_id").agg(*stars)
             cells = materialize(matrix.hot.join(cells, carried, "set_id", "left"))
-        return cls(cells, copies, hubs, len(matrix.crowded[other]) > len(hubs))
+        return cls(cells, copies, hubs, crowd.hot if len(crowd.degrees) > len(hubs) else NO_HOT_KEYS)
 
     @property
     def hub_columns(self) -> list[str]:
@@ -76,7 +78,7 @@ class Overlaps:
         """
         is_hub = F.col("member").isin(self.hubs)
         ordinary = self.cells.where(~is_hub)
-        meetings = pair_up(ordinary, ordinary, "member", self.crowded)
+        meetings = pair_up(ordinary, ordinary, "member", self.hot)
         # Meetings on a hub only introduce a pair, so they bring no stars of their own.
         on_hub = self.cells.where(is_hub).withColumn("stars", F.lit(None).cast("double"))
         if shared_hubs is not None and shared_hubs <= len(self.hubs):
@@ -100,11 +102,11 @@ class Overlaps:
 
     def _sum_up(self, meetings: DataFrame) -> DataFrame:
         carried = [f"{hub}_{end}" for hub in self.hub_columns for end in "12"]
-        on_hubs = [moment_terms(F.col(f"{hub}_1"), F.col(f"{hub}_2")) for hub in self.hub_columns]
+        on_hubs = [moment_terms(f"{hub}_1", f"{hub}_2") for hub in self.hub_columns]
         hub_sums = {name: sum((terms[name] for terms in on_hubs), F.lit(0)) for name in MOMENTS}
         return (
             meetings.groupBy(*SIZED_PAIR, *carried)
-            .agg(*moment_sums(F.col("stars_1"), F.col("stars_2")))
+            .agg(*moment_sums("stars_1", "stars_2"))
             .select(
                 *SIZED_PAIR,
                 hub_sums["shared_count"].alias("hub_count"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.matrix import RatingMatrix
+from tastemesh.operators.reports import report, total_where
 from tastemesh.operators.similarity.copies import SET_PAIR, both_ways
 from tastemesh.operators.similarity.overlap import Overlaps
 from tastemesh.operators.skew import lookup, pair_up
@@ -40,18 +41,15 @@ def threshold_profile(ratings: DataFrame, percents: Sequence[int]) -> DataFrame:
     businesses = ends.groupBy("set_id_1").agg(
         F.max("pct").alias("pct"), F.max("copies_1").alias("business_count")
     )
-    report = (
-        F.struct(
-            F.lit(percent).alias("threshold_pct"),
-            *(
-                F.zeroifnull(F.sum(F.when(F.col("pct") >= percent, F.col(name)))).alias(name)
-                for name in ("pair_count", "business_count")
-            ),
-        )
+    lines = (
+        {
+            "threshold_pct": percent,
+            "pair_count": total_where(F.col("pct") >= percent, "pair_count"),
+            "business_count": total_where(F.col("pct") >= percent, "business_count"),
+        }
         for percent in percents
     )
-    counts = pairs.unionByName(businesses, allowMissingColumns=True)
-    return counts.agg(F.array(*report).alias("report")).select(F.inline("report"))
+    return report(pairs.unionByName(businesses, allowMissingColumns=True), lines)
 
 
 def _pct(shared: str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.concurrency import concurrently
 from tastemesh.functions.sketches import Banding
+from tastemesh.operators.reports import report, total_where
 from tastemesh.operators.similarity.copies import SET_PAIR
 from tastemesh.operators.similarity.exact import exact_pairs
 from tastemesh.operators.similarity.family import SetFamily
@@ -66,25 +67,23 @@ def banding_sweep(
         lambda: exact_pairs(family, threshold),
         lambda: materialize(_layout_collisions(family.sets, bandings)),
     )
-    similarity = F.col("similarity")
-    report = []
+    similarity, lines = F.col("similarity"), []
     for index, banding in enumerate(bandings):
         by_position = F.when(_is_identical(), True).otherwise(F.col(f"layout_{index}"))
-        expected = F.sum(F.col("pair_count") * banding.collision_chance(similarity))
-        for sorted_keys, collides in ((True, by_position.isNotNull()), (False, by_position)):
-            report.append(
-                F.struct(
-                    F.lit(banding.bands).alias("bands"),
-                    F.lit(banding.rows).alias("rows_per_band"),
-                    F.lit(sorted_keys).alias("sorted_keys"),
-                    _pairs(collides).alias("candidate_pairs"),
-                    _pairs(similarity.isNotNull()).alias("exact_pairs"),
-                    _pairs(collides & similarity.isNotNull()).alias("found_pairs"),
-                    F.zeroifnull(expected).alias("expected_pairs"),
-                )
-            )
-    pairs = family.copies.weigh(candidates.join(exact, SET_PAIR, "full"))
-    return pairs.agg(F.array(*report).alias("report")).select(F.inline("report"))
+        expected = F.col("pair_count") * banding.collision_chance(similarity)
+        lines += [
+            {
+                "bands": banding.bands,
+                "rows_per_band": banding.rows,
+                "sorted_keys": sorted_keys,
+                "candidate_pairs": _pairs(collides),
+                "exact_pairs": _pairs(similarity.isNotNull()),
+                "found_pairs": _pairs(collides & similarity.isNotNull()),
+                "expected_pairs": total_where(similarity.isNotNull(), expected),
+            }
+            for sorted_keys, collides in ((True, by_position.isNotNull()), (False, by_position))
+        ]
+    return report(family.copies.weigh(candidates.join(exact, SET_PAIR, "full")), lines)
 
 
 def _layout_collisions(sets: DataFrame, bandings: Sequence[Banding]) -> DataFrame:
@@ -109,4 +108,4 @@ def _is_identical() -> Column:
 
 
 def _pairs(condition: Column) -> Column:
-    return F.zeroifnull(F.sum(F.when(condition, F.col("pair_count"))))
+    return total_where(condition, "pair_count")

@@ -22,35 +22,25 @@ MAX_HOT_KEYS = 4_096
 Key = str | Sequence[str]
 
 
-def _names(key: Key) -> list[str]:
-    return [key] if isinstance(key, str) else list(key)
-
-
-def _hash(key: Key) -> Column:
-    return F.xxhash64(*_names(key))
-
-
 @dataclass(frozen=True)
 class HotKeys:
-    """The number of parts to split each crowded key into, by the key's hash."""
+    """The number of parts to split each crowded key into, by the key's ``xxhash64``."""
 
     parts: Mapping[int, int] = field(default_factory=dict)
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: Key) -> HotKeys:
         """Find the crowded values of all ``keys`` in one pass over their columns."""
-        hashes = rows.select(F.explode(F.array(*map(_hash, keys))).alias("key_hash"))
-        return cls._heaviest(hashes.groupBy("key_hash").count())
+        return cls._heaviest(rows.select(_each_hash(keys)).groupBy("key_hash").count())
 
     @classmethod
     def of_counts(cls, counts: DataFrame, count: str, *keys: Key) -> HotKeys:
         """Read the crowded values off a table that has already counted them."""
-        key_hash = F.explode(F.array(*map(_hash, keys))).alias("key_hash")
-        return cls._heaviest(counts.select(key_hash, F.col(count).alias("count")))
+        return cls._heaviest(counts.select(_each_hash(keys), F.col(count).alias("count")))
 
     @classmethod
     def of_sizes(cls, spark: SparkSession, sizes: Mapping[int, int]) -> HotKeys:
-        """From the row counts of crowded keys, by their ``xxhash64``."""
+        """From the row counts of crowded keys, by their hash."""
         crowd, most = settings.crowd_rows(spark), _most_parts(spark)
         return cls({key: min(math.ceil(size / crowd), most) for key, size in sizes.items()})
 
@@ -60,8 +50,8 @@ class HotKeys:
         crowded = counts.where(F.col("count") > settings.crowd_rows(spark))
         return cls.of_sizes(spark, dict(crowded.orderBy(F.desc("count")).take(MAX_HOT_KEYS)))
 
-    def __len__(self) -> int:
-        return len(self.parts)
+    def __bool__(self) -> bool:
+        return bool(self.parts)
 
     def __or__(self, other: HotKeys) -> HotKeys:
         larger = {key: max(n, self.parts.get(key, 1)) for key, n in other.parts.items()}
@@ -71,11 +61,19 @@ class HotKeys:
         """Join many ``rows`` to a ``table`` with few rows per key; inner or any left join."""
         if not self:
             return rows.join(table, _names(key), how)
-        scattered, repeated = self._scatter(rows, key, "_part"), self._repeat(table, key, "_part")
+        scattered, repeated = self.scatter(rows, key, "_part"), self.repeat(table, key, "_part")
         return scattered.join(repeated, [*_names(key), "_part"], how).drop("_part")
 
-    def _scatter(self, rows: DataFrame, key: Key, part: str) -> DataFrame:
-        """Send each row to one part of its key.
+    def cluster(self, rows: DataFrame, key: Key) -> DataFrame:
+        """Bring the rows of each key, or of each part of a crowded key, into one task."""
+        tasks = settings.work_partitions(rows.sparkSession)
+        if not self:
+            return rows.repartition(tasks, *_names(key))
+        scattered = self.scatter(rows, key, "_part")
+        return scattered.repartition(tasks, *_names(key), "_part").drop("_part")
+
+    def scatter(self, rows: DataFrame, key: Key, name: str) -> DataFrame:
+        """Give each row one part of its key, in the column ``name``.
 
         A retried task must choose the same part again, so the choice hashes the row and leaves
         out floating-point columns, whose last digits can depend on the order of summation.
@@ -86,26 +84,24 @@ class HotKeys:
             if isinstance(column.dataType, AtomicType)
             and not isinstance(column.dataType, DoubleType | FloatType)
         ]
-        chosen = F.pmod(F.xxhash64(*stable), self._parts_of(key)).cast("int")
-        return rows.withColumn(part, F.when(self._contains(key), chosen).otherwise(0))
+        part = f"int(pmod({_hash_sql(stable)}, {self._parts_sql(key)}))"
+        return rows.withColumn(name, F.expr(f"if({self._is_hot_sql(key)}, {part}, 0)"))
 
-    def _repeat(self, rows: DataFrame, key: Key, part: str) -> DataFrame:
-        """Send each row to every part of its key."""
-        every = F.sequence(F.lit(0), self._parts_of(key) - 1)
-        parts = F.when(self._contains(key), every).otherwise(F.array(F.lit(0)))
-        return rows.withColumn(part, F.explode(parts))
+    def repeat(self, rows: DataFrame, key: Key, name: str) -> DataFrame:
+        """Repeat each row for every part of its key, in the column ``name``."""
+        parts = f"if({self._is_hot_sql(key)}, sequence(0, {self._parts_sql(key)} - 1), array(0))"
+        return rows.withColumn(name, F.expr(f"explode({parts})"))
 
-    def _contains(self, key: Key) -> Column:
-        return _hash(key).isin(*self.parts)
+    # SQL text carries thousands of literals to Spark in one call, where columns take one each.
+    def _is_hot_sql(self, key: Key) -> str:
+        return f"{_hash_sql(key)} in ({', '.join(f'{hashed}L' for hashed in self.parts)})"
 
-    def _parts_of(self, key: Key) -> Column:
-        entries = ", ".join(f"{key_hash}L, {parts}" for key_hash, parts in self.parts.items())
-        return F.expr(f"map({entries})")[_hash(key)]
+    def _parts_sql(self, key: Key) -> str:
+        entries = ", ".join(f"{hashed}L, {parts}" for hashed, parts in self.parts.items())
+        return f"map({entries})[{_hash_sql(key)}]"
 
 
-def _most_parts(spark: SparkSession) -> int:
-    """Enough parts for hashing to spread one key evenly over all tasks."""
-    return 8 * settings.work_partitions(spark)
+NO_HOT_KEYS = HotKeys()
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Key, how: str = "inner") -> DataFrame:
@@ -113,37 +109,52 @@ def lookup(rows: DataFrame, table: DataFrame, key: Key, how: str = "inner") -> D
     return HotKeys.of(rows, key).join(rows, table, key, how)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: Key, crowded: bool = True) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: Key, hot: HotKeys | None = None
+) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 
     The matches of a crowded key form a rectangle, which is cut into tiles for different tasks.
-    Finding such keys reads both sides once more; ``crowded=False`` says that there are none.
+    Unless such keys are given as ``hot``, both sides are read once more to find them.
     """
-    left_hot, right_hot = _plan_tiles(left, right, key) if crowded else (HotKeys(), HotKeys())
+    spark = left.sparkSession
+    if hot is None:
+        left_hot, right_hot = _plan_tiles(left, right, key)
+    else:
+        side = math.isqrt(_most_parts(spark))
+        left_hot = right_hot = HotKeys({hashed: min(n, side) for hashed, n in hot.parts.items()})
     tile = []
     if left_hot:
-        left, right = left_hot._scatter(left, key, "_row"), left_hot._repeat(right, key, "_row")
+        left, right = left_hot.scatter(left, key, "_row"), left_hot.repeat(right, key, "_row")
         tile.append("_row")
     if right_hot:
-        left, right = right_hot._repeat(left, key, "_col"), right_hot._scatter(right, key, "_col")
+        left, right = right_hot.repeat(left, key, "_col"), right_hot.scatter(right, key, "_col")
         tile.append("_col")
-    on = [*_names(key), *tile]
-    tasks = settings.work_partitions(left.sparkSession)
+    on, tasks = [*_names(key), *tile], settings.work_partitions(spark)
     left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
     return left.join(right.hint("merge"), on).drop(*tile)
 
 
+def pair_up(first: DataFrame, second: DataFrame, key: Key, hot: HotKeys | None = None) -> DataFrame:
+    """:func:`tiled_join` of two like tables; their other columns end in ``_1`` and ``_2``."""
+    return tiled_join(suffixed(first, "_1", key), suffixed(second, "_2", key), key, hot)
+
+
+def suffixed(rows: DataFrame, suffix: str, keep: Key = ()) -> DataFrame:
+    """Append ``suffix`` to every column name but those in ``keep``."""
+    return rows.toDF(*(name if name in _names(keep) else name + suffix for name in rows.columns))
+
+
 def _plan_tiles(left: DataFrame, right: DataFrame, key: Key) -> tuple[HotKeys, HotKeys]:
     """Choose near-square tiles, which repeat the fewest rows for their number."""
     crowd, most = settings.crowd_rows(left.sparkSession), _most_parts(left.sparkSession)
-    key_hash, is_left = _hash(key).alias("key_hash"), F.col("is_left")
     counts = (
-        left.select(key_hash, F.lit(True).alias("is_left"))
-        .union(right.select(key_hash, F.lit(False)))
+        left.selectExpr(f"{_hash_sql(key)} as key_hash", "1 as height", "0 as width")
+        .union(right.selectExpr(_hash_sql(key), "0", "1"))
         .groupBy("key_hash")
-        .agg(F.count_if(is_left).alias("height"), F.count_if(~is_left).alias("width"))
-        .where(F.greatest("height", "width") > crowd)
-        .orderBy(((F.col("height") + 1.0) * (F.col("width") + 1.0)).desc())
+        .agg(F.sum("height").alias("height"), F.sum("width").alias("width"))
+        .where(f"greatest(height, width) > {crowd}")
+        .orderBy(F.expr("(height + 1D) * (width + 1D)").desc())
     )
     left_parts, right_parts = {}, {}
     for hashed, height, width in counts.take(MAX_HOT_KEYS):
@@ -154,11 +165,18 @@ def _plan_tiles(left: DataFrame, right: DataFrame, key: Key) -> tuple[HotKeys, H
     return HotKeys(left_parts), HotKeys(right_parts)
 
 
-def suffixed(rows: DataFrame, suffix: str, keep: Key = ()) -> DataFrame:
-    """Append ``suffix`` to every column name but those in ``keep``."""
-    return rows.toDF(*(name if name in _names(keep) else name + suffix for name in rows.columns))
+def _most_parts(spark: SparkSession) -> int:
+    """Enough parts for hashing to spread one key evenly over all tasks."""
+    return 8 * settings.work_partitions(spark)
 
 
-def pair_up(first: DataFrame, second: DataFrame, key: Key, crowded: bool = True) -> DataFrame:
-    """:func:`tiled_join` of two like tables; their other columns end in ``_1`` and ``_2``."""
-    return tiled_join(suffixed(first, "_1", key), suffixed(second, "_2", key), key, crowded)
+def _names(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _hash_sql(key: Key) -> str:
+    return f"xxhash64({', '.join('`' + name.replace('`', '``') + '`' for name in _names(key))})"
+
+
+def _each_hash(keys: Sequence[Key]) -> Column:
+    return F.expr(f"explode(array({', '.join(map(_hash_sql, keys))}))").alias("key_hash")

@@ -13,7 +13,7 @@ from tastemesh.operators.neighbourhood.item_based import answer_item_based, pred
 from tastemesh.operators.neighbourhood.requests import Requests
 from tastemesh.operators.neighbourhood.user_based import answer_user_based, predict_user_based
 from tastemesh.operators.prepare import one_side
-from tastemesh.operators.profile import stack_labelled
+from tastemesh.operators.reports import stack_labelled
 from tastemesh.sources.catalog import train, validation
 
 
