@@ -1 +1,44 @@
 """Set similarity and rating prediction over large user-business tables, on Spark."""
+
+from tastemesh.functions.sketches import Banding
+from tastemesh.jobs.predict import run_prediction_job
+from tastemesh.jobs.similar import run_similarity_job
+from tastemesh.operators.evaluation import pair_errors, precision_recall, prediction_errors, rmse
+from tastemesh.operators.factors.model import AlsSettings, FactorModel, score_als
+from tastemesh.operators.factors.recommend import recommend_als
+from tastemesh.operators.factors.training import fit_als, predict_als
+from tastemesh.operators.matrix import RatingMatrix
+from tastemesh.operators.neighbourhood.item_based import Neighbourhood, predict_item_based
+from tastemesh.operators.neighbourhood.user_based import predict_user_based
+from tastemesh.operators.similarity.exact import exact_similar_items
+from tastemesh.operators.similarity.lsh import similar_items
+from tastemesh.sources.csv_output import write_predictions, write_similar_pairs
+from tastemesh.sources.lines import read_pairs, read_ratings
+from tastemesh.sources.workspace import scratch_scope
+
+__all__ = [
+    "AlsSettings",
+    "Banding",
+    "FactorModel",
+    "Neighbourhood",
+    "RatingMatrix",
+    "exact_similar_items",
+    "fit_als",
+    "pair_errors",
+    "precision_recall",
+    "predict_als",
+    "predict_item_based",
+    "predict_user_based",
+    "prediction_errors",
+    "read_pairs",
+    "read_ratings",
+    "recommend_als",
+    "rmse",
+    "run_prediction_job",
+    "run_similarity_job",
+    "score_als",
+    "scratch_scope",
+    "similar_items",
+    "write_predictions",
+    "write_similar_pairs",
+]

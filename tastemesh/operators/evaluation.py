@@ -87,15 +87,20 @@ def pair_errors(found: DataFrame, truth: DataFrame) -> DataFrame:
 
 def precision_recall(found: DataFrame, truth: DataFrame) -> DataFrame:
     """One row with the counts of right and wrong pairs, the precision and the recall."""
-    is_found, is_true = F.col("is_found"), F.col("is_true")
-    right = F.count_if(is_found & is_true)
-    return _matched(found, truth).agg(
-        right.alias("true_positives"),
-        F.count_if(~is_true).alias("false_positives"),
-        F.count_if(~is_found).alias("false_negatives"),
-        F.try_divide(right, F.count_if(is_found)).alias("pair_precision"),
-        F.try_divide(right, F.count_if(is_true)).alias("pair_recall"),
-    )
+    right = F.expr("count_if(is_found and is_true)")
+    scores = pair_scores(right, F.count_if("is_found"), F.count_if("is_true"))
+    return report(_matched(found, truth), [scores])
+
+
+def pair_scores(right: Column, found: Column, true: Column) -> dict[str, Column]:
+    """The columns of :func:`precision_recall`, from the three counts that define them."""
+    return {
+        "true_positives": right,
+        "false_positives": found - right,
+        "false_negatives": true - right,
+        "pair_precision": F.try_divide(right, found),
+        "pair_recall": F.try_divide(right, true),
+    }
 
 
 def list_precision_recall(lists: DataFrame, train: DataFrame, later: DataFrame) -> DataFrame:

@@ -11,19 +11,22 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.ratings import PAIR, is_usable
 from tastemesh.functions.vectors import dot, norm
 from tastemesh.operators.factors.model import FactorModel
+from tastemesh.operators.prepare import distinct_pairs
 from tastemesh.operators.ranking import top_per_group
 from tastemesh.operators.skew import tiled_join
 from tastemesh.sources.workspace import materialize
 
 MAX_CONES = 64
-_GRID_STEPS = 24
-_GROWTH = 8
+LIST_COLUMNS = ["user_id", "list_rank", "business_id", "score", "user_factors", "business_factors"]
+
+_FIRST_GRID_STEPS = 24
+_DEPTH_GROWTH = 16
 
 
 def recommend_als(
@@ -31,81 +34,92 @@ def recommend_als(
 ) -> DataFrame:
     """Each user's ``k`` best businesses among those they have no usable rating of.
 
-    Columns: ``user_id, list_rank, business_id, score, user_factors, business_factors``. No business
-    left off a list scores more than ``tolerance`` above the list's last.
+    No business left off a list scores more than ``tolerance`` above the list's last.
     """
     rank = model.settings.rank
     businesses, waiting = model.side("business"), model.side("user")
     business_count = businesses.count()
-    rated = train.where(is_usable()).select(*PAIR)
-    depth, steps, finished = 3 * k, _GRID_STEPS, []
+    rated = distinct_pairs(train.where(is_usable()))
+    best_unseen = norm(F.col("user_factors"), rank) * F.col("lowest_ceiling")
+    settles_list = (F.col("list_rank") == k) & (F.col("score") + tolerance >= best_unseen)
+
+    depth, steps, finished = 3 * k, _FIRST_GRID_STEPS, []
     while True:
         users, cones = _group_into_cones(waiting, rank, steps)
-        candidates = (
-            tiled_join(users, _shortlists(businesses, cones, rank, depth), "cone")
-            .join(rated, PAIR, "left_anti")
-            .withColumn("score", dot(F.col("user_factors"), F.col("business_factors"), rank))
-        )
-        lists = top_per_group(candidates, ["user_id"], [F.desc("score"), "business_id"], k, "list_rank")
+        lists = _best_of(users, _shortlists(businesses, cones, rank, depth), rated, rank, k)
         if depth >= business_count:
             finished.append(lists)
             break
         lists = materialize(lists)
-        best_unseen = norm(F.col("user_factors"), rank) * F.col("lowest_ceiling")
-        settled = lists.where((F.col("list_rank") == k) & (F.col("score") + tolerance >= best_unseen))
-        waiting = materialize(waiting.join(settled, "user_id", "left_anti"))
+        waiting = materialize(waiting.join(lists.where(settles_list), "user_id", "left_anti"))
         finished.append(lists.join(waiting, "user_id", "left_anti"))
         if waiting.isEmpty():
             break
-        depth, steps = depth * _GROWTH, steps * 2
-    columns = ["user_id", "list_rank", "business_id", "score", "user_factors", "business_factors"]
-    return reduce(DataFrame.union, (lists.select(*columns) for lists in finished))
+        depth, steps = depth * _DEPTH_GROWTH, steps * 2
+    return reduce(DataFrame.union, (lists.select(*LIST_COLUMNS) for lists in finished))
 
 
 def _group_into_cones(users: DataFrame, rank: int, steps: int) -> tuple[DataFrame, Column]:
-    """Users with their ``cone``, and an array of ``cone, axis, spread`` with the angle in radians.
+    """Users with the ``cone`` of the nearest axis, and an array of ``cone, axis, spread``.
 
-    The axes are the most common directions on a grid, and each user joins the nearest.
+    A cone's spread is the widest angle between its axis and one of its users.
     """
     vector = F.col("user_factors")
-    cell = F.array(*(F.rint(F.try_divide(vector[n] * steps, norm(vector, rank))) for n in range(rank)))
-    common = (
-        users.groupBy(cell.alias("cell"))
+    axes = F.lit(_common_directions(users, rank, steps))
+    along_each = F.transform(
+        axes, lambda axis, n: F.struct(dot(vector, axis, rank).alias("along"), n.alias("cone"))
+    )
+    nearest = users.withColumn("nearest", F.array_max(along_each))
+    placed = materialize(nearest.select(*users.columns, "nearest.*"))
+    widest = placed.groupBy("cone").agg(F.max(_angle(F.col("along"), norm(vector, rank))))
+    cones = [
+        F.struct(F.lit(n).alias("cone"), axes[n].alias("axis"), F.lit(spread).alias("spread"))
+        for n, spread in widest.take(MAX_CONES) or [(0, 0.0)]
+    ]
+    return placed.drop("along"), F.array(*cones)
+
+
+def _common_directions(users: DataFrame, rank: int, steps: int) -> list[list[float]]:
+    """Unit vectors through the fullest cells of a grid over the users' directions."""
+    vector, cell = F.col("user_factors"), F.col("cell")
+    on_grid = F.transform(vector, lambda x: F.rint(F.try_divide(x * steps, norm(vector, rank))))
+    fullest = (
+        users.groupBy(on_grid.alias("cell"))
         .count()
-        .where(norm(F.col("cell"), rank) > 0)
+        .where(norm(cell, rank) > 0)
         .orderBy(F.desc("count"), "cell")
-        .select(F.transform("cell", lambda value: value / norm(F.col("cell"), rank)))
+        .select(F.transform(cell, lambda x: x / norm(cell, rank)))
     )
-    axes = [row[0] for row in common.take(MAX_CONES)] or [[rank**-0.5] * rank]
-    nearest = F.array_max(
-        F.transform(
-            F.lit(axes),
-            lambda axis, n: F.struct(dot(vector, axis, rank).alias("along"), n.alias("cone")),
-        )
-    )
-    placed = materialize(users.select("*", nearest.alias("nearest")).select(*users.columns, "nearest.*"))
-    spreads = placed.groupBy("cone").agg(F.max(_angle(F.col("along"), norm(vector, rank))))
-    spread_of = dict(spreads.take(MAX_CONES))
-    cones = (
-        F.struct(F.lit(n).alias("cone"), F.lit(axis).alias("axis"), F.lit(spread_of.get(n, 0.0)).alias("spread"))
-        for n, axis in enumerate(axes)
-    )
-    return placed.drop("along"), F.array(*cones)
+    return [row[0] for row in fullest.take(MAX_CONES)] or [[rank**-0.5] * rank]
 
 
 def _angle(along: Column, length: Column) -> Column:
-    """Angle between an axis and a vector of this length, given its component along the axis."""
+    """Angle between an axis and a vector, from its length and its component along the axis.
+
+    A vector of length 0 scores the same in every direction, and counts as lying on the axis.
+    """
     return F.acos(F.greatest(F.least(F.try_divide(along, length), F.lit(1.0)), F.lit(-1.0)))
 
 
 def _shortlists(businesses: DataFrame, cones: Column, rank: int, depth: int) -> DataFrame:
     """Per cone, the ``depth`` businesses with the highest ceilings, and the lowest of these."""
     vector = F.col("business_factors")
-    length = norm(vector, rank)
-    outside = F.greatest(_angle(dot(vector, F.col("axis"), rank), length) - F.col("spread"), F.lit(0.0))
+    off_axis = _angle(dot(vector, F.col("axis"), rank), norm(vector, rank))
+    ceiling = norm(vector, rank) * F.cos(F.greatest(off_axis - F.col("spread"), F.lit(0.0)))
     ceilings = businesses.select("*", F.inline(cones)).select(
-        "cone", *businesses.columns, (length * F.cos(outside)).alias("ceiling")
+        "cone", *businesses.columns, ceiling.alias("ceiling")
+    )
+    order = [F.desc("ceiling"), "business_id"]
+    heads = materialize(top_per_group(ceilings, ["cone"], order, depth, "position"))
+    lowest = heads.groupBy("cone").agg(F.min("ceiling").alias("lowest_ceiling"))
+    # There are at most MAX_CONES such rows.
+    return heads.drop("ceiling", "position").join(F.broadcast(lowest), "cone")
+
+
+def _best_of(users: DataFrame, listed: DataFrame, rated: DataFrame, rank: int, k: int) -> DataFrame:
+    candidates = (
+        tiled_join(users, listed, "cone")
+        .join(rated, PAIR, "left_anti")
+        .withColumn("score", dot(F.col("user_factors"), F.col("business_factors"), rank))
     )
-    heads = top_per_group(ceilings, ["cone"], [F.desc("ceiling"), "business_id"], depth, "position")
-    lowest = F.min("ceiling").over(Window.partitionBy("cone"))
-    return materialize(heads.select("cone", *businesses.columns, lowest.alias("lowest_ceiling")))
+    return top_per_group(candidates, ["user_id"], [F.desc("score"), "business_id"], k, "list_rank")

@@ -51,8 +51,10 @@ def winning_events(current: DataFrame, feed: DataFrame) -> DataFrame:
     """
     event = F.struct("rated_at", "event_id", "stars")
     latest = feed.where(is_usable()).groupBy(*PAIR).agg(F.max(event).alias("event"))
+    # Narrowing the table first lets a small feed be matched by a scan, without a shuffle.
+    held = current.join(latest, PAIR, "left_semi").select(*PAIR, event.alias("held"))
     return (
-        latest.join(current.select(*PAIR, event.alias("held")), PAIR, "left")
+        latest.join(held, PAIR, "left")
         .where(F.col("held").isNull() | (F.col("event") > F.col("held")))
         .select(*PAIR, "event.stars", "event.rated_at", "event.event_id")
     )
@@ -115,8 +117,8 @@ def group_members(
     their repeats. ``member_count`` covers all of a key's pages.
     """
     rows = rows.dropna(subset=[key, member])
-    entries = rows.select(key, member, order_by) if order_by else rows.select(key, member).distinct()
-    numbered = running_totals(entries, [key], [order_by or member], position=F.lit(1))
+    rows = rows.select(key, member, order_by) if order_by else rows.select(key, member).distinct()
+    numbered = running_totals(rows, [key], [order_by or member], position=F.lit(1))
     page_no = F.floor((F.col("position") - 1) / page_size).cast("int")
     return numbered.groupBy(key, page_no.alias("page_no")).agg(
         F.sort_array(F.collect_list(F.struct("position", member)))[member].alias("members"),

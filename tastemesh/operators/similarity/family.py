@@ -67,7 +67,8 @@ def grow_sketches(stored: DataFrame, added: DataFrame) -> DataFrame:
     if "signature" in added.columns:
         merged["signature"] = F.zip_with("signature", "signature_old", lambda a, b: F.least(a, b))
     is_new = F.col("size_old").isNull()
-    return added.join(suffixed(stored, "_old", "set_id"), "set_id", "left").select(
+    old = suffixed(stored.join(added, "set_id", "left_semi"), "_old", "set_id")
+    return added.join(old, "set_id", "left").select(
         "set_id",
         *(F.when(is_new, F.col(name)).otherwise(both).alias(name) for name, both in merged.items()),
     )
@@ -123,7 +124,7 @@ class SetFamily:
         The result is in terms of representatives and includes the pairs within their groups.
         """
         similar = (
-            count_shared(materialize(candidates), self.edges)
+            count_shared(materialize(candidates), self.edges, self.hot)
             .where(F.col("similarity") >= threshold)
             .withColumns(smaller_id_first())
             .select(*SET_PAIR, "shared", "similarity")
@@ -132,7 +133,7 @@ class SetFamily:
         return similar.union(identical.select(*SET_PAIR, "size", F.lit(1.0)))
 
 
-def count_shared(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+def count_shared(pairs: DataFrame, edges: DataFrame, hot: HotKeys) -> DataFrame:
     """Add ``shared`` and ``similarity`` to distinct pairs with ``size_1`` and ``size_2``.
 
     Each member of the smaller set is looked up in the larger one, so a pair costs as much as its
@@ -141,10 +142,15 @@ def count_shared(pairs: DataFrame, edges: DataFrame) -> DataFrame:
     first_is_smaller = F.col("size_1") <= F.col("size_2")
     smaller = F.when(first_is_smaller, F.col("set_id_1")).otherwise(F.col("set_id_2"))
     larger = F.when(first_is_smaller, F.col("set_id_2")).otherwise(F.col("set_id_1"))
-    members = tiled_join(pairs.select(*SIZED_PAIR, smaller.alias("set_id")), edges, "set_id")
+    walked, probed = (
+        hot.join(edges, pairs.select(chosen.alias("set_id")).distinct(), "set_id", "left_semi")
+        for chosen in (smaller, larger)
+    )
+    walks = pairs.select(*SIZED_PAIR, smaller.alias("set_id"))
     return (
-        members.withColumn("set_id", larger)
-        .join(edges.withColumn("found", F.lit(True)), ["member", "set_id"], "left")
+        tiled_join(walks, walked, "set_id", most_matches=F.least("size_1", "size_2"))
+        .withColumn("set_id", larger)
+        .join(probed.withColumn("found", F.lit(True)), ["member", "set_id"], "left")
         .groupBy(*SIZED_PAIR)
         .agg(F.count("found").alias("shared"))
         .withColumn("similarity", jaccard(F.col("shared")))
@@ -180,7 +186,8 @@ def verify_jaccard(
     """Exact ``shared, total, similarity, is_similar`` of listed pairs whose sets both exist."""
     edges = materialize(set_edges(rows, set_column, member_column))
     sizes = edges.groupBy("set_id").agg(F.count("*").alias("size"))
-    verified = count_shared(materialize(attach_to_pairs(pairs, sizes, set_column)), edges).select(
+    sized = materialize(attach_to_pairs(pairs, sizes, set_column))
+    verified = count_shared(sized, edges, HotKeys.of(edges, "set_id")).select(
         *SET_PAIR,
         "shared",
         (F.col("size_1") + F.col("size_2") - F.col("shared")).alias("total"),

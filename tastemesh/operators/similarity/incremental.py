@@ -11,10 +11,12 @@ from tastemesh.functions.sketches import Banding
 from tastemesh.operators.similarity.copies import SET_PAIR
 from tastemesh.operators.similarity.exact import exact_pairs
 from tastemesh.operators.similarity.family import SetFamily, grow_sketches, sketch_sets
-from tastemesh.operators.similarity.lsh import hashed_pairs
+from tastemesh.operators.similarity.lsh import hashed_pairs, sharing_a_bucket
 from tastemesh.operators.skew import HotKeys
 from tastemesh.sources.workspace import materialize
 
+_EDGE = ["set_id", "member"]
+
 
 @dataclass(frozen=True)
 class SimilarityIndex:
@@ -43,13 +45,19 @@ class SimilaritySearch:
         Pairs have ``old_similarity`` and ``similarity``, each null where the pair is not similar.
         Only pairs with an altered set can differ, so only those are sought.
         """
-        added = materialize(edges.join(index.edges, ["set_id", "member"], "left_anti"))
-        grown = materialize(grow_sketches(index.sketches, sketch_sets(added, self.banding)))
-        unchanged = index.sketches.join(grown, "set_id", "left_anti")
+        edges = materialize(edges)
+        # Narrowing a stored table first lets a small delivery be matched without shuffling it.
+        held = index.edges.join(edges, _EDGE, "left_semi")
+        added = materialize(edges.join(held, _EDGE, "left_anti"))
+        growth = materialize(sketch_sets(added, self.banding))
+        grown = materialize(grow_sketches(index.sketches, growth))
+        partners = index.sketches.join(grown, "set_id", "left_anti")
+        if self.banding:
+            partners = materialize(sharing_a_bucket(partners, grown, self.banding))
         sketches = grown.withColumn("focus", F.lit(True)).unionByName(
-            unchanged.withColumn("focus", F.lit(False))
+            partners.withColumn("focus", F.lit(False))
         )
-        now = self._pairs(index.edges.unionByName(added), materialize(sketches))
+        now = self._pairs(index.edges.unionByName(added), sketches)
 
         before = index.pairs.withColumnRenamed("similarity", "old_similarity")
         hot = HotKeys.of(before, *SET_PAIR)

@@ -89,11 +89,19 @@ def shared_buckets(entries: DataFrame) -> tuple[DataFrame, HotKeys]:
     return materialize(hot.join(entries, sizes, "bucket")), hot
 
 
+def sharing_a_bucket(sets: DataFrame, probes: DataFrame, banding: Banding) -> DataFrame:
+    """The signed ``sets`` that agree with one of the signed ``probes`` in some band."""
+    bucket = bucket_of().alias("bucket")
+    probed = materialize(lsh_bands(probes, banding).select(bucket).distinct())
+    entries = lsh_bands(sets, banding).select("set_id", bucket)
+    return sets.join(entries.join(probed, "bucket", "left_semi"), "set_id", "left_semi")
+
+
 def collisions(bands: DataFrame, *carried: Column | str) -> DataFrame:
     """One row for every band in which two sets agree, smaller ``set_id`` first."""
     # A band's first value tells apart the rare buckets that share a number.
-    check = F.col("band_key")[0].alias("check")
-    entries, hot = shared_buckets(bands.select(bucket_of().alias("bucket"), check, "set_id", *carried))
+    key = bucket_of().alias("bucket"), F.col("band_key")[0].alias("check")
+    entries, hot = shared_buckets(bands.select(*key, "set_id", *carried))
     meetings = pair_up(entries, entries, "bucket", hot)
     return meetings.where("set_id_1 < set_id_2 and check_1 ^ check_2 = 0")
 
@@ -146,8 +154,8 @@ def hashed_pairs(family: SetFamily, banding: Banding, threshold: float) -> DataF
     paired off: its sets are searched by their rare members, which finds the same similar pairs.
     """
     check_threshold(threshold)
-    bands = lsh_bands(family.sets, banding)
-    entries, hot = shared_buckets(bands.select(bucket_of().alias("bucket"), *family.outlines.columns))
+    outline, bands = family.outlines.columns, lsh_bands(family.sets, banding)
+    entries, hot = shared_buckets(bands.select(bucket_of().alias("bucket"), *outline))
     is_crowded = F.col("bucket_size") > settings.crowd_rows(entries.sparkSession)
     roomy = entries.where(~is_crowded)
     candidates = (
@@ -159,7 +167,7 @@ def hashed_pairs(family: SetFamily, banding: Banding, threshold: float) -> DataF
     )
     if hot:
         buckets = F.collect_list("bucket").alias("buckets")
-        crowds = materialize(entries.where(is_crowded).groupBy(*family.outlines.columns).agg(buckets))
+        crowds = materialize(entries.where(is_crowded).groupBy(*outline).agg(buckets))
         share_one = F.arrays_overlap("buckets_1", "buckets_2")
         in_crowds = rare_member_candidates(replace(family, sets=crowds), threshold, share_one)
         candidates = candidates.unionByName(in_crowds)

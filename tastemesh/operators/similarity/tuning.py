@@ -1,4 +1,4 @@
-"""What a band layout costs and finds, measured against the exact search."""
+"""Checking a search: the hashed one against the exact one, and that against a supplied list."""
 
 from __future__ import annotations
 
@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.concurrency import concurrently
+from tastemesh.functions.ratings import BUSINESS_PAIR
 from tastemesh.functions.sketches import Banding
+from tastemesh.operators.evaluation import pair_scores
 from tastemesh.operators.reports import report, total_where
-from tastemesh.operators.similarity.copies import SET_PAIR
+from tastemesh.operators.similarity.copies import SET_PAIR, smaller_id_first
 from tastemesh.operators.similarity.exact import exact_pairs
 from tastemesh.operators.similarity.family import SetFamily
 from tastemesh.operators.similarity.lsh import (
@@ -52,6 +54,25 @@ def recall_report(
     )
 
 
+def score_against_list(edges: DataFrame, listed: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """:func:`precision_recall` of the exact similar pairs, without listing those among copies."""
+    family = SetFamily.of(edges)
+    pairs = listed.select(*BUSINESS_PAIR).distinct()
+    for column, name in zip(BUSINESS_PAIR, SET_PAIR):
+        pairs = family.copies.represent(pairs, column, name)
+    tallies = pairs.withColumns(smaller_id_first()).groupBy(*SET_PAIR).agg(
+        F.count("*").alias("listed"), F.expr("count_if(business_id_1 < business_id_2) as in_order")
+    )
+    is_found = F.isnotnull("similarity")
+    scores = pair_scores(
+        right=total_where(is_found, "in_order"),
+        found=_pairs(is_found),
+        true=F.zeroifnull(F.sum("listed")),
+    )
+    found = family.copies.weigh(exact_pairs(family, threshold))
+    return report(found.join(tallies, SET_PAIR, "full"), [scores])
+
+
 def banding_sweep(
     edges: DataFrame, layouts: Sequence[tuple[int, int]], threshold: float = 0.5, seed: int = 42
 ) -> DataFrame:

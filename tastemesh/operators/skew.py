@@ -110,16 +110,21 @@ def lookup(rows: DataFrame, table: DataFrame, key: Key, how: str = "inner") -> D
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, key: Key, hot: HotKeys | None = None
+    left: DataFrame,
+    right: DataFrame,
+    key: Key,
+    hot: HotKeys | None = None,
+    most_matches: Column | None = None,
 ) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 
     The matches of a crowded key form a rectangle, which is cut into tiles for different tasks.
-    Unless such keys are given as ``hot``, both sides are read once more to find them.
+    Unless such keys are given as ``hot``, both sides are read once more to find them. A costly
+    right side is spared that if the left rows can tell the ``most_matches`` that they may have.
     """
     spark = left.sparkSession
     if hot is None:
-        left_hot, right_hot = _plan_tiles(left, right, key)
+        left_hot, right_hot = _plan_tiles(_rectangles(left, right, key, most_matches))
     else:
         side = math.isqrt(_most_parts(spark))
         left_hot = right_hot = HotKeys({hashed: min(n, side) for hashed, n in hot.parts.items()})
@@ -145,19 +150,26 @@ def suffixed(rows: DataFrame, suffix: str, keep: Key = ()) -> DataFrame:
     return rows.toDF(*(name if name in _names(keep) else name + suffix for name in rows.columns))
 
 
-def _plan_tiles(left: DataFrame, right: DataFrame, key: Key) -> tuple[HotKeys, HotKeys]:
-    """Choose near-square tiles, which repeat the fewest rows for their number."""
-    crowd, most = settings.crowd_rows(left.sparkSession), _most_parts(left.sparkSession)
-    counts = (
+def _rectangles(left: DataFrame, right: DataFrame, key: Key, width: Column | None) -> DataFrame:
+    """Per key hash, the ``height`` in left rows and the ``width`` in right rows."""
+    if width is not None:
+        keys = left.groupBy(F.expr(_hash_sql(key)))
+        return keys.agg(F.count("*").alias("height"), F.max(width).alias("width"))
+    return (
         left.selectExpr(f"{_hash_sql(key)} as key_hash", "1 as height", "0 as width")
         .union(right.selectExpr(_hash_sql(key), "0", "1"))
         .groupBy("key_hash")
         .agg(F.sum("height").alias("height"), F.sum("width").alias("width"))
-        .where(f"greatest(height, width) > {crowd}")
-        .orderBy(F.expr("(height + 1D) * (width + 1D)").desc())
     )
+
+
+def _plan_tiles(rectangles: DataFrame) -> tuple[HotKeys, HotKeys]:
+    """Choose near-square tiles, which repeat the fewest rows for their number."""
+    crowd, most = settings.crowd_rows(rectangles.sparkSession), _most_parts(rectangles.sparkSession)
+    area = F.expr("(height + 1D) * (width + 1D)")
+    largest = rectangles.where(f"greatest(height, width) > {crowd}").orderBy(area.desc())
     left_parts, right_parts = {}, {}
-    for hashed, height, width in counts.take(MAX_HOT_KEYS):
+    for hashed, height, width in largest.take(MAX_HOT_KEYS):
         side = max(crowd, math.sqrt(height * width / most))
         for parts, length in ((left_parts, height), (right_parts, width)):
             if length > side:

@@ -7,6 +7,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemesh.concurrency import concurrently
 from tastemesh.operators import evaluation
 from tastemesh.operators.similarity import exact, groups, lsh, nearest, thresholds, tuning
 from tastemesh.operators.similarity.family import set_edges, verify_jaccard
@@ -101,8 +102,18 @@ def pair_list_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_list_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the similar pairs, taking the listed ones as the truth."""
-    found = exact.exact_similar_items(train(spark, data_dir))
-    return evaluation.precision_recall(found, _listed(spark, data_dir))
+    return tuning.score_against_list(set_edges(train(spark, data_dir)), _listed(spark, data_dir))
+
+
+def truth_file_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the exact pairs as a CSV truth file, and score the hashed search against that file."""
+    ratings, path = train(spark, data_dir), new_folder(spark, "similarity_truth")
+    _, found = concurrently(
+        spark,
+        lambda: write_similar_pairs(exact.exact_similar_items(ratings), path),
+        lambda: lsh.similar_items(ratings),
+    )
+    return evaluation.precision_recall(found, read_pairs(spark, path))
 
 
 def top_similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,22 +5,13 @@ from __future__ import annotations
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tastemesh.functions.ratings import PAIR, is_usable
 from tastemesh.jobs.refresh import SimilarPairTable
-from tastemesh.operators.factors.model import (
-    VECTOR_KEYS,
-    AlsSettings,
-    FactorModel,
-    solve_against,
-    solve_vectors,
-)
+from tastemesh.operators.factors.model import VECTOR_KEYS, AlsSettings, FactorModel, refresh_vectors
 from tastemesh.operators.factors.training import DEFAULT_ALS, fit_als
 from tastemesh.operators.similarity.incremental import SimilaritySearch
 from tastemesh.operators.similarity.lsh import DEFAULT_BANDING
-from tastemesh.operators.skew import HotKeys
-from tastemesh.sources.workspace import materialize
 from tastemesh.streaming.job import StreamJob, first_deliveries
 
 HASHED_SEARCH = SimilaritySearch(banding=DEFAULT_BANDING)
@@ -34,7 +25,11 @@ class SimilarBusinessTracker(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, train: DataFrame, search: SimilaritySearch = HASHED_SEARCH
+        self,
+        spark: SparkSession,
+        folder: str,
+        train: DataFrame,
+        search: SimilaritySearch = HASHED_SEARCH,
     ):
         super().__init__(spark, folder)
         self._table = SimilarPairTable(spark, folder)
@@ -52,8 +47,8 @@ class SimilarBusinessTracker(StreamJob):
 class FactorRefresher(StreamJob):
     """Keeps a factor model fresh, training it on the first run. :meth:`FactorModel.load` reads it.
 
-    A batch's events join the stored ``ratings``. Then the users and after them the businesses that
-    it mentions are solved again over all their ratings; other vectors stay as they are.
+    A batch's events join the stored ``ratings``, and the vectors of the users and businesses that
+    it mentions are solved again. Other vectors stay as they are.
     """
 
     keys = VECTOR_KEYS
@@ -77,23 +72,9 @@ class FactorRefresher(StreamJob):
         return first_deliveries(stream.where(is_usable()), self._memory).select(*PAIR, "stars")
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        model = FactorModel(materialize(self.read()), AlsSettings(**self.store.properties["als"]))
+        model = FactorModel(self.read(), AlsSettings(**self.store.properties["als"]))
         ratings = self.store.read("ratings").unionByName(batch)
-        hot = HotKeys.of(ratings, *PAIR)
-
-        def ratings_of_mentioned(key: str) -> DataFrame:
-            return hot.join(ratings, batch.select(key).distinct(), key, "left_semi")
-
-        # A business that is new itself counts as an average one until it is solved below.
-        typical = model.side("business").agg(
-            *(F.avg(F.col("business_factors")[n]) for n in range(model.settings.rank))
-        )
-        stand_in = F.lit([1.0 if value is None else value for value in typical.first()])
-        rated = hot.join(ratings_of_mentioned("user_id"), model.side("business"), "business_id", "left")
-        rated = rated.withColumn("business_factors", F.coalesce("business_factors", stand_in))
-        users = materialize(solve_vectors(rated, "user", model.settings))
-        businesses = solve_against(ratings_of_mentioned("business_id"), "business", model.updated(users), hot)
-        return {"vectors": users.unionByName(businesses), "ratings": batch}
+        return {"vectors": refresh_vectors(model, ratings, batch), "ratings": batch}
 
     def read(self) -> DataFrame:
         return self.store.read("vectors")
