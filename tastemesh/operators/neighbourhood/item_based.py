@@ -118,14 +118,8 @@ def item_corating_stats(requests: Requests) -> DataFrame:
     subtracted from their own rows.
     """
     histories = requests.histories()
-    rated = requests.rows.where("known_stars is not null").select("business_id").distinct()
-    with_itself = requests.hot.join(requests.matrix.cells, rated, "business_id", "left_semi")
-    moments = (
-        requests.common_raters(histories)
-        .union(with_itself.select("business_id", "business_id", "user_id", "stars", "stars"))
-        .groupBy(*LINK)
-        .agg(*moment_sums("low_stars", "high_stars"))
-    )
+    by_link = requests.common_raters(histories).groupBy(*LINK)
+    moments = by_link.agg(*moment_sums("low_stars", "high_stars"))
     if requests.hot_links is None:
         linked = lookup(histories, moments, LINK, "left")
     else:

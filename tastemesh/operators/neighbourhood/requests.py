@@ -87,38 +87,37 @@ class Requests:
         """Each request with every business of its user: ``other_id, own_stars`` and their link."""
         users = self.matrix.crowds["user"]
         asked = self.rows.select(*PAIR, "user_degree", "business_degree", "known_stars")
-        rated = self.matrix.cells.select(*PAIR, "stars", "business_degree")
-        return tiled_join(
-            asked,
-            rated.toDF("user_id", "other_id", "own_stars", "other_degree"),
-            "user_id",
-            None if users.dominant or self.hot != self.matrix.hot else users.hot,
-        ).selectExpr(
-            "*", "least(business_id, other_id) as low", "greatest(business_id, other_id) as high"
+        rated = self.matrix.cells.select(*PAIR, "stars", "business_degree").toDF(
+            "user_id", "other_id", "own_stars", "other_degree"
         )
+        if users.dominant or self.hot != self.matrix.hot:
+            joined = tiled_join(rated, asked, "user_id")
+        else:
+            joined = users.hot.join(rated, asked, "user_id")
+        ends = "business_id, other_id"
+        return joined.selectExpr("*", f"least({ends}) as low", f"greatest({ends}) as high")
 
     def common_raters(self, histories: DataFrame) -> DataFrame:
         """``low, high, rater_id, low_stars, high_stars`` for at least the links of ``histories``.
 
-        A rater's businesses are paired with the targets among them. Where crowded raters would
-        cause most of these pairs, they are looked up for each link instead.
+        A rater's targets are paired with their other businesses. Where crowded raters would cause
+        most of these pairs, they are looked up for each link instead. Only the ratings of linked
+        businesses take part, so a few requests cost little more than a scan.
         """
-        cells, users = self.matrix.cells, self.matrix.crowds["user"]
+        ends = histories.selectExpr("stack(2, business_id, true, other_id, false)")
+        linked = ends.toDF("business_id", "is_target").groupBy("business_id")
+        linked = materialize(linked.agg(F.bool_or("is_target").alias("is_target")))
+        cells = self.hot.join(self.matrix.cells.drop("business_degree"), linked, "business_id")
+        users = self.matrix.crowds["user"]
         if not users.dominant:
-            return self._pair_with_targets(cells, users.hot)
+            return _pair_with_targets(cells, users.hot)
         is_crowded = F.col("user_degree") > settings.crowd_rows(self.matrix.spark)
-        paired = self._pair_with_targets(cells.where(~is_crowded), NO_HOT_KEYS)
+        paired = _pair_with_targets(cells.where(~is_crowded), NO_HOT_KEYS)
         return paired.union(self._look_up(cells.where(is_crowded), histories))
 
-    def _pair_with_targets(self, cells: DataFrame, hot_users: HotKeys) -> DataFrame:
-        targets = materialize(self.rows.selectExpr("business_id", "true as is_target").distinct())
-        marked = self.hot.join(cells.select(*PAIR, "stars"), targets, "business_id", "left")
-        meetings = pair_up(marked.where("is_target"), marked, "user_id", hot_users)
-        return _as_links(meetings.where("is_target_2 is null or business_id_1 < business_id_2"))
-
     def _look_up(self, cells: DataFrame, histories: DataFrame) -> DataFrame:
         """Walk the raters of each link's less rated end, and look for them at the other."""
-        links = histories.where("business_id != other_id").selectExpr(
+        links = histories.selectExpr(
             "if(business_degree = other_degree, low, "
             "   if(business_degree < other_degree, business_id, other_id)) as business_id_1",
             "if(business_id_1 = low, high, low) as business_id_2",
@@ -129,6 +128,12 @@ class Requests:
         return _as_links(raters.join(second, ["user_id", "business_id_2"]))
 
 
+def _pair_with_targets(cells: DataFrame, hot_users: HotKeys) -> DataFrame:
+    cells = cells.select(*PAIR, "stars", "is_target")
+    meetings = pair_up(cells.where("is_target"), cells, "user_id", hot_users)
+    return _as_links(meetings.where("not is_target_2 or business_id_1 <= business_id_2"))
+
+
 def _as_links(meetings: DataFrame) -> DataFrame:
     return meetings.selectExpr(
         "least(business_id_1, business_id_2) as low",

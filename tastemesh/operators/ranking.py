@@ -7,10 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemesh import settings
 from tastemesh.sources.workspace import materialize
 
 Order = Sequence[Column | str]
 
+# Ranges are later hashed to tasks, which evens out only if each task gets several.
+_RANGES_PER_TASK = 8
+
 
 def running_totals(
     rows: DataFrame, group: Sequence[str], order: Order, **values: Column
@@ -20,9 +24,10 @@ def running_totals(
     Rows are cut into ranges of even size. A range is summed on its own and starts from the
     subtotals of the ranges before it, so no task sees a whole group. ``order`` must not tie.
     """
-    ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
+    tasks = settings.work_partitions(rows.sparkSession)
+    ranged = rows.repartitionByRange(_RANGES_PER_TASK * tasks, *group, *order)
     # Range bounds are drawn anew for every run of a plan, so they are fixed by writing the rows.
-    ranged = materialize(ranged)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()).coalesce(tasks))
     piece = [*group, "_range"]
     whole = Window.partitionBy(*group)
     earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

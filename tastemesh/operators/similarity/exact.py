@@ -8,10 +8,13 @@ comes last in all of them and brings no pairs of its own.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemesh import settings
+from tastemesh.concurrency import concurrently
 from tastemesh.functions.sketches import may_reach
 from tastemesh.operators.similarity.copies import both_ways
 from tastemesh.operators.similarity.family import (
@@ -27,6 +30,31 @@ from tastemesh.operators.skew import NO_HOT_KEYS, HotKeys, pair_up
 from tastemesh.sources.workspace import materialize
 
 
+@dataclass(frozen=True)
+class Popularity:
+    """In how many sets each member is.
+
+    Attributes:
+        table: ``member, popularity``.
+        hot: the crowded members.
+        per_edge: the popularity of the average edge's member.
+    """
+
+    table: DataFrame
+    hot: HotKeys
+    per_edge: float
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> Popularity:
+        table = materialize(edges.groupBy("member").agg(F.count("*").alias("popularity")))
+        hot, (per_edge,) = concurrently(
+            edges.sparkSession,
+            lambda: HotKeys.of_counts(table, "popularity", "member"),
+            table.selectExpr("zeroifnull(sum(pow(popularity, 2)) / sum(popularity))").first,
+        )
+        return cls(table, hot, per_edge)
+
+
 def exact_similar_items(
     rows: DataFrame,
     threshold: float = 0.5,
@@ -34,35 +62,39 @@ def exact_similar_items(
     member_column: str = "user_id",
     min_size: int = 1,
 ) -> DataFrame:
-    """Every pair of sets at or above the threshold, smaller id first, with ``shared, similarity``."""
+    """``shared, similarity`` of every pair of sets that reach the threshold, smaller id first."""
     family = SetFamily.of(set_edges(rows, set_column, member_column), min_size=min_size)
     return name_pair(family.copies.expand(exact_pairs(family, threshold)), set_column)
 
 
 def exact_pairs(family: SetFamily, threshold: float) -> DataFrame:
-    """All similar pairs of a family, as :meth:`SetFamily.verify` returns them."""
-    return family.verify(rare_member_candidates(family, threshold), threshold)
+    """All similar pairs of a family, as :meth:`SetFamily.similar_among` returns them.
+
+    While the average edge has few others with its member, meeting on all members is cheaper than
+    ordering them, and counts what is shared on the way.
+    """
+    check_threshold(threshold)
+    popularity = Popularity.of(family.edges)
+    if popularity.per_edge > settings.crowd_rows(family.edges.sparkSession) / 10:
+        return family.verify(rare_member_candidates(family, popularity, threshold), threshold)
+    members = family.hot.join(family.edges, family.outlines, "set_id")
+    meetings = _meet(members, members, family.focused, popularity.hot, threshold)
+    counted = meetings.groupBy(*SIZED_PAIR).agg(F.count("*").alias("shared"))
+    return family.similar_among(counted, threshold)
 
 
 def rare_member_candidates(
-    family: SetFamily, threshold: float, also: Column | None = None
+    family: SetFamily, popularity: Popularity, threshold: float, also: str = "true"
 ) -> DataFrame:
-    """Sized pairs that include every similar pair for which ``also`` holds."""
-    check_threshold(threshold)
-    popular = HotKeys.of(family.edges, "member")
-    larger = materialize(_early_members(family, popular, threshold))
+    """Sized pairs that include every similar pair for which the condition ``also`` holds."""
+    larger = materialize(_early_members(family, popularity, threshold))
     # A partner at least as large has to share a greater part of a set, so fewer members will do.
     smaller = larger.where(_is_early(2 * threshold / (1 + threshold), threshold))
-    hot = None if popular else NO_HOT_KEYS
-    if family.focused:
-        meetings = pair_up(smaller.where("focus"), larger, "member", hot).unionByName(
-            pair_up(smaller.where("not focus"), larger.where("focus"), "member", hot)
-        )
-    else:
-        meetings = pair_up(smaller, larger, "member", hot)
-    meetings = meetings.where(SMALLER_FIRST).where(may_reach(threshold))
+    # A popular member is seldom early, so its meetings are counted afresh before they are tiled.
+    hot = None if popularity.hot else NO_HOT_KEYS
     return (
-        (meetings if also is None else meetings.where(also))
+        _meet(smaller, larger, family.focused, hot, threshold)
+        .where(also)
         .groupBy(*SIZED_PAIR)
         .count()
         .where(F.col("count") >= _meetings_needed(F.col("size_1"), threshold))
@@ -70,6 +102,19 @@ def rare_member_candidates(
     )
 
 
+def _meet(
+    smaller: DataFrame, larger: DataFrame, focused: bool, hot: HotKeys | None, threshold: float
+) -> DataFrame:
+    """A row for each member on which two sets meet that their sketches do not rule out."""
+    if focused:
+        meetings = pair_up(smaller.where("focus"), larger, "member", hot).unionByName(
+            pair_up(smaller.where("not focus"), larger.where("focus"), "member", hot)
+        )
+    else:
+        meetings = pair_up(smaller, larger, "member", hot)
+    return meetings.where(SMALLER_FIRST).where(may_reach(threshold))
+
+
 def _meetings_needed(size: Column, threshold: float) -> Column:
     """Early members that a similar pair must share, when lists are cut this much later.
 
@@ -86,10 +131,9 @@ def _is_early(share: float, threshold: float) -> Column:
     return F.col("position") <= size - overlap + _meetings_needed(size, threshold)
 
 
-def _early_members(family: SetFamily, popular: HotKeys, threshold: float) -> DataFrame:
+def _early_members(family: SetFamily, popularity: Popularity, threshold: float) -> DataFrame:
     """The early members of each set. A set too large to sort in a task offers all of its own."""
-    popularity = family.edges.groupBy("member").agg(F.count("*").alias("popularity"))
-    rows = popular.join(family.edges, popularity, "member")
+    rows = popularity.hot.join(family.edges, popularity.table, "member")
     rows = family.hot.join(rows, family.outlines, "set_id")
     too_large = F.col("size") > settings.group_rows(rows.sparkSession)
     within_set = Window.partitionBy("set_id", F.when(too_large, F.col("member")))

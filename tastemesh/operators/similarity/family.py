@@ -119,14 +119,18 @@ class SetFamily:
         return self.sets.drop("fingerprint", "signature")
 
     def verify(self, candidates: DataFrame, threshold: float) -> DataFrame:
-        """``set_id_1, set_id_2, shared, similarity`` of the candidates that reach the threshold.
+        """:meth:`similar_among` distinct sized pairs whose shared members are yet to be counted."""
+        counted = count_shared(materialize(candidates), self.edges, self.hot)
+        return self.similar_among(counted, threshold)
+
+    def similar_among(self, counted: DataFrame, threshold: float) -> DataFrame:
+        """``set_id_1, set_id_2, shared, similarity`` of the sized pairs that reach the threshold.
 
         The result is in terms of representatives and includes the pairs within their groups.
         """
         similar = (
-            count_shared(materialize(candidates), self.edges, self.hot)
+            counted.withColumns({"similarity": jaccard(F.col("shared")), **smaller_id_first()})
             .where(F.col("similarity") >= threshold)
-            .withColumns(smaller_id_first())
             .select(*SET_PAIR, "shared", "similarity")
         )
         identical = self.copies.inner_pairs(self.sets.where("focus") if self.focused else self.sets)
@@ -134,7 +138,7 @@ class SetFamily:
 
 
 def count_shared(pairs: DataFrame, edges: DataFrame, hot: HotKeys) -> DataFrame:
-    """Add ``shared`` and ``similarity`` to distinct pairs with ``size_1`` and ``size_2``.
+    """Add the number of ``shared`` members to distinct pairs with ``size_1`` and ``size_2``.
 
     Each member of the smaller set is looked up in the larger one, so a pair costs as much as its
     smaller set however large the other is.
@@ -153,7 +157,6 @@ def count_shared(pairs: DataFrame, edges: DataFrame, hot: HotKeys) -> DataFrame:
         .join(probed.withColumn("found", F.lit(True)), ["member", "set_id"], "left")
         .groupBy(*SIZED_PAIR)
         .agg(F.count("found").alias("shared"))
-        .withColumn("similarity", jaccard(F.col("shared")))
     )
 
 
@@ -187,11 +190,12 @@ def verify_jaccard(
     edges = materialize(set_edges(rows, set_column, member_column))
     sizes = edges.groupBy("set_id").agg(F.count("*").alias("size"))
     sized = materialize(attach_to_pairs(pairs, sizes, set_column))
+    similarity = jaccard(F.col("shared"))
     verified = count_shared(sized, edges, HotKeys.of(edges, "set_id")).select(
         *SET_PAIR,
         "shared",
-        (F.col("size_1") + F.col("size_2") - F.col("shared")).alias("total"),
-        "similarity",
-        (F.col("similarity") >= threshold).alias("is_similar"),
+        F.expr("size_1 + size_2 - shared as total"),
+        similarity.alias("similarity"),
+        (similarity >= threshold).alias("is_similar"),
     )
     return name_pair(verified, set_column)

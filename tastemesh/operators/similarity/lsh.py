@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tastemesh import settings
 from tastemesh.functions.sketches import Banding, may_reach
 from tastemesh.operators.similarity.copies import SET_PAIR, Copies
-from tastemesh.operators.similarity.exact import rare_member_candidates
+from tastemesh.operators.similarity.exact import Popularity, rare_member_candidates
 from tastemesh.operators.similarity.family import (
     SIZED_PAIR,
     SMALLER_FIRST,
@@ -166,9 +166,19 @@ def hashed_pairs(family: SetFamily, banding: Banding, threshold: float) -> DataF
         .select(*SIZED_PAIR)
     )
     if hot:
-        buckets = F.collect_list("bucket").alias("buckets")
-        crowds = materialize(entries.where(is_crowded).groupBy(*outline).agg(buckets))
-        share_one = F.arrays_overlap("buckets_1", "buckets_2")
-        in_crowds = rare_member_candidates(replace(family, sets=crowds), threshold, share_one)
+        in_crowds = _candidates_in_crowds(family, entries.where(is_crowded), threshold)
         candidates = candidates.unionByName(in_crowds)
     return family.verify(candidates.distinct(), threshold)
+
+
+def _candidates_in_crowds(family: SetFamily, entries: DataFrame, threshold: float) -> DataFrame:
+    """Rare-member candidates that share a bucket. A set is in one bucket per band at most."""
+    buckets = F.collect_list("bucket").alias("buckets")
+    sets = materialize(entries.groupBy(*family.outlines.columns).agg(buckets))
+    edges = materialize(family.hot.join(family.edges, sets, "set_id", "left_semi"))
+    return rare_member_candidates(
+        replace(family, sets=sets, edges=edges),
+        Popularity.of(edges),
+        threshold,
+        also="arrays_overlap(buckets_1, buckets_2)",
+    )

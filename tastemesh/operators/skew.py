@@ -58,9 +58,15 @@ class HotKeys:
         return HotKeys({**self.parts, **larger})
 
     def join(self, rows: DataFrame, table: DataFrame, key: Key, how: str = "inner") -> DataFrame:
-        """Join many ``rows`` to a ``table`` with few rows per key; inner or any left join."""
+        """Join many ``rows`` to a ``table`` with few rows per key; inner or any left join.
+
+        A table within the session's broadcast limit is sent to the rows. Beyond it, the rows of a
+        crowded key are scattered over its parts, and each part gets a copy of the table's rows.
+        """
         if not self:
             return rows.join(table, _names(key), how)
+        if _fits_broadcast(table):
+            return rows.join(F.broadcast(table), _names(key), how)
         scattered, repeated = self.scatter(rows, key, "_part"), self.repeat(table, key, "_part")
         return scattered.join(repeated, [*_names(key), "_part"], how).drop("_part")
 
@@ -177,6 +183,12 @@ def _plan_tiles(rectangles: DataFrame) -> tuple[HotKeys, HotKeys]:
     return HotKeys(left_parts), HotKeys(right_parts)
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    """The check that Spark makes itself, against ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().analyzed().stats().sizeInBytes() <= limit
+
+
 def _most_parts(spark: SparkSession) -> int:
     """Enough parts for hashing to spread one key evenly over all tasks."""
     return 8 * settings.work_partitions(spark)

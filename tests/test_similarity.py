@@ -9,6 +9,7 @@ import pytest
 from tastemesh import Banding, exact_similar_items, pair_errors, precision_recall, similar_items
 from tastemesh.operators.similarity.lsh import minhash_signatures
 from tastemesh.plans import similarity
+from tastemesh.settings import CROWD_ROWS
 from tests import brute_force, samples
 from tests.support import frame, ratings, tuples
 
@@ -59,10 +60,13 @@ def drifting_sets():
     return edges
 
 
+@pytest.mark.parametrize("crowd", [1000, 10], ids=["on all members", "on rare members"])
 @pytest.mark.parametrize("threshold", [0.1, 1 / 3, 0.5, 0.8, 1.0])
-def test_exact_search_finds_every_pair_of_any_kind_of_set(spark, threshold):
-    edges = drifting_sets()
-    found = exact_similar_items(frame(spark, edges, "doc int, word int"), threshold, "doc", "word")
+def test_exact_search_finds_every_pair_of_any_kind_of_set(spark, threshold, crowd):
+    session, edges = spark.newSession(), drifting_sets()
+    session.conf.set(CROWD_ROWS, crowd)
+    words = frame(session, edges, "doc int, word int")
+    found = exact_similar_items(words, threshold, "doc", "word")
     assert found.columns == ["doc_1", "doc_2", "shared", "similarity"]
     assert by_pair(found) == brute_force.similar_pairs(brute_force.sets_of(edges), threshold)
 
