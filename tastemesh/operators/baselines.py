@@ -65,7 +65,9 @@ def predict_cold_from_means(
     )
 
 
-def fit_biases(train: DataFrame | RatingMatrix, iterations: int = 10, damping: float = 5) -> DataFrame:
+def fit_biases(
+    train: DataFrame | RatingMatrix, iterations: int = 10, damping: float = 5
+) -> DataFrame:
     """Fit ``stars = global mean + user's bias + business's bias`` (Koren, 2010).
 
     Businesses and then users are refitted in turn. ``damping`` draws the bias of an id with few
@@ -81,7 +83,7 @@ def fit_biases(train: DataFrame | RatingMatrix, iterations: int = 10, damping: f
         return materialize(residuals.groupBy(f"{side}_id").agg(bias.alias("bias")))
 
     users, businesses = (
-        matrix.ids.where(F.col("side") == side).select("code", F.lit(0.0)).toDF(f"{side}_id", "bias")
+        matrix.ids.where(F.col("side") == side).selectExpr(f"code as {side}_id", "0D as bias")
         for side in SIDES
     )
     for _ in range(iterations):
@@ -94,3 +96,17 @@ def fit_biases(train: DataFrame | RatingMatrix, iterations: int = 10, damping: f
         mean.alias("global_mean"),
         F.when(F.abs("bias") < 1e-9, 0.0).otherwise(F.col("bias")).alias("bias"),
     )
+
+
+def predict_from_biases(
+    biases: DataFrame, pairs: DataFrame, default: float = DEFAULT_STARS
+) -> DataFrame:
+    """``is_cold, prediction`` of each distinct pair. An id without a bias counts as average."""
+    biases = materialize(biases)
+    fitted = biases.select("global_mean").first()
+    value = (fitted[0] if fitted else default) + sum(F.zeroifnull(f"{side}_bias") for side in SIDES)
+    return join_sides(distinct_pairs(pairs), biases, "bias").select(
+        *PAIR,
+        F.expr("user_bias is null or business_bias is null as is_cold"),
+        clip(value).alias("prediction"),
+    )

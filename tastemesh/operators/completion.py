@@ -17,6 +17,6 @@ def clip_predictions(
     predictions: DataFrame, low: float = MIN_STARS, high: float = MAX_STARS
 ) -> DataFrame:
     """Move each ``prediction`` onto the scale; ``was_clipped`` ignores floating-point noise."""
-    raw = F.col("prediction")
-    clipped = clip(raw, low, high)
-    return predictions.withColumns({"was_clipped": F.abs(raw - clipped) > 1e-9, "prediction": clipped})
+    clipped = clip(F.col("prediction"), low, high)
+    was_clipped = F.abs(F.col("prediction") - clipped) > 1e-9
+    return predictions.withColumns({"was_clipped": was_clipped, "prediction": clipped})

@@ -38,9 +38,10 @@ class Crowd:
             ids.where(is_crowded)
             .selectExpr("code", "degree", "array(xxhash64(id), xxhash64(code)) as hashes")
             .orderBy(F.desc("degree"), "code")
+            .limit(MAX_HOT_KEYS)
         )
         outweighs = ids.selectExpr(f"sum(if({is_crowded}, 1D, -1D) * degree * degree) > 0")
-        rows, (dominant,) = concurrently(spark, lambda: heaviest.take(MAX_HOT_KEYS), outweighs.first)
+        rows, (dominant,) = concurrently(spark, heaviest.collect, outweighs.first)
         hot = HotKeys.of_sizes(spark, {key: row.degree for row in rows for key in row.hashes})
         return cls({row.code: row.degree for row in rows}, hot, bool(dominant))
 
@@ -98,14 +99,20 @@ class RatingMatrix:
     def hot(self) -> HotKeys:
         return self.crowds["user"].hot | self.crowds["business"].hot
 
+    def encode(self, rows: DataFrame, **sides: str) -> DataFrame:
+        """Turn ids into codes in the named columns, each given with its side."""
+        return self._translate(rows, "id", "code", None, sides)
+
     def decode(self, rows: DataFrame, hot: HotKeys | None = None, **sides: str) -> DataFrame:
-        """Turn codes back into ids in the named columns, each given with its side.
+        """Undo :meth:`encode`. ``hot`` is for rows with crowded codes beyond the matrix's own."""
+        return self._translate(rows, "code", "id", hot, sides)
 
-        ``hot`` is for rows whose crowded codes are not just those of the matrix.
-        """
+    def _translate(
+        self, rows: DataFrame, old: str, new: str, hot: HotKeys | None, sides: dict[str, str]
+    ) -> DataFrame:
         order = rows.columns
         for column, side in sides.items():
-            entries = self.ids.where(F.col("side") == side).select("code", "id").toDF(column, "_id")
+            entries = self.ids.where(F.col("side") == side).select(old, new).toDF(column, "_new")
             rows = (hot or self.crowds[side].hot).join(rows, entries, column)
-            rows = rows.drop(column).withColumnRenamed("_id", column)
+            rows = rows.drop(column).withColumnRenamed("_new", column)
         return rows.select(*order)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.ratings import DEFAULT_STARS, PAIR
@@ -90,7 +90,9 @@ def answer_from_hashed_users(
         return lsh_bands(signed, banding).select(*rows.columns, bucket_of().alias("bucket"))
 
     asking = in_buckets(requests.rows.where(UNRATED).select(*PAIR, "user_degree"))
-    raters = in_buckets(cells).toDF("rater_id", "business_id", "target_stars", "rater_degree", "bucket")
+    raters = in_buckets(cells).withColumnsRenamed(
+        {"user_id": "rater_id", "stars": "target_stars", "user_degree": "rater_degree"}
+    )
     met = tiled_join(asking, raters, ["bucket", "business_id"]).drop("bucket").distinct()
     stats = sum_per_neighbour(_shared_ratings(requests, materialize(met)))
     return predict_from_neighbours(requests, user_pearson(stats), default)
@@ -100,7 +102,7 @@ def _shared_ratings(requests: Requests, met: DataFrame) -> DataFrame:
     """``own_stars, other_stars`` of what two users share, walking the shorter history."""
     cells = requests.matrix.cells.select(*PAIR, "stars")
 
-    def pick(if_user_walks: str, otherwise: str):
+    def pick(if_user_walks: str, otherwise: str) -> Column:
         user_walks = F.col("user_degree") <= F.col("rater_degree")
         return F.when(user_walks, F.col(if_user_walks)).otherwise(F.col(otherwise))
 

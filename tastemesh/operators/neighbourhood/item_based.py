@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tastemesh import settings
 from tastemesh.functions.pearson import MOMENTS, moment_sums, moment_terms, pearson
-from tastemesh.functions.ratings import DEFAULT_STARS, PAIR, tie_safe
+from tastemesh.functions.ratings import BUSINESS_PAIR, DEFAULT_STARS, PAIR, tie_safe
 from tastemesh.operators.completion import clip_predictions, fill_cold_start
 from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.neighbourhood.prolific import coratings_via_raters, split_off_prolific
@@ -75,11 +75,17 @@ def predict_item_based(
 
 
 def answer_item_based(
-    requests: Requests, default: float = DEFAULT_STARS, neighbourhood: Neighbourhood = TOP_HALF
+    requests: Requests,
+    default: float = DEFAULT_STARS,
+    neighbourhood: Neighbourhood = TOP_HALF,
+    model: DataFrame | None = None,
 ) -> DataFrame:
-    """:func:`predict_item_based` for requests that are looked up already."""
+    """:func:`predict_item_based` for requests that are looked up already.
+
+    Given the stored :func:`item_model` of the same ratings, it reads the moments from there.
+    """
     ordinary, prolific = split_off_prolific(requests.where("not is_cold"))
-    averages = weighted_average(_chosen_neighbours(ordinary, neighbourhood))
+    averages = weighted_average(_chosen_neighbours(ordinary, neighbourhood, model))
     if prolific:
         averages = averages.unionByName(_averages_of_prolific(prolific, neighbourhood))
     basis = (
@@ -111,15 +117,18 @@ def item_neighbours(
     return requests.matrix.decode(chosen, requests.hot, **_SIDES)
 
 
-def item_corating_stats(requests: Requests) -> DataFrame:
+def item_corating_stats(requests: Requests, model: DataFrame | None = None) -> DataFrame:
     """Per warm pair and business of its user, the moments of the target's stars and that one's.
 
     Moments are summed once per link over all its raters. A user who rated the target is then
     subtracted from their own rows.
     """
     histories = requests.histories()
-    by_link = requests.common_raters(histories).groupBy(*LINK)
-    moments = by_link.agg(*moment_sums("low_stars", "high_stars"))
+    if model is None:
+        by_link = requests.common_raters(histories).groupBy(*LINK)
+        moments = by_link.agg(*moment_sums("low_stars", "high_stars"))
+    else:
+        moments = _stored_moments(model, requests.matrix)
     if requests.hot_links is None:
         linked = lookup(histories, moments, LINK, "left")
     else:
@@ -174,11 +183,21 @@ def _best_first() -> list[Column]:
     return [tie_safe(F.col("weight")).desc(), F.col("neighbour_id")]
 
 
-def _chosen_neighbours(requests: Requests, neighbourhood: Neighbourhood) -> DataFrame:
+def _stored_moments(model: DataFrame, matrix: RatingMatrix) -> DataFrame:
+    """A model's rows as links, and each business linked with itself, which a model leaves out."""
+    stored = model.select(*BUSINESS_PAIR, *MOMENTS).toDF(*LINK, *MOMENTS)
+    own = matrix.cells.groupBy("business_id").agg(*moment_sums("stars", "stars"))
+    coded = matrix.encode(stored, low="business", high="business")
+    return coded.union(own.select("business_id", "business_id", *MOMENTS))
+
+
+def _chosen_neighbours(
+    requests: Requests, neighbourhood: Neighbourhood, model: DataFrame | None = None
+) -> DataFrame:
     limit = settings.group_rows(requests.matrix.spark)
     any_large = max(requests.matrix.crowds["user"].degrees.values(), default=0) > limit
     large = F.col("user_degree") > limit if any_large else None
-    return top_neighbours(item_pearson(item_corating_stats(requests)), neighbourhood, large)
+    return top_neighbours(item_pearson(item_corating_stats(requests, model)), neighbourhood, large)
 
 
 def _averages_of_prolific(requests: Requests, neighbourhood: Neighbourhood) -> DataFrame:

@@ -28,4 +28,4 @@ def total_where(condition: Column, value: Column | str) -> Column:
 def stack_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All rows of like tables, each preceded by its table's name in the column ``label``."""
     labelled = (table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
-    return reduce(DataFrame.unionByName, labelled)
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)

@@ -60,9 +60,8 @@ class Copies:
         """Add ``name``: the set that is searched in place of the one in ``column``."""
         if self.members is None:
             return rows.withColumn(name, F.col(column))
-        table = self.members.select("set_id", "representative").toDF(column, "_representative")
-        joined = lookup(rows, table, column, "left")
-        return joined.withColumn(name, F.coalesce("_representative", column)).drop("_representative")
+        table = self.members.select("set_id", "representative").toDF(column, name)
+        return lookup(rows, table, column, "left").withColumn(name, F.coalesce(name, column))
 
     def thin(self, rows: DataFrame, column: str) -> DataFrame:
         """Leave out the rows of sets that another one represents."""

@@ -45,12 +45,11 @@ class SimilaritySearch:
         Pairs have ``old_similarity`` and ``similarity``, each null where the pair is not similar.
         Only pairs with an altered set can differ, so only those are sought.
         """
-        edges = materialize(edges)
         # Narrowing a stored table first lets a small delivery be matched without shuffling it.
         held = index.edges.join(edges, _EDGE, "left_semi")
         added = materialize(edges.join(held, _EDGE, "left_anti"))
-        growth = materialize(sketch_sets(added, self.banding))
-        grown = materialize(grow_sketches(index.sketches, growth))
+        growing = index.sketches.join(added.select("set_id").distinct(), "set_id", "left_semi")
+        grown = materialize(grow_sketches(growing, sketch_sets(added, self.banding)))
         partners = index.sketches.join(grown, "set_id", "left_anti")
         if self.banding:
             partners = materialize(sharing_a_bucket(partners, grown, self.banding))

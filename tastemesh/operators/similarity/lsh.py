@@ -25,7 +25,7 @@ from tastemesh.operators.similarity.family import (
     set_edges,
     sketch_sets,
 )
-from tastemesh.operators.skew import NO_HOT_KEYS, HotKeys, pair_up
+from tastemesh.operators.skew import NO_HOT_KEYS, HotKeys, pair_up, tiled_join
 from tastemesh.sources.workspace import materialize
 
 DEFAULT_BANDING = Banding()
@@ -122,6 +122,21 @@ def candidate_pairs(
     return name_pair(copies.expand(between.union(within)), set_column)
 
 
+def probe_index(
+    index: DataFrame, signatures: DataFrame, banding: Banding, set_column: str = "business_id"
+) -> DataFrame:
+    """``probe_id, indexed_id, shared_bands``: signed sets looked up in stored :func:`lsh_bands`."""
+    key = ["bucket", "band", "band_key"]
+    probes, indexed = (
+        bands.withColumn("bucket", bucket_of()).select(*key, F.col(set_column).alias(name))
+        for bands, name in ((lsh_bands(signatures, banding), "probe_id"), (index, "indexed_id"))
+    )
+    probes = materialize(probes)
+    hits = materialize(indexed.join(probes.select("bucket").distinct(), "bucket", "left_semi"))
+    met = tiled_join(probes, hits, key).groupBy("probe_id", "indexed_id")
+    return met.agg(F.count("*").cast("int").alias("shared_bands"))
+
+
 def estimate_jaccard(
     pairs: DataFrame, signatures: DataFrame, set_column: str = "business_id"
 ) -> DataFrame:

@@ -21,7 +21,8 @@ def nearest_businesses(ratings: DataFrame, k: int = 10) -> DataFrame:
     Columns: ``business_id, neighbour_rank, neighbour_id, shared_count, similarity``.
     """
     matrix = RatingMatrix.of_visits(ratings)
-    return matrix.decode(_business_lists(matrix, k), business_id="business", neighbour_id="business")
+    lists = _business_lists(matrix, k)
+    return matrix.decode(lists, business_id="business", neighbour_id="business")
 
 
 def _business_lists(matrix: RatingMatrix, k: int) -> DataFrame:
@@ -53,7 +54,8 @@ def nearest_users(train: DataFrame | RatingMatrix, k: int = 10, min_shared: int
 def _lists(overlaps: Overlaps, pairs: DataFrame, score: Column, k: int, owner: str) -> DataFrame:
     directed = both_ways(pairs).withColumnsRenamed({"set_id_1": owner, "set_id_2": "neighbour_id"})
     lists = top_per_group(directed, [owner], [score.desc(), "neighbour_id"], k, "neighbour_rank")
-    return overlaps.copies.spread(lists.select(owner, "neighbour_rank", *directed.columns[1:]), owner)
+    lists = lists.select(owner, "neighbour_rank", *directed.drop(owner).columns)
+    return overlaps.copies.spread(lists, owner)
 
 
 def recommend_by_audience(ratings: DataFrame, k: int = 10, neighbours: int = 10) -> DataFrame:
@@ -68,7 +70,7 @@ def recommend_by_audience(ratings: DataFrame, k: int = 10, neighbours: int = 10)
         votes.select("user_id", F.col("neighbour_id").alias("business_id"), "similarity")
         .unionByName(rated, allowMissingColumns=True)
         .groupBy(*PAIR)
-        .agg(F.sum("similarity").alias("score"), F.bool_or(F.isnull("similarity")).alias("is_rated"))
+        .agg(F.sum("similarity").alias("score"), F.expr("bool_or(similarity is null) as is_rated"))
         .where("not is_rated")
     )
     order = [tie_safe(F.col("score")).desc(), "business_id"]

@@ -64,7 +64,8 @@ class Overlaps:
             )
             carried = cells.where(F.col("member").isin(hubs)).groupBy("set_id").agg(*stars)
             cells = materialize(matrix.hot.join(cells, carried, "set_id", "left"))
-        return cls(cells, copies, hubs, crowd.hot if len(crowd.degrees) > len(hubs) else NO_HOT_KEYS)
+        all_are_hubs = len(crowd.degrees) == len(hubs)
+        return cls(cells, copies, hubs, NO_HOT_KEYS if all_are_hubs else crowd.hot)
 
     @property
     def hub_columns(self) -> list[str]:

@@ -65,7 +65,7 @@ def _kinds_of_sets(matrix: RatingMatrix, hubs: Sequence[int]) -> DataFrame:
 
 
 def _listed_pairs(overlaps: Overlaps, sets: DataFrame, lowest: int) -> DataFrame:
-    """Pairs that share more than hubs or are copies, with ``pct`` and the ``hub_pct`` of hubs alone."""
+    """Copies and pairs that share more than hubs, with ``pct`` and, for hubs only, ``hub_pct``."""
     between = overlaps.pairs().select(
         *SET_PAIR, _pct("shared_count").alias("pct"), _pct("hub_count").alias("hub_pct")
     )

@@ -63,6 +63,7 @@ class HotKeys:
         A table within the session's broadcast limit is sent to the rows. Beyond it, the rows of a
         crowded key are scattered over its parts, and each part gets a copy of the table's rows.
         """
+        _check_key_types(rows, table, key)
         if not self:
             return rows.join(table, _names(key), how)
         if _fits_broadcast(table):
@@ -128,6 +129,7 @@ def tiled_join(
     Unless such keys are given as ``hot``, both sides are read once more to find them. A costly
     right side is spared that if the left rows can tell the ``most_matches`` that they may have.
     """
+    _check_key_types(left, right, key)
     spark = left.sparkSession
     if hot is None:
         left_hot, right_hot = _plan_tiles(_rectangles(left, right, key, most_matches))
@@ -183,6 +185,14 @@ def _plan_tiles(rectangles: DataFrame) -> tuple[HotKeys, HotKeys]:
     return HotKeys(left_parts), HotKeys(right_parts)
 
 
+def _check_key_types(left: DataFrame, right: DataFrame, key: Key) -> None:
+    """Equal values of different types hash differently, and would be split in different ways."""
+    for name in _names(key):
+        first, second = (side.schema[name].dataType.simpleString() for side in (left, right))
+        if first != second:
+            raise TypeError(f"{name} is both {first} and {second}; give all ids the same type")
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
     """The check that Spark makes itself, against ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -20,7 +20,8 @@ from tastemesh.sources.catalog import train, validation
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each true rating beside its user-based prediction, with the squared error."""
     actual = validation(spark, data_dir)
-    errors = evaluation.prediction_errors(predict_user_based(train(spark, data_dir), actual), actual)
+    predictions = predict_user_based(train(spark, data_dir), actual)
+    errors = evaluation.prediction_errors(predictions, actual)
     return errors.select("seq", *PAIR, "stars", "prediction", "squared_error")
 
 
@@ -41,6 +42,13 @@ def baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.baseline_errors(train(spark, data_dir), validation(spark, data_dir))
 
 
+def bias_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of predicting the mean plus both biases, with and without cold pairs."""
+    biases, actual = baselines.fit_biases(train(spark, data_dir)), validation(spark, data_dir)
+    predictions = baselines.predict_from_biases(biases, actual)
+    return evaluation.rmse_with_and_without_cold(predictions, actual)
+
+
 def rmse_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user-based error by the number of ratings known for the user."""
     matrix, actual = RatingMatrix.of(train(spark, data_dir)), validation(spark, data_dir)
@@ -52,14 +60,15 @@ def rmse_by_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail of the item-based absolute error, which the RMSE hides."""
     actual = validation(spark, data_dir)
-    errors = evaluation.prediction_errors(predict_item_based(train(spark, data_dir), actual), actual)
+    predictions = predict_item_based(train(spark, data_dir), actual)
+    errors = evaluation.prediction_errors(predictions, actual)
     return evaluation.error_quantiles(errors, percents=(50, 90, 99))
 
 
 def item_neighbourhood_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item-based RMSE for six neighbourhood sizes."""
-    sizes = (1, 2, 3, 5, 10, 20)
-    return comparison.neighbourhood_sweep(train(spark, data_dir), validation(spark, data_dir), sizes)
+    actual, sizes = validation(spark, data_dir), (1, 2, 3, 5, 10, 20)
+    return comparison.neighbourhood_sweep(train(spark, data_dir), actual, sizes)
 
 
 def user_based_hashed_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the queries of :mod:`tastemesh.plans.accuracy` return, in SQL."""
 
-from tastemesh.plans.common_sql import METHODS, TRAIN_LATEST, VALIDATION, clipped
-from tastemesh.plans.prediction_sql import SIDE_MEANS
+from tastemesh.plans import prediction_sql
+from tastemesh.plans.common_sql import METHODS, SIDE_MEANS, TRAIN_LATEST, VALIDATION, clipped
 
 _MSE = "avg((stars - prediction) ^ 2)"
 
@@ -35,6 +35,20 @@ BASELINE_RMSE_SQL = f"WITH rated AS {TRAIN_LATEST} " + " UNION ALL ".join(
     }.items()
 )
 
+BIAS_BASELINE_RMSE_SQL = f"""
+WITH biases AS MATERIALIZED ({prediction_sql.BIAS_BASELINE_SQL}),
+scored AS (
+    SELECT stars, u.bias + b.bias IS NULL AS is_cold,
+           coalesce((SELECT max(global_mean) FROM biases), 2.75)
+               + coalesce(u.bias, 0) + coalesce(b.bias, 0) AS value
+    FROM {VALIDATION} LEFT JOIN biases u ON u.side = 'user' AND u.id = user_id
+                      LEFT JOIN biases b ON b.side = 'business' AND b.id = business_id)
+SELECT warm_only, count(stars) AS row_count, avg((stars - {clipped("value")}) ^ 2) AS mse,
+       sqrt(mse) AS rmse
+FROM (VALUES (false), (true)) AS choices(warm_only)
+LEFT JOIN scored ON NOT (warm_only AND is_cold) GROUP BY 1
+"""
+
 RMSE_BY_USER_ACTIVITY_SQL = f"""
 WITH {METHODS}
 SELECT CASE WHEN n >= 20 THEN 20 WHEN n >= 5 THEN 5 WHEN n >= 2 THEN 2 WHEN n = 1 THEN 1 ELSE 0 END

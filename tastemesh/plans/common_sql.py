@@ -5,7 +5,7 @@ HAS_IDS = "user_id IS NOT NULL AND business_id IS NOT NULL"
 
 
 def split_lines(table: str) -> str:
-    """Lines with ``is_header``, their ``fields`` and the third one as a ``number``, if it is one."""
+    """Lines with ``is_header``, their ``fields`` and the ``number`` in the third, if any."""
     return f"""(
         SELECT *, CASE WHEN regexp_full_match(fields[3], ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)'
                                                          || '([eE][+-]?[0-9]+)? *')
@@ -59,6 +59,15 @@ def correlation(x: str, y: str, constant: str) -> str:
                     WHEN abs(corr({x}, {y})) < 1e-12 THEN 0 ELSE corr({x}, {y}) END"""
 
 
+def business_weights(ratings: str) -> str:
+    """The Pearson weight of every co-rated pair of businesses."""
+    return f"""(
+        SELECT a.business_id AS business_id_1, b.business_id AS business_id_2,
+               count(*) AS shared_count, {correlation("a.stars", "b.stars", "1")} AS weight
+        FROM {ratings} a JOIN {ratings} b ON a.user_id = b.user_id AND a.business_id < b.business_id
+        GROUP BY 1, 2)"""
+
+
 def clipped(value: str) -> str:
     return f"least(greatest({value}, 1), 5)"
 
@@ -142,6 +151,11 @@ EVENTS = f"(SELECT DISTINCT * FROM rating_feed WHERE {USABLE})"
 SIMILAR = f"(FROM {overlaps(TRAIN_VISITS)} WHERE similarity >= 0.5)"
 METHODS = both_methods("train_ratings", "validation_ratings")
 
+SIDE_MEANS = """
+    LEFT JOIN (SELECT user_id, avg(stars) AS user_mean FROM rated GROUP BY 1) USING (user_id)
+    LEFT JOIN (SELECT business_id, avg(stars) AS business_mean FROM rated GROUP BY 1)
+        USING (business_id)"""
+
 CURRENT_RATINGS = f"""(
     SELECT user_id, business_id, stars, event_id
     FROM (FROM {TRAIN_LATEST} UNION ALL BY NAME FROM {EVENTS})

@@ -86,8 +86,12 @@ def matrix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_matrix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cheap estimates of the users, businesses and pairs in each source, to size a run."""
-    sources = {"train": train, "validation": validation, "feed": feed}
-    return profile.approx_matrix_summary({name: load(spark, data_dir) for name, load in sources.items()})
+    sources = {
+        "train": train(spark, data_dir),
+        "validation": validation(spark, data_dir),
+        "feed": feed(spark, data_dir),
+    }
+    return profile.approx_matrix_summary(sources)
 
 
 def degree_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,13 @@
 """What the queries of :mod:`tastemesh.plans.matrix` return, in SQL."""
 
-from tastemesh.plans.common_sql import HAS_IDS, TRAIN_LATEST, TRAIN_VISITS, USABLE, both_sides, visits
+from tastemesh.plans.common_sql import (
+    HAS_IDS,
+    TRAIN_LATEST,
+    TRAIN_VISITS,
+    USABLE,
+    both_sides,
+    visits,
+)
 
 ID_DICTIONARY_SQL = f"""
 SELECT side, id, row_number() OVER (PARTITION BY side ORDER BY id) - 1 AS code
@@ -34,7 +41,8 @@ def _pages(source: str, key: str, member: str, order: str, listed: str, counted:
     return f"""
     SELECT {key}, page_no, list({member} ORDER BY {order}) AS {listed}, max(total) AS {counted}
     FROM (SELECT *, count(*) OVER (PARTITION BY {key}) AS total,
-                 ((row_number() OVER (PARTITION BY {key} ORDER BY {order}) - 1) // 1000)::INT AS page_no
+                 ((row_number() OVER (PARTITION BY {key} ORDER BY {order}) - 1) // 1000)::INT
+                     AS page_no
           FROM {source} WHERE {HAS_IDS})
     GROUP BY ALL"""
 

@@ -2,10 +2,11 @@
 
 from tastemesh.plans.common_sql import (
     METHODS,
+    SIDE_MEANS,
     TRAIN_LATEST,
     both_methods,
+    business_weights,
     clipped,
-    correlation,
     overlaps,
     visits,
 )
@@ -21,16 +22,6 @@ USER_BASED_BREAKDOWN_SQL = f"WITH {METHODS} FROM user_based"
 
 ITEM_PEARSON_WEIGHTS_SQL = f"WITH {METHODS} FROM item_weights"
 
-
-def business_weights(ratings: str) -> str:
-    """The Pearson weight of every co-rated pair of businesses."""
-    return f"""(
-        SELECT a.business_id AS business_id_1, b.business_id AS business_id_2,
-               count(*) AS shared_count, {correlation("a.stars", "b.stars", "1")} AS weight
-        FROM {ratings} a JOIN {ratings} b ON a.user_id = b.user_id AND a.business_id < b.business_id
-        GROUP BY 1, 2)"""
-
-
 ITEM_PEARSON_MODEL_SQL = f"FROM {business_weights(TRAIN_LATEST)}"
 
 ITEM_TOP_HALF_NEIGHBOURS_SQL = f"""
@@ -52,11 +43,6 @@ WITH {both_methods("train_ratings", "validation_ratings", among="weight > 0")}
 SELECT user_id, business_id, neighbour_count, prediction FROM item_based
 """
 
-SIDE_MEANS = """
-LEFT JOIN (SELECT user_id, avg(stars) AS user_mean FROM rated GROUP BY 1) USING (user_id)
-LEFT JOIN (SELECT business_id, avg(stars) AS business_mean FROM rated GROUP BY 1) USING (business_id)
-"""
-
 ITEM_BASED_ON_SIMILAR_PAIRS_SQL = f"""
 WITH rated AS {TRAIN_LATEST}, pairs AS (FROM {overlaps("rated")} WHERE similarity >= 0.5),
 evidence AS (

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.concurrency import concurrently
+from tastemesh.functions.sketches import Banding
 from tastemesh.operators import evaluation
 from tastemesh.operators.similarity import exact, groups, lsh, nearest, thresholds, tuning
 from tastemesh.operators.similarity.family import set_edges, verify_jaccard
@@ -28,9 +29,17 @@ def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lsh_band_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every business's 40 bucket keys, with the hash settings needed to probe them."""
-    store = TableStore(spark, new_folder(spark, "band_index"))
-    store.replace({"bands": _bands(spark, data_dir)}, banding=asdict(lsh.DEFAULT_BANDING))
-    return store.read("bands")
+    return _store_band_index(spark, data_dir).read("bands")
+
+
+def probe_band_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up the feed's new businesses in the stored index, for candidates of relistings."""
+    store = _store_band_index(spark, data_dir)
+    index, banding = store.read("bands"), Banding(**store.properties["banding"])
+    signatures = lsh.minhash_signatures(feed(spark, data_dir), banding)
+    new = signatures.join(index.where("band = 0"), "business_id", "left_anti")
+    candidates = lsh.probe_index(index, new, banding)
+    return candidates.toDF("new_business_id", "old_business_id", "shared_bands")
 
 
 def lsh_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +91,7 @@ def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of businesses with a similarity of 0.5 or more, also written as a CSV truth file."""
+    """Every pair of businesses with a similarity of 0.5 or more, also written as CSV."""
     pairs = materialize(exact.exact_similar_items(train(spark, data_dir)))
     write_similar_pairs(pairs, new_folder(spark, "exact_similar_businesses"))
     return pairs.withColumnRenamed("shared", "shared_raters")
@@ -167,5 +176,11 @@ def _bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return lsh.lsh_bands(lsh.minhash_signatures(train(spark, data_dir)).drop("size"))
 
 
+def _store_band_index(spark: SparkSession, data_dir: str) -> TableStore:
+    store = TableStore(spark, new_folder(spark, "band_index"))
+    store.replace({"bands": _bands(spark, data_dir)}, banding=asdict(lsh.DEFAULT_BANDING))
+    return store
+
+
 def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_pairs(spark, table_path(data_dir, "pair_lines"))

@@ -103,7 +103,8 @@ WITH old AS (SELECT *, count(*) OVER (PARTITION BY business_id) AS size FROM {TR
 new AS (SELECT *, count(*) OVER (PARTITION BY business_id) AS size
         FROM {visits("rating_feed")} ANTI JOIN old USING (business_id))
 SELECT new.business_id AS new_business_id, old.business_id AS old_business_id,
-       count(*) AS shared_raters, shared_raters / (new.size + old.size - shared_raters) AS similarity
+       count(*) AS shared_raters,
+       shared_raters / (new.size + old.size - shared_raters) AS similarity
 FROM new JOIN old USING (user_id) GROUP BY 1, 2, new.size, old.size HAVING similarity >= 0.5
 """
 

@@ -7,7 +7,9 @@ from tastemesh.plans.common_sql import (
     SIMILAR,
     TRAIN_LATEST,
     TRAIN_VISITS,
+    both_methods,
     both_sides,
+    business_weights,
     latest,
     overlaps,
     rating_lines,
@@ -15,7 +17,6 @@ from tastemesh.plans.common_sql import (
     user_based,
     visits,
 )
-from tastemesh.plans.prediction_sql import business_weights
 
 MERGE_RATING_FILE_SQL = f"""
 SELECT user_id, business_id, coalesce(new.stars, old.stars) AS stars, old.stars AS old_stars,
@@ -52,6 +53,12 @@ LEFT JOIN {business_weights(TRAIN_LATEST)} old USING (business_id_1, business_id
 WHERE old_count <> new_count OR abs(old_weight - new_weight) > 1e-9
 """
 
+ITEM_BASED_FROM_STORED_MODEL_SQL = f"""
+WITH refreshed AS (SELECT *, 0 AS seq FROM {CURRENT_RATINGS}),
+{both_methods("refreshed", "validation_ratings")}
+FROM item_based
+"""
+
 STREAM_RATING_FILE_INGEST_SQL = f"""
 SELECT line_no, fields[1] AS user_id, fields[2] AS business_id, number AS stars
 FROM {split_lines("train_lines")} WHERE fields[1] <> '' AND fields[2] <> '' AND number IS NOT NULL

@@ -26,15 +26,15 @@ class ItemBasedScorer(StreamJob):
         return stream.where(has_ids()).drop("stars")
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        predictions = predict_item_based(self._matrix, batch)
-        return {"predictions": lookup(batch, predictions, PAIR).select(*batch.columns, "prediction")}
+        answered = lookup(batch, predict_item_based(self._matrix, batch), PAIR)
+        return {"predictions": answered.select(*batch.columns, "prediction")}
 
     def read(self) -> DataFrame:
         return self.store.read("predictions")
 
 
 class DailyErrorMonitor(RunningTotals):
-    """Per day of receipt, how well user-based predictions matched the events, and how many were cold."""
+    """Per day of receipt, the user-based error on the events and the number of cold ones."""
 
     keys = {"totals": ["received_day"]}
 

@@ -73,7 +73,8 @@ def test_pairs_are_written_once_in_order_and_read_back(spark, tmp_path):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     ids = [*samples.BUSINESSES, '"quoted"', "back\\slash", "#hash"]
     pairs = sorted((first, second, 2 / 3) for first in ids for second in ids[-6:])
-    written = write_similar_pairs(frame(session, pairs[::-1] * 2, PAIRS_SCHEMA), str(tmp_path / "p"))
+    doubled = frame(session, pairs[::-1] * 2, PAIRS_SCHEMA)
+    written = write_similar_pairs(doubled, str(tmp_path / "p"))
 
     parts = csv_lines(tmp_path / "p")
     assert written == len(pairs) and len(parts) > 1
@@ -133,7 +134,8 @@ def test_prediction_command_writes_what_it_reports(spark, tmp_path, capsys):
 def test_similarity_command_scores_against_a_truth_file(spark, tmp_path, capsys):
     rows = [(user, business, 4) for user in "uv" for business in ("b10", "b9")]
     truth = text_file(tmp_path / "truth.csv", ["first,second", "b10,b9", "x,y"])
-    main(["similar", rating_file(tmp_path / "in.csv", rows), str(tmp_path / "out"), "--truth", truth])
+    path = rating_file(tmp_path / "in.csv", rows)
+    main(["similar", path, str(tmp_path / "out"), "--truth", truth])
     report = json.loads(capsys.readouterr().out)
     assert (report["pairs_written"], report["pair_precision"], report["pair_recall"]) == (1, 1, 0.5)
 

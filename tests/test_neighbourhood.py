@@ -19,7 +19,7 @@ from tastemesh.operators.neighbourhood.requests import Requests
 from tastemesh.operators.similarity.lsh import minhash_signatures
 from tastemesh.plans import accuracy
 from tests import brute_force, samples
-from tests.support import frame, ratings, tuples
+from tests.support import ratings, tuples
 
 EXAMPLE = {
     "u1": {"A": 5, "B": 3, "C": 4},
@@ -147,6 +147,6 @@ def test_hashing_weighs_fewer_neighbours_at_a_small_loss(spark, data_root):
 
 
 def test_error_quantiles_are_within_one_percent_of_their_rank(spark):
-    errors = frame(spark, [(0.0, n / 1000) for n in range(30_000)], "stars double, prediction double")
+    errors = spark.range(30_000).selectExpr("0D as stars", "id / 1000 as prediction")
     for pct, row_count, abs_error in error_quantiles(errors).collect():
         assert row_count == 30_000 and abs_error == pytest.approx(0.3 * pct, abs=0.3)

@@ -10,6 +10,7 @@ from tastemesh import Banding, exact_similar_items, pair_errors, precision_recal
 from tastemesh.operators.similarity.lsh import minhash_signatures
 from tastemesh.plans import similarity
 from tastemesh.settings import CROWD_ROWS
+from tastemesh.sources.catalog import feed
 from tests import brute_force, samples
 from tests.support import frame, ratings, tuples
 
@@ -98,6 +99,18 @@ def test_band_index_holds_slices_of_the_signatures(spark, odd_dir, signatures):
         assert values == signatures[business][3 * band : 3 * band + 3] and key == sorted(values)
 
 
+def test_probing_the_index_finds_the_candidates_of_new_businesses(strained, odd_dir, signatures):
+    in_feed = minhash_signatures(feed(strained, odd_dir)).collect()
+    new = {row[0]: row.signature for row in in_feed if row[0] not in signatures}
+    expected = {
+        (a, b) if a in new else (b, a): bands
+        for (a, b), bands in candidates_of(signatures | new).items()
+        if (a in new) != (b in new)
+    }
+    assert expected["relisted0", "twin0"] == 40
+    assert by_pair(similarity.probe_band_index(strained, odd_dir)) == expected
+
+
 def test_buckets_list_the_businesses_that_collide(spark, odd_dir, signatures):
     shared = {key: members for key, members in buckets_of(signatures).items() if len(members) > 1}
     expected = [(band, members[0], len(members), members) for (band, _), members in shared.items()]

@@ -51,6 +51,11 @@ def test_tiled_join_meets_every_pair_once_and_evenly(shuffling, found_by):
     assert largest_share(joined) < 0.3
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same type"):
+        lookup(frame(spark, [(1,)], "key int"), frame(spark, [(1,)], "key bigint"), "key")
+
+
 def test_running_totals_continue_across_ranges(shuffling):
     rows = frame(shuffling, [row for row in SKEWED if row[0]], "key string, n int")
     totals = running_totals(rows, ["key"], [F.desc("n")], so_far=F.col("n"))

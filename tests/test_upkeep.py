@@ -147,5 +147,5 @@ def test_restarted_factor_refresher_solves_over_all_ratings(spark, odd_dir, tmp_
     assert vectors["user", "tourist3"] == trained["user", "tourist3"]
     assert min(vectors["user", "hermit"] + vectors["business", "cave"]) > 0
     # The last events to arrive are about b2, so none of its raters has moved since it was solved.
-    evidence = [(vectors["user", user], stars) for user, business, stars in rated if business == "b2"]
+    evidence = [(vectors["user", user], stars) for user, b, stars in rated if b == "b2"]
     assert vectors["business", "b2"] == pytest.approx(brute_force.best_vector(*zip(*evidence), 0.5))
