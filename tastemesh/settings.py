@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 CROWD_ROWS = "spark.tastemesh.crowdRows"
 GROUP_ROWS = "spark.tastemesh.groupRows"
 COPY_SETS = "spark.tastemesh.copySets"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def crowd_rows(spark: SparkSession) -> int:
@@ -29,7 +30,14 @@ def copy_sets(spark: SparkSession) -> int:
 
 def work_partitions(spark: SparkSession) -> int:
     """Tasks for a stage that multiplies its input, whose size is then no guide to its work."""
-    return _positive(spark, "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster may still be starting its executors, so it gets no fewer than Spark's own default.
+    return _positive(spark, SHUFFLE_PARTITIONS, cores if is_local(spark) else max(cores, 200))
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def _positive(spark: SparkSession, name: str, default: int) -> int:

@@ -15,6 +15,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastemesh.settings import is_local
 from tastemesh.sources.filesystem import Location
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -27,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tastemesh-"))
     return configured or context.getCheckpointDir()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tastemesh.settings import SHUFFLE_PARTITIONS, work_partitions
 from tastemesh.sources.store import TableStore
 from tastemesh.sources.workspace import materialize, scratch_scope
 
@@ -50,7 +51,7 @@ class StreamJob(ABC):
             .writeStream.foreachBatch(self.apply_batch)
             .option("checkpointLocation", f"{self.store.folder}/_progress")
         )
-        with _state_on_disk(self.spark):
+        with _state_defaults(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -79,13 +80,14 @@ def first_deliveries(feed: DataFrame, memory: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep a query's state in RocksDB, off the heap, unless the session has made its own choice."""
-    if spark.conf.get(_STATE_PROVIDER, None):
-        yield
-        return
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """For a query started inside, keep state off the heap; the session's own choices prevail."""
+    defaults = {_STATE_PROVIDER: _ROCKSDB, SHUFFLE_PARTITIONS: work_partitions(spark)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_PROVIDER)
+        for name in unset:
+            spark.conf.unset(name)
