@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 BITMAP_WORDS = 4
 FINGERPRINT_WORDS = 2
+FILTER_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -55,12 +56,27 @@ def _hash_salt(seed: int, index: int) -> int:
     return int.from_bytes(hashlib.sha256(f"{seed}:{index}".encode()).digest()[:8], "big") >> 1
 
 
-def parity_bitmap(member_hash: Column) -> Column:
+def parity_bitmap(member_hash: str) -> Column:
     """Aggregate over distinct members, each of which flips one bit."""
-    position = F.pmod(member_hash, F.lit(64 * BITMAP_WORDS)).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position % 64)
-    word = F.shiftright(position, 6)
-    return _words([F.bit_xor(F.when(word == n, bit).otherwise(0)) for n in range(BITMAP_WORDS)])
+    return _words([F.bit_xor(word) for word in _one_bit(member_hash, BITMAP_WORDS)])
+
+
+def member_filter(member: str) -> Column:
+    """Aggregate: a small Bloom filter of the named column, for :func:`may_contain`."""
+    return F.array(*map(F.bit_or, _one_bit(f"xxhash64({member})", FILTER_WORDS)))
+
+
+def may_contain(words: str, member: str) -> Column:
+    """False only if the member did not go into the :func:`member_filter`."""
+    position = f"pmod(xxhash64({member}), {64 * FILTER_WORDS})"
+    return F.expr(f"getbit({words}[{position} div 64], {position} % 64) = 1")
+
+
+def _one_bit(value_hash: str, words: int) -> list[Column]:
+    """64-bit words that are all 0 but for the one bit that the hash picks."""
+    position = f"pmod({value_hash}, {64 * words})"
+    bit = f"shiftleft(1L, {position} % 64)"
+    return [F.expr(f"if({position} div 64 = {n}, {bit}, 0)") for n in range(words)]
 
 
 def fingerprint(*member: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tastemesh import settings
 from tastemesh.concurrency import concurrently
 from tastemesh.functions.ratings import PAIR, SIDES
+from tastemesh.functions.sketches import may_contain, member_filter
 from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.prepare import distinct_pairs, join_sides
 from tastemesh.operators.skew import NO_HOT_KEYS, HotKeys, pair_up, suffixed, tiled_join
@@ -104,9 +105,12 @@ class Requests:
         most of these pairs, they are looked up for each link instead. Only the ratings of linked
         businesses take part, so a few requests cost little more than a scan.
         """
-        ends = histories.selectExpr("stack(2, business_id, true, other_id, false)")
-        linked = ends.toDF("business_id", "is_target").groupBy("business_id")
-        linked = materialize(linked.agg(F.bool_or("is_target").alias("is_target")))
+        ends = "stack(2, business_id, other_id, true, other_id, business_id, false)"
+        linked = materialize(
+            histories.selectExpr(f"{ends} as (business_id, partner, is_target)")
+            .groupBy("business_id")
+            .agg(F.bool_or("is_target").alias("is_target"), member_filter("partner").alias("links"))
+        )
         cells = self.hot.join(self.matrix.cells.drop("business_degree"), linked, "business_id")
         users = self.matrix.crowds["user"]
         if not users.dominant:
@@ -129,9 +133,13 @@ class Requests:
 
 
 def _pair_with_targets(cells: DataFrame, hot_users: HotKeys) -> DataFrame:
-    cells = cells.select(*PAIR, "stars", "is_target")
-    meetings = pair_up(cells.where("is_target"), cells, "user_id", hot_users)
-    return _as_links(meetings.where("not is_target_2 or business_id_1 <= business_id_2"))
+    """Each pair once, less most of those that are no link: they go before they are shuffled."""
+    cells = cells.drop("user_degree")
+    return _as_links(
+        pair_up(cells.where("is_target"), cells, "user_id", hot_users)
+        .where("not is_target_2 or business_id_1 <= business_id_2")
+        .where(may_contain("links_1", "business_id_2") & may_contain("links_2", "business_id_1"))
+    )
 
 
 def _as_links(meetings: DataFrame) -> DataFrame:

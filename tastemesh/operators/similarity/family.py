@@ -47,7 +47,7 @@ def sketch_sets(
     members = edges.withColumn("member_hash", F.xxhash64("member"))
     sketches = [
         F.count("*").alias("size"),
-        parity_bitmap(F.col("member_hash")).alias("bitmap"),
+        parity_bitmap("member_hash").alias("bitmap"),
         fingerprint(F.col("member")).alias("fingerprint"),
     ]
     if banding:
