@@ -79,7 +79,7 @@ def _one_bit(value_hash: str, words: int) -> list[Column]:
     return [F.expr(f"if({position} div 64 = {n}, {bit}, 0)") for n in range(words)]
 
 
-def fingerprint(*member: Column) -> Column:
+def fingerprint(*member: str) -> Column:
     """Aggregate over distinct members: 128 bits that identify the set, whatever the row order."""
     return _words([F.bit_xor(F.xxhash64(F.lit(n), *member)) for n in range(FINGERPRINT_WORDS)])
 

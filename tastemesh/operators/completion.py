@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions.ratings import DEFAULT_STARS, MAX_STARS, MIN_STARS, clip
+from tastemesh.functions.ratings import DEFAULT_STARS, MAX_STARS, MIN_STARS, PAIR, clip
+
+# The columns of a neighbourhood prediction.
+BREAKDOWN = [*PAIR, "is_cold", "basis", "neighbour_count", "was_clipped", "prediction"]
 
 
 def fill_cold_start(predictions: DataFrame, default: float = DEFAULT_STARS) -> DataFrame:

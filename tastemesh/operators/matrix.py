@@ -22,7 +22,7 @@ class Crowd:
 
     Attributes:
         degrees: by code, highest first.
-        hot: their ids and their codes.
+        hot: their ids, their codes, and each code paired with itself.
         dominant: whether pairing their ratings would be more work than pairing all the others'.
     """
 
@@ -36,7 +36,8 @@ class Crowd:
         ids, is_crowded = ids.where(F.col("side") == side), f"degree > {settings.crowd_rows(spark)}"
         heaviest = (
             ids.where(is_crowded)
-            .selectExpr("code", "degree", "array(xxhash64(id), xxhash64(code)) as hashes")
+            .selectExpr("*", "array(xxhash64(id), xxhash64(code), xxhash64(code, code)) as hashes")
+            .select("code", "degree", "hashes")
             .orderBy(F.desc("degree"), "code")
             .limit(MAX_HOT_KEYS)
         )

@@ -11,9 +11,10 @@ from tastemesh.operators.completion import clip_predictions, fill_cold_start
 from tastemesh.operators.neighbourhood.requests import Requests
 from tastemesh.operators.neighbourhood.user_based import (
     UNRATED,
-    predict_from_neighbours,
+    predict_from_votes,
     sum_per_neighbour,
     user_pearson,
+    weighted_deviation,
 )
 from tastemesh.operators.prepare import distinct_pairs, join_sides, latest_ratings, side_means
 from tastemesh.operators.similarity.copies import both_ways
@@ -95,7 +96,7 @@ def answer_from_hashed_users(
     )
     met = tiled_join(asking, raters, ["bucket", "business_id"]).drop("bucket").distinct()
     stats = sum_per_neighbour(_shared_ratings(requests, materialize(met)))
-    return predict_from_neighbours(requests, user_pearson(stats), default)
+    return predict_from_votes(requests, weighted_deviation(user_pearson(stats)), default)
 
 
 def _shared_ratings(requests: Requests, met: DataFrame) -> DataFrame:

@@ -15,13 +15,12 @@ from pyspark.sql import functions as F
 from tastemesh import settings
 from tastemesh.functions.pearson import MOMENTS, moment_sums, moment_terms, pearson
 from tastemesh.functions.ratings import BUSINESS_PAIR, DEFAULT_STARS, PAIR, tie_safe
-from tastemesh.operators.completion import clip_predictions, fill_cold_start
+from tastemesh.operators.completion import BREAKDOWN, clip_predictions, fill_cold_start
 from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.neighbourhood.prolific import coratings_via_raters, split_off_prolific
 from tastemesh.operators.neighbourhood.requests import LINK, Requests, by_end
-from tastemesh.operators.neighbourhood.user_based import BREAKDOWN
 from tastemesh.operators.ranking import rank_rows, running_totals
-from tastemesh.operators.skew import lookup
+from tastemesh.operators.skew import HotKeys, lookup
 from tastemesh.sources.workspace import materialize
 
 # The weight of a business that shares no rater with the target, and of one whose stars, or the
@@ -129,10 +128,8 @@ def item_corating_stats(requests: Requests, model: DataFrame | None = None) -> D
         moments = by_link.agg(*moment_sums("low_stars", "high_stars"))
     else:
         moments = _stored_moments(model, requests.matrix)
-    if requests.hot_links is None:
-        linked = lookup(histories, moments, LINK, "left")
-    else:
-        linked = histories.join(moments, LINK, "left")
+    hot = HotKeys.of(histories, LINK) if requests.hot_links is None else requests.hot
+    linked = hot.join(histories, moments, LINK, "left")
     sums = ("shared_count", *by_end("sum_x", "sum_y"), *by_end("sum_xx", "sum_yy"), "sum_xy")
     own = moment_terms("known_stars", "own_stars")
     return linked.select(

@@ -62,7 +62,7 @@ class Requests:
         )
         known = matrix.cells.selectExpr(*PAIR, "stars as known_stars", "0L as spread")
         rows = materialize(coded.join(known, [*PAIR, "spread"], "left").drop("spread"))
-        is_covered = asked_hot | matrix.hot == matrix.hot
+        is_covered = (asked_hot | matrix.hot) == matrix.hot
         return cls(matrix, rows, matrix.hot if is_covered else matrix.hot | HotKeys.of(rows, *PAIR))
 
     def where(self, condition: Column | str) -> Requests:
@@ -80,7 +80,7 @@ class Requests:
 
     @property
     def hot_links(self) -> HotKeys | None:
-        """No keys if no link can be crowded, for that takes two crowded ends; else unknown."""
+        """Crowded links of two businesses: none without two crowded ends, and else unknown."""
         at_most_one = len(self.matrix.crowds["business"].degrees) <= 1
         return NO_HOT_KEYS if at_most_one and self.hot == self.matrix.hot else None
 

@@ -48,7 +48,7 @@ def sketch_sets(
     sketches = [
         F.count("*").alias("size"),
         parity_bitmap("member_hash").alias("bitmap"),
-        fingerprint(F.col("member")).alias("fingerprint"),
+        fingerprint("member").alias("fingerprint"),
     ]
     if banding:
         # A partial signature is twenty times the size of an edge, so it is the edges that move.
@@ -151,7 +151,7 @@ def count_shared(pairs: DataFrame, edges: DataFrame, hot: HotKeys) -> DataFrame:
     )
     walks = pairs.select(*SIZED_PAIR, smaller.alias("set_id"))
     return (
-        tiled_join(walks, walked, "set_id", most_matches=F.least("size_1", "size_2"))
+        tiled_join(walks, walked, "set_id")
         .withColumn("set_id", larger)
         .join(probed.withColumn("found", F.lit(True)), ["member", "set_id"], "left")
         .groupBy(*SIZED_PAIR)

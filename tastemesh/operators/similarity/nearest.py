@@ -12,6 +12,7 @@ from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.ranking import top_per_group
 from tastemesh.operators.similarity.copies import SET_PAIR, both_ways
 from tastemesh.operators.similarity.overlap import Overlaps
+from tastemesh.operators.skew import HotKeys
 from tastemesh.sources.workspace import materialize
 
 
@@ -22,7 +23,7 @@ def nearest_businesses(ratings: DataFrame, k: int = 10) -> DataFrame:
     """
     matrix = RatingMatrix.of_visits(ratings)
     lists = _business_lists(matrix, k)
-    return matrix.decode(lists, business_id="business", neighbour_id="business")
+    return _with_ids(matrix, lists, business_id="business", neighbour_id="business")
 
 
 def _business_lists(matrix: RatingMatrix, k: int) -> DataFrame:
@@ -48,7 +49,7 @@ def nearest_users(train: DataFrame | RatingMatrix, k: int = 10, min_shared: int
         .where((F.col("shared_count") >= min_shared) & (F.col("weight") > 0))
     )
     lists = _lists(overlaps, pairs, tie_safe(F.col("weight")), k, "user_id")
-    return matrix.decode(lists, user_id="user", neighbour_id="user")
+    return _with_ids(matrix, lists, user_id="user", neighbour_id="user")
 
 
 def _lists(overlaps: Overlaps, pairs: DataFrame, score: Column, k: int, owner: str) -> DataFrame:
@@ -76,4 +77,10 @@ def recommend_by_audience(ratings: DataFrame, k: int = 10, neighbours: int = 10)
     order = [tie_safe(F.col("score")).desc(), "business_id"]
     lists = top_per_group(scores, ["user_id"], order, k, "list_rank")
     columns = ["user_id", "list_rank", "business_id", "score"]
-    return matrix.decode(lists.select(*columns), user_id="user", business_id="business")
+    return _with_ids(matrix, lists.select(*columns), user_id="user", business_id="business")
+
+
+def _with_ids(matrix: RatingMatrix, lists: DataFrame, **sides: str) -> DataFrame:
+    """Decode lists. An id with few ratings can be on most of them, so crowds are counted afresh."""
+    lists = materialize(lists)
+    return matrix.decode(lists, HotKeys.of(lists, *sides), **sides)

@@ -1,9 +1,7 @@
-"""Overlaps between sets for searches that have no high threshold to prune by.
+"""Overlaps between sets, for searches that have no high threshold to prune by.
 
-Sets meet through their ordinary members. Members popular enough to cause most of the meetings, the
-*hubs*, are not joined on: each set carries its stars for them in a few columns, and a pair that has
-met reads its shared hubs from there. Each search then decides which of the pairs that share nothing
-but hubs it needs.
+Sets meet through their ordinary members and read their shared hubs from their profiles. Each search
+decides which of the pairs that share nothing but hubs it needs as well.
 """
 
 from __future__ import annotations
@@ -13,9 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions.pearson import MOMENTS, moment_sums, moment_terms
+from tastemesh.functions.pearson import MOMENTS, moment_sums
 from tastemesh.functions.ratings import other_side
 from tastemesh.functions.sketches import fingerprint
+from tastemesh.operators.hubs import Hubs
 from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.ranking import top_per_group
 from tastemesh.operators.similarity.copies import Copies
@@ -23,24 +22,21 @@ from tastemesh.operators.similarity.family import SIZED_PAIR
 from tastemesh.operators.skew import NO_HOT_KEYS, HotKeys, pair_up
 from tastemesh.sources.workspace import materialize
 
-# Crowded members beyond this number are joined on like ordinary ones, in tiles.
-MAX_HUBS = 8
-
 
 @dataclass(frozen=True)
 class Overlaps:
     """One side of a rating matrix seen as sets.
 
     Attributes:
-        cells: ``set_id, member, stars, size`` and the set's stars for each hub, ``hub_<n>``.
+        cells: ``set_id, member, stars, size`` and the set's profile.
         copies: the sets that are left out because identical ones, stars included, are there.
-        hubs: the hubs' codes, most popular first.
-        hot: the crowded members, if some of them are ordinary ones.
+        hubs: the members that are not joined on.
+        hot: the crowded members, if some of them are no hubs.
     """
 
     cells: DataFrame
     copies: Copies
-    hubs: list[int]
+    hubs: Hubs
     hot: HotKeys
 
     @classmethod
@@ -52,32 +48,24 @@ class Overlaps:
             .toDF("set_id", "member", "stars", "size")
             .where(F.col("size") >= min_size)
         )
-        identity = fingerprint(F.col("member"), F.col("stars")).alias("fingerprint")
+        identity = fingerprint("member", "stars").alias("fingerprint")
         copies = Copies.find(cells.groupBy("set_id", "size").agg(identity), keep=keep)
         cells = copies.thin(cells, "set_id")
         crowd = matrix.crowds[other]
-        hubs = list(crowd.degrees)[:MAX_HUBS] if crowd.dominant else []
+        hubs = Hubs.of(crowd)
         if hubs:
-            stars = (
-                F.max(F.when(F.col("member") == hub, F.col("stars"))).alias(f"hub_{n}")
-                for n, hub in enumerate(hubs)
-            )
-            carried = cells.where(F.col("member").isin(hubs)).groupBy("set_id").agg(*stars)
-            cells = materialize(matrix.hot.join(cells, carried, "set_id", "left"))
+            profiles = hubs.profiles(cells, "set_id", "member")
+            cells = materialize(matrix.crowds[side].hot.join(cells, profiles, "set_id", "left"))
         all_are_hubs = len(crowd.degrees) == len(hubs)
         return cls(cells, copies, hubs, NO_HOT_KEYS if all_are_hubs else crowd.hot)
 
-    @property
-    def hub_columns(self) -> list[str]:
-        return [f"hub_{n}" for n in range(len(self.hubs))]
-
     def pairs(self, shared_hubs: int | None = None, smallest: int = 0) -> DataFrame:
         """Sized pairs, smaller id first, with ``hub_count`` and ``MOMENTS`` over all they share.
 
         These are the pairs that share an ordinary member, those that share at least
         ``shared_hubs`` hubs, and each hub's sets paired with its ``smallest`` few.
         """
-        is_hub = F.col("member").isin(self.hubs)
+        is_hub = self.hubs.contain("member")
         ordinary = self.cells.where(~is_hub)
         meetings = pair_up(ordinary, ordinary, "member", self.hot)
         # Meetings on a hub only introduce a pair, so they bring no stars of their own.
@@ -90,27 +78,25 @@ class Overlaps:
             few = materialize(few.drop("position"))
             for first, second in ((on_hub, few), (few, on_hub)):
                 meetings = meetings.unionByName(pair_up(first, second, "member"))
-        return self._sum_up(meetings.where(F.col("set_id_1") < F.col("set_id_2")))
+        return self._sum_up(meetings.where("set_id_1 < set_id_2"))
 
     def _hubs_up_to_member(self) -> Column:
         """How many of its hubs a set has reached at this one, going from the most popular.
 
         Two sets that share ``n`` hubs have both reached ``n`` at the last one they share.
         """
-        rank = F.array_position(F.lit(self.hubs).cast("array<bigint>"), F.col("member"))
-        reached = (F.col(hub).isNotNull() & (rank > n) for n, hub in enumerate(self.hub_columns))
+        rank = F.array_position(F.lit(self.hubs.codes).cast("array<bigint>"), F.col("member"))
+        reached = (F.isnotnull(hub) & (rank > n) for n, hub in enumerate(self.hubs.columns()))
         return sum(test.cast("int") for test in reached)
 
     def _sum_up(self, meetings: DataFrame) -> DataFrame:
-        carried = [f"{hub}_{end}" for hub in self.hub_columns for end in "12"]
-        on_hubs = [moment_terms(f"{hub}_1", f"{hub}_2") for hub in self.hub_columns]
-        hub_sums = {name: sum((terms[name] for terms in on_hubs), F.lit(0)) for name in MOMENTS}
+        on_hubs = self.hubs.moments()
         return (
-            meetings.groupBy(*SIZED_PAIR, *carried)
+            meetings.groupBy(*SIZED_PAIR, *self.hubs.columns("_1"), *self.hubs.columns("_2"))
             .agg(*moment_sums("stars_1", "stars_2"))
             .select(
                 *SIZED_PAIR,
-                hub_sums["shared_count"].alias("hub_count"),
-                *((F.zeroifnull(name) + hub_sums[name]).alias(name) for name in MOMENTS),
+                on_hubs["shared_count"].alias("hub_count"),
+                *((F.zeroifnull(name) + on_hubs[name]).alias(name) for name in MOMENTS),
             )
         )

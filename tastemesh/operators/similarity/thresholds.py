@@ -26,7 +26,7 @@ def threshold_profile(ratings: DataFrame, percents: Sequence[int]) -> DataFrame:
     """
     matrix = RatingMatrix.of_visits(ratings)
     overlaps = Overlaps.of(matrix, "business")
-    sets = _kinds_of_sets(matrix, overlaps.hubs)
+    sets = _kinds_of_sets(matrix, overlaps.hubs.codes)
     listed = materialize(overlaps.copies.weigh(_listed_pairs(overlaps, sets, min(percents))))
     pairs = listed.select("pct", "pair_count")
     ends = both_ways(listed, "copies").select("set_id_1", "copies_1", "pct")

@@ -117,22 +117,17 @@ def lookup(rows: DataFrame, table: DataFrame, key: Key, how: str = "inner") -> D
 
 
 def tiled_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: Key,
-    hot: HotKeys | None = None,
-    most_matches: Column | None = None,
+    left: DataFrame, right: DataFrame, key: Key, hot: HotKeys | None = None
 ) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 
     The matches of a crowded key form a rectangle, which is cut into tiles for different tasks.
-    Unless such keys are given as ``hot``, both sides are read once more to find them. A costly
-    right side is spared that if the left rows can tell the ``most_matches`` that they may have.
+    Unless such keys are given as ``hot``, both sides are read once more to find them.
     """
     _check_key_types(left, right, key)
     spark = left.sparkSession
     if hot is None:
-        left_hot, right_hot = _plan_tiles(_rectangles(left, right, key, most_matches))
+        left_hot, right_hot = _plan_tiles(_rectangles(left, right, key))
     else:
         side = math.isqrt(_most_parts(spark))
         left_hot = right_hot = HotKeys({hashed: min(n, side) for hashed, n in hot.parts.items()})
@@ -158,11 +153,8 @@ def suffixed(rows: DataFrame, suffix: str, keep: Key = ()) -> DataFrame:
     return rows.toDF(*(name if name in _names(keep) else name + suffix for name in rows.columns))
 
 
-def _rectangles(left: DataFrame, right: DataFrame, key: Key, width: Column | None) -> DataFrame:
+def _rectangles(left: DataFrame, right: DataFrame, key: Key) -> DataFrame:
     """Per key hash, the ``height`` in left rows and the ``width`` in right rows."""
-    if width is not None:
-        keys = left.groupBy(F.expr(_hash_sql(key)))
-        return keys.agg(F.count("*").alias("height"), F.max(width).alias("width"))
     return (
         left.selectExpr(f"{_hash_sql(key)} as key_hash", "1 as height", "0 as width")
         .union(right.selectExpr(_hash_sql(key), "0", "1"))

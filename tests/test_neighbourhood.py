@@ -13,6 +13,7 @@ from tastemesh import (
     rmse,
 )
 from tastemesh.operators.evaluation import error_quantiles
+from tastemesh.operators.hubs import Hubs
 from tastemesh.operators.neighbourhood.by_similarity import answer_from_hashed_users
 from tastemesh.operators.neighbourhood.prolific import split_off_prolific
 from tastemesh.operators.neighbourhood.requests import Requests
@@ -122,6 +123,22 @@ def test_a_prolific_user_is_predicted_like_anyone_else(strained, neighbourhood,
     assert predictions_of(found) == pytest.approx(expected)
 
 
+def test_raters_of_several_hot_businesses_vote_by_profile(strained):
+    chance = random.Random(2)
+    hot, local = ["x", "y", "z"], [f"b{n}" for n in range(60)]
+    train = [
+        (f"u{user}", business, float(chance.randint(1, 5)))
+        for user in range(120)
+        for business in chance.sample(hot, user % 4) + chance.sample(local, user % 3)
+    ]
+    asked = [(f"u{user}", business, None) for user in range(120) for business in [*hot, "b0"]]
+    matrix = RatingMatrix.of(ratings(strained, train))
+    assert len(Hubs.of(matrix.crowds["business"])) == 3
+    truth = brute_force.Ratings(train)
+    found = predictions_of(predict_user_based(matrix, ratings(strained, asked)))
+    assert found == pytest.approx({pair: truth.user_based(*pair) for pair in asked_pairs(asked)})
+
+
 def test_hashed_neighbours_are_the_raters_who_share_a_bucket(strained):
     rows, asked, banding = samples.odd_train(), samples.odd_validation(), Banding(3, 1)
     train = ratings(strained, rows)

@@ -41,12 +41,12 @@ def test_lookup_spreads_a_key_with_half_of_the_rows(shuffling):
     assert largest_share(lookup(rows, rows.groupBy("key").count(), "key")) < 0.3
 
 
-@pytest.mark.parametrize("found_by", ["counting", "hot keys", "bound"])
+@pytest.mark.parametrize("found_by", ["counting", "hot keys"])
 def test_tiled_join_meets_every_pair_once_and_evenly(shuffling, found_by):
     left = frame(shuffling, SKEWED, "key string, a int")
     right = frame(shuffling, SKEWED[:300], "key string, b int")
     hot = HotKeys.of(left, "key") if found_by == "hot keys" else None
-    joined = tiled_join(left, right, "key", hot, F.lit(150) if found_by == "bound" else None)
+    joined = tiled_join(left, right, "key", hot)
     assert Counter(tuples(joined)) == Counter(tuples(left.join(right, "key")))
     assert largest_share(joined) < 0.3
 
