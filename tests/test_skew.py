@@ -19,6 +19,7 @@ SKEWED = [("hot" if n % 2 else None if n % 10 == 0 else f"k{n % 40}", n) for n i
 @pytest.fixture
 def shuffling(strained):
     """A session that keeps its small shuffle partitions apart, so that they can be measured."""
+    strained.conf.set("spark.sql.shuffle.partitions", "8")
     strained.conf.set("spark.sql.adaptive.enabled", "false")
     return strained
 
