@@ -6,16 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.ratings import DEFAULT_STARS, MAX_STARS, MIN_STARS, PAIR, clip
+from tastemesh.operators.prepare import distinct_pairs, latest_ratings
 
 # The columns of a neighbourhood prediction.
 BREAKDOWN = [*PAIR, "is_cold", "basis", "neighbour_count", "was_clipped", "prediction"]
 
 
-def fill_cold_start(predictions: DataFrame, default: float = DEFAULT_STARS) -> DataFrame:
-    """Give the default to every pair that a method had no ``prediction`` for."""
+def fill_cold_start(
+    predictions: DataFrame, default: float = DEFAULT_STARS, pairs: DataFrame | None = None
+) -> DataFrame:
+    """Give the default to every null ``prediction``; given ``pairs``, answer just those."""
+    if pairs is not None:
+        predictions = distinct_pairs(pairs).join(predictions, PAIR, "left")
     return predictions.withColumn("prediction", F.coalesce("prediction", F.lit(float(default))))
 
 
+def keep_known_ratings(predictions: DataFrame, train: DataFrame | None = None) -> DataFrame:
+    """A pair that was rated gets those stars, from ``train`` or else from ``known_stars``."""
+    if train is not None:
+        known = latest_ratings(train).selectExpr(*PAIR, "stars as known_stars")
+        predictions = predictions.join(known, PAIR, "left")
+    return predictions.withColumn("prediction", F.coalesce("known_stars", "prediction"))
+
+
 def clip_predictions(
     predictions: DataFrame, low: float = MIN_STARS, high: float = MAX_STARS
 ) -> DataFrame:

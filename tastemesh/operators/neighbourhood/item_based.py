@@ -20,6 +20,7 @@ from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.neighbourhood.prolific import coratings_via_raters, split_off_prolific
 from tastemesh.operators.neighbourhood.requests import LINK, Requests, by_end
 from tastemesh.operators.ranking import rank_rows, running_totals
+from tastemesh.operators.reports import total_where
 from tastemesh.operators.skew import HotKeys, lookup
 from tastemesh.sources.workspace import materialize
 
@@ -203,12 +204,49 @@ def _averages_of_prolific(requests: Requests, neighbourhood: Neighbourhood) -> D
     Those *strangers* all weigh the same and are taken in id order. Their stars add up to a running
     sum over the user's history, less the listed businesses passed on the way.
     """
+    history = _running_history(requests)
+    rows = _place_among_strangers(requests, history, neighbourhood.positive_only)
+    # The number of strangers that fit in after the listed businesses that outweigh them.
+    taken = F.expr("least(greatest(size - ahead, 0), strangers)")
+    is_kept, is_passed = F.expr("rank <= size"), F.expr("strangers_before < taken")
+    sums = materialize(
+        neighbourhood.with_sizes(rows, F.col("available"))
+        .withColumn("taken", taken)
+        .groupBy(*PAIR, "k", "size", "taken")
+        .agg(
+            total_where(is_kept, F.col("weight") * F.col("stars")).alias("kept_stars"),
+            total_where(is_kept, F.abs("weight")).alias("kept_weight"),
+            total_where(is_passed, "stars").alias("passed_stars"),
+            (F.col("taken") + F.count_if(is_passed)).alias("place"),
+        )
+    )
+    stranger_stars = F.zeroifnull("so_far") - F.col("passed_stars")
+    prediction = F.try_divide(
+        F.col("kept_stars") + NO_OVERLAP_WEIGHT * stranger_stars,
+        F.col("kept_weight") + NO_OVERLAP_WEIGHT * F.col("taken"),
+    )
+    return lookup(sums, history, ["user_id", "place"], "left").select(
+        *PAIR, "k", F.col("size").alias("neighbour_count"), prediction.alias("prediction")
+    )
+
+
+def _running_history(requests: Requests) -> DataFrame:
+    """The asking users' ratings in id order, each with its ``place`` and the stars ``so_far``."""
     users = requests.rows.select("user_id").distinct()
     rated = requests.hot.join(requests.matrix.cells, users, "user_id", "left_semi")
-    rated = rated.select("user_id", F.col("business_id").alias("neighbour_id"), "stars")
-    history = materialize(
+    rated = rated.selectExpr("user_id", "business_id as neighbour_id", "stars")
+    return materialize(
         running_totals(rated, ["user_id"], ["neighbour_id"], place=F.lit(1), so_far=F.col("stars"))
     )
+
+
+def _place_among_strangers(requests: Requests, history: DataFrame, positive: bool) -> DataFrame:
+    """Each request with its listed businesses, or one row of nulls, set among the strangers.
+
+    A listed business gets its ``rank`` by weight among all the user's businesses, and the number
+    of ``strangers_before`` it in id order. Prolific requests are chosen to have few enough of them
+    for a window.
+    """
     stats = (
         coratings_via_raters(requests)
         .groupBy(*PAIR, F.col("other_id").alias("neighbour_id"))
@@ -220,9 +258,9 @@ def _averages_of_prolific(requests: Requests, neighbourhood: Neighbourhood) -> D
 
     pair = Window.partitionBy(*PAIR)
     strangers = F.col("user_degree") - F.count("weight").over(pair)
-    ruled_out = F.count_if(F.col("weight") <= 0).over(pair) if neighbourhood.positive_only else 0
+    ruled_out = F.count_if(F.col("weight") <= 0).over(pair) if positive else 0
     rank = F.row_number().over(pair.orderBy(*_best_first()))
-    rows = requests.rows.join(listed, PAIR, "left").withColumns(
+    return requests.rows.join(listed, PAIR, "left").withColumns(
         {
             "strangers": strangers,
             "ahead": F.count_if(weight > stranger).over(pair),
@@ -231,24 +269,3 @@ def _averages_of_prolific(requests: Requests, neighbourhood: Neighbourhood) -> D
             "strangers_before": F.col("place") - F.row_number().over(pair.orderBy("place")),
         }
     )
-    taken = F.least(F.greatest(F.col("size") - F.col("ahead"), F.lit(0)), "strangers")
-    is_kept, is_passed = F.col("rank") <= F.col("size"), F.col("strangers_before") < F.col("taken")
-    sums = materialize(
-        neighbourhood.with_sizes(rows, F.col("available"))
-        .withColumn("taken", taken)
-        .groupBy(*PAIR, "k", "size", "taken")
-        .agg(
-            F.sum(F.when(is_kept, F.col("weight") * F.col("stars"))).alias("kept_stars"),
-            F.sum(F.when(is_kept, F.abs("weight"))).alias("kept_weight"),
-            F.sum(F.when(is_passed, F.col("stars"))).alias("passed_stars"),
-            (F.col("taken") + F.count_if(is_passed)).alias("place"),
-        )
-    )
-    stranger_stars = F.zeroifnull("so_far") - F.zeroifnull("passed_stars")
-    prediction = F.try_divide(
-        F.zeroifnull("kept_stars") + NO_OVERLAP_WEIGHT * stranger_stars,
-        F.zeroifnull("kept_weight") + NO_OVERLAP_WEIGHT * F.col("taken"),
-    )
-    return lookup(sums, history, ["user_id", "place"], "left").select(
-        *PAIR, "k", F.col("size").alias("neighbour_count"), prediction.alias("prediction")
-    )

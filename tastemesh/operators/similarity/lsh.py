@@ -103,6 +103,7 @@ def collisions(bands: DataFrame, *carried: Column | str) -> DataFrame:
     key = bucket_of().alias("bucket"), F.col("band_key")[0].alias("check")
     entries, hot = shared_buckets(bands.select(*key, "set_id", *carried))
     meetings = pair_up(entries, entries, "bucket", hot)
+    # Written as an equality, the check would become a join key and cost another shuffle.
     return meetings.where("set_id_1 < set_id_2 and check_1 ^ check_2 = 0")
 
 

@@ -36,6 +36,7 @@ def threshold_profile(ratings: DataFrame, percents: Sequence[int]) -> DataFrame:
         pairs = pairs.union(kinds.select("pct", "pair_count"))
         pairs = pairs.union(listed.select("hub_pct", -F.col("pair_count")))
         best = kinds.groupBy(*_KIND).agg(F.max("pct").alias("pct"))
+        # A representative's number of copies comes with its listed pair, so 1 will do here.
         by_kind = lookup(overlaps.copies.thin(sets, "set_id"), best, _KIND)
         ends = ends.union(by_kind.select("set_id", F.lit(1), "pct"))
     businesses = ends.groupBy("set_id_1").agg(

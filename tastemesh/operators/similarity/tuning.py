@@ -110,7 +110,9 @@ def banding_sweep(
 def _layout_collisions(sets: DataFrame, bandings: Sequence[Banding]) -> DataFrame:
     """Per pair, ``layout_<n>``: true if it agrees by position, false if only sorted, else null."""
     cuts = (
-        lsh_bands(sets, banding).withColumn("layout", F.lit(index))
+        lsh_bands(sets, banding).withColumns(
+            {"layout": F.lit(index), "band": F.col("band") * len(bandings) + index}
+        )
         for index, banding in enumerate(bandings)
     )
     bands = reduce(DataFrame.unionByName, cuts)
@@ -120,7 +122,7 @@ def _layout_collisions(sets: DataFrame, bandings: Sequence[Banding]) -> DataFram
         F.max(F.when(F.col("layout_1") == index, by_position)).alias(f"layout_{index}")
         for index in range(len(bandings))
     )
-    return met.where(F.col("layout_1") == F.col("layout_2")).groupBy(*SET_PAIR).agg(*verdicts)
+    return met.groupBy(*SET_PAIR).agg(*verdicts)
 
 
 def _is_identical() -> Column:

@@ -7,7 +7,6 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemesh.concurrency import concurrently
 from tastemesh.functions.sketches import Banding
 from tastemesh.operators import evaluation
 from tastemesh.operators.similarity import exact, groups, lsh, nearest, thresholds, tuning
@@ -114,17 +113,6 @@ def pair_list_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.score_against_list(set_edges(train(spark, data_dir)), _listed(spark, data_dir))
 
 
-def truth_file_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the exact pairs as a CSV truth file, and score the hashed search against that file."""
-    ratings, path = train(spark, data_dir), new_folder(spark, "similarity_truth")
-    _, found = concurrently(
-        spark,
-        lambda: write_similar_pairs(exact.exact_similar_items(ratings), path),
-        lambda: lsh.similar_items(ratings),
-    )
-    return evaluation.precision_recall(found, read_pairs(spark, path))
-
-
 def top_similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each business, the ten whose raters overlap most with its own."""
     lists = nearest.nearest_businesses(train(spark, data_dir), k=10)

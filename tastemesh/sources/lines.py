@@ -27,6 +27,7 @@ HEADER = "header"
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``line_no, line`` of a text file, a folder of them, or a ``.parquet`` table of lines."""
+    path = str(path)
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(LINES_SCHEMA).parquet(path)
     return _number_text_lines(spark.read.text(path))
@@ -44,6 +45,7 @@ def _number_text_lines(text: DataFrame) -> DataFrame:
         )
     )
     splits = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("position").alias("last"))
+    # This window has one row per split, not per line.
     shift = F.sum("size").over(Window.orderBy(*split)) - F.col("last")
     return lines.join(splits.select(*split, shift.alias("shift")), split).select(
         (F.col("position") + F.col("shift")).alias("line_no"), "line"

@@ -12,6 +12,7 @@ from tastemesh import (
     predict_user_based,
     rmse,
 )
+from tastemesh.operators.completion import clip_predictions, fill_cold_start, keep_known_ratings
 from tastemesh.operators.evaluation import error_quantiles
 from tastemesh.operators.hubs import Hubs
 from tastemesh.operators.neighbourhood.by_similarity import answer_from_hashed_users
@@ -20,7 +21,7 @@ from tastemesh.operators.neighbourhood.requests import Requests
 from tastemesh.operators.similarity.lsh import minhash_signatures
 from tastemesh.plans import accuracy
 from tests import brute_force, samples
-from tests.support import ratings, tuples
+from tests.support import frame, ratings, tuples
 
 EXAMPLE = {
     "u1": {"A": 5, "B": 3, "C": 4},
@@ -163,6 +164,14 @@ def test_hashing_weighs_fewer_neighbours_at_a_small_loss(spark, data_root):
     assert hashed.rmse_increase < 0.15
 
 
+def test_any_predictions_can_be_completed(spark):
+    schema = "user_id string, business_id string, prediction double"
+    raw = frame(spark, [("a", "x", 7.0), ("a", "y", 3.0)], schema)
+    filled = fill_cold_start(raw, pairs=ratings(spark, [("a", b, None) for b in "xyzz"]))
+    finished = clip_predictions(keep_known_ratings(filled, ratings(spark, [("a", "y", 2.0)])))
+    assert predictions_of(finished) == {("a", "x"): 5.0, ("a", "y"): 2.0, ("a", "z"): 2.75}
+
+
 def test_error_quantiles_are_within_one_percent_of_their_rank(spark):
     errors = spark.range(30_000).selectExpr("0D as stars", "id / 1000 as prediction")
     for pct, row_count, abs_error in error_quantiles(errors).collect():

@@ -166,12 +166,6 @@ def test_estimates_are_shares_of_equal_positions(spark, odd_dir, signatures):
     assert by_pair(similarity.estimate_listed_pairs(spark, odd_dir)) == expected
 
 
-def test_the_truth_file_survives_its_round_trip(spark, odd_dir):
-    scores = similarity.truth_file_precision_recall(spark, odd_dir).first()
-    assert scores.true_positives + scores.false_negatives == len(SIMILAR)
-    assert scores.pair_precision == 1 and scores.pair_recall >= 0.97
-
-
 def test_pairs_count_once_and_only_in_the_same_order(spark):
     schema = "business_id_1 string, business_id_2 string"
     found = frame(spark, ["ab", "ab", "cd", "ef"], schema)
