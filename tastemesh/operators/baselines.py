@@ -5,15 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions.ratings import (
-    DEFAULT_STARS,
-    PAIR,
-    SIDES,
-    clip,
-    is_usable,
-    other_side,
-    squared_error,
-)
+from tastemesh.functions.ratings import DEFAULT_STARS, PAIR, SIDES, clip, is_usable, squared_error
 from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.prepare import distinct_pairs, join_sides, latest_ratings, side_means
 from tastemesh.operators.reports import report
@@ -77,18 +69,21 @@ def fit_biases(
     mean = F.lit(matrix.cells.agg(F.avg("stars")).first()[0]).cast("double")
     cells = matrix.cells.select(*PAIR, (F.col("stars") - mean).alias("excess"))
 
-    def refit(side: str, fixed: DataFrame) -> DataFrame:
-        residuals = matrix.hot.join(cells, fixed, f"{other_side(side)}_id")
+    def refit(residuals: DataFrame, key: str) -> DataFrame:
         bias = F.sum(F.col("excess") - F.col("bias")) / (F.count("*") + damping)
-        return materialize(residuals.groupBy(f"{side}_id").agg(bias.alias("bias")))
+        return materialize(residuals.groupBy(key).agg(bias.alias("bias")))
 
     users, businesses = (
         matrix.ids.where(F.col("side") == side).selectExpr(f"code as {side}_id", "0D as bias")
         for side in SIDES
     )
-    for _ in range(iterations):
-        businesses = refit("business", users)
-        users = refit("user", businesses)
+    with (
+        matrix.crowds["user"].hot.pinned(cells, "user_id") as with_users,
+        matrix.crowds["business"].hot.pinned(cells, "business_id") as with_businesses,
+    ):
+        for _ in range(iterations):
+            businesses = refit(with_users(users), "business_id")
+            users = refit(with_businesses(businesses), "user_id")
     return matrix.ids.join(users.union(businesses).toDF("code", "bias"), "code").select(
         "side",
         "id",

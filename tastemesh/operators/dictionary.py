@@ -51,7 +51,7 @@ def encode_ids(rows: DataFrame, index: DataFrame) -> DataFrame:
 
 def decode_ids(rows: DataFrame, index: DataFrame) -> DataFrame:
     """Undo :func:`encode_ids`: restore ids from codes, and leave rows without codes as they are."""
-    hot = HotKeys.of(rows, "user_code", "business_code")
+    hot = HotKeys.for_lookup(rows, index, "user_code", "business_code")
     for side in SIDES:
         name = f"{side}_id"
         own = F.col(name) if name in rows.columns else F.lit(None)

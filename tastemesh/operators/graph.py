@@ -18,12 +18,12 @@ def dense_core(ratings: DataFrame, k: int = 5) -> DataFrame:
     """``side, id, core_degree`` of the largest subgraph in which every id has ``k`` partners.
 
     Each pass drops the ids below ``k`` and lowers their partners' degrees. Only the table of
-    degrees is rewritten; the pairs are stored once.
+    degrees is rewritten, and once few ids leave, the pairs are scanned without a shuffle.
     """
     pairs = materialize(distinct_pairs(ratings))
     nodes = materialize(degrees(pairs))
     hot = HotKeys.of_counts(nodes, "degree", "id")
-    while not (leaving := nodes.where(F.col("degree") < k)).isEmpty():
+    while not (leaving := materialize(nodes.where(F.col("degree") < k))).isEmpty():
         partners = {
             other: hot.join(pairs, one_side(leaving, side), f"{side}_id", "left_semi").select(
                 F.col(f"{other}_id").alias("id")

@@ -102,7 +102,7 @@ def join_sides(
 ) -> DataFrame:
     """Give each row its user's and its business's ``columns`` from a ``side, id`` table."""
     if hot is None:
-        hot = HotKeys.of(rows, *PAIR)
+        hot = HotKeys.for_lookup(rows, table, *PAIR)
     for side in SIDES:
         rows = hot.join(rows, one_side(table, side, *columns), f"{side}_id", how)
     return rows
@@ -143,7 +143,7 @@ def rating_histories(ratings: DataFrame) -> DataFrame:
 def split_cold_start(pairs: DataFrame, train: DataFrame) -> DataFrame:
     """Say for each distinct pair what training has seen. It is cold unless both ids are known."""
     pairs, seen = distinct_pairs(pairs), train.where(is_usable())
-    hot = HotKeys.of(pairs, *PAIR)
+    hot = HotKeys.for_lookup(pairs, seen, *PAIR)
     flags = {"user_known": ["user_id"], "business_known": ["business_id"], "pair_known": PAIR}
     for flag, key in flags.items():
         known = seen.select(*key).distinct().withColumn(flag, F.lit(True))

@@ -8,7 +8,8 @@ stays whole has at most that fraction of the rows. A hash collision merely split
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +34,11 @@ class HotKeys:
         """Find the crowded values of all ``keys`` in one pass over their columns."""
         return cls._heaviest(rows.select(_each_hash(keys)).groupBy("key_hash").count())
 
+    @classmethod
+    def for_lookup(cls, rows: DataFrame, table: DataFrame, *keys: Key) -> HotKeys:
+        """:meth:`of`, skipped if either side is too small for a :meth:`join` to be lopsided."""
+        return cls() if _fits_broadcast(table) or _fits_broadcast(rows) else cls.of(rows, *keys)
+
     @classmethod
     def of_counts(cls, counts: DataFrame, count: str, *keys: Key) -> HotKeys:
         """Read the crowded values off a table that has already counted them."""
@@ -64,13 +70,39 @@ class HotKeys:
         crowded key are scattered over its parts, and each part gets a copy of the table's rows.
         """
         _check_key_types(rows, table, key)
-        if not self:
-            return rows.join(table, _names(key), how)
         if _fits_broadcast(table):
             return rows.join(F.broadcast(table), _names(key), how)
+        if not self:
+            return rows.join(table, _names(key), how)
         scattered, repeated = self.scatter(rows, key, "_part"), self.repeat(table, key, "_part")
         return scattered.join(repeated, [*_names(key), "_part"], how).drop("_part")
 
+    @contextmanager
+    def pinned(self, rows: DataFrame, key: Key) -> Iterator[Callable[[DataFrame], DataFrame]]:
+        """An inner :meth:`join` of the same rows to one table after another.
+
+        The rows are shuffled and sorted once and cached that way, so only the tables move. Cached
+        rows that are lost with an executor are computed again.
+        """
+        on = [*_names(key), "_part"] if self else _names(key)
+        held = (
+            (self.scatter(rows, key, "_part") if self else rows)
+            .repartition(settings.work_partitions(rows.sparkSession), *on)
+            .sortWithinPartitions(*on)
+            .persist()
+        )
+
+        def join(table: DataFrame) -> DataFrame:
+            _check_key_types(rows, table, key)
+            if _fits_broadcast(table):
+                return held.join(F.broadcast(table), _names(key)).drop("_part")
+            return held.join(self.repeat(table, key, "_part") if self else table, on).drop("_part")
+
+        try:
+            yield join
+        finally:
+            held.unpersist()
+
     def cluster(self, rows: DataFrame, key: Key) -> DataFrame:
         """Bring the rows of each key, or of each part of a crowded key, into one task."""
         tasks = settings.work_partitions(rows.sparkSession)
@@ -112,8 +144,8 @@ NO_HOT_KEYS = HotKeys()
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Key, how: str = "inner") -> DataFrame:
-    """:meth:`HotKeys.join` with the crowded keys of ``rows``, which are read twice."""
-    return HotKeys.of(rows, key).join(rows, table, key, how)
+    """:meth:`HotKeys.join` with the crowded keys of ``rows``, which may be read twice."""
+    return HotKeys.for_lookup(rows, table, key).join(rows, table, key, how)
 
 
 def tiled_join(

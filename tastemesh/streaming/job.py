@@ -60,10 +60,13 @@ class StreamJob(ABC):
         return self.read()
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        last_batch = self.store.properties.get("last_batch", -1)
+        if batch_id < last_batch:
+            raise RuntimeError(f"the stream's progress in {self.store.folder} is behind its tables")
         with scratch_scope():
             # Even a batch that is not applied has to run, or Spark's own state would fall behind.
             rows = materialize(batch, reader=self.spark)
-            if batch_id > self.store.properties.get("last_batch", -1):
+            if batch_id > last_batch:
                 self.store.commit(self.changes(rows), last_batch=batch_id)
 
 

@@ -52,6 +52,16 @@ def test_tiled_join_meets_every_pair_once_and_evenly(shuffling, found_by):
     assert largest_share(joined) < 0.3
 
 
+def test_pinned_rows_are_joined_without_another_shuffle(shuffling, capsys):
+    rows = frame(shuffling, SKEWED, "key string, n int")
+    table = frame(shuffling, [("hot", 1), ("k2", 2)], "key string, value int")
+    with HotKeys.of(rows, "key").pinned(rows, "key") as join:
+        assert Counter(tuples(join(table))) == Counter(tuples(rows.join(table, "key")))
+        join(table).explain()
+    above_the_cache, _ = capsys.readouterr().out.split("InMemoryTableScan")
+    assert "Exchange" not in above_the_cache
+
+
 def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="same type"):
         lookup(frame(spark, [(1,)], "key int"), frame(spark, [(1,)], "key bigint"), "key")

@@ -108,6 +108,8 @@ def test_restarted_ingest_files_every_line_once(spark, odd_dir, tmp_path):
     filed = job.catch_up(stream).collect() + job.store.read("rejected").collect()
     assert sorted(row.line_no for row in filed) == sorted(row.line_no for row in lines.collect())
     assert job.store.properties["last_batch"] == 2
+    with pytest.raises(RuntimeError, match="behind its tables"):
+        job.apply_batch(job.prepare(lines), 0)
 
 
 def test_current_ratings_do_not_depend_on_the_order_of_arrival(spark, odd_dir, tmp_path):
