@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tastemesh import settings
 from tastemesh.functions.sketches import Banding, may_reach
+from tastemesh.operators.prepare import group_members
 from tastemesh.operators.similarity.copies import SET_PAIR, Copies
 from tastemesh.operators.similarity.exact import Popularity, rare_member_candidates
 from tastemesh.operators.similarity.family import (
@@ -63,7 +64,7 @@ def bucket_of(values: str = "band_key") -> Column:
 def lsh_buckets(bands: DataFrame, set_column: str = "business_id") -> DataFrame:
     """``band, bucket_size, members`` of each bucket of two or more sets, for inspection.
 
-    A bucket has to fit in a row here. The searches below never gather one.
+    A bucket has to fit in a row here, unlike in :func:`bucket_pages` and in the searches below.
     """
     return (
         bands.groupBy(bucket_of(), "band", "band_key")
@@ -73,6 +74,20 @@ def lsh_buckets(bands: DataFrame, set_column: str = "business_id") -> DataFrame:
     )
 
 
+def bucket_pages(
+    signatures: DataFrame,
+    banding: Banding = DEFAULT_BANDING,
+    set_column: str = "business_id",
+    page_size: int = 1_000,
+) -> DataFrame:
+    """``band, band_key, page_no, members, bucket_size``: :func:`lsh_buckets` of any size."""
+    bands = lsh_bands(materialize(signatures), banding)
+    key = F.struct("band", "band_key").alias("key")
+    entries, _ = shared_buckets(bands.select(bucket_of().alias("bucket"), key, set_column))
+    pages = group_members(entries, "key", set_column, page_size=page_size).where("member_count > 1")
+    return pages.selectExpr("key.*", "page_no", "members", "member_count as bucket_size")
+
+
 def shared_buckets(entries: DataFrame) -> tuple[DataFrame, HotKeys]:
     """The entries that are not alone in their ``bucket``, with its size; and the crowded buckets.
 

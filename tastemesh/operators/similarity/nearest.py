@@ -27,10 +27,10 @@ def nearest_businesses(ratings: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _business_lists(matrix: RatingMatrix, k: int) -> DataFrame:
-    # Of the businesses that share a single rater with another, the smallest are the most similar.
-    # So a hub need only introduce its k smallest, and one more since each skips itself.
+    # Of the businesses that share the same hubs and nothing else with another, the smallest are the
+    # most similar. So each profile need only offer its k smallest, plus one as each skips itself.
     overlaps = Overlaps.of(matrix, "business", keep=k + 1)
-    pairs = overlaps.pairs(shared_hubs=2, smallest=k + 1).select(
+    pairs = overlaps.pairs(smallest=k + 1).select(
         *SET_PAIR, "shared_count", jaccard(F.col("shared_count")).alias("similarity")
     )
     return _lists(overlaps, pairs, F.col("similarity"), k, "business_id")

@@ -63,7 +63,7 @@ class Overlaps:
         """Sized pairs, smaller id first, with ``hub_count`` and ``MOMENTS`` over all they share.
 
         These are the pairs that share an ordinary member, those that share at least
-        ``shared_hubs`` hubs, and each hub's sets paired with its ``smallest`` few.
+        ``shared_hubs`` hubs, and a hub's sets paired with the ``smallest`` few of each profile.
         """
         is_hub = self.hubs.contain("member")
         ordinary = self.cells.where(~is_hub)
@@ -74,7 +74,8 @@ class Overlaps:
             late = on_hub.where(self._hubs_up_to_member() >= shared_hubs)
             meetings = meetings.unionByName(pair_up(late, late, "member"))
         if smallest and self.hubs:
-            few = top_per_group(on_hub, ["member"], ["size", "set_id"], smallest, "position")
+            kind = ["member", *self.hubs.columns()]
+            few = top_per_group(on_hub, kind, ["size", "set_id"], smallest, "position")
             few = materialize(few.drop("position"))
             for first, second in ((on_hub, few), (few, on_hub)):
                 meetings = meetings.unionByName(pair_up(first, second, "member"))

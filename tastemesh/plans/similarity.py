@@ -51,6 +51,12 @@ def lsh_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lsh_bucket_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same buckets in pages of 1,000, for those that would not fit in a row."""
+    pages = lsh.bucket_pages(lsh.minhash_signatures(train(spark, data_dir)))
+    return pages.withColumnRenamed("members", "business_ids")
+
+
 def lsh_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of businesses that share a bucket, before verification."""
     return lsh.candidate_pairs(lsh.minhash_signatures(train(spark, data_dir)))

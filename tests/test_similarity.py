@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from tastemesh import Banding, exact_similar_items, pair_errors, precision_recall, similar_items
-from tastemesh.operators.similarity.lsh import minhash_signatures
+from tastemesh.operators.similarity.lsh import bucket_pages, minhash_signatures
 from tastemesh.plans import similarity
 from tastemesh.settings import CROWD_ROWS
 from tastemesh.sources.catalog import feed
@@ -117,6 +117,18 @@ def test_buckets_list_the_businesses_that_collide(spark, odd_dir, signatures):
     assert sorted(tuples(similarity.lsh_buckets(spark, odd_dir))) == sorted(expected)
 
 
+def test_large_buckets_are_cut_into_pages(strained, signatures):
+    expected = [
+        (band, list(key), start // 20, members[start : start + 20], len(members))
+        for (band, key), members in buckets_of(signatures).items()
+        for start in range(0, len(members), 20)
+        if len(members) > 1
+    ]
+    assert any(page_no > 0 for _, _, page_no, _, _ in expected)
+    signed = minhash_signatures(ratings(strained, samples.odd_train()))
+    assert sorted(tuples(bucket_pages(signed, page_size=20))) == sorted(expected)
+
+
 def test_candidates_count_their_shared_bands(strained, odd_dir, signatures):
     assert by_pair(similarity.lsh_candidate_pairs(strained, odd_dir)) == candidates_of(signatures)
 
