@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tastemesh.concurrency import concurrently
 from tastemesh.functions.ratings import SIDES
-from tastemesh.operators.prepare import distinct_pairs, one_side
+from tastemesh.operators.prepare import distinct_pairs, join_sides, one_side
 from tastemesh.operators.profile import degrees
 from tastemesh.operators.reports import stack_labelled
-from tastemesh.operators.skew import HotKeys
+from tastemesh.operators.skew import HotKeys, lookup
 from tastemesh.sources.workspace import materialize
 
+# Most cascades end sooner than this, and are not worth a search for chains.
+_PASSES_PER_SHORTCUT = 10
+
 
 def dense_core(ratings: DataFrame, k: int = 5) -> DataFrame:
     """``side, id, core_degree`` of the largest subgraph in which every id has ``k`` partners.
@@ -23,6 +26,7 @@ def dense_core(ratings: DataFrame, k: int = 5) -> DataFrame:
     pairs = materialize(distinct_pairs(ratings))
     nodes = materialize(degrees(pairs))
     hot = HotKeys.of_counts(nodes, "degree", "id")
+    passes = 0
     while not (leaving := materialize(nodes.where(F.col("degree") < k))).isEmpty():
         partners = {
             other: hot.join(pairs, one_side(leaving, side), f"{side}_id", "left_semi").select(
@@ -36,9 +40,28 @@ def dense_core(ratings: DataFrame, k: int = 5) -> DataFrame:
             .join(losses, ["side", "id"], "left")
             .select("side", "id", (F.col("degree") - F.zeroifnull("count")).alias("degree"))
         )
+        passes += 1
+        if passes % _PASSES_PER_SHORTCUT == 0:
+            nodes = materialize(_topple_chains(pairs, nodes, k, hot))
     return nodes.withColumnRenamed("degree", "core_degree")
 
 
+def _topple_chains(pairs: DataFrame, nodes: DataFrame, k: int, hot: HotKeys) -> DataFrame:
+    """Set the degree to 0 for ids that are sure to leave, so that a long chain goes in one pass.
+
+    An id with exactly ``k`` partners leaves with any one of them. So among ids with at most ``k``,
+    a whole connected group leaves if one of its ids is below ``k``.
+    """
+    weak_pairs = join_sides(pairs, nodes.where(F.col("degree") <= k), how="left_semi", hot=hot)
+    ends = (F.concat_ws(":", F.lit(side), f"{side}_id").alias(side) for side in SIDES)
+    groups = connected_components(weak_pairs.select(*ends), *SIDES)
+    named = nodes.withColumn("node", F.concat_ws(":", "side", "id"))
+    grouped = materialize(named.join(groups, "node", "left"))
+    falling = grouped.where(F.col("degree") < k).selectExpr("component", "true as falls").distinct()
+    marked = lookup(grouped, falling, "component", "left")
+    return marked.selectExpr("side", "id", "if(falls, 0, degree) as degree")
+
+
 def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
     """``node, component`` for each node linked to another; the smallest node names a component.
 

@@ -53,6 +53,14 @@ def test_the_core_sheds_a_tail_that_unravels_one_id_at_a_time(spark):
     ]
 
 
+def test_a_very_long_cascade_spares_the_ids_that_hold_each_other_up(strained):
+    ring = [(f"u{n}", f"b{(n + step) % 30}", None) for n in range(30) for step in range(3)]
+    band = [(f"v{n}", f"c{n + step}", None) for n in range(2000) for step in range(3)]
+    core = graph.dense_core(ratings(strained, [*ring, *band, ("v0", "b0", None)]), k=3)
+    expected = {(side, row[n], 3) for row in ring for n, side in enumerate(("user", "business"))}
+    assert sorted(tuples(core)) == sorted(expected)
+
+
 def test_components_span_long_chains_and_large_stars(strained):
     chain = random.Random(0).sample(range(300), 300)
     star = [(1100, leaf) for leaf in range(1000, 1100)]
