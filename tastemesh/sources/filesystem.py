@@ -14,6 +14,10 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The absolute path, with the scheme and authority of its file system."""
+        return self._system.makeQualified(self._path).toString()
+
     def children(self) -> list[str]:
         """Names in this folder; none if it does not exist."""
         if not self._system.exists(self._path):
