@@ -33,7 +33,7 @@ def per_row(function: Callable[..., Any], returns: str) -> Callable[..., Column]
 
 def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Consecutive row ranges, each with at most ``max_bytes`` of text before its last row."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
     starts = run_starts((np.cumsum(sizes) - sizes) // max_bytes).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 
