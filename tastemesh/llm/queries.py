@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.llm.bpe import ByteBpe, decode_ids, encode_text, tokenizer_file
 from tastemesh.llm.exact_dedup import exact_duplicates
+from tastemesh.llm.jaccard_join import near_duplicates
+from tastemesh.llm.license_scan import scan_licenses
 from tastemesh.llm.packing import cut_pieces, pack_pieces
+from tastemesh.llm.parity_sketch import Resemblance
+from tastemesh.llm.pii import replace_personal_data
 from tastemesh.llm.secret_scan import SHAPES, scan_secrets
+from tastemesh.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tastemesh.llm.vector_search import build_vector_index, nearest_vectors
 from tastemesh.llm.warc import read_archives, resolve_revisits, write_warc
 from tastemesh.sources.catalog import table_path
@@ -16,12 +23,68 @@ from tastemesh.sources.workspace import new_folder
 
 SEQUENCE_TOKENS = 1_024
 END_OF_DOCUMENT = 2
+TOXIC_FROM = 0.7
+SURROGATE_SECRET = "spark.tastemesh.surrogateSecret"
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the third whose labels are never learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model learned from those of ``docs`` that are labelled and not held out."""
+    labels = corpus_table(docs.sparkSession, data_dir, "labels")
+    return fit_toxicity(docs, labels.where(~is_held_out()))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's secret for surrogates, or with a warning a public one for trial runs."""
+    if key := spark.conf.get(SURROGATE_SECRET, None):
+        return key
+    warnings.warn(f"{SURROGATE_SECRET} is not set, so anyone can undo the surrogates", stacklevel=2)
+    return "trial run"
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and its toxic passages as ``start:end``."""
+    docs = corpus_table(spark, data_dir)
+    spans = F.transform("toxicity.passages", lambda at: F.concat_ws(":", at["start"], at["end"]))
+    return score_toxicity(docs, toxicity_model(docs, data_dir)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "toxicity.score",
+        (F.col("toxicity.score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.array_join(spans, ",").alias("passages"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its component among texts that share 85% of their four-word shingles."""
+    return near_duplicates(corpus_table(spark, data_dir), Resemblance(width=4, percent=85))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each license found in a document, or one of nulls if there is none."""
+    scanned = scan_licenses(corpus_table(spark, data_dir))
+    return scanned.select("doc_id", F.inline_outer("licenses"))
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text with surrogates for its personal data, and what kinds were replaced how often."""
+    return replace_personal_data(corpus_table(spark, data_dir), surrogate_key(spark)).select(
+        "doc_id",
+        "text",
+        F.size("pii").cast("long").alias("n_mentions"),
+        F.size(F.filter("pii", lambda mention: mention["redrawn"])).cast("long").alias("n_redrawn"),
+        F.array_join(F.sort_array(F.array_distinct("pii.kind")), ",").alias("kinds"),
+    )
+
+
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of what they decode to."""
     vocabulary = ByteBpe.from_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))

@@ -10,3 +10,41 @@ select doc_id, min(doc_id) over equal as keep_id, count(*) over equal as group_s
 from normalised
 window equal as (partition by text)
 """
+
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+with recursive split as (
+    select doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
+    ) as words
+    from documents
+), placed as (
+    select doc_id, len(words) as word_count, unnest(words) as word,
+        generate_subscripts(words, 1) as place
+    from split
+), shingles as materialized (
+    select distinct doc_id, concat_ws(
+        ' ', word, lead(word, 1) over text, lead(word, 2) over text, lead(word, 3) over text
+    ) as shingle
+    from placed
+    window text as (partition by doc_id order by place)
+    qualify place <= greatest(word_count - 3, 1)
+), sizes as (
+    select doc_id, count(shingle) as n_shingles
+    from documents left join shingles using (doc_id) group by doc_id
+), common as (
+    select a.doc_id as here, b.doc_id as there, count(*) as shared
+    from shingles a join shingles b using (shingle) group by all
+), links as materialized (
+    select here, there
+    from common join sizes a on a.doc_id = here join sizes b on b.doc_id = there
+    where 100 * shared >= 85 * (a.n_shingles + b.n_shingles - shared)
+), reached(doc_id, other) as (
+    select doc_id, doc_id from documents
+    union
+    select doc_id, there from reached join links on other = here
+)
+select doc_id, n_shingles, min(other) as component_id, count(*) as component_size,
+    doc_id = min(other) as kept
+from reached join sizes using (doc_id) group by doc_id, n_shingles
+"""

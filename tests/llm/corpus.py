@@ -2,6 +2,7 @@
 
 import random
 
+import duckdb
 import pyarrow.parquet as pq
 
 from tests.support import frame
@@ -30,6 +31,12 @@ def table_rows(folder, name, *columns):
     return list(zip(*(table[column].to_pylist() for column in columns)))
 
 
+def sql_rows(folder, statement):
+    database = duckdb.connect()
+    database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+    return database.execute(statement).fetchall()
+
+
 def by_id(table, key="doc_id"):
     return {row[key]: row for row in table.collect()}
 
