@@ -136,8 +136,7 @@ def _redraws(proposals: Column, surrogates: Surrogates) -> Column:
 
 
 def _rewritten(text: Column, pattern: Column, replacements: Column) -> Column:
-    pieces = F.zip_with(
-        F.split(text, pattern), replacements["surrogate"], lambda gap, new: F.concat_ws("", gap, new)
-    )
+    gaps = F.split(text, pattern)
+    pieces = F.zip_with(gaps, replacements["surrogate"], lambda gap, new: F.concat_ws("", gap, new))
     result = F.when(F.size(replacements) > 0, F.array_join(pieces, "")).otherwise(text)
     return F.struct(result.alias("text"), replacements.alias("mentions"))

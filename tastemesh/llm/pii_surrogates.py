@@ -99,7 +99,8 @@ def written_like(entity: Column, mention: Column) -> Column:
 
     in_layout = F.transform(characters(mention), digit_for)
     in_case = F.zip_with(characters(value), characters(mention), cased)
-    return F.array_join(F.when(kind_of(entity).isin(*_DIGIT_KINDS), in_layout).otherwise(in_case), "")
+    is_number = kind_of(entity).isin(*_DIGIT_KINDS)
+    return F.array_join(F.when(is_number, in_layout).otherwise(in_case), "")
 
 
 def _entity(kind: Column, value: Column) -> Column:
@@ -150,8 +151,7 @@ def _check_digit(card: Column, body: Column) -> Column:
         weighted = F.transform(
             F.reverse(characters(number)), lambda digit, at: digit.cast("int") * (1 + at % 2)
         )
-        return F.aggregate(
-            weighted, F.lit(0), lambda total, term: total + F.when(term > 9, term - 9).otherwise(term)
-        )
+        digit_sums = F.transform(weighted, lambda term: F.when(term > 9, term - 9).otherwise(term))
+        return F.aggregate(digit_sums, F.lit(0), lambda total, term: total + term)
 
     return F.pmod(luhn_sum(card) - luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")

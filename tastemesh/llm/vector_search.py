@@ -38,7 +38,7 @@ class Quantizer:
     rotation: np.ndarray
 
     def encode(self, vectors: np.ndarray) -> pa.Array:
-        """The packed sign ``code`` of each row, its estimate's ``scale`` and its error ``spread``."""
+        """Each row's packed sign ``code``, its estimate's ``scale`` and its error ``spread``."""
         bits = self.rotation.shape[1]
         directions, lengths = _directions(vectors - self.centre)
         rotated = directions @ self.rotation

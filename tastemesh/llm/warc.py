@@ -97,7 +97,7 @@ def _plan_revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _write_archive(folder: str, suffix: str, records: Iterator[bytes]) -> pa.RecordBatch:
-    """Write under a hidden name and rename, so that a task that runs twice leaves one whole file."""
+    """Write under a hidden name and rename, so a task that runs twice leaves one whole file."""
     task = TaskContext.get()
     name = f"part-{task.partitionId():06d}{suffix}"
     system, place = _resolve(folder)

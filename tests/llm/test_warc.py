@@ -34,7 +34,8 @@ def expected_index(rows, min_bytes=0):
 def test_odd_pages_come_back(strained, tmp_path, compress, min_bytes):
     imitation = (record(999, b"not a page") * 12).decode()
     payloads = [None, "", "é", "é", "😀\r\n\r\n", imitation, prose(1, 3_000), *["a crowd"] * 30]
-    rows = [(at, f"http://example.com/{at} x\r\nPage-ID: 5", html) for at, html in enumerate(payloads)]
+    url = "http://example.com/a b\r\nPage-ID: 5"
+    rows = [(page_id, url, html) for page_id, html in enumerate(payloads)]
     rows += [(None, None, "a crowd"), (None, None, "no id"), rows[-1]]
     pages = frame(strained, [(*row, 0) for row in rows], f"{PAGES}, content int")
     files = write_warc(pages, str(tmp_path / "an archive"), min_bytes, compress)
