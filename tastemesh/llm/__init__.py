@@ -4,5 +4,42 @@ import sys
 
 from pyspark import cloudpickle
 
+from tastemesh.llm.bpe import ByteBpe, decode_ids, encode_text
+from tastemesh.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from tastemesh.llm.jaccard_join import drop_near_duplicates, near_duplicates
+from tastemesh.llm.license_scan import scan_licenses
+from tastemesh.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from tastemesh.llm.parity_sketch import Resemblance
+from tastemesh.llm.pii import replace_personal_data
+from tastemesh.llm.secret_scan import scan_secrets
+from tastemesh.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from tastemesh.llm.vector_search import build_vector_index, nearest_vectors
+from tastemesh.llm.warc import read_warc, resolve_revisits, write_warc
+
+__all__ = [
+    "ByteBpe",
+    "Resemblance",
+    "assemble_sequences",
+    "build_vector_index",
+    "cut_pieces",
+    "decode_ids",
+    "drop_exact_duplicates",
+    "drop_near_duplicates",
+    "drop_toxic",
+    "encode_text",
+    "exact_duplicates",
+    "fit_toxicity",
+    "near_duplicates",
+    "nearest_vectors",
+    "pack_pieces",
+    "read_warc",
+    "replace_personal_data",
+    "resolve_revisits",
+    "scan_licenses",
+    "scan_secrets",
+    "score_toxicity",
+    "write_warc",
+]
+
 # Tasks carry the code of this package with them, so executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
