@@ -9,7 +9,7 @@ from tastemesh.functions.ratings import DEFAULT_STARS, PAIR, SIDES, clip, is_usa
 from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.prepare import distinct_pairs, join_sides, latest_ratings, side_means
 from tastemesh.operators.reports import report
-from tastemesh.sources.workspace import materialize
+from tastemesh.sources.workspace import LoopTable, materialize
 
 
 def baseline_errors(
@@ -68,10 +68,11 @@ def fit_biases(
     matrix = RatingMatrix.of(train)
     mean = F.lit(matrix.cells.agg(F.avg("stars")).first()[0]).cast("double")
     cells = matrix.cells.select(*PAIR, (F.col("stars") - mean).alias("excess"))
+    tables = {key: LoopTable() for key in PAIR}
 
     def refit(residuals: DataFrame, key: str) -> DataFrame:
         bias = F.sum(F.col("excess") - F.col("bias")) / (F.count("*") + damping)
-        return materialize(residuals.groupBy(key).agg(bias.alias("bias")))
+        return tables[key].replace(residuals.groupBy(key).agg(bias.alias("bias")))
 
     users, businesses = (
         matrix.ids.where(F.col("side") == side).selectExpr(f"code as {side}_id", "0D as bias")

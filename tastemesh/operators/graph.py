@@ -1,4 +1,7 @@
-"""Iterative graph operators. Every pass is written out, so a lost executor costs one at most."""
+"""Iterative graph operators.
+
+Every pass is written out and frees the one before, so a lost executor costs one pass at most.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,7 @@ from tastemesh.operators.prepare import distinct_pairs, join_sides, one_side
 from tastemesh.operators.profile import degrees
 from tastemesh.operators.reports import stack_labelled
 from tastemesh.operators.skew import HotKeys, lookup
-from tastemesh.sources.workspace import materialize
+from tastemesh.sources.workspace import LoopTable, materialize, scratch_scope
 
 # Most cascades end sooner than this, and are not worth a search for chains.
 _PASSES_PER_SHORTCUT = 10
@@ -20,14 +23,15 @@ _PASSES_PER_SHORTCUT = 10
 def dense_core(ratings: DataFrame, k: int = 5) -> DataFrame:
     """``side, id, core_degree`` of the largest subgraph in which every id has ``k`` partners.
 
-    Each pass drops the ids below ``k`` and lowers their partners' degrees. Only the table of
-    degrees is rewritten, and once few ids leave, the pairs are scanned without a shuffle.
+    Each pass drops the ids below ``k`` and lowers their partners' degrees. Once few ids leave, the
+    pairs are scanned without a shuffle, and they are rewritten whenever half of them have gone.
     """
-    pairs = materialize(distinct_pairs(ratings))
-    nodes = materialize(degrees(pairs))
-    hot = HotKeys.of_counts(nodes, "degree", "id")
+    pair_table, node_table, leaving_table = LoopTable(), LoopTable(), LoopTable()
+    pairs = pair_table.replace(distinct_pairs(ratings))
+    nodes = node_table.replace(degrees(pairs))
+    hot, stored = HotKeys.of_counts(nodes, "degree", "id"), pairs.count()
     passes = 0
-    while not (leaving := materialize(nodes.where(F.col("degree") < k))).isEmpty():
+    while not (leaving := leaving_table.replace(nodes.where(F.col("degree") < k))).isEmpty():
         partners = {
             other: hot.join(pairs, one_side(leaving, side), f"{side}_id", "left_semi").select(
                 F.col(f"{other}_id").alias("id")
@@ -35,14 +39,19 @@ def dense_core(ratings: DataFrame, k: int = 5) -> DataFrame:
             for side, other in (SIDES, SIDES[::-1])
         }
         losses = stack_labelled(partners, "side").groupBy("side", "id").count()
-        nodes = materialize(
+        nodes = node_table.replace(
             nodes.where(F.col("degree") >= k)
             .join(losses, ["side", "id"], "left")
             .select("side", "id", (F.col("degree") - F.zeroifnull("count")).alias("degree"))
         )
         passes += 1
+        remaining = nodes.selectExpr("zeroifnull(sum(degree) div 2)").first()[0]
+        if 2 * remaining < stored:
+            pairs = pair_table.replace(join_sides(pairs, nodes, how="left_semi", hot=hot))
+            stored = remaining
         if passes % _PASSES_PER_SHORTCUT == 0:
-            nodes = materialize(_topple_chains(pairs, nodes, k, hot))
+            with scratch_scope():
+                nodes = node_table.replace(_topple_chains(pairs, nodes, k, hot))
     return nodes.withColumnRenamed("degree", "core_degree")
 
 
@@ -68,7 +77,8 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
     Large-star and small-star steps alternate (Kiveris et al., "Connected Components in MapReduce
     and Beyond", 2014). They never add links, and shorten a chain by half or more in each pass.
     """
-    links = materialize(
+    latest = LoopTable()
+    links = latest.replace(
         links.where(F.col(first) != F.col(second)).select(
             F.greatest(first, second).alias("child"), F.least(first, second).alias("parent")
         )
@@ -77,7 +87,7 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
         settled, hot = _inspect(links)
         if settled:
             break
-        links = materialize(_small_star(_large_star(links, hot), hot))
+        links = latest.replace(_small_star(_large_star(links, hot), hot))
     roots = links.select(F.col("parent").alias("child"), "parent").distinct()
     return links.unionByName(roots).toDF("node", "component")
 

@@ -50,15 +50,36 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
 
     The table lasts until the enclosing :func:`scratch_scope` or the application ends.
     """
-    spark = reader or rows.sparkSession
-    path = new_folder(spark, "scratch/table")
+    return _write_scratch(rows, reader or rows.sparkSession, _scoped_tables.get())[0]
+
+
+class LoopTable:
+    """The scratch table that a loop hands from pass to pass, in the scope where the loop began."""
+
+    def __init__(self) -> None:
+        self._scope = _scoped_tables.get()
+        self._location: Location | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialize`, then free the table that the call before this one wrote."""
+        previous = self._location
+        table, self._location = _write_scratch(rows, rows.sparkSession, self._scope)
+        if previous:
+            previous.delete()
+        return table
+
+
+def _write_scratch(
+    rows: DataFrame, reader: SparkSession, scoped: list[Location] | None
+) -> tuple[DataFrame, Location]:
+    path = new_folder(reader, "scratch/table")
     rows.write.parquet(path)
-    scoped = _scoped_tables.get()
+    location = Location(reader, path)
     if scoped is None:
-        Location(spark, path).delete_on_exit()
+        location.delete_on_exit()
     else:
-        scoped.append(Location(spark, path))
-    return spark.read.schema(rows.schema).parquet(path)
+        scoped.append(location)
+    return reader.read.schema(rows.schema).parquet(path), location
 
 
 @contextmanager
