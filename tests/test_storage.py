@@ -7,9 +7,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from tastemesh import AlsSettings, fit_als
+from tastemesh.operators.graph import connected_components
 from tastemesh.sources.store import DELETED, TableStore
 from tastemesh.sources.workspace import CHECKPOINT_DIR, materialize, scratch_scope, shared_folder
-from tests.support import frame, tuples
+from tests.support import frame, ratings, tuples
 
 KEYS = {"stock": ["item"]}
 
@@ -62,12 +64,24 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, tmp_path):
         second.commit({"stock": stock(spark, ("a", 2))})
 
 
-def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    shared_folder(session)
-    session.conf.set(CHECKPOINT_DIR, str(tmp_path))
+@pytest.fixture
+def session(spark, tmp_path):
+    """A session whose shared folder is the test's own."""
+    own = spark.newSession()
+    own.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    shared_folder(own)
+    own.conf.set(CHECKPOINT_DIR, str(tmp_path))
+    return own
 
+
+def test_loops_keep_only_their_last_table(session, tmp_path):
+    chain = session.range(40).selectExpr("id", "id + 1 as next")
+    assert {row.component for row in connected_components(chain, "id", "next").collect()} == {0}
+    assert fit_als(ratings(session, [("a", "x", 4.0)]), AlsSettings(max_iter=5)).vectors.count() == 2
+    assert len(list(tmp_path.glob("tastemesh/scratch/*"))) == 2
+
+
+def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(session, tmp_path):
     def scratch_file():
         return Path(urlparse(materialize(session.range(1)).inputFiles()[0]).path)
 
