@@ -8,10 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from tastemesh.functions.ratings import DEFAULT_STARS
 from tastemesh.functions.sketches import Banding
 from tastemesh.jobs.predict import CASES, run_prediction_job
 from tastemesh.jobs.similar import run_similarity_job
 from tastemesh.operators.evaluation import precision_recall
+from tastemesh.operators.factors.model import AlsSettings
+from tastemesh.operators.neighbourhood.item_based import Neighbourhood
 from tastemesh.sources.lines import read_pairs
 
 
@@ -41,6 +44,14 @@ def _parser() -> argparse.ArgumentParser:
     methods = ", ".join(f"{number}: {case.method}" for number, case in CASES.items())
     predict.add_argument("case", type=int, choices=sorted(CASES), help=methods)
     predict.add_argument("output", help="folder for the results")
+    predict.add_argument("--default", type=float, default=DEFAULT_STARS, help="stars if unknown")
+    factors = predict.add_argument_group("case 1")
+    factors.add_argument("--rank", type=int, default=AlsSettings.rank)
+    factors.add_argument("--penalty", type=float, default=AlsSettings.reg)
+    factors.add_argument("--iterations", type=int, default=AlsSettings.max_iter)
+    items = predict.add_argument_group("case 3")
+    items.add_argument("--neighbours", type=int, help="businesses to weigh; by default half")
+    items.add_argument("--positive-only", action="store_true", help="skip weights of 0 or less")
     predict.set_defaults(run=_predict)
     return parser
 
@@ -55,7 +66,16 @@ def _similar(spark: SparkSession, options: argparse.Namespace) -> dict:
 
 
 def _predict(spark: SparkSession, options: argparse.Namespace) -> dict:
-    run = run_prediction_job(spark, options.train, options.validation, options.case, options.output)
+    run = run_prediction_job(
+        spark,
+        options.train,
+        options.validation,
+        options.case,
+        options.output,
+        AlsSettings(options.rank, options.iterations, options.penalty),
+        Neighbourhood(k=options.neighbours, positive_only=options.positive_only),
+        options.default,
+    )
     return run.report.first().asDict()
 
 

@@ -98,7 +98,7 @@ def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of businesses with a similarity of 0.5 or more, also written as CSV."""
     pairs = materialize(exact.exact_similar_items(train(spark, data_dir)))
-    write_similar_pairs(pairs, new_folder(spark, "exact_similar_businesses"))
+    write_similar_pairs(pairs, new_folder(spark, "exact_similar_businesses"), escaped=True)
     return pairs.withColumnRenamed("shared", "shared_raters")
 
 

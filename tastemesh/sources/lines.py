@@ -7,12 +7,16 @@ line gets a status, and jobs set aside those that are not ``ok``.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from tastemesh.functions.ratings import parse_stars
 from tastemesh.sources.catalog import LINES_SCHEMA
+from tastemesh.sources.csv_output import unescape_id
 from tastemesh.sources.workspace import materialize
 
 RATING_LAYOUT = (
@@ -25,31 +29,51 @@ OK = "ok"
 HEADER = "header"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no, line`` of a text file, a folder of them, or a ``.parquet`` table of lines."""
+def parse_file(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
+    """:func:`parse_lines` of a text file, a folder of them, or a ``.parquet`` table of lines.
+
+    Text is read and parsed once, and only the lines that are not ``ok`` keep theirs.
+    """
     path = str(path)
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.schema(LINES_SCHEMA).parquet(path)
-    return _number_text_lines(spark.read.text(path))
+        return parse_lines(spark.read.schema(LINES_SCHEMA).parquet(path), layout)
+    text = spark.read.text(path)
+    parsed = _parse(with_positions(in_splits(text)), layout, F.lit(_first_text_line(text)))
+    parsed = parsed.withColumn("line", F.when(F.col("status") != OK, F.col("line")))
+    return number_lines(materialize(parsed)).drop("file")
 
 
-def _number_text_lines(text: DataFrame) -> DataFrame:
-    """Number lines from 1 in file order: position in the split plus the sizes of earlier splits."""
-    split = ["file", "split_start"]
-    lines = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        )
+def _first_text_line(text: DataFrame) -> str | None:
+    for file in sorted(text.inputFiles()):
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file))
+        if first := text.sparkSession.read.text(literal).first():
+            return first.value
+    return None
+
+
+def in_splits(text: DataFrame) -> DataFrame:
+    """``file, split_start, line`` of the rows of Spark's text source."""
+    return text.selectExpr(
+        "_metadata.file_path as file", "_metadata.file_block_start as split_start", "value as line"
     )
+
+
+def with_positions(lines: DataFrame) -> DataFrame:
+    """Add a ``position`` that counts up by one within each split."""
+    return lines.withColumn("position", F.monotonically_increasing_id())
+
+
+def number_lines(lines: DataFrame, per_file: bool = False) -> DataFrame:
+    """Turn written positions into a ``line_no`` from 1, through all files or within each."""
+    split = ["file", "split_start"]
     splits = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("position").alias("last"))
     # This window has one row per split, not per line.
-    shift = F.sum("size").over(Window.orderBy(*split)) - F.col("last")
-    return lines.join(splits.select(*split, shift.alias("shift")), split).select(
-        (F.col("position") + F.col("shift")).alias("line_no"), "line"
-    )
+    so_far = (Window.partitionBy("file") if per_file else Window).orderBy(*split)
+    shift = (F.sum("size").over(so_far) - F.col("last")).alias("shift")
+    # Written out, the shifts have a known size, and Spark broadcasts them if they fit.
+    shifted = lines.join(materialize(splits.select(*split, shift)), split)
+    others = lines.drop("split_start", "position").columns
+    return shifted.select((F.col("position") + F.col("shift")).alias("line_no"), *others)
 
 
 def parse_lines(lines: DataFrame, layout: StructType, header: bool = True) -> DataFrame:
@@ -59,7 +83,12 @@ def parse_lines(lines: DataFrame, layout: StructType, header: bool = True) -> Da
     ``too_few_fields``, ``empty_id`` and ``bad_<field>`` for a number that cannot be read. A stream
     has no first line, so it is parsed with ``header=False``.
     """
-    is_header = F.col("line") == _first_line(lines) if header else F.lit(False)
+    first = lines.orderBy("line_no").first() if header else None
+    return _parse(lines, layout, F.lit(first.line if first else None))
+
+
+def _parse(lines: DataFrame, layout: StructType, header: Column) -> DataFrame:
+    is_header = F.col("line") == header
     status = F.when(is_header, HEADER).when(F.size("fields") < len(layout), "too_few_fields")
     values = {}
     for position, field in enumerate(layout):
@@ -75,19 +104,13 @@ def parse_lines(lines: DataFrame, layout: StructType, header: bool = True) -> Da
         .withColumns(values)
         .withColumn("status", status.otherwise(OK))
         .select(
-            "line_no",
-            "line",
+            *lines.columns,
             "status",
             *(F.when(F.col("status") == OK, F.col(name)).alias(name) for name in values),
         )
     )
 
 
-def _first_line(lines: DataFrame) -> Column:
-    first = lines.orderBy("line_no").first()
-    return F.lit(first.line if first else None)
-
-
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     """``line_no`` and the typed fields of the ``ok`` lines."""
     return parsed.where(F.col("status") == OK).drop("line", "status")
@@ -95,15 +118,20 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """``line_no, line, status`` of all other lines."""
-    return parsed.where(F.col("status") != OK).select("line_no", "line", "status")
+    fields = parsed.columns[parsed.columns.index("status") + 1 :]
+    return parsed.where(F.col("status") != OK).drop(*fields)
 
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """``seq, user_id, business_id, stars`` of a rating file; ``seq`` is the line number."""
-    parsed = parse_lines(read_lines(spark, path), RATING_LAYOUT)
+    parsed = parse_file(spark, path, RATING_LAYOUT)
     return accepted_lines(parsed).withColumnRenamed("line_no", "seq")
 
 
-def read_pairs(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no, business_id_1, business_id_2`` of a pair file, exactly as written."""
-    return accepted_lines(parse_lines(read_lines(spark, path), PAIR_LAYOUT))
+def read_pairs(spark: SparkSession, path: str, escaped: bool = False) -> DataFrame:
+    """``line_no, business_id_1, business_id_2`` of a pair file.
+
+    Ids are taken exactly as written, unless the file was written ``escaped``.
+    """
+    pairs = accepted_lines(parse_file(spark, path, PAIR_LAYOUT))
+    return pairs.withColumns({name: unescape_id(name) for name in PAIR_LAYOUT.names if escaped})

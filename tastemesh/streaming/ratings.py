@@ -7,18 +7,34 @@ from pyspark.sql import functions as F
 
 from tastemesh.functions.ratings import PAIR, has_ids, is_usable
 from tastemesh.operators.prepare import starting_ratings, winning_events
-from tastemesh.sources.lines import RATING_LAYOUT, accepted_lines, parse_lines, rejected_lines
+from tastemesh.sources.lines import (
+    RATING_LAYOUT,
+    accepted_lines,
+    number_lines,
+    parse_lines,
+    rejected_lines,
+    with_positions,
+)
 from tastemesh.sources.workspace import materialize
 from tastemesh.streaming.job import StreamJob, first_deliveries
 
 
 class LineIngest(StreamJob):
-    """Appends raw lines to ``ratings`` or, with the reason, to ``rejected``."""
+    """Appends raw lines to ``ratings`` or, with the reason, to ``rejected``.
+
+    Lines come with a ``line_no``, or from a :func:`~tastemesh.streaming.replay.text_stream`. Those
+    are numbered within their ``file``, whose header is rejected for its stars.
+    """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_lines(stream, RATING_LAYOUT, header=False)
 
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        super().apply_batch(batch if "line_no" in batch.columns else with_positions(batch), batch_id)
+
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
+        if "line_no" not in batch.columns:
+            batch = number_lines(batch, per_file=True)
         return {"ratings": accepted_lines(batch), "rejected": rejected_lines(batch)}
 
     def read(self) -> DataFrame:

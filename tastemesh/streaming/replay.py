@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastemesh.sources.filesystem import Location
+from tastemesh.sources.lines import in_splits
 from tastemesh.sources.workspace import new_folder
 
 
@@ -20,6 +21,11 @@ def landing_stream(
     return reader.parquet(folder)
 
 
+def text_stream(spark: SparkSession, folder: str, files_per_batch: int = 1_000) -> DataFrame:
+    """``file, split_start, line`` of the raw text files that land in a folder, oldest first."""
+    return in_splits(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder))
+
+
 def replay(table: DataFrame, order_by: str, batches: int = 3) -> DataFrame:
     """All rows of a table as a stream of about ``batches`` batches, for backfills.
 

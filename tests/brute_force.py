@@ -12,6 +12,10 @@ def usable(rows):
     return [row for row in rows if None not in row and math.isfinite(row[2])]
 
 
+def rmse(errors):
+    return math.sqrt(fmean(error**2 for error in errors))
+
+
 def sets_of(edges, min_size=1):
     """Members by set, from ``(set, member)`` pairs."""
     sets = defaultdict(set)

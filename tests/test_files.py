@@ -6,6 +6,10 @@ import math
 import pytest
 
 from tastemesh import (
+    AlsSettings,
+    exact_similar_items,
+    precision_recall,
+    predict_als,
     read_pairs,
     read_ratings,
     run_prediction_job,
@@ -16,9 +20,9 @@ from tastemesh import (
 from tastemesh.__main__ import main
 from tastemesh.plans import files
 from tastemesh.sources.catalog import LINES_SCHEMA
-from tastemesh.sources.lines import RATING_LAYOUT, parse_lines, read_lines
+from tastemesh.sources.lines import RATING_LAYOUT, parse_file, parse_lines
 from tests import brute_force, samples
-from tests.support import assert_same_rows, csv_lines, frame, tuples
+from tests.support import assert_same_rows, csv_lines, frame, ratings, tuples
 
 PAIRS_SCHEMA = "business_id_1 string, business_id_2 string, similarity double"
 
@@ -59,7 +63,19 @@ def test_text_lines_are_numbered_in_order_across_splits_and_files(spark, tmp_pat
     lines = [f"line {n}" * (n % 3) for n in range(300)]
     text_file(tmp_path / "a.csv", lines[:180])
     text_file(tmp_path / "b.csv", lines[180:])
-    assert sorted(tuples(read_lines(session, str(tmp_path)))) == list(enumerate(lines, 1))
+    parsed = parse_file(session, str(tmp_path), RATING_LAYOUT).select("line_no", "line")
+    assert sorted(tuples(parsed)) == list(enumerate(lines, 1))
+
+
+def test_the_header_is_the_first_line_of_the_first_file_that_has_one(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    (tmp_path / "a.csv").touch()
+    text_file(tmp_path / "b [1].csv", ["u,b,1", *(f"u{n},b,1" for n in range(100))])
+    text_file(tmp_path / "c.csv", ["last,b,1", "u,b,1"])
+    assert sorted(row.seq for row in read_ratings(session, str(tmp_path)).collect()) == [
+        *range(2, 103)
+    ]
 
 
 def test_repeated_headers_and_further_columns_are_ignored(spark, tmp_path):
@@ -85,12 +101,22 @@ def test_pairs_are_written_once_in_order_and_read_back(spark, tmp_path):
 
 
 def test_predictions_keep_repeats_and_three_fields_under_any_header(spark, tmp_path):
-    rows = [("a,b", "x", 1.5)] * 2
+    rows = [("a%2Cb", "x", 1.5)] * 2
     predictions = frame(spark, rows, "user_id string, business_id string, prediction double")
     assert write_predictions(predictions, str(tmp_path / "p"), header=["u", " b", " p"]) == 2
     assert csv_lines(tmp_path / "p") == [["u, b, p", "a%2Cb,x,1.5", "a%2Cb,x,1.5"]]
 
 
+def test_a_truth_file_keeps_ids_with_separators_apart_or_refuses_them(spark, tmp_path):
+    ids = ["a,b", "a%2Cb", "a%252Cb", "a%,b", "a\r\nb", "100%"]
+    truth = exact_similar_items(ratings(spark, [("ann", business, 4.0) for business in ids]))
+    write_similar_pairs(truth, str(tmp_path / "truth"), escaped=True)
+    read_back = read_pairs(spark, str(tmp_path / "truth"), escaped=True)
+    assert tuples(precision_recall(truth, read_back)) == [(15, 0, 0, 1.0, 1.0)]
+    with pytest.raises(Exception, match="write it escaped"):
+        write_similar_pairs(truth, str(tmp_path / "plain"))
+
+
 def test_a_writer_refuses_an_existing_folder_by_default(spark, tmp_path):
     with pytest.raises(Exception, match="already exists"):
         write_similar_pairs(frame(spark, [], PAIRS_SCHEMA), str(tmp_path))
@@ -131,6 +157,27 @@ def test_prediction_command_writes_what_it_reports(spark, tmp_path, capsys):
     assert report["rmse"] == pytest.approx(math.sqrt(sum(errors) / len(errors)))
 
 
+def test_the_command_passes_its_settings_on_and_scores_each_case_by_its_rule(
+    spark, tmp_path, capsys
+):
+    train, validation = with_ids(samples.odd_train()), with_ids(samples.odd_validation())
+    paths = rating_file(tmp_path / "t.csv", train), rating_file(tmp_path / "v.csv", validation)
+    actual, truth = brute_force.usable(validation), brute_force.Ratings(train)
+
+    def reported(*arguments):
+        main(["predict", *paths, *arguments, str(tmp_path / "out")])
+        return json.loads(capsys.readouterr().out)["rmse"]
+
+    settings = AlsSettings(rank=3, max_iter=2, reg=0.1)
+    scores = predict_als(ratings(spark, train), ratings(spark, actual), settings=settings)
+    warm = {row[:2]: row.prediction for row in scores.where("not is_cold").collect()}
+    errors = [row[2] - warm[row[:2]] for row in actual if row[:2] in warm]
+    found = reported("--rank", "3", "--iterations", "2", "--penalty", "0.1", "1")
+    assert found == pytest.approx(brute_force.rmse(errors))
+    errors = [stars - truth.item_based(user, target, lambda n: 3) for user, target, stars in actual]
+    assert reported("--neighbours", "3", "3") == pytest.approx(brute_force.rmse(errors))
+
+
 def test_similarity_command_scores_against_a_truth_file(spark, tmp_path, capsys):
     rows = [(user, business, 4) for user in "uv" for business in ("b10", "b9")]
     truth = text_file(tmp_path / "truth.csv", ["first,second", "b10,b9", "x,y"])

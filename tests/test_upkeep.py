@@ -16,7 +16,7 @@ from tastemesh.operators.similarity.incremental import SimilaritySearch
 from tastemesh.sources.catalog import FEED_SCHEMA, feed, load_table, table_path, train
 from tastemesh.streaming.models import FactorRefresher, SimilarBusinessTracker
 from tastemesh.streaming.ratings import CurrentRatings, DailyBusinessTotals, LineIngest
-from tastemesh.streaming.replay import landing_stream, replay
+from tastemesh.streaming.replay import landing_stream, replay, text_stream
 from tests import brute_force, samples
 from tests.support import assert_same_rows, ratings, tuples
 
@@ -112,6 +112,21 @@ def test_restarted_ingest_files_every_line_once(spark, odd_dir, tmp_path):
         job.apply_batch(job.prepare(lines), 0)
 
 
+def test_landing_text_files_are_numbered_and_ingested_once(strained, tmp_path):
+    strained.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name in "ab":
+        lines = ["user,business,stars", *(f"u{line_no},{name},4" for line_no in range(2, 90))]
+        (landing / name).write_text("\n".join(lines))
+        job = LineIngest(strained, str(tmp_path / "job"))
+        rows = job.catch_up(text_stream(strained, str(landing))).collect()
+    assert sorted((row.file[-1], row.line_no, row.user_id, row.business_id) for row in rows) == [
+        (name, line_no, f"u{line_no}", name) for name in "ab" for line_no in range(2, 90)
+    ]
+    assert [row.line_no for row in job.store.read("rejected").collect()] == [1, 1]
+
+
 def test_current_ratings_do_not_depend_on_the_order_of_arrival(spark, odd_dir, tmp_path):
     results = []
     for order in ("received_at", "event_id"):
