@@ -5,10 +5,9 @@ Every pass is written out and frees the one before, so a lost executor costs one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tastemesh.concurrency import concurrently
 from tastemesh.functions.ratings import SIDES
 from tastemesh.operators.prepare import distinct_pairs, join_sides, one_side
 from tastemesh.operators.profile import degrees
@@ -95,15 +94,11 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
 def _inspect(links: DataFrame) -> tuple[bool, HotKeys]:
     """Whether every child has one link in all, and the nodes with a great many."""
     ends = links.unpivot([], ["child", "parent"], "role", "node")
-    unsettled = (
-        ends.groupBy("node")
-        .agg(((F.count("*") > 1) & F.bool_or(F.col("role") == "child")).alias("unsettled"))
-        .where("unsettled")
-    )
-    settled, hot = concurrently(
-        links.sparkSession, unsettled.isEmpty, lambda: HotKeys.of(ends, "node")
-    )
-    return settled, hot
+    nodes = ends.groupBy("node").agg(F.expr("count(*) n"), F.expr("bool_or(role = 'child') child"))
+    found = Observation()
+    nodes = nodes.observe(found, F.expr("count_if(child and n > 1) as unsettled"))
+    hot = HotKeys.of_counts(nodes, "n", "node")
+    return not found.get.get("unsettled"), hot
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
