@@ -23,12 +23,16 @@ from tastemesh.sources.filesystem import Location
 
 DELETED = "_deleted"
 _VERSION = "_version"
+# A piece has this in its name once for each time that its rows have been merged.
+_MERGED = ".merged"
 
 
 class TableStore:
     """Named tables in one folder. Those with an entry in ``keys`` are upserted, others appended.
 
-    A keyed table is rewritten as one piece once it has more than ``max_pieces``.
+    A keyed table is sorted by its key within each file, and rewritten as one piece once it has more
+    than ``max_pieces``. An appended table merges every ``max_pieces`` pieces of one generation, so
+    its pieces grow with the logarithm of its commits.
     """
 
     def __init__(
@@ -85,6 +89,23 @@ class TableStore:
             table = self._state["tables"][name]
             if table["key"] and len(table["pieces"]) > self._max_pieces:
                 self.replace({name: self.read(name)})
+            elif not table["key"]:
+                self._merge_appended(name)
+
+    def _merge_appended(self, name: str) -> None:
+        count = max(self._max_pieces, 2)
+        while True:
+            table = self._state["tables"][name]
+            older, newest = table["pieces"][:-count], table["pieces"][-count:]
+            generations = {piece.count(_MERGED) for piece in newest}
+            if len(newest) < count or len(generations) > 1:
+                return
+            reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
+            rows = reader.parquet(*(f"{self.folder}/{piece}" for piece in newest))
+            merged = f"{name}/{uuid4().hex}{_MERGED * (generations.pop() + 1)}"
+            rows.write.parquet(f"{self.folder}/{merged}")
+            table = table | {"pieces": [*older, merged]}
+            self._publish({}, {}, self._state["tables"] | {name: table})
 
     def replace(self, tables: Mapping[str, DataFrame], **properties: Any) -> None:
         """Give several tables new contents at once."""
@@ -118,6 +139,7 @@ class TableStore:
                 columns += [F.lit(version).cast("long").alias(_VERSION), deleted.alias(DELETED)]
             rows = rows.select(*columns)
         piece = f"{name}/{version:08d}-{uuid4().hex}"
+        rows = rows.sortWithinPartitions(*table["key"]) if table["key"] else rows
         rows.write.parquet(f"{self.folder}/{piece}")
         return {**table, "pieces": [*table["pieces"], piece]}
 

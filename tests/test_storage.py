@@ -57,6 +57,15 @@ def test_many_commits_are_folded_into_one_piece(spark, tmp_path):
     assert sorted(tuples(table)) == [("a", 2), ("new0", 0), ("new1", 0), ("new2", 0)]
 
 
+def test_appended_pieces_are_merged_by_generation(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), max_pieces=2)
+    for amount in range(6):
+        store.commit({"log": stock(spark, ("a", amount))})
+    table = TableStore(spark, str(tmp_path)).read("log")
+    assert len({Path(file).parent for file in table.inputFiles()}) == 2
+    assert sorted(tuples(table)) == [("a", amount) for amount in range(6)]
+
+
 def test_a_writer_that_missed_a_commit_is_refused(spark, tmp_path):
     first, second = TableStore(spark, str(tmp_path), KEYS), TableStore(spark, str(tmp_path), KEYS)
     first.commit({"stock": stock(spark, ("a", 1))})
@@ -77,7 +86,8 @@ def session(spark, tmp_path):
 def test_loops_keep_only_their_last_table(session, tmp_path):
     chain = session.range(40).selectExpr("id", "id + 1 as next")
     assert {row.component for row in connected_components(chain, "id", "next").collect()} == {0}
-    assert fit_als(ratings(session, [("a", "x", 4.0)]), AlsSettings(max_iter=5)).vectors.count() == 2
+    model = fit_als(ratings(session, [("a", "x", 4.0)]), AlsSettings(max_iter=5))
+    assert model.vectors.count() == 2
     assert len(list(tmp_path.glob("tastemesh/scratch/*"))) == 2
 
 
