@@ -15,13 +15,14 @@ MOMENTS = ("shared_count", "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy")
 _NOISE = 1e-12
 
 
-def _terms(x: str, y: str) -> dict[str, str]:
+def moment_sql(x: str, y: str) -> dict[str, str]:
+    """What one co-rating adds to each moment, as SQL."""
     return dict(zip(MOMENTS, ("1", x, y, f"{x} * {x}", f"{y} * {y}", f"{x} * {y}")))
 
 
 def moment_sums(x: str, y: str) -> list[Column]:
     """Aggregates for the ``MOMENTS`` of two columns, which may only be null together."""
-    terms = _terms(x, y)
+    terms = moment_sql(x, y)
     sums = [F.expr(f"sum({terms[name]}) as {name}") for name in MOMENTS[1:]]
     return [F.count(x).alias("shared_count"), *sums]
 
@@ -30,7 +31,7 @@ def moment_terms(x: str, y: str) -> dict[str, Column]:
     """What one co-rating adds to each moment: nothing unless both columns have a value."""
     return {
         name: F.expr(f"if({x} is null or {y} is null, 0, {term})")
-        for name, term in _terms(x, y).items()
+        for name, term in moment_sql(x, y).items()
     }
 
 

@@ -1,7 +1,8 @@
-"""The most popular users or businesses, carried in columns instead of being joined on.
+"""The most popular users or businesses, carried in a column instead of being joined on.
 
 Joining on such a *hub* would pair a large share of the other side with itself. Each id of that side
-gets a *profile* instead, its stars for every hub, from which two ids read the hubs they share.
+gets a *profile* instead, the sorted ``hub, stars`` of all its hubs, from which two ids read the
+hubs they share. Which ids are hubs changes the plan and never the result.
 """
 
 from __future__ import annotations
@@ -11,43 +12,60 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions.pearson import MOMENTS, moment_terms
+from tastemesh.functions.pearson import MOMENTS, moment_sql
 from tastemesh.operators.matrix import Crowd
-
-# Crowded ids beyond this number are joined on like ordinary ones, in tiles.
-MAX_HUBS = 8
+from tastemesh.operators.skew import pair_up
 
 
 @dataclass(frozen=True)
 class Hubs:
-    """The hubs' codes, most popular first."""
+    """The ids with at least ``min_degree`` ratings, of which there are ``count`` or more."""
 
-    codes: list[int]
+    min_degree: int = 0
+    count: int = 0
 
     @classmethod
     def of(cls, crowd: Crowd) -> Hubs:
-        """The head of a crowd, if it is large enough to be worth the detour."""
-        return cls(list(crowd.degrees)[:MAX_HUBS] if crowd.dominant else [])
+        """Those of a dominant crowd that alone have more pairs than the matrix has cells.
+
+        There are fewer of them than the square root of the cells, which bounds a profile.
+        """
+        degrees = [degree for degree in crowd.degrees.values() if degree**2 > crowd.cells]
+        return cls(min(degrees), len(degrees)) if degrees and crowd.dominant else cls()
 
     def __len__(self) -> int:
-        return len(self.codes)
-
-    def contain(self, column: str) -> Column:
-        return F.col(column).isin(self.codes)
-
-    def columns(self, suffix: str = "") -> list[str]:
-        """The names of a profile's columns."""
-        return [f"hub_{n}{suffix}" for n in range(len(self))]
-
-    def profiles(self, cells: DataFrame, owner: str, member: str) -> DataFrame:
-        """The profile of each ``owner`` that has a hub as a ``member``; null for hubs it lacks."""
-        stars = (
-            F.max(F.when(F.col(member) == code, F.col("stars"))).alias(name)
-            for code, name in zip(self.codes, self.columns())
-        )
-        return cells.where(self.contain(member)).groupBy(owner).agg(*stars)
-
-    def moments(self) -> dict[str, Column]:
-        """The ``MOMENTS`` over the hubs that two profiles, ending in ``_1`` and ``_2``, share."""
-        per_hub = list(map(moment_terms, self.columns("_1"), self.columns("_2")))
-        return {name: sum((terms[name] for terms in per_hub), F.lit(0)) for name in MOMENTS}
+        return self.count
+
+    def contain(self, degree: str) -> Column:
+        """Whether the id with the named degree is a hub."""
+        return F.col(degree) >= self.min_degree if self else F.lit(False)
+
+    def profiles(self, cells: DataFrame, owner: str, member: str, degree: str) -> DataFrame:
+        """The ``profile`` of each ``owner`` that has a hub as a ``member`` of that ``degree``."""
+        entries = F.collect_list(F.struct(F.col(member).alias("hub"), "stars"))
+        on_hubs = cells.where(self.contain(degree))
+        return on_hubs.groupBy(owner).agg(F.sort_array(entries).alias("profile"))
+
+
+def hub_moments() -> Column:
+    """A struct of the ``MOMENTS`` over the hubs in both ``profile_1`` and ``profile_2``."""
+    terms = moment_sql("first.stars", "second.stars")
+    zeros = ", ".join(f"0{'D' if n else 'L'} as {name}" for n, name in enumerate(MOMENTS))
+    added = ", ".join(f"sums.{name} + {terms[name]} as {name}" for name in MOMENTS)
+    matches = "filter(coalesce(profile_2, array()), other -> other.hub = first.hub)"
+    return F.expr(
+        f"aggregate(coalesce(profile_1, array()), struct({zeros}),"
+        f" (so_far, first) -> aggregate({matches}, so_far, (sums, second) -> struct({added})))"
+    )
+
+
+def with_hub_moments(pairs: DataFrame) -> DataFrame:
+    """Add :func:`hub_moments` as columns."""
+    return pairs.withColumn("on_hubs", hub_moments()).select(*pairs.columns, "on_hubs.*")
+
+
+def pair_profiles(kinds: DataFrame) -> DataFrame:
+    """Every two rows, in both orders and each with itself, whose profiles share a hub."""
+    by_hub = kinds.withColumn("hub", F.explode("profile.hub"))
+    first_shared = F.array_min(F.array_intersect("profile_1.hub", "profile_2.hub"))
+    return pair_up(by_hub, by_hub, "hub").where(F.col("hub") == first_shared).drop("hub")

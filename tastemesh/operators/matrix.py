@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from tastemesh import settings
 from tastemesh.concurrency import concurrently
 from tastemesh.functions.ratings import PAIR, SIDES
 from tastemesh.operators.prepare import distinct_pairs, join_sides, latest_ratings, side_means
-from tastemesh.operators.skew import MAX_HOT_KEYS, HotKeys
+from tastemesh.operators.skew import NO_HOT_KEYS, ByCount, HotKeys, Split, most_parts
 from tastemesh.sources.workspace import materialize
 
 
@@ -21,30 +20,46 @@ class Crowd:
     """The users, or the businesses, with too many ratings for one task.
 
     Attributes:
-        degrees: by code, highest first.
+        degrees: of the heaviest by code, highest first.
         hot: their ids, their codes, and each code paired with itself.
+        by_degree: splits them all, in joins on an id together with its degree.
         dominant: whether pairing their ratings would be more work than pairing all the others'.
+        cells: the number of all ratings.
     """
 
     degrees: dict[int, int]
     hot: HotKeys
+    by_degree: Split
     dominant: bool
+    cells: int
 
     @classmethod
-    def among(cls, ids: DataFrame, side: str) -> Crowd:
+    def of_sides(cls, ids: DataFrame) -> dict[str, Crowd]:
         spark = ids.sparkSession
-        ids, is_crowded = ids.where(F.col("side") == side), f"degree > {settings.crowd_rows(spark)}"
-        heaviest = (
-            ids.where(is_crowded)
-            .selectExpr("*", "array(xxhash64(id), xxhash64(code), xxhash64(code, code)) as hashes")
-            .select("code", "degree", "hashes")
+        is_crowded = f"degree > {settings.crowd_rows(spark)}"
+        hashes = "array(xxhash64(id), xxhash64(code), xxhash64(code, code)) as hashes"
+        crowded = ids.where(is_crowded).selectExpr("side", "code", "degree", hashes)
+        users, businesses = (
+            crowded.where(F.col("side") == side)
             .orderBy(F.desc("degree"), "code")
-            .limit(MAX_HOT_KEYS)
+            .limit(most_parts(spark))
+            for side in SIDES
         )
-        outweighs = ids.selectExpr(f"sum(if({is_crowded}, 1D, -1D) * degree * degree) > 0")
-        rows, (dominant,) = concurrently(spark, heaviest.collect, outweighs.first)
-        hot = HotKeys.of_sizes(spark, {key: row.degree for row in rows for key in row.hashes})
-        return cls({row.code: row.degree for row in rows}, hot, bool(dominant))
+        balance = ids.groupBy("side").agg(
+            F.expr(f"(sum(if({is_crowded}, 1D, -1D) * degree * degree) > 0, sum(degree))")
+        )
+        heaviest, totals = concurrently(spark, users.union(businesses).collect, balance.collect)
+
+        def crowd(side: str) -> Crowd:
+            rows = [row for row in heaviest if row.side == side]
+            return cls(
+                {row.code: row.degree for row in rows},
+                HotKeys.of_sizes(spark, {key: row.degree for row in rows for key in row.hashes}),
+                ByCount.of(spark) if rows else NO_HOT_KEYS,
+                *dict(totals).get(side, (False, 0)),
+            )
+
+        return {side: crowd(side) for side in SIDES}
 
 
 @dataclass(frozen=True)
@@ -80,9 +95,8 @@ class RatingMatrix:
         ratings = materialize(ratings)
         in_order = side_means(ratings).orderBy("id", "side")
         ids = materialize(in_order.withColumn("code", F.monotonically_increasing_id()))
-        searches = (partial(Crowd.among, ids, side) for side in SIDES)
-        users, businesses = concurrently(ids.sparkSession, *searches)
-        hot = users.hot | businesses.hot
+        crowds = Crowd.of_sides(ids)
+        hot = crowds["user"].hot | crowds["business"].hot
         cells = join_sides(ratings, ids, "code", "degree", how="inner", hot=hot).selectExpr(
             "user_code as user_id",
             "business_code as business_id",
@@ -90,7 +104,7 @@ class RatingMatrix:
             "user_degree",
             "business_degree",
         )
-        return cls(ids, materialize(cells), {"user": users, "business": businesses})
+        return cls(ids, materialize(cells), crowds)
 
     @property
     def spark(self) -> SparkSession:

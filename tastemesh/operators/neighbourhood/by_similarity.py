@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions.ratings import DEFAULT_STARS, PAIR
-from tastemesh.functions.sketches import Banding, minhash
+from tastemesh.functions.pearson import moment_sums
+from tastemesh.functions.ratings import DEFAULT_STARS, PAIR, SIDES
+from tastemesh.functions.sketches import may_contain, member_filter
 from tastemesh.operators.completion import clip_predictions, fill_cold_start
+from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.neighbourhood.requests import Requests
 from tastemesh.operators.neighbourhood.user_based import (
     UNRATED,
     predict_from_votes,
-    sum_per_neighbour,
     user_pearson,
     weighted_deviation,
 )
@@ -20,12 +21,13 @@ from tastemesh.operators.prepare import distinct_pairs, join_sides, latest_ratin
 from tastemesh.operators.similarity.copies import both_ways
 from tastemesh.operators.similarity.exact import exact_pairs
 from tastemesh.operators.similarity.family import SetFamily, sketch_sets
-from tastemesh.operators.similarity.lsh import bucket_of, lsh_bands
 from tastemesh.operators.skew import tiled_join
 from tastemesh.sources.workspace import materialize
 
-# Users overlap far less than near-copies do, so their bands are few and short.
-USER_BANDING = Banding(bands=4, rows=1)
+# Users overlap far less than near-copies do, so their bands are few and hold one value each.
+USER_BANDS = 4
+# Each user also holds a token of their own, which weighs as much as a business with so many raters.
+_OWN_TOKEN_RATERS = 1_000
 
 
 def predict_from_similar_items(
@@ -68,48 +70,78 @@ def predict_from_similar_items(
     return finished.select(*PAIR, "neighbour_count", "prediction")
 
 
+def user_buckets(matrix: RatingMatrix, bands: int = USER_BANDS) -> DataFrame:
+    """``user_id, buckets`` by weighted MinHash, in which a business weighs one over its raters.
+
+    In each band the business with the earliest exponential draw names the user's bucket, unless the
+    user's own token is earlier still. A business that everyone rated says little about taste and
+    seldom wins, so on average no bucket exceeds ``_OWN_TOKEN_RATERS`` users.
+    """
+
+    def draw(band: int, id_hash: str) -> str:
+        return f"-ln((pmod(xxhash64({id_hash}, {band}), {2**52}) + 0.5) / {2**52}D)"
+
+    # Codes change from run to run, so the draws hash the ids.
+    hashes = matrix.ids.selectExpr("code", "xxhash64(side, id) as hash", "side")
+    users, businesses = (
+        hashes.where(F.col("side") == side).drop("side").toDF(f"{side}_id", f"{side}_hash")
+        for side in SIDES
+    )
+    rated = matrix.crowds["business"].hot.join(matrix.cells, businesses, "business_id")
+    earliest = (f"min({draw(n, 'business_hash')} * business_degree) at_{n}" for n in range(bands))
+    won = (
+        f"if(at_{n} < {draw(n, 'user_hash')} * {_OWN_TOKEN_RATERS}, xxhash64({n}, at_{n}), null)"
+        for n in range(bands)
+    )
+    drawn = rated.groupBy("user_id").agg(*map(F.expr, earliest)).join(users, "user_id")
+    return drawn.selectExpr("user_id", f"array_compact(array({', '.join(won)})) as buckets")
+
+
 def answer_from_hashed_users(
-    requests: Requests, banding: Banding = USER_BANDING, default: float = DEFAULT_STARS
+    requests: Requests, bands: int = USER_BANDS, default: float = DEFAULT_STARS
 ) -> DataFrame:
-    """User-based predictions that weigh only raters who share a MinHash bucket with the user.
+    """User-based predictions that weigh only raters in one of the user's :func:`user_buckets`."""
+    met = materialize(_bucket_mates(requests, materialize(user_buckets(requests.matrix, bands))))
+    users = ["user_id", "neighbour_id"]
+    shared = _shared_ratings(requests, met.select(*users, "user_degree", "degree").distinct())
+    weights = user_pearson(shared.groupBy(*users).agg(*moment_sums("own_stars", "other_stars")))
+    return predict_from_votes(requests, weighted_deviation(met.join(weights, users)), default)
+
+
+def _bucket_mates(requests: Requests, buckets: DataFrame) -> DataFrame:
+    """Each request with the ``neighbour_id, neighbour_stars, degree`` of its user's bucket mates.
 
-    Users meet on a target and a bucket together. A popular business thus adds no pairs of its own:
-    as a target it is not in the asking user's buckets, and as a bucket it is divided by target.
+    Only raters of a target are banded, and most of those in no asking user's bucket go at once.
     """
-    matrix = requests.matrix
-    cells = matrix.cells.select(*PAIR, "stars", "user_degree")
-    # Codes change from run to run, so signatures hash the ids.
-    signatures = materialize(
-        matrix.decode(cells, business_id="business")
-        .withColumn("member_hash", F.xxhash64("business_id"))
-        .groupBy("user_id")
-        .agg(minhash("member_hash", banding.num_hashes, banding.seed).alias("signature"))
-    )
 
     def in_buckets(rows: DataFrame) -> DataFrame:
-        signed = requests.hot.join(rows, signatures, "user_id")
-        return lsh_bands(signed, banding).select(*rows.columns, bucket_of().alias("bucket"))
-
-    asking = in_buckets(requests.rows.where(UNRATED).select(*PAIR, "user_degree"))
-    raters = in_buckets(cells).withColumnsRenamed(
-        {"user_id": "rater_id", "stars": "target_stars", "user_degree": "rater_degree"}
+        signed = requests.hot.join(rows, buckets, "user_id")
+        return signed.select(*rows.columns, F.explode("buckets").alias("bucket"))
+
+    asking = materialize(in_buckets(requests.rows.where(UNRATED).select(*PAIR, "user_degree")))
+    wanted = materialize(asking.groupBy("business_id").agg(member_filter("bucket").alias("wanted")))
+    raters = in_buckets(requests.hot.join(requests.matrix.cells, wanted, "business_id"))
+    raters = raters.where(may_contain("wanted", "bucket")).selectExpr(
+        "bucket",
+        "business_id",
+        "user_id as neighbour_id",
+        "stars as neighbour_stars",
+        "user_degree as degree",
     )
-    met = tiled_join(asking, raters, ["bucket", "business_id"]).drop("bucket").distinct()
-    stats = sum_per_neighbour(_shared_ratings(requests, materialize(met)))
-    return predict_from_votes(requests, weighted_deviation(user_pearson(stats)), default)
+    return asking.join(raters, ["bucket", "business_id"]).drop("bucket").distinct()
 
 
-def _shared_ratings(requests: Requests, met: DataFrame) -> DataFrame:
+def _shared_ratings(requests: Requests, pairs: DataFrame) -> DataFrame:
     """``own_stars, other_stars`` of what two users share, walking the shorter history."""
     cells = requests.matrix.cells.select(*PAIR, "stars")
 
     def pick(if_user_walks: str, otherwise: str) -> Column:
-        user_walks = F.col("user_degree") <= F.col("rater_degree")
-        return F.when(user_walks, F.col(if_user_walks)).otherwise(F.col(otherwise))
+        return F.expr(f"if(user_degree <= degree, {if_user_walks}, {otherwise})")
 
-    walks = met.withColumn("walker", pick("user_id", "rater_id"))
-    steps = tiled_join(walks, cells.toDF("walker", "other_id", "walked"), "walker")
-    steps = steps.withColumn("partner", pick("rater_id", "user_id"))
+    walks = pairs.withColumns(
+        {"walker": pick("user_id", "neighbour_id"), "partner": pick("neighbour_id", "user_id")}
+    )
+    steps = requests.hot.join(cells.toDF("walker", "other_id", "walked"), walks, "walker")
     shared = steps.join(cells.toDF("partner", "other_id", "found"), ["partner", "other_id"])
     return shared.withColumns(
         {"own_stars": pick("walked", "found"), "other_stars": pick("found", "walked")}

@@ -9,20 +9,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh import settings
 from tastemesh.functions.pearson import MOMENTS, moment_sums, moment_terms, pearson
 from tastemesh.functions.ratings import BUSINESS_PAIR, DEFAULT_STARS, PAIR, tie_safe
 from tastemesh.operators.completion import BREAKDOWN, clip_predictions, fill_cold_start
+from tastemesh.operators.hubs import Hubs
 from tastemesh.operators.matrix import RatingMatrix
-from tastemesh.operators.neighbourhood.prolific import coratings_via_raters, split_off_prolific
+from tastemesh.operators.neighbourhood.prolific import split_off_prolific
 from tastemesh.operators.neighbourhood.requests import LINK, Requests, by_end
-from tastemesh.operators.ranking import rank_rows, running_totals
-from tastemesh.operators.reports import total_where
-from tastemesh.operators.skew import HotKeys, lookup
-from tastemesh.sources.workspace import materialize
+from tastemesh.operators.neighbourhood.shared_ranking import averages_from_rankings
+from tastemesh.operators.ranking import rank_rows
+from tastemesh.operators.skew import HotKeys
 
 # The weight of a business that shares no rater with the target, and of one whose stars, or the
 # target's, are the same from all shared raters.
@@ -84,10 +84,15 @@ def answer_item_based(
 
     Given the stored :func:`item_model` of the same ratings, it reads the moments from there.
     """
-    ordinary, prolific = split_off_prolific(requests.where("not is_cold"))
+    hubs = Hubs.of(requests.matrix.crowds["user"])
+    ordinary, prolific = split_off_prolific(requests.where("not is_cold"), hubs)
     averages = weighted_average(_chosen_neighbours(ordinary, neighbourhood, model))
     if prolific:
-        averages = averages.unionByName(_averages_of_prolific(prolific, neighbourhood))
+        weight = pearson(CONSTANT_WEIGHT, NO_OVERLAP_WEIGHT)
+        counted = F.when(weight > 0, weight) if neighbourhood.positive_only else weight
+        averages = averages.unionByName(
+            averages_from_rankings(prolific, hubs, counted, neighbourhood.with_sizes)
+        )
     basis = (
         F.when(F.col("is_cold"), "cold")
         .when(F.col("prediction").isNull(), "no_weight")
@@ -196,76 +201,3 @@ def _chosen_neighbours(
     any_large = max(requests.matrix.crowds["user"].degrees.values(), default=0) > limit
     large = F.col("user_degree") > limit if any_large else None
     return top_neighbours(item_pearson(item_corating_stats(requests, model)), neighbourhood, large)
-
-
-def _averages_of_prolific(requests: Requests, neighbourhood: Neighbourhood) -> DataFrame:
-    """:func:`weighted_average` without listing the businesses that share no rater with the target.
-
-    Those *strangers* all weigh the same and are taken in id order. Their stars add up to a running
-    sum over the user's history, less the listed businesses passed on the way.
-    """
-    history = _running_history(requests)
-    rows = _place_among_strangers(requests, history, neighbourhood.positive_only)
-    # The number of strangers that fit in after the listed businesses that outweigh them.
-    taken = F.expr("least(greatest(size - ahead, 0), strangers)")
-    is_kept, is_passed = F.expr("rank <= size"), F.expr("strangers_before < taken")
-    sums = materialize(
-        neighbourhood.with_sizes(rows, F.col("available"))
-        .withColumn("taken", taken)
-        .groupBy(*PAIR, "k", "size", "taken")
-        .agg(
-            total_where(is_kept, F.col("weight") * F.col("stars")).alias("kept_stars"),
-            total_where(is_kept, F.abs("weight")).alias("kept_weight"),
-            total_where(is_passed, "stars").alias("passed_stars"),
-            (F.col("taken") + F.count_if(is_passed)).alias("place"),
-        )
-    )
-    stranger_stars = F.zeroifnull("so_far") - F.col("passed_stars")
-    prediction = F.try_divide(
-        F.col("kept_stars") + NO_OVERLAP_WEIGHT * stranger_stars,
-        F.col("kept_weight") + NO_OVERLAP_WEIGHT * F.col("taken"),
-    )
-    return lookup(sums, history, ["user_id", "place"], "left").select(
-        *PAIR, "k", F.col("size").alias("neighbour_count"), prediction.alias("prediction")
-    )
-
-
-def _running_history(requests: Requests) -> DataFrame:
-    """The asking users' ratings in id order, each with its ``place`` and the stars ``so_far``."""
-    users = requests.rows.select("user_id").distinct()
-    rated = requests.hot.join(requests.matrix.cells, users, "user_id", "left_semi")
-    rated = rated.selectExpr("user_id", "business_id as neighbour_id", "stars")
-    return materialize(
-        running_totals(rated, ["user_id"], ["neighbour_id"], place=F.lit(1), so_far=F.col("stars"))
-    )
-
-
-def _place_among_strangers(requests: Requests, history: DataFrame, positive: bool) -> DataFrame:
-    """Each request with its listed businesses, or one row of nulls, set among the strangers.
-
-    A listed business gets its ``rank`` by weight among all the user's businesses, and the number
-    of ``strangers_before`` it in id order. Prolific requests are chosen to have few enough of them
-    for a window.
-    """
-    stats = (
-        coratings_via_raters(requests)
-        .groupBy(*PAIR, F.col("other_id").alias("neighbour_id"))
-        .agg(*moment_sums("target_stars", "other_stars"))
-    )
-    weight, stranger = tie_safe(F.col("weight")), tie_safe(F.lit(NO_OVERLAP_WEIGHT))
-    listed = materialize(item_pearson(stats).where(weight != stranger))
-    listed = lookup(listed, history, ["user_id", "neighbour_id"])
-
-    pair = Window.partitionBy(*PAIR)
-    strangers = F.col("user_degree") - F.count("weight").over(pair)
-    ruled_out = F.count_if(F.col("weight") <= 0).over(pair) if positive else 0
-    rank = F.row_number().over(pair.orderBy(*_best_first()))
-    return requests.rows.join(listed, PAIR, "left").withColumns(
-        {
-            "strangers": strangers,
-            "ahead": F.count_if(weight > stranger).over(pair),
-            "available": F.col("user_degree") - ruled_out,
-            "rank": rank + F.when(weight < stranger, strangers).otherwise(0),
-            "strangers_before": F.col("place") - F.row_number().over(pair.orderBy("place")),
-        }
-    )

@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from tastemesh import settings
 from tastemesh.functions.ratings import PAIR
+from tastemesh.operators.hubs import Hubs
 from tastemesh.operators.neighbourhood.requests import Requests
 from tastemesh.operators.skew import lookup, tiled_join
 from tastemesh.sources.workspace import materialize
 
 
-def split_off_prolific(requests: Requests) -> tuple[Requests, Requests | None]:
+def split_off_prolific(requests: Requests, hubs: Hubs = Hubs()) -> tuple[Requests, Requests | None]:
     """Warm requests to answer from the user's history, and those cheaper from the target's raters.
 
-    They are told apart only if crowded users would otherwise cause most of the work.
+    They are told apart only if crowded users would otherwise cause most of the work. Raters who
+    are ``hubs`` are not walked, and cost nothing.
     """
     matrix, degree = requests.matrix, F.col("user_degree")
     if not matrix.crowds["user"].dominant:
@@ -31,20 +33,26 @@ def split_off_prolific(requests: Requests) -> tuple[Requests, Requests | None]:
     if excess is None or excess <= 0:
         return requests, None
 
-    reach = matrix.cells.groupBy("business_id").agg(F.sum(degree).alias("reach"))
-    steps = F.col("reach") - F.when(F.col("known_stars").isNull(), 0).otherwise(degree)
+    walked = F.when(hubs.contain("user_degree"), 0).otherwise(degree)
+    reach = matrix.cells.groupBy("business_id").agg(F.sum(walked).alias("reach"))
+    steps = F.col("reach") - F.when(F.col("known_stars").isNull(), 0).otherwise(walked)
     is_prolific = is_crowded & (steps < degree) & (steps <= settings.group_rows(matrix.spark))
     rows = requests.hot.join(requests.rows, reach, "business_id")
     marked = replace(requests, rows=materialize(rows.withColumn("is_prolific", is_prolific)))
     return marked.where("not is_prolific"), marked.where("is_prolific")
 
 
-def coratings_via_raters(requests: Requests) -> DataFrame:
-    """Each request with ``other_id, own_stars`` and ``rater_id, target_stars, other_stars``."""
-    cells = requests.matrix.cells.select(*PAIR, "stars")
+def coratings_via_raters(requests: Requests, hubs: Hubs = Hubs()) -> DataFrame:
+    """Each request with ``other_id, own_stars`` and ``rater_id, target_stars, other_stars``.
+
+    Raters who are ``hubs`` are left out.
+    """
+    cells = requests.matrix.cells
+    walked = cells.where(~hubs.contain("user_degree")).select(*PAIR, "stars")
     raters = tiled_join(
-        requests.rows.select(*PAIR), cells.toDF("rater_id", "business_id", "target_stars"), PAIR[1]
+        requests.rows.select(*PAIR), walked.toDF("rater_id", "business_id", "target_stars"), PAIR[1]
     )
     raters = materialize(raters.where(F.col("rater_id") != F.col("user_id")))
-    reached = tiled_join(raters, cells.toDF("rater_id", "other_id", "other_stars"), "rater_id")
-    return lookup(reached, cells.toDF("user_id", "other_id", "own_stars"), ["user_id", "other_id"])
+    reached = tiled_join(raters, walked.toDF("rater_id", "other_id", "other_stars"), "rater_id")
+    own = cells.drop("user_degree").toDF("user_id", "other_id", "own_stars", "other_degree")
+    return lookup(materialize(reached), own, ["user_id", "other_id"])

@@ -20,11 +20,12 @@ from tastemesh.functions.ratings import PAIR, SIDES
 from tastemesh.functions.sketches import may_contain, member_filter
 from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.prepare import distinct_pairs, join_sides
-from tastemesh.operators.skew import NO_HOT_KEYS, HotKeys, pair_up, suffixed, tiled_join
+from tastemesh.operators.skew import NO_HOT_KEYS, HotKeys, Split, pair_up, suffixed, tiled_join
 from tastemesh.sources.workspace import materialize
 
 # The two businesses of a link, whichever of them is the target.
 LINK = ["low", "high"]
+_USER = ["user_id", "user_degree"]
 
 
 @dataclass(frozen=True)
@@ -85,18 +86,22 @@ class Requests:
         return NO_HOT_KEYS if at_most_one and self.hot == self.matrix.hot else None
 
     def histories(self) -> DataFrame:
-        """Each request with every business of its user: ``other_id, own_stars`` and their link."""
+        """Each request with every business of its user: ``other_id, own_stars`` and their link.
+
+        The rows are written out, because each method reads them more than once.
+        """
         users = self.matrix.crowds["user"]
         asked = self.rows.select(*PAIR, "user_degree", "business_degree", "known_stars")
-        rated = self.matrix.cells.select(*PAIR, "stars", "business_degree").toDF(
-            "user_id", "other_id", "own_stars", "other_degree"
+        rated = self.matrix.cells.withColumnsRenamed(
+            {"business_id": "other_id", "stars": "own_stars", "business_degree": "other_degree"}
         )
         if users.dominant or self.hot != self.matrix.hot:
-            joined = tiled_join(rated, asked, "user_id")
+            joined = tiled_join(rated, asked, _USER)
         else:
-            joined = users.hot.join(rated, asked, "user_id")
+            joined = users.by_degree.join(rated, asked, _USER)
         ends = "business_id, other_id"
-        return joined.selectExpr("*", f"least({ends}) as low", f"greatest({ends}) as high")
+        link = f"least({ends}) as low", f"greatest({ends}) as high"
+        return materialize(joined).selectExpr("*", *link)
 
     def common_raters(self, histories: DataFrame) -> DataFrame:
         """``low, high, rater_id, low_stars, high_stars`` for at least the links of ``histories``.
@@ -114,7 +119,7 @@ class Requests:
         cells = self.hot.join(self.matrix.cells.drop("business_degree"), linked, "business_id")
         users = self.matrix.crowds["user"]
         if not users.dominant:
-            return _pair_with_targets(cells, users.hot)
+            return _pair_with_targets(cells, users.by_degree)
         is_crowded = F.col("user_degree") > settings.crowd_rows(self.matrix.spark)
         paired = _pair_with_targets(cells.where(~is_crowded), NO_HOT_KEYS)
         return paired.union(self._look_up(cells.where(is_crowded), histories))
@@ -132,11 +137,10 @@ class Requests:
         return _as_links(raters.join(second, ["user_id", "business_id_2"]))
 
 
-def _pair_with_targets(cells: DataFrame, hot_users: HotKeys) -> DataFrame:
+def _pair_with_targets(cells: DataFrame, split: Split) -> DataFrame:
     """Each pair once, less most of those that are no link: they go before they are shuffled."""
-    cells = cells.drop("user_degree")
     return _as_links(
-        pair_up(cells.where("is_target"), cells, "user_id", hot_users)
+        pair_up(cells.where("is_target"), cells, _USER, split)
         .where("not is_target_2 or business_id_1 <= business_id_2")
         .where(may_contain("links_1", "business_id_2") & may_contain("links_2", "business_id_1"))
     )

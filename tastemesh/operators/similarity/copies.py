@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,29 +31,27 @@ class Copies:
     members: DataFrame | None = None
 
     @classmethod
-    def find(cls, sets: DataFrame, identity: Sequence[str] = IDENTITY, keep: int = 1) -> Copies:
-        """Group sets that agree in ``identity``.
+    def find(
+        cls, sets: DataFrame, edges: DataFrame, identity: Sequence[str] = IDENTITY, keep: int = 1
+    ) -> Copies:
+        """Find the large :func:`identical_groups`.
 
         The first ``keep`` sets of a large group stay in the search, and the last of those
         represents all after it. Small groups cost less to search as they are.
         """
-        key = list(identity)
         limit = max(settings.copy_sets(sets.sparkSession), keep)
-        large = sets.groupBy(*key).count().where(F.col("count") > limit)
-        if large.isEmpty():
+        grouped, key = identical_groups(sets, edges, identity, more_than=limit), ["group_id"]
+        if grouped is None:
             return cls()
-        large = materialize(large)
-        hot = HotKeys.of_counts(large, "count", key)
-        grouped = materialize(hot.join(sets.select("set_id", *key), large, key))
         representatives = (
             top_per_group(grouped, key, ["set_id"], keep, "position")
             .where(F.col("position") == keep)
             .select(*key, F.col("set_id").alias("representative"))
         )
         members = (
-            hot.join(grouped, representatives, key)
+            lookup(grouped, representatives, key)
             .where(F.col("set_id") >= F.col("representative"))
-            .select("set_id", "representative", (F.col("count") - keep + 1).alias("copies"))
+            .select("set_id", "representative", (F.col("group_size") - keep + 1).alias("copies"))
         )
         return cls(materialize(members))
 
@@ -121,6 +120,40 @@ class Copies:
         return self.members.where(is_representative).select("set_id", "copies")
 
 
+def identical_groups(
+    sets: DataFrame, edges: DataFrame, identity: Sequence[str] = IDENTITY, more_than: int = 1
+) -> DataFrame | None:
+    """``set_id, group_id, group_size`` in groups of more than so many identical sets, if any.
+
+    ``identity`` proposes groups and must tell sets of different sizes apart. Each set's ``edges``
+    are then looked up in those of the group's smallest id, and sets that differ are grouped anew.
+    """
+    key, confirmed = list(identity), []
+    while True:
+        groups = sets.groupBy(*key).agg(F.min("set_id").alias("group_id"), F.count("*").alias("n"))
+        groups = groups.where(F.col("n") > more_than)
+        if groups.isEmpty():
+            break
+        groups = materialize(groups)
+        hot = HotKeys.of_counts(groups, "n", key)
+        grouped = materialize(hot.join(sets.select("set_id", *key), groups.drop("n"), key))
+        different = materialize(_unlike_their_group(grouped.select("set_id", "group_id"), edges))
+        confirmed.append(grouped.join(different, "set_id", "left_anti"))
+        sets = grouped.join(different, "set_id", "left_semi")
+    if not confirmed:
+        return None
+    members = materialize(reduce(DataFrame.union, confirmed).select("set_id", "group_id"))
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return materialize(lookup(members, sizes.where(F.col("group_size") > more_than), "group_id"))
+
+
+def _unlike_their_group(grouped: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``set_id`` of each set with an edge that the set ``group_id`` lacks."""
+    claimed = materialize(lookup(edges, grouped, "set_id"))
+    model = claimed.where("set_id = group_id").drop("set_id")
+    return lookup(claimed, model, model.columns, "left_anti").select("set_id").distinct()
+
+
 def smaller_id_first() -> dict[str, Column]:
     return {"set_id_1": F.least(*SET_PAIR), "set_id_2": F.greatest(*SET_PAIR)}
 

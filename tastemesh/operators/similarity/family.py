@@ -103,7 +103,7 @@ class SetFamily:
         identity = [*IDENTITY, "focus"] if "focus" in sketches.columns else IDENTITY
         copies, hot = concurrently(
             edges.sparkSession,
-            lambda: Copies.find(sketches, identity),
+            lambda: Copies.find(sketches, edges, identity),
             lambda: HotKeys.of_counts(sketches, "size", "set_id"),
         )
         return cls(edges, copies.thin(sketches, "set_id"), copies, hot)
@@ -119,7 +119,7 @@ class SetFamily:
 
     def verify(self, candidates: DataFrame, threshold: float) -> DataFrame:
         """:meth:`similar_among` distinct sized pairs whose shared members are yet to be counted."""
-        counted = count_shared(materialize(candidates), self.edges, self.hot)
+        counted = count_shared(materialize(candidates), self.edges, self.hot, tiles=self.hot)
         return self.similar_among(counted, threshold)
 
     def similar_among(self, counted: DataFrame, threshold: float) -> DataFrame:
@@ -136,11 +136,13 @@ class SetFamily:
         return similar.union(identical.select(*SET_PAIR, "size", F.lit(1.0)))
 
 
-def count_shared(pairs: DataFrame, edges: DataFrame, hot: HotKeys) -> DataFrame:
+def count_shared(
+    pairs: DataFrame, edges: DataFrame, hot: HotKeys, tiles: HotKeys | None = None
+) -> DataFrame:
     """Add the number of ``shared`` members to distinct pairs with ``size_1`` and ``size_2``.
 
     Each member of the smaller set is looked up in the larger one, so a pair costs as much as its
-    smaller set however large the other is.
+    smaller set however large the other is. Without ``tiles``, crowded sets are counted first.
     """
     first_is_smaller = F.col("size_1") <= F.col("size_2")
     smaller = F.when(first_is_smaller, F.col("set_id_1")).otherwise(F.col("set_id_2"))
@@ -151,7 +153,7 @@ def count_shared(pairs: DataFrame, edges: DataFrame, hot: HotKeys) -> DataFrame:
     )
     walks = pairs.select(*SIZED_PAIR, smaller.alias("set_id"))
     return (
-        tiled_join(walks, walked, "set_id")
+        tiled_join(walks, walked, "set_id", tiles)
         .withColumn("set_id", larger)
         .join(probed.withColumn("found", F.lit(True)), ["member", "set_id"], "left")
         .groupBy(*SIZED_PAIR)

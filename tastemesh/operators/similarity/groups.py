@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.operators.graph import connected_components
-from tastemesh.operators.similarity.copies import IDENTITY, SET_PAIR, both_ways
+from tastemesh.operators.similarity.copies import IDENTITY, SET_PAIR, both_ways, identical_groups
 from tastemesh.operators.similarity.exact import exact_pairs
 from tastemesh.operators.similarity.family import SetFamily, sketch_sets
 from tastemesh.operators.skew import lookup
@@ -16,15 +16,14 @@ from tastemesh.sources.workspace import materialize
 def identical_sets(edges: DataFrame) -> DataFrame:
     """``set_id, group_id, group_size, size`` of sets that have a copy.
 
-    Sets are compared by size and a 128-bit fingerprint; the smallest id names a group.
+    Fingerprints propose the groups and members confirm them; the smallest id names a group.
     """
+    edges = materialize(edges)
     sets = materialize(sketch_sets(edges).select("set_id", *IDENTITY))
-    groups = (
-        sets.groupBy(*IDENTITY)
-        .agg(F.min("set_id").alias("group_id"), F.count("*").alias("group_size"))
-        .where(F.col("group_size") > 1)
-    )
-    return lookup(sets, groups, IDENTITY).select("set_id", "group_id", "group_size", "size")
+    groups = identical_groups(sets, edges)
+    if groups is None:
+        groups = sets.selectExpr("set_id", "set_id as group_id", "0L as group_size").limit(0)
+    return groups.join(sets, "set_id").select("set_id", "group_id", "group_size", "size")
 
 
 def similar_clusters(edges: DataFrame, threshold: float = 0.5) -> DataFrame:

@@ -61,15 +61,18 @@ def bucket_of(values: str = "band_key") -> Column:
     return F.xxhash64("band", values)
 
 
-def lsh_buckets(bands: DataFrame, set_column: str = "business_id") -> DataFrame:
+def lsh_buckets(
+    signatures: DataFrame, banding: Banding = DEFAULT_BANDING, set_column: str = "business_id"
+) -> DataFrame:
     """``band, bucket_size, members`` of each bucket of two or more sets, for inspection.
 
     A bucket has to fit in a row here, unlike in :func:`bucket_pages` and in the searches below.
     """
     return (
-        bands.groupBy(bucket_of(), "band", "band_key")
+        _colliding_entries(signatures, banding, set_column)
+        .groupBy("bucket", "key")
         .agg(F.sort_array(F.collect_list(set_column)).alias("members"))
-        .select("band", F.size("members").cast("long").alias("bucket_size"), "members")
+        .select("key.band", F.size("members").cast("long").alias("bucket_size"), "members")
         .where(F.col("bucket_size") > 1)
     )
 
@@ -81,13 +84,18 @@ def bucket_pages(
     page_size: int = 1_000,
 ) -> DataFrame:
     """``band, band_key, page_no, members, bucket_size``: :func:`lsh_buckets` of any size."""
-    bands = lsh_bands(materialize(signatures), banding)
-    key = F.struct("band", "band_key").alias("key")
-    entries, _ = shared_buckets(bands.select(bucket_of().alias("bucket"), key, set_column))
+    entries = _colliding_entries(signatures, banding, set_column)
     pages = group_members(entries, "key", set_column, page_size=page_size).where("member_count > 1")
     return pages.selectExpr("key.*", "page_no", "members", "member_count as bucket_size")
 
 
+def _colliding_entries(signatures: DataFrame, banding: Banding, set_column: str) -> DataFrame:
+    """The :func:`shared_buckets` of signed sets, each with its band and values as ``key``."""
+    bands = lsh_bands(materialize(signatures), banding)
+    key = F.struct("band", "band_key").alias("key")
+    return shared_buckets(bands.select(bucket_of().alias("bucket"), key, set_column))[0]
+
+
 def shared_buckets(entries: DataFrame) -> tuple[DataFrame, HotKeys]:
     """The entries that are not alone in their ``bucket``, with its size; and the crowded buckets.
 
@@ -112,11 +120,15 @@ def sharing_a_bucket(sets: DataFrame, probes: DataFrame, banding: Banding) -> Da
     return sets.join(entries.join(probed, "bucket", "left_semi"), "set_id", "left_semi")
 
 
-def collisions(bands: DataFrame, *carried: Column | str) -> DataFrame:
-    """One row for every band in which two sets agree, smaller ``set_id`` first."""
+def band_entries(bands: DataFrame, *carried: Column | str) -> tuple[DataFrame, HotKeys]:
+    """The :func:`shared_buckets` of the bands, ready for :func:`collisions`."""
     # A band's first value tells apart the rare buckets that share a number.
     key = bucket_of().alias("bucket"), F.col("band_key")[0].alias("check")
-    entries, hot = shared_buckets(bands.select(*key, "set_id", *carried))
+    return shared_buckets(bands.select(*key, "set_id", *carried))
+
+
+def collisions(entries: DataFrame, hot: HotKeys) -> DataFrame:
+    """One row for every band in which two sets agree, smaller ``set_id`` first."""
     meetings = pair_up(entries, entries, "bucket", hot)
     # Written as an equality, the check would become a join key and cost another shuffle.
     return meetings.where("set_id_1 < set_id_2 and check_1 ^ check_2 = 0")
@@ -128,9 +140,10 @@ def candidate_pairs(
     """Each pair of sets that agree in some band, once, with the number of ``shared_bands``."""
     sets = materialize(signatures.select(F.col(set_column).alias("set_id"), "signature"))
     digests = {f"digest_{n}": F.xxhash64(F.lit(n), "signature") for n in range(2)}
-    copies = Copies.find(sets.withColumns(digests), list(digests))
+    values = sets.select("set_id", F.posexplode("signature"))
+    copies = Copies.find(sets.withColumns(digests), values, list(digests))
     between = (
-        collisions(lsh_bands(copies.thin(sets, "set_id"), banding))
+        collisions(*band_entries(lsh_bands(copies.thin(sets, "set_id"), banding)))
         .groupBy(*SET_PAIR)
         .agg(F.count("*").cast("int").alias("shared_bands"))
     )

@@ -30,7 +30,7 @@ def _business_lists(matrix: RatingMatrix, k: int) -> DataFrame:
     # Of the businesses that share the same hubs and nothing else with another, the smallest are the
     # most similar. So each profile need only offer its k smallest, plus one as each skips itself.
     overlaps = Overlaps.of(matrix, "business", keep=k + 1)
-    pairs = overlaps.pairs(smallest=k + 1).select(
+    pairs = overlaps.pairs(overlaps.with_smallest_on_hubs(overlaps.meetings(), k + 1)).select(
         *SET_PAIR, "shared_count", jaccard(F.col("shared_count")).alias("similarity")
     )
     return _lists(overlaps, pairs, F.col("similarity"), k, "business_id")
@@ -43,9 +43,11 @@ def nearest_users(train: DataFrame | RatingMatrix, k: int = 10, min_shared: int
     """
     matrix = RatingMatrix.of(train)
     overlaps = Overlaps.of(matrix, "user", min_size=min_shared, keep=k + 1)
+    weight = pearson(constant=None)
+    meetings = overlaps.with_best_on_hubs(overlaps.meetings(), k + 1, min_shared, tie_safe(weight))
     pairs = (
-        overlaps.pairs(shared_hubs=min_shared)
-        .select(*SET_PAIR, "shared_count", pearson(constant=None).alias("weight"))
+        overlaps.pairs(meetings)
+        .select(*SET_PAIR, "shared_count", weight.alias("weight"))
         .where((F.col("shared_count") >= min_shared) & (F.col("weight") > 0))
     )
     lists = _lists(overlaps, pairs, tie_safe(F.col("weight")), k, "user_id")

@@ -1,7 +1,7 @@
 """Overlaps between sets, for searches that have no high threshold to prune by.
 
 Sets meet through their ordinary members and read their shared hubs from their profiles. Each search
-decides which of the pairs that share nothing but hubs it needs as well.
+adds the few of the pairs that share nothing but hubs that it needs as well.
 """
 
 from __future__ import annotations
@@ -14,90 +14,115 @@ from pyspark.sql import functions as F
 from tastemesh.functions.pearson import MOMENTS, moment_sums
 from tastemesh.functions.ratings import other_side
 from tastemesh.functions.sketches import fingerprint
-from tastemesh.operators.hubs import Hubs
+from tastemesh.operators.hubs import Hubs, hub_moments, pair_profiles, with_hub_moments
 from tastemesh.operators.matrix import RatingMatrix
-from tastemesh.operators.ranking import top_per_group
-from tastemesh.operators.similarity.copies import Copies
+from tastemesh.operators.ranking import running_totals, top_per_group
+from tastemesh.operators.similarity.copies import Copies, both_ways
 from tastemesh.operators.similarity.family import SIZED_PAIR
-from tastemesh.operators.skew import NO_HOT_KEYS, HotKeys, pair_up
+from tastemesh.operators.skew import Split, lookup, pair_up, suffixed
 from tastemesh.sources.workspace import materialize
 
+_SET = ["set_id", "size", "profile"]
+
 
 @dataclass(frozen=True)
 class Overlaps:
     """One side of a rating matrix seen as sets.
 
     Attributes:
-        cells: ``set_id, member, stars, size`` and the set's profile.
+        cells: ``set_id, member, stars, size, popularity`` and, with hubs, the set's ``profile``.
         copies: the sets that are left out because identical ones, stars included, are there.
         hubs: the members that are not joined on.
-        hot: the crowded members, if some of them are no hubs.
+        split: how crowded members are divided.
     """
 
     cells: DataFrame
     copies: Copies
     hubs: Hubs
-    hot: HotKeys
+    split: Split
 
     @classmethod
     def of(cls, matrix: RatingMatrix, side: str, min_size: int = 1, keep: int = 1) -> Overlaps:
         """The sets of at least ``min_size`` members, with ``keep`` of each group of copies."""
         other = other_side(side)
-        cells = (
-            matrix.cells.select(f"{side}_id", f"{other}_id", "stars", f"{side}_degree")
-            .toDF("set_id", "member", "stars", "size")
-            .where(F.col("size") >= min_size)
-        )
+        columns = [f"{side}_id", f"{other}_id", "stars", f"{side}_degree", f"{other}_degree"]
+        cells = matrix.cells.select(columns).toDF("set_id", "member", "stars", "size", "popularity")
+        cells = cells.where(F.col("size") >= min_size)
         identity = fingerprint("member", "stars").alias("fingerprint")
-        copies = Copies.find(cells.groupBy("set_id", "size").agg(identity), keep=keep)
+        sets = cells.groupBy("set_id", "size").agg(identity)
+        copies = Copies.find(sets, cells.select("set_id", "member", "stars"), keep=keep)
         cells = copies.thin(cells, "set_id")
-        crowd = matrix.crowds[other]
-        hubs = Hubs.of(crowd)
-        if hubs:
-            profiles = hubs.profiles(cells, "set_id", "member")
+        if hubs := Hubs.of(matrix.crowds[other]):
+            profiles = hubs.profiles(cells, "set_id", "member", "popularity")
             cells = materialize(matrix.crowds[side].hot.join(cells, profiles, "set_id", "left"))
-        all_are_hubs = len(crowd.degrees) == len(hubs)
-        return cls(cells, copies, hubs, NO_HOT_KEYS if all_are_hubs else crowd.hot)
+        return cls(cells, copies, hubs, matrix.crowds[other].by_degree)
 
-    def pairs(self, shared_hubs: int | None = None, smallest: int = 0) -> DataFrame:
-        """Sized pairs, smaller id first, with ``hub_count`` and ``MOMENTS`` over all they share.
+    def meetings(self) -> DataFrame:
+        """A row for each ordinary member that two sets share, smaller id first."""
+        ordinary = self.cells.where(~self.hubs.contain("popularity"))
+        met = pair_up(ordinary, ordinary, ["member", "popularity"], self.split)
+        return met.where("set_id_1 < set_id_2")
 
-        These are the pairs that share an ordinary member, those that share at least
-        ``shared_hubs`` hubs, and a hub's sets paired with the ``smallest`` few of each profile.
-        """
-        is_hub = self.hubs.contain("member")
-        ordinary = self.cells.where(~is_hub)
-        meetings = pair_up(ordinary, ordinary, "member", self.hot)
-        # Meetings on a hub only introduce a pair, so they bring no stars of their own.
-        on_hub = self.cells.where(is_hub).withColumn("stars", F.lit(None).cast("double"))
-        if shared_hubs is not None and shared_hubs <= len(self.hubs):
-            late = on_hub.where(self._hubs_up_to_member() >= shared_hubs)
-            meetings = meetings.unionByName(pair_up(late, late, "member"))
-        if smallest and self.hubs:
-            kind = ["member", *self.hubs.columns()]
-            few = top_per_group(on_hub, kind, ["size", "set_id"], smallest, "position")
-            few = materialize(few.drop("position"))
-            for first, second in ((on_hub, few), (few, on_hub)):
-                meetings = meetings.unionByName(pair_up(first, second, "member"))
-        return self._sum_up(meetings.where("set_id_1 < set_id_2"))
-
-    def _hubs_up_to_member(self) -> Column:
-        """How many of its hubs a set has reached at this one, going from the most popular.
-
-        Two sets that share ``n`` hubs have both reached ``n`` at the last one they share.
+    def with_smallest_on_hubs(self, meetings: DataFrame, count: int) -> DataFrame:
+        """Also introduce each set of a hub to the ``count`` smallest of each profile there."""
+        if not self.hubs:
+            return meetings
+        on_hub = self.cells.where(self.hubs.contain("popularity")).select("member", *_SET)
+        few = top_per_group(on_hub, ["member", "profile"], ["size", "set_id"], count, "position")
+        return _introduce(meetings, pair_up(on_hub, materialize(few.drop("position")), "member"))
+
+    def with_best_on_hubs(
+        self, meetings: DataFrame, count: int, min_shared: int, score: Column
+    ) -> DataFrame:
+        """Also introduce each set to its ``count`` best of those that share only hubs with it.
+
+        They share ``min_shared`` hubs or more, and rank by a positive ``score`` of their moments
+        and then by id. That ranking is the same for all sets of a profile. A set reads it one
+        place further for each of its meetings, since those sets' true scores may be lower.
         """
-        rank = F.array_position(F.lit(self.hubs.codes).cast("array<bigint>"), F.col("member"))
-        reached = (F.isnotnull(hub) & (rank > n) for n, hub in enumerate(self.hubs.columns()))
-        return sum(test.cast("int") for test in reached)
+        if len(self.hubs) < min_shared:
+            return meetings
+        meetings = materialize(meetings)
+        ranked_too = F.size(F.array_intersect("profile_1.hub", "profile_2.hub")) >= min_shared
+        met = both_ways(meetings.where(ranked_too)).groupBy(F.col("set_id_1").alias("set_id"))
+        sets = self.cells.where(F.size("profile") >= min_shared).select(*_SET).distinct()
+        depth = (count + F.zeroifnull("count")).alias("depth")
+        sets = materialize(sets.join(met.count(), "set_id", "left").select(*_SET, depth))
+        ranking = _rank_by_profile(sets, F.when(F.col("shared_count") >= min_shared, score))
+        readers = suffixed(sets, "_1").withColumn("place", F.expr("explode(sequence(1, depth_1))"))
+        return _introduce(meetings, lookup(readers, ranking, ["profile_1", "place"]))
 
-    def _sum_up(self, meetings: DataFrame) -> DataFrame:
-        on_hubs = self.hubs.moments()
+    def pairs(self, meetings: DataFrame) -> DataFrame:
+        """The sized pairs that meet, with ``hub_count`` and ``MOMENTS`` over all they share."""
+        sums = moment_sums("stars_1", "stars_2")
+        if not self.hubs:
+            return meetings.groupBy(*SIZED_PAIR).agg(F.lit(0).alias("hub_count"), *sums)
+        totals = (F.expr(f"zeroifnull({name}) + on_hubs.{name} as {name}") for name in MOMENTS)
         return (
-            meetings.groupBy(*SIZED_PAIR, *self.hubs.columns("_1"), *self.hubs.columns("_2"))
-            .agg(*moment_sums("stars_1", "stars_2"))
-            .select(
-                *SIZED_PAIR,
-                on_hubs["shared_count"].alias("hub_count"),
-                *((F.zeroifnull(name) + on_hubs[name]).alias(name) for name in MOMENTS),
-            )
+            meetings.withColumn("on_hubs", hub_moments())
+            .groupBy(*SIZED_PAIR, "on_hubs")
+            .agg(*sums)
+            .select(*SIZED_PAIR, F.col("on_hubs.shared_count").alias("hub_count"), *totals)
         )
+
+
+def _introduce(meetings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add pairs as meetings without stars, which make a pair known and count for nothing."""
+    pairs = pairs.select(*(f"{name}_{end}" for name in _SET for end in "12"))
+    in_order = both_ways(pairs, "size", "profile").where("set_id_1 < set_id_2")
+    return meetings.unionByName(in_order, allowMissingColumns=True)
+
+
+def _rank_by_profile(sets: DataFrame, score: Column) -> DataFrame:
+    """For each ``profile_1``, the sets by ``place``, as deep as any of its own sets reads."""
+    kinds = sets.groupBy("profile").agg(F.count("*").alias("count"), F.max("depth").alias("depth"))
+    wanted = materialize(
+        with_hub_moments(pair_profiles(materialize(kinds)))
+        .withColumn("score", score)
+        .where("score > 0")
+        .withColumn("nth_2", F.expr("explode(sequence(1, least(depth_1, count_2)))"))
+        .select("profile_1", "profile_2", "score", "nth_2")
+    )
+    in_id_order = running_totals(sets, ["profile"], ["set_id"], nth=F.lit(1)).select(*_SET, "nth")
+    offers = materialize(lookup(wanted, suffixed(in_id_order, "_2"), ["profile_2", "nth_2"]))
+    return running_totals(offers, ["profile_1"], [F.desc("score"), "set_id_2"], place=F.lit(1))

@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh.operators.hubs import Hubs, pair_profiles
 from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.reports import report, total_where
 from tastemesh.operators.similarity.copies import SET_PAIR, both_ways
 from tastemesh.operators.similarity.overlap import Overlaps
-from tastemesh.operators.skew import lookup, pair_up
+from tastemesh.operators.skew import lookup
 from tastemesh.sources.workspace import materialize
 
-_KIND = ["size", "hubs"]
+_KIND = ["size", "profile"]
 
 
 def threshold_profile(ratings: DataFrame, percents: Sequence[int]) -> DataFrame:
@@ -26,13 +27,13 @@ def threshold_profile(ratings: DataFrame, percents: Sequence[int]) -> DataFrame:
     """
     matrix = RatingMatrix.of_visits(ratings)
     overlaps = Overlaps.of(matrix, "business")
-    sets = _kinds_of_sets(matrix, overlaps.hubs.codes)
+    sets = _kinds_of_sets(matrix, overlaps.hubs)
     listed = materialize(overlaps.copies.weigh(_listed_pairs(overlaps, sets, min(percents))))
     pairs = listed.select("pct", "pair_count")
     ends = both_ways(listed, "copies").select("set_id_1", "copies_1", "pct")
     if overlaps.hubs:
-        sets = materialize(sets.where(100 * F.bit_count("hubs") >= min(percents) * F.col("size")))
-        kinds = materialize(_pairs_of_kinds(sets, len(overlaps.hubs)))
+        sets = materialize(sets.where(100 * F.size("profile") >= min(percents) * F.col("size")))
+        kinds = materialize(_pairs_of_kinds(sets))
         pairs = pairs.union(kinds.select("pct", "pair_count"))
         pairs = pairs.union(listed.select("hub_pct", -F.col("pair_count")))
         best = kinds.groupBy(*_KIND).agg(F.max("pct").alias("pct"))
@@ -58,44 +59,38 @@ def _pct(shared: str) -> Column:
     return F.expr(f"100 * {shared} div (size_1 + size_2 - {shared})")
 
 
-def _kinds_of_sets(matrix: RatingMatrix, hubs: Sequence[int]) -> DataFrame:
-    """``set_id, size, hubs`` with one bit for each hub."""
-    bits = (F.when(F.col("user_id") == hub, 1 << n).otherwise(0) for n, hub in enumerate(hubs))
+def _kinds_of_sets(matrix: RatingMatrix, hubs: Hubs) -> DataFrame:
+    """``set_id, size, profile`` of every business, with an empty profile if it has no hub."""
+    entry = F.when(hubs.contain("user_degree"), F.struct(F.col("user_id").alias("hub")))
     sets = matrix.cells.groupBy("business_id", "business_degree")
-    return sets.agg(F.bit_or(sum(bits, F.lit(0)))).toDF("set_id", *_KIND)
+    return sets.agg(F.sort_array(F.collect_list(entry))).toDF("set_id", *_KIND)
 
 
 def _listed_pairs(overlaps: Overlaps, sets: DataFrame, lowest: int) -> DataFrame:
     """Copies and pairs that share more than hubs, with ``pct`` and, for hubs only, ``hub_pct``."""
-    between = overlaps.pairs().select(
+    between = overlaps.pairs(overlaps.meetings()).select(
         *SET_PAIR, _pct("shared_count").alias("pct"), _pct("hub_count").alias("hub_pct")
     )
     within = (
         overlaps.copies.inner_pairs(sets)
         .withColumns({"size_1": F.col("size"), "size_2": F.col("size")})
-        .select(*SET_PAIR, F.lit(100), _pct("bit_count(hubs)"))
+        .select(*SET_PAIR, F.lit(100), _pct("size(profile)"))
     )
     return between.where(F.col("pct") >= lowest).union(within)
 
 
-def _pairs_of_kinds(sets: DataFrame, hub_count: int) -> DataFrame:
+def _pairs_of_kinds(sets: DataFrame) -> DataFrame:
     """Each kind with every kind that it shares a hub with; one of the two holds the count."""
-    kinds = (
-        sets.groupBy(*_KIND)
-        .count()
-        .withColumn("bit", F.explode(F.lit([1 << n for n in range(hub_count)])))
-        .where("hubs & bit > 0")
-    )
-    own, other = (F.array(f"size_{end}", f"hubs_{end}") for end in "12")
+    own, other = (F.array_prepend(f"profile_{end}.hub", F.col(f"size_{end}")) for end in "12")
     pair_count = (
         F.when(own == other, F.expr("count_1 * (count_1 - 1) div 2"))
         .when(own < other, F.col("count_1") * F.col("count_2"))
         .otherwise(0)
     )
-    at_first_shared_hub = F.expr("hubs_1 & hubs_2 & (bit - 1) = 0")
+    shared = "size(array_intersect(profile_1.hub, profile_2.hub))"
     return (
-        pair_up(kinds, kinds, "bit")
-        .where(at_first_shared_hub & ((own != other) | (F.col("count_1") > 1)))
-        .select("size_1", "hubs_1", _pct("bit_count(hubs_1 & hubs_2)"), pair_count)
+        pair_profiles(sets.groupBy(*_KIND).count())
+        .where((own != other) | (F.col("count_1") > 1))
+        .select("size_1", "profile_1", _pct(shared), pair_count)
         .toDF(*_KIND, "pct", "pair_count")
     )

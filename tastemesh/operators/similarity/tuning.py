@@ -8,21 +8,25 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh import settings
 from tastemesh.concurrency import concurrently
 from tastemesh.functions.ratings import BUSINESS_PAIR
 from tastemesh.functions.sketches import Banding
 from tastemesh.operators.evaluation import pair_scores
+from tastemesh.operators.hubs import pair_profiles
 from tastemesh.operators.reports import report, total_where
 from tastemesh.operators.similarity.copies import SET_PAIR, smaller_id_first
 from tastemesh.operators.similarity.exact import exact_pairs
 from tastemesh.operators.similarity.family import SetFamily
 from tastemesh.operators.similarity.lsh import (
     DEFAULT_BANDING,
+    band_entries,
     bucket_of,
     collisions,
     hashed_pairs,
     lsh_bands,
 )
+from tastemesh.operators.skew import NO_HOT_KEYS, HotKeys, suffixed
 from tastemesh.sources.workspace import materialize
 
 
@@ -31,21 +35,20 @@ def recall_report(
 ) -> DataFrame:
     """One row that sets the hashed search's candidates and finds against the exact pairs."""
     family = SetFamily.of(edges, banding)
-    exact, found, candidates = concurrently(
+    exact, found, entries = concurrently(
         edges.sparkSession,
         lambda: exact_pairs(family, threshold),
         lambda: hashed_pairs(family, banding, threshold),
-        lambda: collisions(lsh_bands(family.sets, banding)).select(*SET_PAIR).distinct(),
+        lambda: _layout_entries(family.sets, [banding]),
     )
-    marked = (
+    exact, found = (
         pairs.select(*SET_PAIR, F.lit(True).alias(mark))
-        for mark, pairs in {"exact": exact, "found": found, "candidate": candidates}.items()
+        for mark, pairs in {"exact": exact, "found": found}.items()
     )
-    pairs = reduce(lambda left, right: left.join(right, SET_PAIR, "full"), marked).fillna(False)
-    is_exact, is_found = F.col("exact"), F.col("found")
-    return family.copies.weigh(pairs).agg(
+    is_exact, is_found = F.isnotnull("exact"), F.isnotnull("found")
+    return _tally(family, *entries, 1, exact.join(found, SET_PAIR, "full")).agg(
         _pairs(is_exact).alias("exact_pairs"),
-        _pairs(F.col("candidate") | _is_identical()).alias("candidate_pairs"),
+        _pairs(F.isnotnull("layout_0") | _is_identical()).alias("candidate_pairs"),
         _pairs(is_found).alias("found_pairs"),
         _pairs(is_exact & ~is_found).alias("false_negatives"),
         _pairs(is_found & ~is_exact).alias("false_positives"),
@@ -83,10 +86,10 @@ def banding_sweep(
     """
     bandings = [Banding(bands, rows, seed=seed) for bands, rows in layouts]
     family = SetFamily.of(edges, max(bandings, key=lambda banding: banding.num_hashes))
-    exact, candidates = concurrently(
+    exact, entries = concurrently(
         edges.sparkSession,
         lambda: exact_pairs(family, threshold),
-        lambda: materialize(_layout_collisions(family.sets, bandings)),
+        lambda: _layout_entries(family.sets, bandings),
     )
     similarity, lines = F.col("similarity"), []
     for index, banding in enumerate(bandings):
@@ -104,11 +107,11 @@ def banding_sweep(
             }
             for sorted_keys, collides in ((True, by_position.isNotNull()), (False, by_position))
         ]
-    return report(family.copies.weigh(candidates.join(exact, SET_PAIR, "full")), lines)
+    return report(_tally(family, *entries, len(bandings), exact), lines)
 
 
-def _layout_collisions(sets: DataFrame, bandings: Sequence[Banding]) -> DataFrame:
-    """Per pair, ``layout_<n>``: true if it agrees by position, false if only sorted, else null."""
+def _layout_entries(sets: DataFrame, bandings: Sequence[Banding]) -> tuple[DataFrame, HotKeys]:
+    """The :func:`band_entries` of every ``layout``, each also with its ``positional`` bucket."""
     cuts = (
         lsh_bands(sets, banding).withColumns(
             {"layout": F.lit(index), "band": F.col("band") * len(bandings) + index}
@@ -116,13 +119,67 @@ def _layout_collisions(sets: DataFrame, bandings: Sequence[Banding]) -> DataFram
         for index, banding in enumerate(bandings)
     )
     bands = reduce(DataFrame.unionByName, cuts)
-    met = collisions(bands, "layout", bucket_of("band_values").alias("positional"))
+    return band_entries(bands, "layout", bucket_of("band_values").alias("positional"))
+
+
+def _tally(
+    family: SetFamily, entries: DataFrame, hot: HotKeys, layouts: int, pairs: DataFrame
+) -> DataFrame:
+    """``pairs`` and all candidates, as rows that each stand for ``pair_count`` pairs.
+
+    ``layout_<n>`` is true if they agree by position, false if only sorted, and else null. Crowded
+    buckets are not paired off: sets in the same ones are counted together, and the listed pairs
+    among them are taken out of that count again.
+    """
+    is_crowded = F.col("bucket_size") > settings.crowd_rows(entries.sparkSession)
     by_position = F.col("positional_1") == F.col("positional_2")
     verdicts = (
-        F.max(F.when(F.col("layout_1") == index, by_position)).alias(f"layout_{index}")
-        for index in range(len(bandings))
+        F.max(F.when(F.col("layout_1") == n, by_position)).alias(f"layout_{n}")
+        for n in range(layouts)
+    )
+    met = collisions(entries.where(~is_crowded), NO_HOT_KEYS).groupBy(*SET_PAIR).agg(*verdicts)
+    listed = family.copies.weigh(met.join(pairs, SET_PAIR, "full"))
+    if not hot:
+        return listed
+
+    crowd = F.struct(F.col("bucket").alias("hub"), "positional", "layout")
+    profile = F.sort_array(F.collect_list(crowd)).alias("profile")
+    profiles = materialize(entries.where(is_crowded).groupBy("set_id").agg(profile))
+    listed = materialize(listed)
+    busy = HotKeys.for_lookup(listed, profiles, *SET_PAIR)
+    for end in ("_1", "_2"):
+        listed = busy.join(listed, suffixed(profiles, end), f"set_id{end}", "left")
+    in_crowds = {f"layout_{n}": _verdict_in_crowds(n) for n in range(layouts)}
+    taken_out = listed.where(~_is_identical()).selectExpr("profile_1", "profile_2", "-pair_count")
+    counted = _pairs_by_profile(family, profiles, layouts).union(taken_out).withColumns(in_crowds)
+    either = {name: F.greatest(name, verdict) for name, verdict in in_crowds.items()}
+    return listed.withColumns(either).unionByName(counted, allowMissingColumns=True)
+
+
+def _pairs_by_profile(family: SetFamily, profiles: DataFrame, layouts: int) -> DataFrame:
+    """``profile_1, profile_2, pair_count`` for each layout on its own, less pairs of copies."""
+    sets = family.copies.weigh(profiles.withColumns(dict.fromkeys(SET_PAIR, F.col("set_id"))))
+    kinds = (
+        sets.withColumn("profile", F.explode(F.array(*(_of("profile", n) for n in range(layouts)))))
+        .groupBy("profile")
+        .agg(F.sum("copies_1").alias("sets"), F.sum("pair_count").alias("inner"))
     )
-    return met.groupBy(*SET_PAIR).agg(*verdicts)
+    among, between = "sets_1 * (sets_1 - 1) div 2 - inner_1", "sets_1 * sets_2"
+    met = pair_profiles(materialize(kinds)).where("profile_1 <= profile_2")
+    return met.selectExpr(
+        "profile_1", "profile_2", f"if(profile_1 = profile_2, {among}, {between}) as pair_count"
+    )
+
+
+def _of(profile: str, layout: int) -> Column:
+    return F.filter(profile, lambda crowd: crowd["layout"] == layout)
+
+
+def _verdict_in_crowds(layout: int) -> Column:
+    def share(field: str) -> Column:
+        return F.arrays_overlap(_of("profile_1", layout)[field], f"profile_2.{field}")
+
+    return F.when(share("hub"), share("positional"))
 
 
 def _is_identical() -> Column:

@@ -1,16 +1,17 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Crowded keys are found by a pre-aggregated count and split over many tasks; other keys are joined
-as usual. Only the 64-bit hashes of the ``MAX_HOT_KEYS`` heaviest keys are collected, so a key that
-stays whole has at most that fraction of the rows. A hash collision merely splits one key more.
+Crowded keys are split over many tasks, and other keys are joined as usual. Rows that carry their
+key's count are split by it. For other rows the heaviest keys are found by a pre-aggregated count.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,50 +19,21 @@ from pyspark.sql.types import AtomicType, DoubleType, FloatType
 
 from tastemesh import settings
 
-MAX_HOT_KEYS = 4_096
-
 Key = str | Sequence[str]
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The number of parts to split each crowded key into, by the key's ``xxhash64``."""
-
-    parts: Mapping[int, int] = field(default_factory=dict)
+class Split(ABC):
+    """A rule that gives each key a number of parts. It is false if it splits no key."""
 
-    @classmethod
-    def of(cls, rows: DataFrame, *keys: Key) -> HotKeys:
-        """Find the crowded values of all ``keys`` in one pass over their columns."""
-        return cls._heaviest(rows.select(_each_hash(keys)).groupBy("key_hash").count())
-
-    @classmethod
-    def for_lookup(cls, rows: DataFrame, table: DataFrame, *keys: Key) -> HotKeys:
-        """:meth:`of`, skipped if either side is too small for a :meth:`join` to be lopsided."""
-        return cls() if _fits_broadcast(table) or _fits_broadcast(rows) else cls.of(rows, *keys)
+    @abstractmethod
+    def at_most(self, parts: int) -> Split:
+        """The same rule, with no key in more than ``parts``."""
 
-    @classmethod
-    def of_counts(cls, counts: DataFrame, count: str, *keys: Key) -> HotKeys:
-        """Read the crowded values off a table that has already counted them."""
-        return cls._heaviest(counts.select(_each_hash(keys), F.col(count).alias("count")))
+    @abstractmethod
+    def _is_hot_sql(self, key: Key) -> str: ...
 
-    @classmethod
-    def of_sizes(cls, spark: SparkSession, sizes: Mapping[int, int]) -> HotKeys:
-        """From the row counts of crowded keys, by their hash."""
-        crowd, most = settings.crowd_rows(spark), _most_parts(spark)
-        return cls({key: min(math.ceil(size / crowd), most) for key, size in sizes.items()})
-
-    @classmethod
-    def _heaviest(cls, counts: DataFrame) -> HotKeys:
-        spark = counts.sparkSession
-        crowded = counts.where(F.col("count") > settings.crowd_rows(spark))
-        return cls.of_sizes(spark, dict(crowded.orderBy(F.desc("count")).take(MAX_HOT_KEYS)))
-
-    def __bool__(self) -> bool:
-        return bool(self.parts)
-
-    def __or__(self, other: HotKeys) -> HotKeys:
-        larger = {key: max(n, self.parts.get(key, 1)) for key, n in other.parts.items()}
-        return HotKeys({**self.parts, **larger})
+    @abstractmethod
+    def _parts_sql(self, key: Key) -> str: ...
 
     def join(self, rows: DataFrame, table: DataFrame, key: Key, how: str = "inner") -> DataFrame:
         """Join many ``rows`` to a ``table`` with few rows per key; inner or any left join.
@@ -131,13 +103,88 @@ class HotKeys:
         parts = f"if({self._is_hot_sql(key)}, sequence(0, {self._parts_sql(key)} - 1), array(0))"
         return rows.withColumn(name, F.expr(f"explode({parts})"))
 
-    # SQL text carries thousands of literals to Spark in one call, where columns take one each.
+
+@dataclass(frozen=True)
+class ByCount(Split):
+    """For keys whose last column is their own row count. Any number of them can be split."""
+
+    rows_per_part: int
+    most_parts: int
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> ByCount:
+        return cls(settings.crowd_rows(spark), most_parts(spark))
+
+    def at_most(self, parts: int) -> ByCount:
+        return replace(self, most_parts=min(self.most_parts, parts))
+
+    def _is_hot_sql(self, key: Key) -> str:
+        return f"`{_names(key)[-1]}` > {self.rows_per_part}"
+
+    def _parts_sql(self, key: Key) -> str:
+        return f"int(least(ceil(`{_names(key)[-1]}` / {self.rows_per_part}), {self.most_parts}))"
+
+
+@dataclass(frozen=True)
+class HotKeys(Split):
+    """The number of parts to split each crowded key into, by the key's ``xxhash64``.
+
+    The list grows with the cluster, to :func:`most_parts` keys. A key that is not on it therefore
+    has less than an eighth of one task's share. A hash collision merely splits one key more.
+    """
+
+    parts: Mapping[int, int] = field(default_factory=dict)
+
+    @classmethod
+    def of(cls, rows: DataFrame, *keys: Key) -> HotKeys:
+        """Find the crowded values of all ``keys`` in one pass over their columns."""
+        return cls._heaviest(rows.select(_each_hash(keys)).groupBy("key_hash").count())
+
+    @classmethod
+    def for_lookup(cls, rows: DataFrame, table: DataFrame, *keys: Key) -> HotKeys:
+        """:meth:`of`, skipped if either side is too small for a :meth:`join` to be lopsided."""
+        return cls() if _fits_broadcast(table) or _fits_broadcast(rows) else cls.of(rows, *keys)
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame, count: str, *keys: Key) -> HotKeys:
+        """Read the crowded values off a table that has already counted them."""
+        return cls._heaviest(counts.select(_each_hash(keys), F.col(count).alias("count")))
+
+    @classmethod
+    def of_sizes(cls, spark: SparkSession, sizes: Mapping[int, int]) -> HotKeys:
+        """From the row counts of crowded keys, by their hash."""
+        crowd, most = settings.crowd_rows(spark), most_parts(spark)
+        return cls({key: min(math.ceil(size / crowd), most) for key, size in sizes.items()})
+
+    @classmethod
+    def _heaviest(cls, counts: DataFrame) -> HotKeys:
+        spark = counts.sparkSession
+        crowded = counts.where(F.col("count") > settings.crowd_rows(spark))
+        return cls.of_sizes(spark, dict(crowded.orderBy(F.desc("count")).take(most_parts(spark))))
+
+    def __bool__(self) -> bool:
+        return bool(self.parts)
+
+    def __or__(self, other: HotKeys) -> HotKeys:
+        larger = {key: max(n, self.parts.get(key, 1)) for key, n in other.parts.items()}
+        return HotKeys({**self.parts, **larger})
+
+    def at_most(self, parts: int) -> HotKeys:
+        return HotKeys({key: min(n, parts) for key, n in self.parts.items()})
+
+    # SQL text carries thousands of literals to Spark in one call, which makes hash sets of them.
     def _is_hot_sql(self, key: Key) -> str:
-        return f"{_hash_sql(key)} in ({', '.join(f'{hashed}L' for hashed in self.parts)})"
+        return _among_sql(key, self.parts)
 
     def _parts_sql(self, key: Key) -> str:
-        entries = ", ".join(f"{hashed}L, {parts}" for hashed, parts in self.parts.items())
-        return f"map({entries})[{_hash_sql(key)}]"
+        """Counts are rounded up to three binary digits, so that few sets hold all the keys."""
+        by_parts = defaultdict(list)
+        for hashed, parts in self.parts.items():
+            step = 1 << max(parts.bit_length() - 3, 0)
+            by_parts[math.ceil(parts / step) * step].append(hashed)
+        most_first = sorted(by_parts.items(), reverse=True)
+        cases = (f"when {_among_sql(key, hashes)} then {parts}" for parts, hashes in most_first)
+        return f"case {' '.join(cases)} end"
 
 
 NO_HOT_KEYS = HotKeys()
@@ -148,9 +195,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: Key, how: str = "inner") -> D
     return HotKeys.for_lookup(rows, table, key).join(rows, table, key, how)
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, key: Key, hot: HotKeys | None = None
-) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, key: Key, hot: Split | None = None) -> DataFrame:
     """Inner join in which a key may have many rows on both sides.
 
     The matches of a crowded key form a rectangle, which is cut into tiles for different tasks.
@@ -161,8 +206,7 @@ def tiled_join(
     if hot is None:
         left_hot, right_hot = _plan_tiles(_rectangles(left, right, key))
     else:
-        side = math.isqrt(_most_parts(spark))
-        left_hot = right_hot = HotKeys({hashed: min(n, side) for hashed, n in hot.parts.items()})
+        left_hot = right_hot = hot.at_most(math.isqrt(most_parts(spark)))
     tile = []
     if left_hot:
         left, right = left_hot.scatter(left, key, "_row"), left_hot.repeat(right, key, "_row")
@@ -175,7 +219,7 @@ def tiled_join(
     return left.join(right.hint("merge"), on).drop(*tile)
 
 
-def pair_up(first: DataFrame, second: DataFrame, key: Key, hot: HotKeys | None = None) -> DataFrame:
+def pair_up(first: DataFrame, second: DataFrame, key: Key, hot: Split | None = None) -> DataFrame:
     """:func:`tiled_join` of two like tables; their other columns end in ``_1`` and ``_2``."""
     return tiled_join(suffixed(first, "_1", key), suffixed(second, "_2", key), key, hot)
 
@@ -197,11 +241,11 @@ def _rectangles(left: DataFrame, right: DataFrame, key: Key) -> DataFrame:
 
 def _plan_tiles(rectangles: DataFrame) -> tuple[HotKeys, HotKeys]:
     """Choose near-square tiles, which repeat the fewest rows for their number."""
-    crowd, most = settings.crowd_rows(rectangles.sparkSession), _most_parts(rectangles.sparkSession)
+    crowd, most = settings.crowd_rows(rectangles.sparkSession), most_parts(rectangles.sparkSession)
     area = F.expr("(height + 1D) * (width + 1D)")
     largest = rectangles.where(f"greatest(height, width) > {crowd}").orderBy(area.desc())
     left_parts, right_parts = {}, {}
-    for hashed, height, width in largest.take(MAX_HOT_KEYS):
+    for hashed, height, width in largest.take(most):
         side = max(crowd, math.sqrt(height * width / most))
         for parts, length in ((left_parts, height), (right_parts, width)):
             if length > side:
@@ -223,7 +267,7 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().analyzed().stats().sizeInBytes() <= limit
 
 
-def _most_parts(spark: SparkSession) -> int:
+def most_parts(spark: SparkSession) -> int:
     """Enough parts for hashing to spread one key evenly over all tasks."""
     return 8 * settings.work_partitions(spark)
 
@@ -236,5 +280,9 @@ def _hash_sql(key: Key) -> str:
     return f"xxhash64({', '.join('`' + name.replace('`', '``') + '`' for name in _names(key))})"
 
 
+def _among_sql(key: Key, hashes: Iterable[int]) -> str:
+    return f"{_hash_sql(key)} in ({', '.join(f'{hashed}L' for hashed in hashes)})"
+
+
 def _each_hash(keys: Sequence[Key]) -> Column:
     return F.expr(f"explode(array({', '.join(map(_hash_sql, keys))}))").alias("key_hash")

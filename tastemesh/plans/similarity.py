@@ -43,7 +43,7 @@ def probe_band_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lsh_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buckets in which two or more businesses collide, band by band."""
-    return lsh.lsh_buckets(_bands(spark, data_dir)).select(
+    return lsh.lsh_buckets(lsh.minhash_signatures(train(spark, data_dir))).select(
         "band",
         F.col("members")[0].alias("first_business_id"),
         "bucket_size",

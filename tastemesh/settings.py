@@ -19,7 +19,7 @@ def crowd_rows(spark: SparkSession) -> int:
 
 
 def group_rows(spark: SparkSession) -> int:
-    """Rows that one group may have before it is ranked, or factorised, in pieces."""
+    """Rows that one group may have before it is ranked in pieces."""
     return _positive(spark, GROUP_ROWS, 50_000)
 
 

@@ -30,7 +30,8 @@ class LineIngest(StreamJob):
         return parse_lines(stream, RATING_LAYOUT, header=False)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        super().apply_batch(batch if "line_no" in batch.columns else with_positions(batch), batch_id)
+        is_numbered = "line_no" in batch.columns
+        super().apply_batch(batch if is_numbered else with_positions(batch), batch_id)
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         if "line_no" not in batch.columns:
