@@ -38,6 +38,25 @@ def similar_pairs(sets, threshold):
     return {pair: score for pair, score in scores.items() if score >= threshold}
 
 
+def best_of(scores, k=10):
+    """``rank, id`` of the highest scores at nine decimals, and then the lowest ids."""
+    return list(enumerate(sorted(scores, key=lambda key: (-round(scores[key], 9), key))[:k], 1))
+
+
+def nearest_businesses(sets):
+    for business, own in sets.items():
+        scores = {b: len(own & sets[b]) / len(own | sets[b]) for b in sets if own & sets[b]}
+        del scores[business]
+        for rank, other in best_of(scores):
+            yield business, rank, other, len(own & sets[other]), scores[other]
+
+
+def threshold_profile(sets):
+    for percent in range(10, 101, 10):
+        pairs = similar_pairs(sets, percent / 100)
+        yield percent, len(pairs), len({business for pair in pairs for business in pair})
+
+
 class Ratings:
     """The last usable stars of each pair, by user and by business."""
 
@@ -46,6 +65,17 @@ class Ratings:
         for user, business, stars in usable(rows):
             self.of_user[user][business] = self.of_business[business][user] = stars
 
+    def nearest_users(self):
+        for user, own in self.of_user.items():
+            shared = {
+                other: [(own[b], theirs[b]) for b in own.keys() & theirs.keys()]
+                for other, theirs in self.of_user.items()
+                if other != user
+            }
+            weights = {other: _weight(both, 0) for other, both in shared.items() if len(both) >= 3}
+            for rank, other in best_of({v: weight for v, weight in weights.items() if weight > 0}):
+                yield user, rank, other, len(shared[other]), weights[other]
+
     def user_based(self, user, target, admit=lambda rater: True):
         own, raters = self.of_user[user], self.of_business[target]
         if not own or not raters:

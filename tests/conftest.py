@@ -4,7 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests import samples
 from tests.support import strained_session
@@ -35,6 +35,19 @@ def strained(spark):
     return strained_session(spark)
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of every table that the test writes, scratch tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

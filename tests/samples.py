@@ -73,6 +73,17 @@ def odd_train():
     return rows
 
 
+def hub_ratings(users, hubs=12):
+    """Each user rates up to four neighbouring hubs, in one of few ways, and local businesses."""
+    chance, rows = random.Random(8), []
+    for user in range(users):
+        first, taste = chance.randrange(hubs), chance.choice([(1, 3, 5, 4), (5, 4, 1, 1)])
+        rated = [(f"hub{(first + n) % hubs}", taste[n]) for n in range(chance.randint(1, 4))]
+        rated += [(f"b{user // 6 + n}", chance.randint(1, 5)) for n in range(user % 3)]
+        rows += [(f"u{user}", business, float(stars)) for business, stars in rated]
+    return rows
+
+
 def odd_validation():
     """Warm, known, cold and repeated pairs, many of them of the hot users and businesses."""
     rows = random_ratings(4, 90)

@@ -5,7 +5,6 @@ import random
 import pytest
 
 from tastemesh import (
-    Banding,
     Neighbourhood,
     RatingMatrix,
     predict_item_based,
@@ -15,10 +14,9 @@ from tastemesh import (
 from tastemesh.operators.completion import clip_predictions, fill_cold_start, keep_known_ratings
 from tastemesh.operators.evaluation import error_quantiles
 from tastemesh.operators.hubs import Hubs
-from tastemesh.operators.neighbourhood.by_similarity import answer_from_hashed_users
+from tastemesh.operators.neighbourhood.by_similarity import answer_from_hashed_users, user_buckets
 from tastemesh.operators.neighbourhood.prolific import split_off_prolific
 from tastemesh.operators.neighbourhood.requests import Requests
-from tastemesh.operators.similarity.lsh import minhash_signatures
 from tastemesh.plans import accuracy
 from tests import brute_force, samples
 from tests.support import frame, ratings, tuples
@@ -124,6 +122,35 @@ def test_a_prolific_user_is_predicted_like_anyone_else(strained, neighbourhood,
     assert predictions_of(found) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("positive_only", [False, True])
+def test_heavy_users_who_share_their_businesses_rank_them_once_per_profile(strained, positive_only):
+    chance = random.Random(3)
+    tastes = [[float(chance.randint(1, 5)) for _ in range(10)] for _ in range(6)]
+    train = [(f"bot{u}", f"b{n}", tastes[n % 6][u]) for u in range(10) for n in range(u, 300)]
+    for user in range(120):
+        nearby = chance.sample(range(user // 4 * 5, user // 4 * 5 + 5), 3)
+        train += [(f"u{user}", f"b{n}", float(chance.randint(1, 5))) for n in nearby]
+    asked = [(f"bot{u}", f"b{n}", None) for u in (0, 4, 9) for n in range(0, 300, 3)]
+    matrix, pairs = RatingMatrix.of(ratings(strained, train)), ratings(strained, asked)
+    hubs = Hubs.of(matrix.crowds["user"])
+    assert len(hubs) == 10
+    assert split_off_prolific(Requests.of(matrix, pairs), hubs)[0].rows.isEmpty()
+
+    truth = brute_force.Ratings(train)
+    expected = {p: truth.item_based(*p, positive_only=positive_only) for p in asked_pairs(asked)}
+    found = predict_item_based(matrix, pairs, 2.75, Neighbourhood(positive_only=positive_only))
+    assert predictions_of(found) == pytest.approx(expected)
+
+
+def test_raters_of_twelve_hubs_vote_by_profile(strained):
+    train = samples.hub_ratings(240)
+    asked = [(f"u{user}", f"hub{user % 12}", None) for user in range(240)]
+    matrix, truth = RatingMatrix.of(ratings(strained, train)), brute_force.Ratings(train)
+    assert len(Hubs.of(matrix.crowds["business"])) == 12
+    found = predictions_of(predict_user_based(matrix, ratings(strained, asked)))
+    assert found == pytest.approx({pair: truth.user_based(*pair) for pair in asked_pairs(asked)})
+
+
 def test_raters_of_several_hot_businesses_vote_by_profile(strained):
     chance = random.Random(2)
     hot, local = ["x", "y", "z"], [f"b{n}" for n in range(60)]
@@ -141,20 +168,31 @@ def test_raters_of_several_hot_businesses_vote_by_profile(strained):
 
 
 def test_hashed_neighbours_are_the_raters_who_share_a_bucket(strained):
-    rows, asked, banding = samples.odd_train(), samples.odd_validation(), Banding(3, 1)
-    train = ratings(strained, rows)
-    rated = ratings(strained, brute_force.usable(rows))
-    signed = minhash_signatures(rated, banding, "user_id", "business_id").collect()
-    buckets = {row.user_id: set(enumerate(row.signature)) for row in signed}
+    rows, asked = samples.odd_train(), samples.odd_validation()
+    matrix = RatingMatrix.of(ratings(strained, rows))
+    signed = matrix.decode(user_buckets(matrix, 3), user_id="user").collect()
+    buckets = {row.user_id: set(row.buckets) for row in signed}
     truth = brute_force.Ratings(rows)
 
     def expected(user, target):
         return truth.user_based(user, target, admit=lambda rater: buckets[user] & buckets[rater])
 
-    found = answer_from_hashed_users(Requests.of(train, ratings(strained, asked)), banding)
+    found = answer_from_hashed_users(Requests.of(matrix, ratings(strained, asked)), 3)
     assert predictions_of(found) == pytest.approx({p: expected(*p) for p in asked_pairs(asked)})
 
 
+def test_hashed_work_does_not_grow_with_the_square_of_two_hot_businesses(spark):
+    def neighbours_weighed(users):
+        both = spark.range(users).selectExpr("*", "explode(array('x', 'y')) as business_id")
+        rows = both.selectExpr("string(id) as user_id", "business_id", "id % 5 + 1D as stars")
+        is_asked = "business_id = 'y' and user_id % 50 = 0"
+        requests = Requests.of(rows.where(f"not ({is_asked})"), rows.where(is_asked))
+        return answer_from_hashed_users(requests).groupBy().sum("neighbour_count").first()[0]
+
+    few, many = neighbours_weighed(20_000), neighbours_weighed(80_000)
+    assert 0 < many <= 4 * few
+
+
 def test_hashing_weighs_fewer_neighbours_at_a_small_loss(spark, data_root):
     report = accuracy.user_based_hashed_neighbours(spark, str(data_root / "sf0.01"))
     everyone, hashed = sorted(report.collect())

@@ -7,12 +7,18 @@ from itertools import combinations
 import pytest
 
 from tastemesh import Banding, exact_similar_items, pair_errors, precision_recall, similar_items
+from tastemesh.functions.pearson import pearson
+from tastemesh.operators.matrix import RatingMatrix
+from tastemesh.operators.similarity.copies import identical_groups
 from tastemesh.operators.similarity.lsh import bucket_pages, minhash_signatures
+from tastemesh.operators.similarity.nearest import nearest_businesses, nearest_users
+from tastemesh.operators.similarity.overlap import Overlaps
+from tastemesh.operators.similarity.thresholds import threshold_profile
 from tastemesh.plans import similarity
 from tastemesh.settings import CROWD_ROWS
 from tastemesh.sources.catalog import feed
 from tests import brute_force, samples
-from tests.support import frame, ratings, tuples
+from tests.support import assert_same_rows, frame, ratings, tuples
 
 RATERS = brute_force.rater_sets(samples.odd_train())
 SIMILAR = brute_force.similar_pairs(RATERS, 0.5)
@@ -72,6 +78,41 @@ def test_exact_search_finds_every_pair_of_any_kind_of_set(spark, threshold, crow
     assert by_pair(found) == brute_force.similar_pairs(brute_force.sets_of(edges), threshold)
 
 
+def test_sets_with_one_fingerprint_are_told_apart_by_their_members(strained):
+    members = ["ab", "ac", "ab", "bc", "ac", "ab"]
+    edges = [(number, member) for number, letters in enumerate(members) for member in letters]
+    edges = frame(strained, edges, "set_id int, member string")
+    groups = identical_groups(edges.groupBy("set_id").count(), edges, ["count"])
+    assert sorted(tuples(groups.select("set_id", "group_id", "group_size"))) == [
+        (0, 0, 3),
+        (1, 1, 2),
+        (2, 0, 3),
+        (4, 1, 2),
+        (5, 0, 3),
+    ]
+
+
+def test_lists_and_counts_with_twelve_hubs(strained):
+    rows = samples.hub_ratings(240)
+    expected = brute_force.Ratings(rows).nearest_users()
+    assert_same_rows(tuples(nearest_users(ratings(strained, rows))), list(expected))
+    transposed = [(business, user, stars) for user, business, stars in rows]
+    sets, visits = brute_force.rater_sets(transposed), ratings(strained, transposed)
+    assert_same_rows(tuples(nearest_businesses(visits)), list(brute_force.nearest_businesses(sets)))
+    counts = threshold_profile(visits, range(10, 101, 10))
+    assert_same_rows(tuples(counts), list(brute_force.threshold_profile(sets)))
+
+
+def test_twice_the_users_of_twelve_hubs_meet_about_twice_as_often(strained):
+    def meetings(users):
+        matrix = RatingMatrix.of(ratings(strained, samples.hub_ratings(users)))
+        overlaps = Overlaps.of(matrix, "user", min_size=3, keep=users)
+        assert len(overlaps.hubs) == 12
+        return overlaps.with_best_on_hubs(overlaps.meetings(), 11, 3, pearson(None)).count()
+
+    assert meetings(4_000) <= 2.2 * meetings(2_000)
+
+
 def test_a_threshold_of_zero_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         exact_similar_items(ratings(spark, []), threshold=0)

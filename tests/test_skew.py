@@ -1,15 +1,17 @@
 """Hot keys are split over tasks, and results stay whole."""
 
+import re
 from collections import Counter
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from tastemesh import exact_similar_items, predict_item_based, predict_user_based
+from tastemesh import exact_similar_items, predict_item_based, predict_user_based, similar_items
 from tastemesh.operators.prepare import group_members
 from tastemesh.operators.ranking import running_totals, top_per_group
-from tastemesh.operators.skew import HotKeys, lookup, tiled_join
+from tastemesh.operators.skew import ByCount, HotKeys, lookup, tiled_join
+from tastemesh.sources.workspace import materialize
 from tests import samples
 from tests.support import frame, ratings, tuples
 
@@ -52,6 +54,14 @@ def test_tiled_join_meets_every_pair_once_and_evenly(shuffling, found_by):
     assert largest_share(joined) < 0.3
 
 
+def test_any_number_of_keys_is_split_by_their_counts(shuffling):
+    rows = shuffling.range(5_000 * 40).selectExpr("id % 5000 as key", "40L as count", "id")
+    key, split = ["key", "count"], ByCount.of(shuffling)
+    parts = split.scatter(rows, key, "part").groupBy("key").agg(F.count_distinct("part").alias("n"))
+    assert parts.where("n > 1").count() == 5_000
+    assert split.join(rows, rows.select(*key).distinct(), key).count() == rows.count()
+
+
 def test_pinned_rows_are_joined_without_another_shuffle(shuffling, capsys):
     rows = frame(shuffling, SKEWED, "key string, n int")
     table = frame(shuffling, [("hot", 1), ("k2", 2)], "key string, value int")
@@ -90,14 +100,15 @@ def test_a_hot_group_is_cut_into_full_pages(shuffling):
     assert pages == [("hot", n, members[70 * n : 70 * n + 70], 300) for n in range(5)]
 
 
-def test_core_plans_have_no_product_and_no_python(strained, capsys):
-    train, pairs = ratings(strained, samples.odd_train()), ratings(strained, [("u1", "hot", None)])
-    for result in (
-        exact_similar_items(train),
-        predict_user_based(train, pairs),
-        predict_item_based(train, pairs),
-    ):
-        result.explain()
-        plan = capsys.readouterr().out
-        assert "Scan parquet" in plan
-        assert not any(step in plan for step in ("Cartesian", "NestedLoop", "Python", "SinglePart"))
+def test_no_stage_has_a_product_or_python_and_each_self_join_runs_once(strained, written_plans):
+    train = ratings(strained, samples.odd_train())
+    pairs = ratings(strained, [("u1", "hot", None), ("u1", "warm", None)])
+    for predict in (predict_user_based, predict_item_based):
+        before = len(written_plans)
+        materialize(predict(train, pairs))
+        on_users = re.findall(r"Join \[user_id#\w+, user_degree.*", "".join(written_plans[before:]))
+        # One join lists the histories, and one pairs each rater's businesses.
+        assert ["is_target" in join for join in on_users] == [False, True]
+    for search in (exact_similar_items, similar_items):
+        materialize(search(train))
+    assert not re.search("Cartesian|NestedLoop|Python|SinglePart", "".join(written_plans))

@@ -1,10 +1,11 @@
 """Stored tables stay right when updates are repeated, interrupted and resumed."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 
-from tastemesh import FactorModel, exact_similar_items, fit_als, similar_items
+from tastemesh import FactorModel, RatingMatrix, exact_similar_items, fit_als, similar_items
 from tastemesh.jobs.refresh import (
     IdDictionary,
     ItemWeightTable,
@@ -13,10 +14,11 @@ from tastemesh.jobs.refresh import (
     add_users_to_model,
 )
 from tastemesh.operators.similarity.incremental import SimilaritySearch
-from tastemesh.sources.catalog import FEED_SCHEMA, feed, load_table, table_path, train
+from tastemesh.sources.catalog import FEED_SCHEMA, feed, load_table, table_path, train, validation
 from tastemesh.streaming.models import FactorRefresher, SimilarBusinessTracker
 from tastemesh.streaming.ratings import CurrentRatings, DailyBusinessTotals, LineIngest
 from tastemesh.streaming.replay import landing_stream, replay, text_stream
+from tastemesh.streaming.scoring import DailyErrorMonitor, ItemBasedScorer
 from tests import brute_force, samples
 from tests.support import assert_same_rows, ratings, tuples
 
@@ -137,6 +139,43 @@ def test_current_ratings_do_not_depend_on_the_order_of_arrival(spark, odd_dir, t
     assert reasons == {"missing_id", "bad_stars"}
 
 
+def test_restarted_current_ratings_hold_each_pair_s_latest_event(spark, odd_dir, tmp_path):
+    def job():
+        return CurrentRatings(spark, str(tmp_path), train(spark, odd_dir))
+
+    stream = replay(feed(spark, odd_dir), "received_at")
+    stop_at_second_batch(job(), stream, after_commit=True)
+    expected = {row[:2]: (*row, None) for row in brute_force.usable(samples.odd_train())}
+    for event in sorted(EVENTS, key=lambda event: (event[4] or datetime.min, event[0])):
+        expected |= {row[:2]: (*row, event[0]) for row in brute_force.usable([event[1:4]])}
+    assert_same_rows(tuples(job().catch_up(stream)), list(expected.values()))
+    usable = brute_force.usable([event[1:4] for event in EVENTS])
+    assert job().store.read("rejected").count() == len(EVENTS) - len(usable)
+
+
+def test_restarted_scorer_answers_every_request_once(spark, odd_dir, tmp_path):
+    matrix = RatingMatrix.of(train(spark, odd_dir))
+    stream = replay(validation(spark, odd_dir), "seq")
+    stop_at_second_batch(ItemBasedScorer(spark, str(tmp_path), matrix), stream, after_commit=True)
+    answers = ItemBasedScorer(spark, str(tmp_path), matrix).catch_up(stream).drop("seq")
+    truth = brute_force.Ratings(samples.odd_train())
+    asked = [row[:2] for row in samples.odd_validation() if None not in row[:2]]
+    assert_same_rows(tuples(answers), [(*pair, truth.item_based(*pair)) for pair in asked])
+
+
+def test_restarted_monitor_scores_every_event_once(spark, odd_dir, tmp_path):
+    matrix, folder = RatingMatrix.of(train(spark, odd_dir)), str(tmp_path)
+    stream = replay(feed(spark, odd_dir), "received_at")
+    stop_at_second_batch(DailyErrorMonitor(spark, folder, matrix), stream, after_commit=True)
+    days = DailyErrorMonitor(spark, folder, matrix).catch_up(stream).collect()
+    truth, errors = brute_force.Ratings(samples.odd_train()), defaultdict(list)
+    for event in {event[0]: event for event in EVENTS}.values():
+        for user, business, stars in brute_force.usable([event[1:4]]):
+            errors[event[5].date()].append(stars - truth.user_based(user, business))
+    expected = [(day, len(own), brute_force.rmse(own)) for day, own in errors.items()]
+    assert_same_rows([(row.received_day, row.event_count, row.rmse) for row in days], expected)
+
+
 def test_restarted_pair_tracker_equals_a_search_from_scratch(strained, odd_dir, tmp_path):
     def tracker():
         return SimilarBusinessTracker(strained, str(tmp_path), train(strained, odd_dir))
