@@ -31,11 +31,12 @@ def per_row(function: Callable[..., Any], returns: str) -> Callable[..., Column]
     return F.arrow_udf(over_batch, kind)
 
 
-def slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Consecutive row ranges, each with at most ``max_bytes`` of text before its last row."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    starts = run_starts((np.cumsum(sizes) - sizes) // max_bytes).tolist()
-    return map(slice, starts, [*starts[1:], len(texts)])
+def slices(values: pa.Array, max_length: int) -> Iterator[slice]:
+    """Row ranges in order, each of at most ``max_length`` bytes or items before its last row."""
+    lengths = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+    sizes = lengths(values).fill_null(0).to_numpy().astype(np.int64)
+    starts = run_starts((np.cumsum(sizes) - sizes) // max_length).tolist()
+    return map(slice, starts, [*starts[1:], len(values)])
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding over Arrow batches.
 
 The tokenizers library does the merging. Text repeats its words, so a batch is cut at points where
-the split pattern always cuts, and only its distinct fragments go to the library.
+the split pattern always cuts, and only fragments that the task has not seen go to the library.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tastemesh.llm.batches import cut_bytes, flat_bytes, slices, whole_text
 
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 4 << 20
 
+_SLICE_IDS = 1 << 19
+_KNOWN_BYTES = 8 << 20
 _FRAGMENTS_PER_CALL = 256
 _REPLACEMENT = "�".encode()
 # Bytes that a byte-level vocabulary writes as themselves: the printable part of Latin-1.
@@ -110,15 +112,30 @@ class Codec:
         self._sizes = np.diff(bounds)
         self._characters = np.diff(np.cumsum(np.append(0, begins_character))[bounds])
         self._continues = ~begins_character[bounds[:-1]]
+        self._known, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         data, bounds = flat_bytes(texts)
         cuts = _fragment_bounds(data, bounds)
         fragments = cut_bytes(data, cuts).dictionary_encode()
-        ids = self._encode_fragments(fragments.dictionary).take(fragments.indices)
+        ids = self._recall(fragments.dictionary).take(fragments.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
 
+    def _recall(self, fragments: pa.Array) -> pa.ListArray:
+        """The ids of distinct fragments. Once the memory is full, its later half is forgotten."""
+        if self._known.nbytes > _KNOWN_BYTES:
+            half = len(self._known) // 2
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
+        matches = pc.index_in(self._known, fragments).fill_null(-1).to_numpy()
+        places = np.full(len(fragments), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = fragments.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_fragments(new)])
+        return self._known_ids.take(places)
+
     def _encode_fragments(self, fragments: pa.Array) -> pa.ListArray:
         """Encode many fragments per call, then tell their ids apart by the bytes they cover."""
         data, bounds = flat_bytes(fragments)
@@ -206,7 +223,9 @@ def decode_ids(rows: DataFrame, vocabulary: ByteBpe, ids: str = "ids") -> DataFr
     """
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(Codec(vocabulary).decode, batches)
+        codec = Codec(vocabulary)
+        for lists in batches:
+            yield from (codec.decode(lists[part]) for part in slices(lists, _SLICE_IDS))
 
     data = F.arrow_udf(decode, "binary")(ids)
     return rows.withColumns(
