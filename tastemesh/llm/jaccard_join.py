@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,8 +47,12 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 
 def _choose(docs: DataFrame, rule: Resemblance) -> DataFrame:
     profiles = materialize(_profiles(docs, rule))
-    members, hot = _bucket_members(docs, profiles, rule)
-    texts = materialize(_node_texts(pick_documents(docs.select("doc_id", "text"), members), rule))
+    members = materialize(_bucket_members(docs, profiles, rule))
+    centre = F.max(F.struct("votes", "node"))["node"].alias("centre")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("nodes"), centre)
+    buckets = materialize(buckets.where("nodes > 1"))
+    hot = HotKeys.of_counts(buckets, "nodes", "bucket")
+    texts = materialize(_node_texts(docs, hot.join(members, buckets, "bucket"), rule))
     labelled = lookup(profiles, _components(members, hot, texts, rule), "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     return elect_keepers(materialize(labelled.drop("node", "tag")), "component")
@@ -65,51 +70,59 @@ def _profiles(docs: DataFrame, rule: Resemblance) -> DataFrame:
     return rows.select("*", "found.*").drop("found")
 
 
-def _bucket_members(
-    docs: DataFrame, profiles: DataFrame, rule: Resemblance
-) -> tuple[DataFrame, HotKeys]:
-    """``bucket, centre, node, votes`` and one document per node, and the crowded buckets."""
+def _bucket_members(docs: DataFrame, profiles: DataFrame, rule: Resemblance) -> DataFrame:
+    """``bucket, node, votes`` and the ``handle`` of one document with the node's words."""
     shingle_count = profiles.agg(F.zeroifnull(F.sum("n_shingles"))).first()[0]
-    nodes = profiles.groupBy("tag", "node").agg(F.min(F.struct("doc_id", "text_hash")).alias("one"))
-    members = candidate_buckets(docs, rule, shingle_count).join(nodes, "tag")
-    members = materialize(members.select("bucket", "node", "votes", "one.*"))
-    centre = F.max(F.struct("votes", "node"))["node"].alias("centre")
-    buckets = materialize(
-        members.groupBy("bucket").agg(F.count("*").alias("nodes"), centre).where("nodes > 1")
-    )
-    hot = HotKeys.of_counts(buckets, "nodes", "bucket")
-    return materialize(hot.join(members, buckets.drop("nodes"), "bucket")), hot
+    handle = F.min(F.struct("doc_id", "text_hash")).alias("handle")
+    nodes = profiles.groupBy("tag", "node").agg(handle)
+    return candidate_buckets(docs, rule, shingle_count).join(nodes, "tag").drop("tag")
 
 
-def _node_texts(docs: DataFrame, rule: Resemblance) -> DataFrame:
-    """``text, node, size, sketch``, once for each node."""
+def _node_texts(docs: DataFrame, members: DataFrame, rule: Resemblance) -> DataFrame:
+    """Each node's ``text, size, sketch``, its best bucket's ``centre`` and whether it is one."""
 
     def describe(text: bytes) -> tuple[bytes, int, bytes]:
         words = split_words(text)
         addresses = rule.addresses(words)
         return identify(words)[0], len(addresses), folded_sketch(addresses)
 
+    nodes = members.groupBy("node").agg(
+        F.min("handle").alias("handle"),
+        F.max(F.struct("votes", "centre"))["centre"].alias("centre"),
+        F.expr("bool_or(node = centre) as is_centre"),
+    )
+    nodes = materialize(nodes)
+    texts = pick_documents(docs.select("doc_id", "text"), nodes.select("handle.*"))
     found = per_row(describe, "node binary, size long, sketch binary")("text").alias("found")
-    texts = docs.select(F.col("text").cast("binary")).select("text", found)
-    return texts.select("text", "found.*").dropDuplicates(["node"])
+    texts = texts.select(F.col("text").cast("binary")).select("text", found)
+    return texts.select("text", "found.*").dropDuplicates(["node"]).join(nodes, "node")
 
 
 def _components(members: DataFrame, hot: HotKeys, texts: DataFrame, rule: Resemblance) -> DataFrame:
-    """``node, component`` of the linked nodes.
+    """``node, component``: stars around the centres, and links between the stars.
 
     It ends only when every pair of a bucket is connected, ruled out by its sketches or verified.
     """
-    best_centre = F.max(F.struct("votes", "centre"))["centre"].alias("partner")
-    spokes = materialize(members.where("node != centre").groupBy("node").agg(best_centre))
-    components = _connect(_verify(spokes, texts, rule))
+    popular = HotKeys.of(texts, "centre")
+    centres = texts.selectExpr("node as centre", "text as centre_text")
+    star = F.when(_links(rule, "text", "centre_text"), F.col("centre")).otherwise(F.col("node"))
+    stars = popular.join(texts, centres, "centre").withColumn("star", star)
+    stars = materialize(stars.select("node", "star", "is_centre", "size", "sketch"))
+
+    def labelled(merged: DataFrame) -> DataFrame:
+        joined = popular.join(stars, merged.toDF("star", "component"), "star", "left")
+        return joined.selectExpr("node", "coalesce(component, star) as component", "size", "sketch")
+
+    merged = _connect(stars.where("is_centre").select("node", "star"))
     partners = _PARTNER_STEP
     while True:
-        close = materialize(_close_pairs(members, hot, components, texts, rule, partners))
+        placed = materialize(members.select("bucket", "node").join(labelled(merged), "node"))
+        close = materialize(_close_pairs(placed, hot, rule, partners))
         most = close.agg(F.zeroifnull(F.max("rank"))).first()[0]
         if most:
-            components = _connect(components.union(_verify(close, texts, rule)))
+            merged = _connect(merged.union(_verify(close, texts, rule)))
         if most < partners:
-            return components
+            return labelled(merged).select("node", "component")
         partners *= _PARTNER_STEP
 
 
@@ -117,32 +130,21 @@ def _connect(links: DataFrame) -> DataFrame:
     return materialize(connected_components(links, *links.columns))
 
 
+def _links(rule: Resemblance, first: str, second: str) -> Column:
+    return per_row(rule.links, "boolean")(first, second)
+
+
 def _verify(pairs: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
-    """The written ``node, partner`` pairs that link, each once."""
+    """The two components of each of the written close pairs that links."""
     hot = HotKeys.for_lookup(pairs, texts, "node", "partner")
-    rows = pairs.selectExpr("least(node, partner) as node", "greatest(node, partner) as partner")
-    rows = rows.distinct()
     for end in ("node", "partner"):
-        rows = hot.join(rows, texts.selectExpr(f"node as {end}", f"text as {end}_text"), end)
-    linked = per_row(rule.links, "boolean")("node_text", "partner_text")
-    return rows.where(linked).select("node", "partner")
-
-
-def _close_pairs(
-    members: DataFrame,
-    hot: HotKeys,
-    components: DataFrame,
-    texts: DataFrame,
-    rule: Resemblance,
-    partners: int,
-) -> DataFrame:
-    """``node, partner, rank``: each node's closest admissible ``partners`` in other components."""
-    spark = members.sparkSession
-    placed = materialize(
-        members.join(components, "node", "left").selectExpr(
-            "bucket", "node", "coalesce(component, node) as component"
-        )
-    )
+        pairs = hot.join(pairs, texts.selectExpr(f"node as {end}", f"text as {end}_text"), end)
+    return pairs.where(_links(rule, "node_text", "partner_text")).select("ours", "theirs")
+
+
+def _close_pairs(placed: DataFrame, hot: HotKeys, rule: Resemblance, partners: int) -> DataFrame:
+    """Each node's closest admissible ``partners`` in other components, by ``rank``."""
+    spark = placed.sparkSession
     side = settings.crowd_rows(spark)
     grids = (
         placed.groupBy("bucket", "component")
@@ -155,46 +157,42 @@ def _close_pairs(
         )
         .where("rows > 0")
     )
-    divided = materialize(hot.join(placed, grids, "bucket").join(texts.drop("text"), "node"))
-
-    def one_of(count: str) -> Column:
-        return F.pmod(F.xxhash64("node"), count)
-
-    def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    def compare(outsiders: pa.Table, others: pa.Table) -> pa.Table:
-        return _compare_tile(outsiders, others, rule, partners)
-
-    outside = divided.where("component != largest")
-    sides = (
-        outside.withColumns({"row": one_of("rows"), "col": each_of("cols")}),
-        divided.withColumns({"row": each_of("rows"), "col": one_of("cols")}),
-    )
-    tile, tasks = ["bucket", "row", "col"], settings.work_partitions(spark)
-    left, right = (
-        rows.toDF(*rows.columns).repartition(tasks, *tile).groupBy(*tile) for rows in sides
+    divided = hot.join(placed, grids, "bucket")
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _compare_tile(tile, rule, partners)
+
+    # Every node is offered to one column of its bucket's grid, and an outsider asks along one row.
+    own = "pmod(xxhash64(node), if(asks, rows, cols))"
+    tiles = (
+        divided.withColumn("asks", F.explode(F.lit([False, True])))
+        .where("not asks or component != largest")
+        .withColumn("step", F.expr("explode(sequence(0, if(asks, cols, rows) - 1))"))
+        .withColumn("tile", F.expr(f"if(asks, {own} * cols + step, step * cols + {own})"))
+        .repartition(settings.work_partitions(spark), "bucket", "tile")
+        .groupBy("bucket", "tile")
     )
-    found = left.cogroup(right).applyInArrow(compare, "node binary, partner binary, distance long")
-    distinct = found.groupBy("node", "partner").agg(F.max("distance").alias("distance"))
+    columns = "node binary, partner binary, ours binary, theirs binary, distance long"
+    found = tiles.applyInArrow(compare, columns).groupBy("node", "partner", "ours", "theirs")
+    distinct = found.agg(F.max("distance").alias("distance"))
     return top_per_group(distinct, ["node"], ["distance", "partner"], partners, "rank")
 
 
-def _compare_tile(
-    outsiders: pa.Table, others: pa.Table, rule: Resemblance, partners: int
-) -> pa.Table:
-    both, count = pa.concat_tables([outsiders, others.cast(outsiders.schema)]), len(outsiders)
-    sketches = both["sketch"].to_pylist()
+def _compare_tile(tile: pa.Table, rule: Resemblance, partners: int) -> pa.Table:
+    """Two outsiders meet twice, so the one in the smaller-named component does the asking."""
+    tile = tile.sort_by("asks")
+    offered = len(tile) - pc.sum(tile["asks"]).as_py()
+    sketches, sizes = tile["sketch"].to_pylist(), tile["size"].to_numpy()
     bits = stack_sketches(sketches, min(map(len, sketches)))
-    sizes = both["size"].to_numpy()
-    component = both["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+    order = pc.rank(tile["component"], tiebreaker="dense").to_numpy()
+    order = np.where(pc.equal(tile["component"], tile["largest"]), len(tile) + 1, order)
     found = [np.empty((3, 0), np.int64)]
-    for at in range(count):
-        distance = np.bitwise_count(bits[count:] ^ bits[at]).sum(axis=1, dtype=np.int64)
-        apart = component[count:] != component[at]
-        close = np.flatnonzero(apart & rule.admits(distance, sizes[at], sizes[count:]))
+    for at in range(offered, len(tile)):
+        later = np.flatnonzero(order[:offered] > order[at])
+        distance = np.bitwise_count(bits[later] ^ bits[at]).sum(axis=1, dtype=np.int64)
+        close = np.flatnonzero(rule.admits(distance, sizes[at], sizes[later]))
         close = close[np.argsort(distance[close], kind="stable")[:partners]]
-        found.append(np.stack([np.full_like(close, at), count + close, distance[close]]))
-    node, partner, distance = np.concatenate(found, axis=1)
-    ends = {"node": both["node"].take(node), "partner": both["node"].take(partner)}
-    return pa.table(ends | {"distance": distance})
+        found.append(np.stack([np.full_like(close, at), later[close], distance[close]]))
+    asking, answering, distance = np.concatenate(found, axis=1)
+    ends = [tile[name].take(rows) for name in ("node", "component") for rows in (asking, answering)]
+    return pa.table([*ends, distance], ["node", "partner", "ours", "theirs", "distance"])

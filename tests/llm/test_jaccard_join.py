@@ -84,7 +84,7 @@ def test_sets_at_the_threshold_pass_both_filters(common, percent, draw):
     assert distance <= spare and rule.admits(distance, *map(len, sets))
 
 
-def test_a_crowd_of_near_copies_takes_one_verification_each(spark, monkeypatch):
+def test_a_crowd_of_near_copies_needs_little_beyond_its_centres(spark, monkeypatch):
     verified, verify = [], jaccard_join._verify
     monkeypatch.setattr(
         jaccard_join, "_verify", lambda pairs, *rest: verified.append(pairs) or verify(pairs, *rest)
@@ -92,7 +92,7 @@ def test_a_crowd_of_near_copies_takes_one_verification_each(spark, monkeypatch):
     rows = [(n, edited(words(1, 200), n, 1), "x", 0) for n in range(1_000)]
     kept = drop_near_duplicates(frame(spark, rows, f"{DOCS}, node string, text_hash int"))
     assert tuples(kept) == rows[:1]
-    assert sum(pairs.count() for pairs in verified) <= 1.1 * len(rows)
+    assert sum(pairs.count() for pairs in verified) <= 0.1 * len(rows)
 
 
 def test_boilerplate_alone_forms_no_buckets(spark):
