@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding over Arrow batches.
 
 The tokenizers library does the merging. Text repeats its words, so a batch is cut at points where
-the split pattern always cuts, and only fragments that the task has not seen go to the library.
+the split pattern always cuts, and only fragments that a worker has not seen go to the library.
 """
 
 from __future__ import annotations
@@ -9,15 +9,16 @@ from __future__ import annotations
 import base64
 import json
 import os
+import string
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -52,7 +53,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
 class ByteBpe:
     """A vocabulary for the standard byte-level split pattern.
 
-    It is read where the job is submitted and travels with the tasks.
+    It is read where the job is submitted and broadcast from there.
     """
 
     definition: str
@@ -90,6 +91,17 @@ class ByteBpe:
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
         return cls(tokenizer.to_str())
 
+    def shared(self, spark: SparkSession) -> Callable[[], Codec]:
+        """A function that gives a task its worker's codec, with what earlier tasks taught it."""
+        held = spark.sparkContext.broadcast({"definition": self.definition})
+
+        def codec() -> Codec:
+            if "codec" not in held.value:
+                held.value["codec"] = Codec(ByteBpe(held.value["definition"]))
+            return held.value["codec"]
+
+        return codec
+
 
 class Codec:
     """A vocabulary loaded inside a task, with the bytes of every token."""
@@ -132,8 +144,8 @@ class Codec:
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         new = fragments.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
-        self._known = pa.concat_arrays([self._known, new])
         self._known_ids = pa.concat_arrays([self._known_ids, self._encode_fragments(new)])
+        self._known = pa.concat_arrays([self._known, new])
         return self._known_ids.take(places)
 
     def _encode_fragments(self, fragments: pa.Array) -> pa.ListArray:
@@ -173,21 +185,26 @@ def _is_cut(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     """
     inside = places < len(data) - 1
     here, following = data[places[inside]], data[places[inside] + 1]
-    visible = ~np.isin(np.arange(256), _SPACE_LEADS)
-    inside[inside] = ((here == 0x20) | (here == 0x0A)) & visible[following]
+    inside[inside] = ((here == 0x20) | (here == 0x0A)) & ~_among(following, _SPACE_LEADS)
     return inside
 
 
 def _fragment_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    blanks = np.flatnonzero(data <= 0x20)
+    """Cut between texts, before words, and between a letter and a comma or full stop."""
+    blanks, stops = np.flatnonzero(data <= 0x20), np.flatnonzero((data == 0x2C) | (data == 0x2E))
     marks = np.zeros(len(data) + 1, bool)
     marks[blanks] = _is_cut(data, blanks)
+    marks[stops] = _among(data[stops - 1], [*string.ascii_letters.encode()])
     # What follows the last byte of a text belongs to the next text.
     marks[text_bounds - 1] = False
     marks[text_bounds] = True
     return np.flatnonzero(marks)
 
 
+def _among(data: np.ndarray, members: list[int]) -> np.ndarray:
+    return np.isin(np.arange(256), members)[data]
+
+
 def encode_text(
     rows: DataFrame, vocabulary: ByteBpe, text: str = "text", offsets: bool = False
 ) -> DataFrame:
@@ -198,13 +215,14 @@ def encode_text(
     ones too. Input columns with the names of the new ones are replaced.
     """
     names = ["ids", "starts", "ends"] if offsets else ["ids"]
+    worker_codec = vocabulary.shared(rows.sparkSession)
 
     def encode_slice(codec: Codec, texts: pa.Array) -> pa.Array:
         ids = codec.encode(texts)
         return pa.StructArray.from_arrays([ids, *codec.offsets(ids)] if offsets else [ids], names)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(vocabulary)
+        codec = worker_codec()
         for texts in batches:
             for part in slices(texts, SLICE_BYTES // len(names)):
                 yield encode_slice(codec, texts[part])
@@ -221,9 +239,10 @@ def decode_ids(rows: DataFrame, vocabulary: ByteBpe, ids: str = "ids") -> DataFr
     whole. One cut off at either end of the list reads as U+FFFD, and so does a null or unknown id.
     A null list is empty. Input columns with the names of the new ones are replaced.
     """
+    worker_codec = vocabulary.shared(rows.sparkSession)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(vocabulary)
+        codec = worker_codec()
         for lists in batches:
             yield from (codec.decode(lists[part]) for part in slices(lists, _SLICE_IDS))
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.llm.batches import cut_bytes, slices, whole_text
-from tastemesh.llm.bpe import SLICE_BYTES, ByteBpe, Codec
+from tastemesh.llm.bpe import SLICE_BYTES, ByteBpe
 from tastemesh.sources.workspace import materialize
 
 _FAN_IN = 8
@@ -32,9 +32,10 @@ def cut_pieces(docs: DataFrame, vocabulary: ByteBpe, capacity: int, end_id: int)
     alone. Every row is a document, even if its ``doc_id`` is null or repeated; other columns are
     ignored.
     """
+    worker_codec = vocabulary.shared(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(vocabulary)
+        codec = worker_codec()
         for batch in batches:
             for part in slices(batch["text"], SLICE_BYTES):
                 ids = codec.encode(batch["text"][part])

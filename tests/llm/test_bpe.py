@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tastemesh.llm import queries
+from tastemesh.llm import bpe, queries
 from tastemesh.llm.batches import slices
 from tastemesh.llm.bpe import ByteBpe, Codec, decode_ids, encode_text, tokenizer_file
 from tests.llm.corpus import by_id, documents, prose, table_rows
@@ -28,7 +28,8 @@ def tiktoken_encoding(name):
 
 
 @pytest.mark.parametrize("name", RANK_FILES)
-def test_any_batch_encodes_as_tiktoken_does_and_decodes_to_itself(name):
+def test_any_batch_encodes_as_tiktoken_does_and_decodes_to_itself(name, monkeypatch):
+    monkeypatch.setattr(bpe, "_KNOWN_BYTES", 2_000)
     codec, expected = Codec(ByteBpe.from_ranks(tokenizer_file(name))), tiktoken_encoding(name)
 
     @settings(max_examples=600, deadline=None, database=None, derandomize=True)
