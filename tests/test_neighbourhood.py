@@ -187,7 +187,7 @@ def test_hashed_work_does_not_grow_with_the_square_of_two_hot_businesses(spark):
         rows = both.selectExpr("string(id) as user_id", "business_id", "id % 5 + 1D as stars")
         is_asked = "business_id = 'y' and user_id % 50 = 0"
         requests = Requests.of(rows.where(f"not ({is_asked})"), rows.where(is_asked))
-        return answer_from_hashed_users(requests).groupBy().sum("neighbour_count").first()[0]
+        return answer_from_hashed_users(requests, 16).groupBy().sum("neighbour_count").first()[0]
 
     few, many = neighbours_weighed(20_000), neighbours_weighed(80_000)
     assert 0 < many <= 4 * few
