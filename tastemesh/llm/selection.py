@@ -32,9 +32,9 @@ def elect_keepers(rows: DataFrame, group: str) -> DataFrame:
     A row whose group is null stands alone.
     """
     precedence = F.struct(F.isnull("doc_id"), "doc_id", "row_no")
+    # The null group matches nothing below, but is counted so that a crowd of nulls is split too.
     groups = materialize(
-        rows.where(F.col(group).isNotNull())
-        .groupBy(group)
+        rows.groupBy(group)
         .agg(F.min(precedence).alias("keeper"), F.count("*").alias("group_size"))
         .where("group_size > 1")
         .selectExpr(group, "keeper.doc_id as keep_id", "keeper.row_no as keep_row", "group_size")
