@@ -194,8 +194,11 @@ def fit_toxicity(
 
 
 def _labelled_texts(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
+    labels = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
+    # Thinning to about twice the bound first keeps the final cut small, and does not change it.
+    share = 2 * max_labels / max(labels.agg(F.approx_count_distinct("doc_id")).first()[0], 1)
     drawn = (
-        labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
+        labels.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share)
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
         .orderBy(F.xxhash64("doc_id"))
