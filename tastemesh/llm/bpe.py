@@ -206,30 +206,40 @@ def _among(data: np.ndarray, members: list[int]) -> np.ndarray:
 
 
 def encode_text(
-    rows: DataFrame, vocabulary: ByteBpe, text: str = "text", offsets: bool = False
+    rows: DataFrame,
+    vocabulary: ByteBpe,
+    text: str = "text",
+    offsets: bool = False,
+    round_trip: bool = False,
 ) -> DataFrame:
-    """Add ``ids`` and, on request, each token's ``starts`` and ``ends`` in code points.
+    """Add ``ids`` and, with ``offsets``, each token's ``starts`` and ``ends`` in code points.
 
-    Tokens that split a character all span that character. A null text has no tokens, and the
-    spelling of a special token is ordinary text. Rows are encoded one by one and whole, repeated
-    ones too. Input columns with the names of the new ones are replaced.
+    Tokens that split a character all span that character. ``round_trip`` adds the
+    ``decoded_bytes`` of :func:`decode_ids` without sending the ids to Python a second time.
+
+    A null text has no tokens, and the spelling of a special token is ordinary text. Rows are
+    encoded one by one and whole, repeated ones too. Input columns with the names of the new ones
+    are replaced.
     """
-    names = ["ids", "starts", "ends"] if offsets else ["ids"]
+    columns = dict.fromkeys(["ids", "starts", "ends"] if offsets else ["ids"], "array<int>")
+    columns |= {"decoded_bytes": "binary"} if round_trip else {}
     worker_codec = vocabulary.shared(rows.sparkSession)
 
     def encode_slice(codec: Codec, texts: pa.Array) -> pa.Array:
         ids = codec.encode(texts)
-        return pa.StructArray.from_arrays([ids, *codec.offsets(ids)] if offsets else [ids], names)
+        spans = codec.offsets(ids) if offsets else []
+        decoded = [codec.decode(ids)] if round_trip else []
+        return pa.StructArray.from_arrays([ids, *spans, *decoded], list(columns))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = worker_codec()
         for texts in batches:
-            for part in slices(texts, SLICE_BYTES // len(names)):
+            for part in slices(texts, SLICE_BYTES // min(len(columns), 2)):
                 yield encode_slice(codec, texts[part])
 
-    encoded = F.arrow_udf(encode, ", ".join(f"{name} array<int>" for name in names))
+    encoded = F.arrow_udf(encode, ", ".join(map(" ".join, columns.items())))
     tokens = encoded(whole_text(text))
-    return rows.withColumns({name: tokens[name] for name in names})
+    return rows.withColumns({name: tokens[name] for name in columns})
 
 
 def decode_ids(rows: DataFrame, vocabulary: ByteBpe, ids: str = "ids") -> DataFrame:

@@ -7,7 +7,7 @@ import warnings
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemesh.llm.bpe import ByteBpe, decode_ids, encode_text, tokenizer_file
+from tastemesh.llm.bpe import ByteBpe, encode_text, tokenizer_file
 from tastemesh.llm.exact_dedup import exact_duplicates
 from tastemesh.llm.jaccard_join import near_duplicates
 from tastemesh.llm.license_scan import scan_licenses
@@ -88,8 +88,8 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of what they decode to."""
     vocabulary = ByteBpe.from_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = encode_text(corpus_table(spark, data_dir), vocabulary, offsets=True)
-    return decode_ids(encoded, vocabulary).select(
+    encoded = encode_text(corpus_table(spark, data_dir), vocabulary, offsets=True, round_trip=True)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
