@@ -7,6 +7,7 @@ import warnings
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemesh.llm.batches import use_small_batches
 from tastemesh.llm.bpe import ByteBpe, encode_text, tokenizer_file
 from tastemesh.llm.exact_dedup import exact_duplicates
 from tastemesh.llm.jaccard_join import near_duplicates
@@ -28,6 +29,8 @@ SURROGATE_SECRET = "spark.tastemesh.surrogateSecret"
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table of the data folder, in a session that is set up for long texts."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
