@@ -17,7 +17,7 @@ def write_corpus(spark, folder, texts, labels):
     return str(folder)
 
 
-def test_every_stage_does_its_part(strained, tmp_path):
+def test_every_stage_does_its_part(strained, tmp_path, written_plans):
     # The insults and the address are made up for the test.
     texts = {n: prose(n, 80, vocabulary=300) for n in range(200)}
     texts |= {n: f"{prose(n, 80, vocabulary=300)} grumpf zwix" for n in range(200, 260)}
@@ -38,6 +38,7 @@ def test_every_stage_does_its_part(strained, tmp_path):
     assert not {"Mary", "Quimby", "mary@example.com"} & set(rewritten.text.split())
     assert rewritten.n_chars == len(rewritten.text)
     assert results["pii"].items() < results["jaccard_join"].items()
+    assert max(plan.count("ArrowEvalPython") for plan in written_plans) == 1
 
 
 def test_an_empty_corpus_passes_through(strained, tmp_path):
