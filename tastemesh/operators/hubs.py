@@ -60,8 +60,8 @@ def hub_moments() -> Column:
 
 
 def with_hub_moments(pairs: DataFrame) -> DataFrame:
-    """Add :func:`hub_moments` as columns."""
-    return pairs.withColumn("on_hubs", hub_moments()).select(*pairs.columns, "on_hubs.*")
+    """Add :func:`hub_moments` as columns, by a generator so that no filter computes them again."""
+    return pairs.select("*", F.inline(F.array(hub_moments())))
 
 
 def pair_profiles(kinds: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def averages_from_rankings(
     )
     rows = rows.select(*PAIR, "profile_1", "neighbour_id", "stars", "sign", weight.alias("weight"))
     sums = {name: F.expr(f"if(sign is null, {term}, 0)") for name, term in _TERMS.items()}
-    counted = materialize(rows.where("weight is not null"))
+    counted = materialize(rows).where("weight is not null")
     ranked = materialize(running_totals(counted, _RANKING, _best_first(), **sums))
     entries = ranked.where("sign is null").select(*_RANKING, *_TERMS)
 
