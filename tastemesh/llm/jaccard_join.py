@@ -95,7 +95,8 @@ def _node_texts(docs: DataFrame, members: DataFrame, rule: Resemblance) -> DataF
     texts = pick_documents(docs.select("doc_id", "text"), nodes.select("handle.*"))
     found = per_row(describe, "node binary, size long, sketch binary")("text").alias("found")
     texts = texts.select(F.col("text").cast("binary")).select("text", found)
-    return texts.select("text", "found.*").dropDuplicates(["node"]).join(nodes, "node")
+    # An inner join would imply a filter on the node, for which Spark describes every text again.
+    return texts.select("text", "found.*").dropDuplicates(["node"]).join(nodes, "node", "left")
 
 
 def _components(members: DataFrame, hot: HotKeys, texts: DataFrame, rule: Resemblance) -> DataFrame:
