@@ -24,7 +24,8 @@ from tastemesh.operators.ranking import top_per_group
 from tastemesh.operators.skew import HotKeys, lookup
 from tastemesh.sources.workspace import materialize
 
-# A node first tries this many partners, and this many times more whenever it had no fewer.
+# One link joins a node to a crowd, so it first tries few partners, and more only while some remain.
+_FIRST_PARTNERS = 2
 _PARTNER_STEP = 16
 
 
@@ -115,7 +116,7 @@ def _components(members: DataFrame, hot: HotKeys, texts: DataFrame, rule: Resemb
         return joined.selectExpr("node", "coalesce(component, star) as component", "size", "sketch")
 
     merged = _connect(stars.where("is_centre").select("node", "star"))
-    partners = _PARTNER_STEP
+    partners = _FIRST_PARTNERS
     while True:
         placed = materialize(members.select("bucket", "node").join(labelled(merged), "node"))
         close = materialize(_close_pairs(placed, hot, rule, partners))
