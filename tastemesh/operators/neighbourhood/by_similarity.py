@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.functions.pearson import moment_sums
+from tastemesh.functions.pearson import MOMENTS, moment_sums
 from tastemesh.functions.ratings import DEFAULT_STARS, PAIR, SIDES
 from tastemesh.functions.sketches import may_contain, member_filter
 from tastemesh.operators.completion import clip_predictions, fill_cold_start
+from tastemesh.operators.hubs import Hubs, with_hub_moments
 from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.neighbourhood.requests import Requests
 from tastemesh.operators.neighbourhood.user_based import (
     UNRATED,
     predict_from_votes,
+    user_corating_stats,
     user_pearson,
     weighted_deviation,
 )
@@ -21,13 +25,11 @@ from tastemesh.operators.prepare import distinct_pairs, join_sides, latest_ratin
 from tastemesh.operators.similarity.copies import both_ways
 from tastemesh.operators.similarity.exact import exact_pairs
 from tastemesh.operators.similarity.family import SetFamily, sketch_sets
-from tastemesh.operators.skew import tiled_join
+from tastemesh.operators.skew import lookup, suffixed, tiled_join
 from tastemesh.sources.workspace import materialize
 
 # Users overlap far less than near-copies do, so their bands are few and hold one value each.
 USER_BANDS = 4
-# Each user also holds a token of their own, which weighs as much as a business with so many raters.
-_OWN_TOKEN_RATERS = 1_000
 
 
 def predict_from_similar_items(
@@ -71,41 +73,103 @@ def predict_from_similar_items(
 
 
 def user_buckets(matrix: RatingMatrix, bands: int = USER_BANDS) -> DataFrame:
-    """``user_id, buckets`` by weighted MinHash, in which a business weighs one over its raters.
+    """``user_id, buckets, hub_buckets`` by weighted MinHash; a business weighs one over its raters.
 
-    In each band the business with the earliest exponential draw names the user's bucket, unless the
-    user's own token is earlier still. A business that everyone rated says little about taste and
-    seldom wins, so on average no bucket exceeds ``_OWN_TOKEN_RATERS`` users.
+    Every user has a bucket in each band, named by their business with the earliest exponential
+    draw. A business that everyone rated says little about taste and seldom wins against another.
+    ``hub_buckets`` are those of the ``buckets`` that a hub names.
     """
 
-    def draw(band: int, id_hash: str) -> str:
-        return f"-ln((pmod(xxhash64({id_hash}, {band}), {2**52}) + 0.5) / {2**52}D)"
+    def draw(band: int) -> str:
+        uniform = f"(pmod(xxhash64(business_hash, {band}), {2**52}) + 0.5) / {2**52}D"
+        return f"-ln({uniform}) * business_degree"
 
     # Codes change from run to run, so the draws hash the ids.
-    hashes = matrix.ids.selectExpr("code", "xxhash64(side, id) as hash", "side")
-    users, businesses = (
-        hashes.where(F.col("side") == side).drop("side").toDF(f"{side}_id", f"{side}_hash")
-        for side in SIDES
+    businesses = matrix.ids.where("side = 'business'").selectExpr(
+        "code as business_id", "xxhash64(side, id) as business_hash"
+    )
+    crowd = matrix.crowds["business"]
+    rated = crowd.hot.join(matrix.cells, businesses, "business_id")
+    drawn = rated.groupBy("user_id").agg(
+        *(F.expr(f"xxhash64({n}, min({draw(n)})) as bucket_{n}") for n in range(bands)),
+        *(F.expr(f"min_by(business_degree, {draw(n)}) as degree_{n}") for n in range(bands)),
     )
-    rated = matrix.crowds["business"].hot.join(matrix.cells, businesses, "business_id")
-    earliest = (f"min({draw(n, 'business_hash')} * business_degree) at_{n}" for n in range(bands))
-    won = (
-        f"if(at_{n} < {draw(n, 'user_hash')} * {_OWN_TOKEN_RATERS}, xxhash64({n}, at_{n}), null)"
-        for n in range(bands)
+    buckets = [F.col(f"bucket_{n}") for n in range(bands)]
+    of_hubs = [F.when(Hubs.of(crowd).contain(f"degree_{n}"), buckets[n]) for n in range(bands)]
+    return drawn.select(
+        "user_id",
+        F.array(buckets).alias("buckets"),
+        F.array_compact(F.array(of_hubs)).alias("hub_buckets"),
     )
-    drawn = rated.groupBy("user_id").agg(*map(F.expr, earliest)).join(users, "user_id")
-    return drawn.selectExpr("user_id", f"array_compact(array({', '.join(won)})) as buckets")
 
 
 def answer_from_hashed_users(
     requests: Requests, bands: int = USER_BANDS, default: float = DEFAULT_STARS
 ) -> DataFrame:
-    """User-based predictions that weigh only raters in one of the user's :func:`user_buckets`."""
-    met = materialize(_bucket_mates(requests, materialize(user_buckets(requests.matrix, bands))))
+    """User-based predictions that weigh all raters in one of the user's :func:`user_buckets`.
+
+    A user's mates have rated both the target and the business that names their bucket. They are a
+    crowd if both are hubs, and are otherwise weighed one by one.
+    """
+    buckets = materialize(user_buckets(requests.matrix, bands))
+    hubs = Hubs.of(requests.matrix.crowds["business"])
+    if len(hubs) < 2:
+        votes = _votes_one_by_one(requests, buckets)
+    else:
+        rows = requests.hot.join(requests.rows.where(UNRATED), buckets.drop("buckets"), "user_id")
+        in_crowd = hubs.contain("business_degree") & (F.size("hub_buckets") > 0)
+        marked = replace(requests, rows=materialize(rows))
+        votes = _votes_one_by_one(marked.where(~in_crowd), buckets)
+        votes = votes.unionByName(_votes_of_crowds(marked.where(in_crowd), buckets, hubs))
+    return predict_from_votes(requests, votes, default)
+
+
+def _votes_one_by_one(requests: Requests, buckets: DataFrame) -> DataFrame:
+    met = materialize(_bucket_mates(requests, buckets.drop("hub_buckets")))
     users = ["user_id", "neighbour_id"]
     shared = _shared_ratings(requests, met.select(*users, "user_degree", "degree").distinct())
     weights = user_pearson(shared.groupBy(*users).agg(*moment_sums("own_stars", "other_stars")))
-    return predict_from_votes(requests, weighted_deviation(met.join(weights, users)), default)
+    return weighted_deviation(met.join(weights, users))
+
+
+def _votes_of_crowds(requests: Requests, buckets: DataFrame, hubs: Hubs) -> DataFrame:
+    """Votes on hubs, for users in a hub's bucket.
+
+    The raters in such a bucket vote by profile, as if they shared only hubs with the user. The few
+    mates who share another business are added with all that they share, in place of that vote.
+    """
+    cells = requests.matrix.cells
+    profiles = hubs.profiles(cells, "user_id", "business_id", "business_degree")
+    signed = materialize(profiles.join(buckets, "user_id"))
+    users = suffixed(signed, "_1", "user_id")
+    raters = suffixed(signed, "_2", "user_id").withColumnRenamed("user_id", "neighbour_id")
+    same_crowd = F.arrays_overlap("hub_buckets_1", "hub_buckets_2")
+
+    kind = ["business_id", "profile_1", "hub_buckets_1"]
+    asking = materialize(requests.hot.join(requests.rows.select(*PAIR), users, "user_id"))
+    rated = cells.where(hubs.contain("business_degree")).selectExpr(
+        "user_id as neighbour_id", "business_id", "stars as neighbour_stars"
+    )
+    voters = materialize(
+        rated.join(raters.where("size(hub_buckets_2) > 0"), "neighbour_id")
+        .groupBy("business_id", "neighbour_stars", "profile_2", "hub_buckets_2")
+        .count()
+    )
+    met = tiled_join(asking.select(*kind).distinct(), voters, "business_id").where(same_crowd)
+    by_kind = weighted_deviation(user_pearson(with_hub_moments(met)), kind, F.col("count"))
+
+    stats = user_corating_stats(requests, counted=~hubs.contain("other_degree"))
+    stats = requests.hot.join(requests.hot.join(stats, users, "user_id"), raters, "neighbour_id")
+    mates = stats.where(F.arrays_overlap("buckets_1", "buckets_2"))
+    corrections = (
+        with_hub_moments(mates.withColumnsRenamed({m: f"other_{m}" for m in MOMENTS}))
+        .withColumn("times", F.explode(F.when(same_crowd, F.lit([1, -1])).otherwise(F.lit([1]))))
+        .withColumns({m: F.expr(f"{m} + if(times > 0, other_{m}, 0)") for m in MOMENTS})
+    )
+    votes = weighted_deviation(user_pearson(corrections), times=F.col("times"))
+    votes = votes.union(lookup(asking, materialize(by_kind), kind).select(*votes.columns))
+    totals = (F.sum(name).alias(name) for name in votes.columns if name not in PAIR)
+    return votes.groupBy(*PAIR).agg(*totals)
 
 
 def _bucket_mates(requests: Requests, buckets: DataFrame) -> DataFrame:
@@ -128,7 +192,8 @@ def _bucket_mates(requests: Requests, buckets: DataFrame) -> DataFrame:
         "stars as neighbour_stars",
         "user_degree as degree",
     )
-    return asking.join(raters, ["bucket", "business_id"]).drop("bucket").distinct()
+    met = tiled_join(asking, materialize(raters), ["bucket", "business_id"])
+    return met.drop("bucket").distinct()
 
 
 def _shared_ratings(requests: Requests, pairs: DataFrame) -> DataFrame:

@@ -14,9 +14,11 @@ from tastemesh import (
 from tastemesh.operators.completion import clip_predictions, fill_cold_start, keep_known_ratings
 from tastemesh.operators.evaluation import error_quantiles
 from tastemesh.operators.hubs import Hubs
+from tastemesh.operators.neighbourhood import by_similarity
 from tastemesh.operators.neighbourhood.by_similarity import answer_from_hashed_users, user_buckets
 from tastemesh.operators.neighbourhood.prolific import split_off_prolific
 from tastemesh.operators.neighbourhood.requests import Requests
+from tastemesh.operators.skew import tiled_join
 from tastemesh.plans import accuracy
 from tests import brute_force, samples
 from tests.support import frame, ratings, tuples
@@ -181,15 +183,55 @@ def test_hashed_neighbours_are_the_raters_who_share_a_bucket(strained):
     assert predictions_of(found) == pytest.approx({p: expected(*p) for p in asked_pairs(asked)})
 
 
-def test_hashed_work_does_not_grow_with_the_square_of_two_hot_businesses(spark):
-    def neighbours_weighed(users):
+def test_users_who_rated_only_a_hot_business_share_a_bucket_in_every_band(spark):
+    rows = spark.range(20_000).selectExpr("string(id) user_id", "'x' business_id", "3D stars")
+    signatures = user_buckets(RatingMatrix.of(rows)).groupBy("buckets").count()
+    assert tuples(signatures.selectExpr("size(buckets)", "count")) == [(4, 20_000)]
+
+
+def test_every_mate_in_a_crowded_bucket_votes_once(strained):
+    chance = random.Random(4)
+    hot, local = ["x", "y", "z"], [f"b{n}" for n in range(14)]
+    train = [
+        (f"u{user}", business, float(chance.randint(1, 5)))
+        for user in range(240)
+        for business in chance.sample(hot, user % 4) + chance.sample(local, user % 3)
+    ]
+    asked = [(f"u{user}", business, None) for user in range(240) for business in [*hot, "b0"]]
+    matrix, truth = RatingMatrix.of(ratings(strained, train)), brute_force.Ratings(train)
+    assert len(Hubs.of(matrix.crowds["business"])) >= 3
+    signed = matrix.decode(user_buckets(matrix), user_id="user").collect()
+    buckets = {row.user_id: set(row.buckets) for row in signed}
+    assert {len(own) for own in buckets.values()} == {4}
+
+    found = answer_from_hashed_users(Requests.of(matrix, ratings(strained, asked))).collect()
+    assert len(found) == len(asked)
+    for row in found:
+        user, raters = row.user_id, truth.of_business[row.business_id]
+        mates = {rater for rater in raters if buckets[rater] & buckets.get(user, set())}
+        assert row.neighbour_count == (0 if user in raters else len(mates))
+        assert row.prediction == pytest.approx(truth.user_based(*row[:2], mates.__contains__))
+
+
+@pytest.mark.parametrize("bands", [4, 16])
+def test_hashed_work_does_not_grow_with_the_square_of_two_hot_businesses(spark, monkeypatch, bands):
+    def rows_paired(users):
+        joins = []
+
+        def recording(*arguments):
+            joins.append(tiled_join(*arguments))
+            return joins[-1]
+
+        monkeypatch.setattr(by_similarity, "tiled_join", recording)
         both = spark.range(users).selectExpr("*", "explode(array('x', 'y')) as business_id")
         rows = both.selectExpr("string(id) as user_id", "business_id", "id % 5 + 1D as stars")
         is_asked = "business_id = 'y' and user_id % 50 = 0"
         requests = Requests.of(rows.where(f"not ({is_asked})"), rows.where(is_asked))
-        return answer_from_hashed_users(requests, 16).groupBy().sum("neighbour_count").first()[0]
+        counts = answer_from_hashed_users(requests, bands).groupBy("neighbour_count").count()
+        assert tuples(counts) == [(users - users // 50, users // 50)]
+        return sum(join.count() for join in joins)
 
-    few, many = neighbours_weighed(20_000), neighbours_weighed(80_000)
+    few, many = rows_paired(20_000), rows_paired(80_000)
     assert 0 < many <= 4 * few
 
 
