@@ -1,8 +1,8 @@
 """Packing documents into training sequences of bounded length, with little padding.
 
 Pieces are dealt into groups of bounded size, and each group is packed by best fit. Nearly full
-bins are final. The others travel up a tree of groups as single items and are packed again at every
-level. Only lengths move while the layout is decided, never tokens.
+bins are final. All others are dealt into new groups as single items and packed again, until no two
+of them fit together. Only lengths move while the layout is decided, never tokens.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from tastemesh.llm.batches import cut_bytes, slices, whole_text
 from tastemesh.llm.bpe import SLICE_BYTES, ByteBpe
 from tastemesh.sources.workspace import materialize
 
-_FAN_IN = 8
 _ID_BYTES = 4
 
 
@@ -94,22 +93,26 @@ def pack_pieces(
 
 def _place(items: DataFrame, capacity: int, nearly_full: float, group_items: int) -> DataFrame:
     """``item, bin, offset``. A bin goes by the number of its first item."""
-    handed_up = max(group_items // _FAN_IN, 1)
 
     def pack_group(group: pa.Table) -> pa.Table:
-        return _pack_group(group, capacity, nearly_full * capacity, handed_up)
+        return _pack_group(group, capacity, nearly_full * capacity)
 
     def pack_level(level: DataFrame) -> DataFrame:
-        columns = "item long, bin long, offset long, load long, group long, open boolean"
+        columns = "item long, bin long, offset long, load long, open boolean"
         return materialize(level.groupBy("group").applyInArrow(pack_group, columns))
 
     groups = max(math.ceil(items.count() / group_items), 1)
     levels = [pack_level(items.withColumn("group", F.pmod(F.xxhash64("item"), F.lit(groups))))]
+    # Bins can only merge in a group of two or more.
+    group_bins = max(group_items, 2)
     while groups > 1:
-        groups = math.ceil(groups / _FAN_IN)
-        parent = f"group % {groups} as group"
-        underfull = levels[-1].where("open").selectExpr("bin as item", "load as size", parent)
-        levels.append(pack_level(underfull))
+        underfull = levels[-1].where("open").selectExpr("bin as item", "load as size")
+        counts = dict(sorted(underfull.groupBy("size").count().collect()))
+        emptiest = [size for size, count in counts.items() for _ in range(min(count, 2))][:2]
+        if len(emptiest) < 2 or sum(emptiest) > capacity:
+            break
+        groups = math.ceil(sum(counts.values()) / group_bins)
+        levels.append(pack_level(_deal_by_size(underfull, counts, group_bins, len(levels))))
     places = levels.pop()
     for level in reversed(levels):
         above = places.selectExpr("item as bin", "bin as merged", "offset as base")
@@ -119,25 +122,32 @@ def _place(items: DataFrame, capacity: int, nearly_full: float, group_items: int
     return places
 
 
-def _pack_group(group: pa.Table, capacity: int, enough: float, handed_up: int) -> pa.Table:
-    """Pack one group, and mark the first item of each bin that stays ``open`` for the next level.
+def _deal_by_size(bins: DataFrame, counts: dict[int, int], group_bins: int, seed: int) -> DataFrame:
+    """Add a ``group`` of about ``group_bins``, given the bins' ``counts`` by ascending ``size``.
 
-    Best fit leaves at most one bin half empty, so few bins can still find a partner. Only the
-    emptiest stay open, which keeps the groups of every level equally small; the rest are final.
+    The emptiest bins are likeliest to fit together, so they share a group. Those of one size are
+    spread by hash over the places that they take in that order.
     """
+    ties = np.array(list(counts.values()))
+    spans = pa.table({"size": list(counts), "first": np.cumsum(ties) - ties, "ties": ties})
+    place = f"first + pmod(xxhash64(item, {seed}), ties)"
+    ranked = bins.join(F.broadcast(bins.sparkSession.createDataFrame(spans)), "size")
+    return ranked.selectExpr("item", "size", f"({place}) div {group_bins} as group")
+
+
+def _pack_group(group: pa.Table, capacity: int, enough: float) -> pa.Table:
+    """Pack one group, and mark the first item of each underfull bin as ``open``."""
     group = group.sort_by([("size", "descending"), ("item", "ascending")])
     bins, offsets, loads = best_fit(group["size"].to_pylist(), capacity)
     firsts = np.unique(bins, return_index=True)[1]
-    emptiest = np.argsort(loads, kind="stable")[:handed_up]
     still_open = np.zeros(len(group), bool)
-    still_open[firsts[emptiest]] = loads[emptiest] < enough
+    still_open[firsts] = loads < enough
     return pa.table(
         {
             "item": group["item"],
             "bin": group["item"].take(firsts[bins]),
             "offset": offsets,
             "load": loads[bins],
-            "group": group["group"],
             "open": still_open,
         }
     )

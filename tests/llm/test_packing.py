@@ -58,6 +58,16 @@ def test_bins_that_cannot_merge_are_all_kept(strained):
     assert sequence_count(rows, 100) == 500
 
 
+def test_every_underfull_bin_of_a_group_can_find_a_partner(strained):
+    # One group holds all pieces of 60. The other three have a piece of 40 each, among ones of 70.
+    dealt = strained.range(32, numPartitions=1).selectExpr("id", "pmod(xxhash64(id), 4) as group")
+    groups = [row.group for row in dealt.collect()]
+    sizes = [60 if not g else 40 if groups.index(g) == n else 70 for n, g in enumerate(groups)]
+    rows = pack_pieces(lengths(strained, sizes).coalesce(1), 100, group_items=8).collect()
+    assert sorted((row.item, row.length) for row in rows) == list(enumerate(sizes))
+    assert sequence_count(rows, 100) == 29
+
+
 def test_lengths_that_fit_nowhere_get_no_place(spark):
     rows = [(length, "old", "old", 1) for length in (None, -1, 11, 10, 0)]
     pieces = frame(spark, rows, "length long, offset string, sequence_id string, bin int")
