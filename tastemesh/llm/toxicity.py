@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tastemesh.llm.batches import per_row, whole_text
 from tastemesh.llm.parity_sketch import Resemblance, split_words
+from tastemesh.operators.skew import lookup
 from tastemesh.sources.workspace import materialize
 
 # Kana and Han characters are written without blanks, and each counts as a word.
@@ -36,6 +37,8 @@ _MIN_LOG_ODDS = 3.0
 # Every word costs this much, so that a passage ends where its evidence does.
 _GAP_COST = 0.02
 _FOLDS = 4
+# Each pass of the search for near copies groups texts by so many times more of their shingles.
+_SKETCH_GROWTH = 8
 
 
 class Segment(NamedTuple):
@@ -173,11 +176,12 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts whose ``doc_id`` has a label ``toxic`` of 0 or 1.
 
-    Of more than ``max_labels`` labels, that many are drawn by hash, and near copies count as one
-    example. The lexicon holds at most ``max_terms`` words and as many stems. Each has a Dirichlet
-    prior of ``prior`` imagined occurrences, which for a word are split as its stem's are. Labels
-    with a null are ignored, and an id labelled both ways is toxic. Without words of both classes
-    nothing is learned, and every text scores one half.
+    Of more than ``max_labels`` labels, that many are drawn by hash. Near copies are looked for by
+    MinHash, which can miss some, and count as one example only if :class:`Resemblance` links them.
+    The lexicon holds at most ``max_terms`` words and as many stems. Each has a Dirichlet prior of
+    ``prior`` imagined occurrences, which for a word are split as its stem's are. Labels with a null
+    are ignored, and an id labelled both ways is toxic. Without words of both classes nothing is
+    learned, and every text scores one half.
     """
     examples = materialize(_labelled_texts(docs, labels, max_labels))
     *without_fold, lexicon = _fit_lexicons(examples, prior, max_terms)
@@ -205,15 +209,44 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, max_labels: int) -> Data
         .limit(max_labels)
     )
 
-    def least_shingle(text: bytes) -> int:
-        return int(Resemblance().addresses(split_words(text) or [b""])[0] >> 1)
-
     labelled = docs.select("doc_id", whole_text("text").alias("text"))
     labelled = labelled.join(F.broadcast(drawn), "doc_id")
-    min_hash = per_row(least_shingle, "long")(F.col("text").cast("binary"))
-    signed = labelled.withColumn("min_hash", min_hash)
-    distinct = signed.groupBy("min_hash", "toxic").agg(F.min("text").alias("text"))
-    return distinct.selectExpr("text", "toxic", f"min_hash % {_FOLDS} as fold")
+    signed = materialize(labelled.select(_least_shingles(1).alias("min_hash"), "toxic", "text"))
+    return _without_near_copies(signed).selectExpr("text", "toxic", f"min_hash % {_FOLDS} as fold")
+
+
+def _least_shingles(count: int) -> Column:
+    """The ``count`` smallest shingle hashes of ``text`` as one number."""
+
+    def combined(text: bytes) -> int:
+        least = Resemblance().addresses(split_words(text) or [b""])[:count]
+        return int(np.bitwise_xor.reduce(least) >> 1)
+
+    return per_row(combined, "long")(F.col("text").cast("binary"))
+
+
+def _without_near_copies(signed: DataFrame) -> DataFrame:
+    """``min_hash, toxic, text``, less texts proven to be near copies of a kept one of their class.
+
+    Each text is compared with the first of those with its ``min_hash``. That may stem from a mere
+    common passage, so those that differ are regrouped by ever more shingles, until none is left.
+    """
+
+    def differs(text: bytes, first: bytes) -> bool:
+        return split_words(text) != split_words(first) and not Resemblance().links(text, first)
+
+    group, key = ["min_hash", "toxic"], ["min_hash", "toxic", "sketch"]
+    is_other = per_row(differs, "boolean")(F.expr("binary(text)"), F.expr("binary(first)"))
+    shared = materialize(signed.groupBy(*group).count().where("count > 1"))
+    kept = lookup(signed, shared, group, "left_anti")
+    pending, shingles = lookup(signed, shared, group, "left_semi"), 1
+    while not pending.isEmpty():
+        keyed = materialize(pending.withColumn("sketch", _least_shingles(shingles)))
+        firsts = materialize(keyed.groupBy(*key).agg(F.min("text").alias("first")))
+        kept = kept.unionByName(firsts.selectExpr(*group, "first as text"))
+        pending = materialize(lookup(keyed, firsts, key).where(is_other).select(*signed.columns))
+        shingles *= _SKETCH_GROWTH
+    return kept
 
 
 @dataclass(frozen=True)

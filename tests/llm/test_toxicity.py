@@ -9,7 +9,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tastemesh.llm import queries
-from tastemesh.llm.toxicity import drop_toxic, fit_toxicity, maximal_segments, score_toxicity
+from tastemesh.llm.toxicity import (
+    _labelled_texts,
+    drop_toxic,
+    fit_toxicity,
+    maximal_segments,
+    score_toxicity,
+)
 from tests.llm.corpus import DOCS, by_id, documents, prose, table_rows, words
 from tests.support import frame, tuples
 
@@ -72,6 +78,17 @@ def test_without_both_classes_every_text_scores_one_half(spark, labels):
     assert tuples(scored.select("toxicity.score")) == [(0.5,), (0.5,)]
 
 
+def test_only_near_copies_count_as_one_example(strained):
+    # The footer, the texts and their copies are made up for the test.
+    footer = " ".join(f"footer{n}" for n in range(60))
+    unrelated = [" ".join([*(f"w{k}x{n}" for n in range(40)), footer]) for k in range(60)]
+    near_copies = [" ".join([*(f"c{n}" for n in range(2_000)), f"end{k}"]) for k in range(20)]
+    texts = [*unrelated, *unrelated, *map(str.upper, unrelated), *near_copies]
+    labels = frame(strained, [(n, 1) for n in range(len(texts))], LABELS)
+    examples = _labelled_texts(documents(strained, texts), labels, max_labels=1_000).collect()
+    assert sorted(row.text.lower() for row in examples) == sorted([*unrelated, near_copies[0]])
+
+
 def test_held_out_documents_are_judged_well_and_their_labels_unread(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.1")
     flipped = F.when(queries.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
