@@ -69,3 +69,9 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Undo :func:`flat_bytes`, without copying the bytes."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def one_row(**columns: pa.Array | np.ndarray) -> pa.RecordBatch:
+    """A single row that holds each array as a list."""
+    lists = {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in columns.items()}
+    return pa.record_batch(lists)

@@ -177,6 +177,10 @@ class Codec:
         counts = pc.list_value_length(ids).fill_null(0).to_numpy()
         return cut_bytes(data, bounds[np.cumsum(np.append(0, counts))])
 
+    def sizes(self, ids: np.ndarray) -> np.ndarray:
+        """The number of bytes of each token."""
+        return self._sizes[ids]
+
 
 def _is_cut(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Whether each place holds a blank or line feed that ends a run of white space.

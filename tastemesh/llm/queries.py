@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 
 from tastemesh.llm.batches import use_small_batches
 from tastemesh.llm.bpe import ByteBpe, encode_text, tokenizer_file
+from tastemesh.llm.collocations import frequent_phrases, top_collocations
+from tastemesh.llm.decontamination import find_contamination
 from tastemesh.llm.exact_dedup import exact_duplicates
 from tastemesh.llm.jaccard_join import near_duplicates
 from tastemesh.llm.license_scan import scan_licenses
 from tastemesh.llm.packing import cut_pieces, pack_pieces
 from tastemesh.llm.parity_sketch import Resemblance
+from tastemesh.llm.pieces import PieceModel
 from tastemesh.llm.pii import replace_personal_data
+from tastemesh.llm.positional_index import build_positional_index
 from tastemesh.llm.secret_scan import SHAPES, scan_secrets
+from tastemesh.llm.token_alignment import align_corpus, group_digests
 from tastemesh.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tastemesh.llm.vector_search import build_vector_index, nearest_vectors
 from tastemesh.llm.warc import read_archives, resolve_revisits, write_warc
@@ -148,3 +153,43 @@ def sequence_layout(docs: DataFrame) -> DataFrame:
     vocabulary = ByteBpe.from_json(tokenizer_file("byte_bpe_50k.json"))
     pieces = cut_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level BPE tokens line up with its SentencePiece tokens."""
+    a = ByteBpe.from_json(tokenizer_file("byte_bpe_50k.json"))
+    b = PieceModel.from_file(tokenizer_file("piece_bpe_32k.model"))
+    aligned = align_corpus(corpus_table(spark, data_dir), a, b, summary=group_digests)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats ten consecutive words of a benchmark item, and of which."""
+    index = build_positional_index(corpus_table(spark, data_dir))
+    found = find_contamination(index, corpus_table(spark, data_dir, "benchmark"), width=10)
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    spans = F.transform("spans", lambda span: F.concat_ws(":", span["start"], span["end"]))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.array_join(spans, ",").alias("word_spans"),
+    )
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases among those that occur 100 times."""
+    phrases = frequent_phrases(corpus_table(spark, data_dir), min_count=100, max_words=5)
+    return top_collocations(phrases, k=2_000).selectExpr(
+        "lang",
+        "bigint(rank) as rank",
+        "phrase",
+        "count as a",
+        "left_count as l",
+        "right_count as r",
+        "word_count as n",
+        "score",
+    )

@@ -26,6 +26,13 @@ def documents(spark, texts):
     return frame(spark, list(enumerate(texts)), DOCS)
 
 
+def write_tables(spark, folder, **tables):
+    """A data folder with the tables, each given as its rows and schema."""
+    for name, (rows, schema) in tables.items():
+        frame(spark, rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def table_rows(folder, name, *columns):
     table = pq.read_table(f"{folder}/{name}.parquet", columns=list(columns))
     return list(zip(*(table[column].to_pylist() for column in columns)))
@@ -33,7 +40,8 @@ def table_rows(folder, name, *columns):
 
 def sql_rows(folder, statement):
     database = duckdb.connect()
-    database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+    for name in ("documents", "benchmark"):
+        database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
     return database.execute(statement).fetchall()
 
 
