@@ -8,7 +8,7 @@ size instead of an estimate.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -93,3 +93,10 @@ def scratch_scope() -> Iterator[None]:
         _scoped_tables.reset(token)
         for table in tables:
             table.delete()
+
+
+def distil(compute: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` a result, and free the scratch tables that computing it took."""
+    result = LoopTable()
+    with scratch_scope():
+        return result.replace(compute())
