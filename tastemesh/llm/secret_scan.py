@@ -85,9 +85,33 @@ def scan_secrets(
     Positions count code points, and the end is exclusive. Matches of a shape are always reported,
     with a null entropy. A random-looking run is reported unless a pattern of the ``allow_list``
     occurs in it or the span before it already covers it. A null or empty text has no secrets.
-    Rows are scanned one by one and whole, repeated ones too; an input column of the same name is
-    replaced.
+    Rows are scanned one by one and whole, repeated ones too, so an empty table stays empty; an
+    input column of the same name is replaced.
     """
+    return rows.withColumn("secrets", find_secrets(F.col(text), shapes, classes, allow_list))
+
+
+def without_secrets(text: Column, mark: str = "[secret]") -> Column:
+    """The text with one ``mark`` for each stretch that :func:`scan_secrets` reports."""
+
+    def redacted(spans: Column) -> Column:
+        # With starts and ends sorted apart, text lies open only between an end and the next start.
+        ends = F.array_prepend(F.sort_array(spans["end"]), F.lit(0).cast("long"))
+        starts = F.array_append(spans["start"], F.length(text).cast("long"))
+        gaps = F.zip_with(ends, starts, lambda end, start: F.substr(text, end + 1, start - end))
+        kept = F.filter(gaps, lambda gap, at: (gap != "") | (at == 0) | (at == F.size(spans)))
+        return F.when(F.size(spans) > 0, F.array_join(kept, mark)).otherwise(text)
+
+    return bind(find_secrets(text), redacted)
+
+
+def find_secrets(
+    text: Column,
+    shapes: Sequence[Shape] = SHAPES,
+    classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
+    allow_list: Sequence[str] = ALLOW_LIST,
+) -> Column:
+    """The column that :func:`scan_secrets` adds."""
     content = F.coalesce(text, F.lit(""))
     found = [_shaped(content, shape, rank) for rank, shape in enumerate(shapes)]
     for rank, members in enumerate(classes, len(shapes)):
@@ -102,9 +126,7 @@ def scan_secrets(
 
     spans = bind(F.sort_array(F.concat(*found)), without_repeats)
     fields = ("kind", "start", "end", "entropy")
-    return rows.withColumn(
-        "secrets", F.transform(spans, lambda span: F.struct(*(span[f].alias(f) for f in fields)))
-    )
+    return F.transform(spans, lambda span: F.struct(*(span[f].alias(f) for f in fields)))
 
 
 def _span(match: Column, rank: int, kind: str, entropy: Column) -> Column:
@@ -157,7 +179,8 @@ def peak_entropy(run: Column, members: CharacterClass) -> Column:
         def slide(before: Column, at: Column) -> Column:
             entering, leaving = symbols[at], F.get(symbols, at - window)
             gained = rise[before["counts"][entering]]
-            lost = F.zeroifnull(rise[before["counts"][leaving] - 1])
+            # Nothing leaves while the first window fills, and only ``get`` may return that null.
+            lost = F.zeroifnull(F.get(rise, F.get(before["counts"], leaving) - 1))
             total = before["total"] + F.when(entering == leaving, 0).otherwise(gained - lost)
             counts = F.transform(
                 before["counts"],

@@ -5,6 +5,7 @@ import random
 import duckdb
 import pyarrow.parquet as pq
 
+from tastemesh.sources.workspace import materialize
 from tests.support import frame
 
 DOCS = "doc_id long, text string"
@@ -26,6 +27,11 @@ def documents(spark, texts):
     return frame(spark, list(enumerate(texts)), DOCS)
 
 
+def stored_documents(spark, texts):
+    """:func:`documents` read from Parquet. Over rows in memory, Spark skips some optimisations."""
+    return materialize(documents(spark, texts))
+
+
 def write_tables(spark, folder, **tables):
     """A data folder with the tables, each given as its rows and schema."""
     for name, (rows, schema) in tables.items():

@@ -10,8 +10,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemesh.llm import queries
-from tastemesh.llm.secret_scan import CHARACTER_CLASSES, peak_entropy, scan_secrets
-from tests.llm.corpus import by_id, documents, physical_plan, prose, table_rows
+from tastemesh.llm.secret_scan import (
+    ALLOW_LIST,
+    CHARACTER_CLASSES,
+    peak_entropy,
+    scan_secrets,
+    without_secrets,
+)
+from tests.llm.corpus import (
+    DOCS,
+    by_id,
+    documents,
+    physical_plan,
+    prose,
+    stored_documents,
+    table_rows,
+    write_tables,
+)
 from tests.support import frame, tuples
 
 # Every credential in this file is made up for the test.
@@ -30,8 +45,38 @@ def known_shapes(text):
     return sorted(spans, key=lambda span: span[1])
 
 
+def best_entropy(run, width):
+    windows = (Counter(run[start : start + width]) for start in range(len(run) - width + 1))
+    return max(-sum(c / width * math.log2(c / width) for c in own.values()) for own in windows)
+
+
+def all_spans(text):
+    spans = known_shapes(text)
+    for members in CHARACTER_CLASSES:
+        for run in re.finditer(f"[{re.escape(members.alphabet)}]{{{members.window},}}", text or ""):
+            allowed = (pattern.replace(r"\p{XDigit}", "[0-9A-Fa-f]") for pattern in ALLOW_LIST)
+            is_random = best_entropy(run[0], members.window) >= members.min_bits
+            if is_random and not any(re.search(pattern, run[0]) for pattern in allowed):
+                spans.append((members.kind, *run.span()))
+    spans.sort(key=lambda span: span[1])
+    ends_before = [0, *(end for _, _, end in spans)]
+    return [span for span, end in zip(spans, ends_before) if span[0] in KINDS or span[2] > end]
+
+
+def planted_texts():
+    draw = random.Random(3)
+
+    def key():
+        alphabet = draw.choice(CHARACTER_CLASSES).alphabet[: draw.choice([6, 16, 66])]
+        lead = draw.choice(["", "", "", "token=", "AKIA", "😀"])
+        return lead + "".join(draw.choices(alphabet, k=draw.randint(15, 60)))
+
+    texts = [f"{key()}{draw.choice(' .x')}{key()} {prose(n, 20)} {key()}" for n in range(200)]
+    return [None, "", "clean", *texts, " ".join(texts)]
+
+
 def spans_of(spark, texts):
-    found = by_id(scan_secrets(documents(spark, texts)))
+    found = by_id(scan_secrets(stored_documents(spark, texts)))
     return [[span[:3] for span in found[doc_id].secrets] for doc_id in range(len(texts))]
 
 
@@ -47,18 +92,14 @@ def test_known_shapes_are_found_at_their_code_points(spark):
 
 @pytest.mark.parametrize("members", CHARACTER_CLASSES)
 def test_sliding_counts_give_the_entropy_of_the_best_window(spark, members):
-    def entropy(window):
-        return -sum(c / len(window) * math.log2(c / len(window)) for c in Counter(window).values())
-
     draw, width = random.Random(2), members.window
     runs = [
         "".join(draw.choices(members.alphabet[-draw.randint(1, 66) :], k=draw.randint(width, 90)))
         for _ in range(60)
     ]
-    peaks = documents(spark, runs).select("text", peak_entropy(F.col("text"), members))
+    peaks = stored_documents(spark, runs).select("text", peak_entropy(F.col("text"), members))
     for run, peak in tuples(peaks):
-        windows = (run[start : start + width] for start in range(len(run) - width + 1))
-        assert peak == pytest.approx(max(map(entropy, windows)), abs=1e-7)
+        assert peak == pytest.approx(best_entropy(run, width), abs=1e-7)
 
 
 def test_random_runs_are_added_unless_allowed_or_covered(spark):
@@ -96,4 +137,21 @@ def test_the_query_counts_and_digests_the_known_shapes(spark, corpus_dir):
         labels = [":".join(map(str, span)) for span in spans]
         counts = [sum(span[0] == kind for span in spans) for kind in KINDS]
         assert row[1:5] == (*counts, hashlib.sha256(",".join(labels).encode()).hexdigest())
-        assert set(labels) <= set(row.spans.split(","))
+        assert row.spans == ",".join(":".join(map(str, span)) for span in all_spans(text))
+
+
+def test_the_query_reports_planted_random_keys_from_parquet(spark, tmp_path):
+    rows = list(enumerate(planted_texts()))
+    folder = write_tables(spark, tmp_path, documents=(rows, DOCS))
+    found = by_id(queries.secret_findings(spark, folder))
+    assert sum("entropy" in row.spans for row in found.values()) > 100
+    for doc_id, text in rows:
+        assert found[doc_id].spans == ",".join(":".join(map(str, span)) for span in all_spans(text))
+
+
+def test_redaction_blanks_out_exactly_the_reported_spans(spark):
+    rows = stored_documents(spark, planted_texts()).select("text", without_secrets(F.col("text")))
+    for text, redacted in tuples(rows):
+        hidden = {at for _, start, end in all_spans(text) for at in range(start, end)}
+        marked = text and "".join("\0" if at in hidden else own for at, own in enumerate(text))
+        assert redacted == (marked and re.sub("\0+", "[secret]", marked))
