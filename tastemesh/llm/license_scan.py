@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -48,9 +48,13 @@ def scan_licenses(
     """Add ``licenses``, an array of ``license, coverage, start, end`` in the order of the text.
 
     Case, punctuation and layout are ignored. Coverage is the share of the template's words that
-    were aligned; positions count code points, and the end is exclusive. Of overlapping matches the
-    best aligned stays. A null or empty text has none. Rows are scanned one by one and whole,
-    repeated ones too; an input column of the same name is replaced.
+    were aligned; positions count code points, and the end is exclusive. An alignment counts only if
+    it has the template's telling words and skips none of the text's that would change the terms, so
+    an unknown variant gets no name instead of a more permissive one.
+
+    Of overlapping matches the best aligned stays, then the best covered, then the first by name. A
+    null or empty text has none. Rows are scanned one by one and whole, repeated ones too, so an
+    empty table stays empty; an input column of the same name is replaced.
     """
     found = "array<struct<license: string, coverage: double, start: long, end: long>>"
     scan = per_row(TemplateIndex(templates).scan, found)
@@ -75,15 +79,11 @@ class TemplateIndex:
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         words = _words(text)
-        taken, kept = np.zeros(len(words), bool), []
-        for match in sorted(self._matches(words), reverse=True):
-            if not taken[match.first : match.last + 1].any():
-                taken[match.first : match.last + 1] = True
-                kept.append(match)
+        kept = best_matches(self._matches(words))
         spans = [word.span() for word in _WORD.finditer(text)] if kept else []
         return [
             (match.license, match.coverage, spans[match.first][0], spans[match.last][1])
-            for match in sorted(kept, key=lambda match: match.first)
+            for match in kept
         ]
 
     def _votes(self, words: list[str]) -> dict[int, Counter[int]]:
@@ -102,18 +102,39 @@ class TemplateIndex:
             drift, tried = min(len(wanted) // 3, _MAX_DRIFT), set()
             for begin, _ in votes.most_common():
                 band = range(begin - drift, begin + drift + 1)
-                if begin in tried or sum(votes[at] for at in band) < self._needed(number):
+                if begin in tried or sum(votes.get(at, 0) for at in band) < self._needed(number):
                     continue
                 tried.update(band)
-                score, aligned = align(wanted, words, begin, drift)
-                coverage = len(aligned) / len(wanted)
-                if aligned and coverage >= template.min_coverage:
-                    yield Match(score, coverage, template.license, aligned[0], aligned[-1])
+                nearby = set(words[max(band.start, 0) : max(band.stop + len(wanted), 0)])
+                if sum(word in nearby for word in wanted) / len(wanted) >= template.min_coverage:
+                    if match := as_match(template, words, *align(wanted, words, begin, drift)):
+                        yield match
 
     def _needed(self, number: int) -> float:
         return _MIN_SHARED * self._sizes[number]
 
 
+def as_match(template: Template, words: list[str], score: int, aligned: list[int]) -> Match | None:
+    """The match that an alignment makes, unless it is too short or the text says something else."""
+    coverage = len(aligned) / len(_words(template.text))
+    if not aligned or coverage < template.min_coverage:
+        return None
+    skipped = {words[at] for at in {*range(aligned[0], aligned[-1])} - {*aligned}}
+    if template.tolerates(skipped) and {words[at] for at in aligned}.issuperset(template.telling):
+        return Match(score, coverage, template.license, aligned[0], aligned[-1])
+    return None
+
+
+def best_matches(matches: Iterable[Match]) -> list[Match]:
+    """The matches that no better one overlaps, in the order of the text."""
+    taken, kept = set(), []
+    for match in sorted(matches, key=lambda own: (-own.score, -own.coverage, *own[2:])):
+        if taken.isdisjoint(span := range(match.first, match.last + 1)):
+            taken.update(span)
+            kept.append(match)
+    return sorted(kept, key=lambda match: match.first)
+
+
 def winnow(letters: str) -> tuple[list[int], np.ndarray]:
     """The smallest gram hash of each window, the rightmost of equals, and where each begins."""
     codes = np.frombuffer(letters.encode("utf-32-le"), "<u4")

@@ -9,26 +9,50 @@ from itertools import product
 
 @dataclass(frozen=True)
 class Template:
-    """A text is reported under ``license`` if it has ``min_coverage`` of these words in order."""
+    """A text is reported under ``license`` if it has ``min_coverage`` of these words in order.
+
+    The ``telling`` words, which set it apart from like licenses, must be among them. A template
+    that needs all its words is a *notice*.
+    """
 
     license: str
     text: str
     min_coverage: float = 0.6
+    telling: tuple[str, ...] = ()
+
+    def tolerates(self, extra_words: set[str]) -> bool:
+        """Whether a text that has these words between the template's still means the same."""
+        is_notice = self.min_coverage == 1
+        return extra_words <= _FILLERS if is_notice else extra_words.isdisjoint(_RESTRICTIONS)
+
+
+# The only words that may interrupt a notice. Any other could be a qualifier such as "Lesser".
+_FILLERS = frozenset("a an the either license licence public version v".split())
+# Words that make another license of a grant that they are put into.
+_RESTRICTIONS = frozenset("no not non noncommercial nonprofit only solely except".split())
 
 
-_MIT = """
+_MIT_0 = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction,
 including without limitation the rights to use, copy, modify, merge, publish, distribute,
 sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
-furnished to do so, subject to the following conditions: The above copyright notice and this
-permission notice shall be included in all copies or substantial portions of the Software.
+furnished to do so
 """
 
-_ISC = """
+_MIT = f"""{_MIT_0.rstrip()}, subject to the following conditions: The above copyright notice and
+this permission notice shall be included in all copies or substantial portions of the Software.
+"""
+
+_JSON = f"{_MIT}The Software shall be used for Good, not Evil."
+
+_BSD_0 = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
-is hereby granted, provided that the above copyright notice and this permission notice appear in all
-copies.
+is hereby granted
+"""
+
+_ISC = f"""{_BSD_0.rstrip()}, provided that the above copyright notice and this permission notice
+appear in all copies.
 """
 
 _BSD_2 = """
@@ -39,11 +63,19 @@ binary form must reproduce the above copyright notice, this list of conditions a
 disclaimer in the documentation and/or other materials provided with the distribution.
 """
 
-_BSD_3 = f"""{_BSD_2}
-3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+_NO_ENDORSEMENT = """
+Neither the name of the copyright holder nor the names of its contributors may be used to endorse
 or promote products derived from this software without specific prior written permission.
 """
 
+_BSD_3 = f"{_BSD_2}3. {_NO_ENDORSEMENT}"
+
+_BSD_4 = f"""{_BSD_2}
+3. All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the copyright holder.
+4. {_NO_ENDORSEMENT}
+"""
+
 _APACHE = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
@@ -65,27 +97,38 @@ compiled binary, for any purpose, commercial or non-commercial, and by any means
 """
 
 # The granting parts. Disclaimers of warranty are left out, because many licenses share them.
-_GRANTS = {
-    "MIT": _MIT,
-    "ISC": _ISC,
-    "BSD-2-Clause": _BSD_2,
-    "BSD-3-Clause": _BSD_3,
-    "Apache-2.0": _APACHE,
-    "MPL-2.0": _MPL,
-    "Unlicense": _UNLICENSE,
-}
+_GRANTS = (
+    Template("MIT", _MIT),
+    Template("MIT-0", f"{_MIT_0} THE SOFTWARE IS PROVIDED", 0.9, telling=("provided",)),
+    Template("JSON", _JSON, telling=("evil",)),
+    Template("ISC", _ISC, telling=("notice",)),
+    Template("0BSD", f"{_BSD_0} THE SOFTWARE IS PROVIDED AS IS", 0.9, telling=("as",)),
+    Template("BSD-2-Clause", _BSD_2),
+    Template("BSD-3-Clause", _BSD_3, telling=("endorse",)),
+    Template("BSD-4-Clause", _BSD_4, telling=("advertising",)),
+    Template("Apache-2.0", _APACHE, telling=("apache", "2")),
+    Template("MPL-2.0", _MPL, telling=("mozilla", "2")),
+    Template("Unlicense", _UNLICENSE),
+)
 
+# The titles of the GNU licenses, each with its identifier and its versions.
 _GNU = {
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
-    "GFDL-1.3": ("GNU Free Documentation License", "1.3"),
+    "GNU General Public License": ("GPL", "1.0 2.0 3.0"),
+    "GNU Library General Public License": ("LGPL", "2.0"),
+    "GNU Lesser General Public License": ("LGPL", "2.1 3.0"),
+    "GNU Affero General Public License": ("AGPL", "3.0"),
+    "GNU Free Documentation License": ("GFDL", "1.1 1.2 1.3"),
 }
 
-_CC_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+# The terms of Creative Commons licenses, as the titles of the various versions spell them.
+_CC_TERMS = {
+    "BY": ("Attribution",),
+    "NC": ("NonCommercial", "Non-Commercial"),
+    "SA": ("ShareAlike", "Share Alike"),
+    "ND": ("NoDerivatives", "NoDerivs", "No Derivative Works"),
+}
 _CC_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
 
 def _notices() -> Iterator[tuple[str, str]]:
@@ -97,18 +140,21 @@ def _notices() -> Iterator[tuple[str, str]]:
     yield "MPL-2.0", "Mozilla Public License, Version 2.0"
     yield "CC0-1.0", "Creative Commons CC0 1.0"
     yield "LicenseRef-All-Rights-Reserved", "All rights reserved"
-    for name, (title, version) in _GNU.items():
-        yield name, f"{title}, version {version}"
-        yield name, f"{title} as published by the Free Software Foundation, version {version}"
-    for kind, version in product(_CC_KINDS, ("3.0", "4.0")):
-        name, terms = f"CC-{kind}-{version}", "-".join(map(_CC_TERMS.get, kind.split("-")))
+    identifiers = [*(grant.license for grant in _GRANTS), "CC0-1.0"]
+    for title, (family, versions) in _GNU.items():
+        for version in versions.split():
+            name, number = f"{family}-{version}", version.removesuffix(".0")
+            identifiers.append(name)
+            yield name, f"{title}, version {number}"
+            yield name, f"{title} as published by the Free Software Foundation, version {number}"
+            yield name, f"{title} v{number}"
+    for kind, version in product(_CC_KINDS, _CC_VERSIONS):
+        identifiers.append(name := f"CC-{kind}-{version}")
         yield name, f"licensed under CC {kind} {version}"
-        yield name, f"Creative Commons {terms} {version}"
-    for name in (*_GRANTS, *_GNU, "CC0-1.0"):
+        for terms in product(*map(_CC_TERMS.get, kind.split("-"))):
+            yield name, f"Creative Commons {'-'.join(terms)} {version}"
+    for name in identifiers:
         yield name, f"SPDX-License-Identifier: {name}"
 
 
-TEMPLATES = (
-    *(Template(name, text) for name, text in _GRANTS.items()),
-    *(Template(name, text, min_coverage=1.0) for name, text in _notices()),
-)
+TEMPLATES = (*_GRANTS, *(Template(name, text, min_coverage=1.0) for name, text in _notices()))

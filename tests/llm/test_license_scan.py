@@ -2,13 +2,22 @@
 
 import random
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tastemesh.llm import queries
-from tastemesh.llm.license_scan import TemplateIndex, align, scan_licenses, winnow
+from tastemesh.llm.license_scan import (
+    TemplateIndex,
+    _words,
+    align,
+    as_match,
+    best_matches,
+    scan_licenses,
+    winnow,
+)
 from tastemesh.llm.license_templates import TEMPLATES, Template
 from tests.llm.corpus import DOCS, documents, prose, table_rows
 from tests.support import frame, tuples
@@ -63,6 +72,67 @@ def test_each_repeat_is_found_and_near_misses_are_not():
         TemplateIndex([Template("MIT", "MIT License")])
 
 
+def named(text):
+    return [match[0] for match in INDEX.scan(f"{prose(1, 20)} {text} {prose(2, 20)}")]
+
+
+def test_every_official_creative_commons_title_gets_its_own_name():
+    editions = ["1.0 Generic", "2.0 Generic", "2.5 Generic", "3.0 Unported", "4.0 International"]
+    for edition, use in product(editions, [("", ""), ("-NC", "-NonCommercial")]):
+        no_changes = "-NoDerivatives" if edition.startswith("4") else "-NoDerivs"
+        for sharing in [("", ""), ("-SA", "-ShareAlike"), ("-ND", no_changes)]:
+            kind, title = f"BY{use[0]}{sharing[0]}", f"Attribution{use[1]}{sharing[1]} {edition}"
+            assert named(f"a Creative Commons {title} License") == [f"CC-{kind}-{edition[:3]}"]
+            assert named(f"licensed under CC {kind} {edition}") == [f"CC-{kind}-{edition[:3]}"]
+
+
+def test_every_gnu_title_gets_its_own_name():
+    titles = {
+        "GPL-1.0": ("General Public", "1"),
+        "GPL-2.0": ("General Public", "2"),
+        "GPL-3.0": ("General Public", "3"),
+        "LGPL-2.0": ("Library General Public", "2"),
+        "LGPL-2.1": ("Lesser General Public", "2.1"),
+        "LGPL-3.0": ("Lesser General Public", "3"),
+        "AGPL-3.0": ("Affero General Public", "3"),
+        **{f"GFDL-1.{n}": ("Free Documentation", f"1.{n}") for n in (1, 2, 3)},
+    }
+    published = "as published by the Free Software Foundation; either version "
+    for (name, (title, version)), lead in product(titles.items(), ["Version ", "v", published]):
+        assert named(f"GNU {title} License {lead}{version}") == [name]
+
+
+def test_an_unknown_variant_gets_no_name():
+    assert named("Creative Commons Attribution-Sampling 3.0") == []
+    assert named("GNU Strict General Public License, version 2") == []
+    assert named("Apache License, Version 1.1 or 2.0") == []
+    assert named(TEMPLATES[0].text.replace("to any person", "to any non-commercial person")) == []
+
+
+def test_a_tie_goes_to_the_first_name():
+    index = TemplateIndex([Template(name, "one and the same wording") for name in "BAC"])
+    assert [match[0] for match in index.scan("One and the same wording.")] == ["A"]
+
+
+def test_the_index_finds_what_aligning_every_template_everywhere_finds():
+    draw, expected, found = random.Random(2), 0, 0
+    for number, template in enumerate([*TEMPLATES[:11] * 4, *TEMPLATES[11::12]]):
+        edited = template.text.split()
+        for _ in range(int(len(edited) * draw.choice([0.05, 0.15, 0.3]))):
+            at = draw.randrange(len(edited))
+            edited[at : at + draw.randint(0, 1)] = ["other"] * draw.randint(0, 2)
+        text = " ".join([prose(number, 8), *edited, prose(-number, 8)])
+        words = _words(text)
+        aligned = (
+            as_match(own, words, *align(wanted := _words(own.text), words, 0, len(words + wanted)))
+            for own in TEMPLATES
+        )
+        truth = {(match.license, match.coverage) for match in best_matches(filter(None, aligned))}
+        expected += len(truth)
+        found += len(truth & {match[:2] for match in INDEX.scan(text)})
+    assert expected > 40 and found >= 0.9 * expected
+
+
 def test_odd_rows_are_scanned_in_place(spark):
     rows = [(None, None, 1), (1, "", 1), *[(2, "© all RIGHTS reserved", 1)] * 2]
     found = tuples(scan_licenses(frame(spark, rows, f"{DOCS}, licenses int")).select("licenses"))
