@@ -16,13 +16,13 @@ from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tastemesh.llm.batches import per_row, whole_text
 from tastemesh.llm.parity_sketch import Resemblance, split_words
 from tastemesh.operators.skew import lookup
-from tastemesh.sources.workspace import materialize
+from tastemesh.sources.workspace import LoopTable, materialize, scratch_scope
 
 # Kana and Han characters are written without blanks, and each counts as a word.
 _UNSPACED = "぀-ヿ㐀-鿿"
@@ -146,7 +146,7 @@ def score_toxicity(
 
     A passage has ``start, end`` in code points, its ``log_odds`` and its ``p_value``. A null or
     empty text scores as any text without evidence does. Rows are scored one by one and whole,
-    repeated ones too; an input column of the same name is replaced.
+    repeated ones too, so an empty table stays empty; an input column of the same name is replaced.
     """
     return rows.withColumn("toxicity", _toxicity(model, text, significance))
 
@@ -172,18 +172,24 @@ def fit_toxicity(
     labels: DataFrame,
     prior: float = 2.0,
     max_labels: int = 500_000,
-    max_terms: int = 200_000,
+    max_terms: int = 1_000_000,
 ) -> ToxicityModel:
     """Learn from the texts whose ``doc_id`` has a label ``toxic`` of 0 or 1.
 
     Of more than ``max_labels`` labels, that many are drawn by hash. Near copies are looked for by
     MinHash, which can miss some, and count as one example only if :class:`Resemblance` links them.
-    The lexicon holds at most ``max_terms`` words and as many stems. Each has a Dirichlet prior of
-    ``prior`` imagined occurrences, which for a word are split as its stem's are. Labels with a null
-    are ignored, and an id labelled both ways is toxic. Without words of both classes nothing is
-    learned, and every text scores one half.
+    The lexicon holds every telling word and stem, each with a Dirichlet prior of ``prior`` imagined
+    occurrences, which for a word are split as its stem's are. It is sent to every task, so more
+    than ``max_terms`` of either kind raise an error; none is ever dropped.
+
+    Labels with a null are ignored, and an id labelled both ways is toxic. Without words of both
+    classes, as in empty tables, nothing is learned and every text scores one half.
     """
-    examples = materialize(_labelled_texts(docs, labels, max_labels))
+    with scratch_scope():
+        return _fit(materialize(_labelled_texts(docs, labels, max_labels)), prior, max_terms)
+
+
+def _fit(examples: DataFrame, prior: float, max_terms: int) -> ToxicityModel:
     *without_fold, lexicon = _fit_lexicons(examples, prior, max_terms)
 
     # A lexicon flatters the texts it was counted on, so each is scanned by one that lacks it.
@@ -240,11 +246,13 @@ def _without_near_copies(signed: DataFrame) -> DataFrame:
     shared = materialize(signed.groupBy(*group).count().where("count > 1"))
     kept = lookup(signed, shared, group, "left_anti")
     pending, shingles = lookup(signed, shared, group, "left_semi"), 1
+    keyed_table, pending_table = LoopTable(), LoopTable()
     while not pending.isEmpty():
-        keyed = materialize(pending.withColumn("sketch", _least_shingles(shingles)))
+        keyed = keyed_table.replace(pending.withColumn("sketch", _least_shingles(shingles)))
         firsts = materialize(keyed.groupBy(*key).agg(F.min("text").alias("first")))
         kept = kept.unionByName(firsts.selectExpr(*group, "first as text"))
-        pending = materialize(lookup(keyed, firsts, key).where(is_other).select(*signed.columns))
+        others = lookup(keyed, firsts, key).where(is_other)
+        pending = pending_table.replace(others.select(*signed.columns))
         shingles *= _SKETCH_GROWTH
     return kept
 
@@ -280,12 +288,13 @@ def _fit_lexicons(examples: DataFrame, prior: float, max_terms: int) -> list[Lex
     # Of this many words and stems, chance alone takes hardly one beyond the threshold.
     threshold = 2 * math.log1p(vocabulary * (1 + _MAX_ENDING))
     telling = F.array(*(tally.telling(threshold) for tally in tallies))
-    commonest = F.desc(F.col(tallies[-1].toxic) + F.col(tallies[-1].clean))
 
     def listed(terms: DataFrame, also: Column) -> list[Row]:
         flagged = terms.withColumn("telling", telling)
-        wanted = flagged.where(F.array_contains("telling", True) | also)
-        return wanted.orderBy(commonest, "term").take(max_terms)
+        wanted = materialize(flagged.where(F.array_contains("telling", True) | also))
+        if (count := wanted.count()) > max_terms:
+            raise ValueError(f"{count} terms tell the classes apart; raise max_terms to hold them")
+        return wanted.collect()
 
     stem_rows = listed(_count_stems(words, tallies), F.lit(False))
     by_stem = []
@@ -356,7 +365,10 @@ def _fit_chance(clean_scans: DataFrame) -> ChanceLaw:
 
 def _fit_logistic(scans: DataFrame, chance: ChanceLaw) -> tuple[float, float]:
     """Intercept and slope under a weak normal prior, by Newton's method on a histogram."""
-    evidence = F.round(per_row(chance.evidence, "double")("scores", "word_count"), 2)
+    by_chance = chance.log_k + F.log("word_count")
+    surprises = F.transform("scores", lambda score: chance.decay * score - by_chance)
+    summed = F.aggregate(surprises, F.lit(0.0), lambda total, own: F.greatest(total + own, total))
+    evidence = F.round(F.log1p(summed), 2)
     cells = scans.where("word_count > 0").select(evidence.alias("evidence"), "toxic")
     histogram = sorted(cells.groupBy("evidence", "toxic").count().collect())
     if len({cell.toxic for cell in histogram}) < 2:

@@ -16,6 +16,7 @@ from tastemesh.llm.toxicity import (
     maximal_segments,
     score_toxicity,
 )
+from tests.llm import plain_toxicity
 from tests.llm.corpus import DOCS, by_id, documents, prose, table_rows, words
 from tests.support import frame, tuples
 
@@ -78,6 +79,29 @@ def test_without_both_classes_every_text_scores_one_half(spark, labels):
     assert tuples(scored.select("toxicity.score")) == [(0.5,), (0.5,)]
 
 
+def test_too_many_telling_terms_are_an_error_and_never_dropped(spark):
+    docs = documents(spark, [f"{'grumpf zwix' if n % 2 else 'calm'} {n}" for n in range(80)])
+    labels = frame(spark, [(n, n % 2) for n in range(80)], LABELS)
+    with pytest.raises(ValueError, match="raise max_terms"):
+        fit_toxicity(docs, labels, max_terms=1)
+
+
+def test_scores_equal_those_of_a_model_fitted_in_plain_python(spark):
+    draw, texts = random.Random(2), []
+    for seed in range(500):
+        text = words(seed, draw.randint(10, 40), vocabulary=300)
+        text += draw.choices(INSULTS, k=draw.randint(0, 4) if seed % 5 == 0 else seed % 83 == 1)
+        texts.append(" ".join(draw.sample(text, len(text))))
+    docs = documents(spark, texts)
+    labels = frame(spark, [(n, int(n % 5 == 0)) for n in range(400)], LABELS)
+    score = plain_toxicity.fit(tuples(_labelled_texts(docs, labels, 1_000)), best_segments)
+    asked = documents(spark, [*texts[400:], "snarled", ""])
+    found = score_toxicity(asked, fit_toxicity(docs, labels)).collect()
+    assert len({row.toxicity.score for row in found}) > 10
+    for row in found:
+        assert row.toxicity.score == pytest.approx(score(row.text), abs=1e-6)
+
+
 def test_only_near_copies_count_as_one_example(strained):
     # The footer, the texts and their copies are made up for the test.
     footer = " ".join(f"footer{n}" for n in range(60))
