@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences.
 
-Toxic documents go, then exact and near copies; personal data is replaced, and what remains is
-tokenised and packed. Each stage is written out before the next one reads it.
+Toxic documents go, then exact and near copies; personal data and credentials are replaced, and what
+remains is tokenised and packed. Each stage is written out before the next one reads it.
+
+Every stage reads texts whole, however long, and turns an empty table into an empty table. All but
+the last hand on their input's columns unchanged, whatever their names and with their nulls.
 """
 
 from __future__ import annotations
@@ -12,37 +15,64 @@ from pyspark.sql import functions as F
 from tastemesh.llm import queries
 from tastemesh.llm.exact_dedup import drop_exact_duplicates
 from tastemesh.llm.jaccard_join import drop_near_duplicates
+from tastemesh.llm.packing import assemble_sequences, pack_pieces
 from tastemesh.llm.parity_sketch import Resemblance
 from tastemesh.llm.pii import replace_personal_data
+from tastemesh.llm.secret_scan import without_secrets
 from tastemesh.llm.toxicity import drop_toxic
-from tastemesh.sources.workspace import materialize
+from tastemesh.sources.workspace import LoopTable, scratch_scope, write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model learned from the folder's labels rejects."""
+    """Drop the documents that a model learned from the folder's labels rejects.
+
+    Null and empty texts hold no evidence of toxicity. Repeated rows share their fate, and a score
+    exactly at the threshold goes. Without labels of both kinds, all documents stay.
+    """
     return drop_toxic(docs, queries.toxicity_model(docs, sf_dir), queries.TOXIC_FROM)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents that differ at most in their white space."""
+    """Of the documents that differ at most in their white space, keep the smallest ``doc_id``.
+
+    Null and empty texts are copies of each other. A null id comes last, and of repeated rows one
+    stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group that is linked by 80% of its five-word shingles."""
+    """Of each group that is linked by 80% of its five-word shingles, keep the smallest ``doc_id``.
+
+    Null and wordless texts link with nothing and all stay. A null id comes last, and of other
+    repeated rows one stays.
+    """
     return drop_near_duplicates(docs, Resemblance(width=5, percent=80))
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by surrogates, and recount the texts that changed."""
-    replaced = replace_personal_data(docs, queries.surrogate_key(spark))
-    n_chars = F.when(F.size("pii") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return replaced.withColumn("n_chars", n_chars).select(*docs.columns)
+    """Blank out credentials and replace personal data by surrogates.
+
+    Every row stays, repeated ones too, and null and empty texts stay as they are. If there is an
+    ``n_chars``, it is counted anew for the texts that changed.
+    """
+    redacted = docs.select(F.struct("*").alias("row"), without_secrets(F.col("text")).alias("text"))
+    row = F.col("row").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        changed = F.col("text") != F.col("row.text")
+        row = row.withField("n_chars", F.when(changed, length).otherwise(F.col("row.n_chars")))
+    replaced = replace_personal_data(redacted, queries.surrogate_key(spark))
+    return replaced.select(row.alias("row")).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a training sequence."""
-    return queries.sequence_layout(docs)
+    """Cut each document's token ``ids`` into pieces, and give each its place in a sequence.
+
+    A null or empty text is the end token alone. Every row is packed, even if its ``doc_id`` is null
+    or repeated, and other columns are dropped.
+    """
+    return pack_pieces(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -55,8 +85,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
-    docs = queries.corpus_table(spark, sf_dir)
+    """Apply all stages to the folder's documents. A finished stage frees its input and its work."""
+    docs, latest = queries.corpus_table(spark, sf_dir), LoopTable()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = latest.replace(stage(spark, docs, sf_dir))
     return docs
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, path: str) -> DataFrame:
+    """Run the pipeline, and write one row per training sequence to a new table at ``path``."""
+    with scratch_scope():
+        return write_table(assemble_sequences(run(spark, sf_dir)), path)

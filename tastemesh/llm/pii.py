@@ -7,18 +7,40 @@ read; nothing is shuffled, however often an entity occurs.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.llm.expressions import bind
-from tastemesh.llm.pii_patterns import GIVEN_NAMES, IDENTIFIERS, TITLES
-from tastemesh.llm.pii_surrogates import Surrogates, kind_of, written_like
-
-_BEGIN = r"(?<![\p{L}\p{N}])"
-_END = r"(?![\p{L}\p{N}])"
-_NAME = r"(?:Ma?c|O')?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
+from tastemesh.llm.pii_patterns import (
+    CUES,
+    GIVEN_NAMES,
+    IDENTIFIERS,
+    NOT_NAMES,
+    PARTICLES,
+    TITLES,
+    WORD_CHARACTER,
+)
+from tastemesh.llm.pii_surrogates import RING_KINDS, Surrogates, kind_of, written_like
+
+
+def _one_of(words: Iterable[str]) -> str:
+    """A pattern for any of the words, as written or in capitals."""
+    spellings = (spelling for word in words for spelling in (word, word.upper()))
+    return f"(?:{'|'.join(map(re.escape, spellings)) or '(?!)'})"
+
+
+_BEGIN, _END = f"(?<!{WORD_CHARACTER})", f"(?!{WORD_CHARACTER})"
+_TITLE = _one_of(title for titles in TITLES.values() for title in titles)
+_LETTERS = r"[\p{Ll}\p{Lu}\p{M}]{1,30}+"
+_WORD = (
+    f"(?!(?:{_TITLE}|{_one_of(NOT_NAMES)}){_END})"
+    rf"(?:\p{{Lu}}['’])?\p{{Lu}}{_LETTERS}(?:-\p{{Lu}}{_LETTERS}){{0,2}}{_END}"
+)
+# What may stand between the words of a name: initials, then particles.
+_LEAD = rf"(?:\p{{Lu}}(?:\.[ -]?| )){{0,3}}(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
 _ATTEMPTS = 64
 
 
@@ -30,50 +52,78 @@ def replace_personal_data(
 ) -> DataFrame:
     """Rewrite ``text`` and add ``pii``, an array of ``kind, surrogate, redrawn`` per mention.
 
-    A person is recognised by a title or a listed given name before a capitalised word, and the
-    words of that name are then replaced all over the document. Under one ``key`` an entity has the
-    same surrogate in every document and spelling, unless it collides in a document with another
-    surrogate or a real value there. It is then ``redrawn`` for that document, and becomes a
-    numbered placeholder if no value of its shape is free. Given names only trade places within
-    their list, since one alone identifies nobody.
+    A person is recognised by a title, a listed given name or a phrase such as "my name is". The
+    name runs on for up to four capitalised words, with initials and particles among them. Its words
+    are then replaced all over the document and in any letter case, even where they are ordinary
+    words, and so are the initials before them.
+
+    Under one ``key`` an entity has the same surrogate in every document and spelling, unless it
+    collides in a document with another surrogate or a real value there. It is then ``redrawn`` for
+    that document, and becomes a numbered placeholder if no value of its shape is free. Initials and
+    listed given names only trade places, since one alone identifies nobody. Another given name gets
+    a listed one if its title shows the gender, and is otherwise respelled like a surname.
 
     Whoever holds the key, or the query plan that embeds what is derived from it, can undo the
     replacement. A null text stays null, and a text without personal data stays as it is. Rows are
-    rewritten one by one and whole, repeated ones too; an input column ``pii`` is replaced.
+    rewritten one by one and whole, repeated ones too, so an empty table stays empty; an input
+    column ``pii`` is replaced.
     """
-    surrogates = Surrogates(key, given_names.values())
+    surrogates = Surrogates(key, given_names)
     known = [name for names in given_names.values() for name in names]
-    content = F.col(text)
+    content, persons, pattern = F.col(text), F.col("pii"), F.col("pii.pattern")
+    wanted = bind(_name_words(persons), lambda names: _mention_pattern(content, names))
+    mentions = F.coalesce(F.regexp_extract_all(content, pattern, 0), F.array())
+    replacements = bind(mentions, lambda own: _replacements(own, F.col("pii.titled"), surrogates))
+    # Each step hands its result on in the one column that may be overwritten.
+    return (
+        rows.withColumn("pii", _persons(content, known))
+        .withColumn("pii", F.struct(wanted.alias("pattern"), _titled(persons).alias("titled")))
+        .withColumn("pii", bind(replacements, lambda chosen: _rewritten(content, pattern, chosen)))
+        .withColumns({text: F.col("pii.text"), "pii": F.col("pii.mentions")})
+    )
 
-    def rewrite(pattern: Column) -> Column:
-        mentions = F.coalesce(F.regexp_extract_all(content, pattern, 0), F.array())
-        replacements = bind(mentions, lambda found: _replacements(found, surrogates))
-        return bind(replacements, lambda chosen: _rewritten(content, pattern, chosen))
 
-    pattern = bind(_name_words(content, known), lambda names: _mention_pattern(content, names))
-    rewritten = rows.withColumn("pii", bind(pattern, rewrite))
-    return rewritten.withColumns({text: F.col("pii.text"), "pii": F.col("pii.mentions")})
+def _persons(text: Column, known: Sequence[str]) -> Column:
+    """The distinct whole names in a text, with their titles, one per line."""
+    first, further = f"{_LEAD}{_WORD}", f"(?: {_LEAD}{_WORD})"
+    titled = rf"(?:{_TITLE}\.? ){{1,3}}+{first}{further}{{0,3}}"
+    listed = f"(?={_one_of(known)}[ -]){_WORD}{further}{{1,3}}"
+    cued = rf"(?<={_one_of(CUES)}\s){first}{further}{{1,3}}"
+    # The look-ahead spares most capitals the long lists of alternatives.
+    likely = rf"(?=\p{{Lu}}[\p{{L}}-]{{0,62}}+\.? {_LEAD}\p{{Lu}}){_BEGIN}"
+    found = F.regexp_extract_all(text, F.lit(f"{likely}(?:{titled}|{listed}|{cued})"), 0)
+    return F.array_join(F.array_distinct(found), "\n")
 
 
-def _name_words(text: Column, known: Sequence[str]) -> Column:
-    """The distinct words of the names of persons in a text."""
-    title, given = rf"(?:{'|'.join(TITLES)})\.? ", f"(?:{'|'.join(known)}) "
-    # The look-ahead spares most capitals the long lists of alternatives.
-    likely = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_BEGIN}"
-    person = f"{likely}(?:(?:{title}){{1,3}}+|(?={given}))((?:{given}){{0,2}}{_NAME}){_END}"
-    words = F.transform(F.regexp_extract_all(text, F.lit(person), 1), lambda n: F.split(n, " "))
-    return F.array_distinct(F.flatten(words))
+def _name_words(persons: Column) -> Column:
+    """The distinct words of the names. Both halves of a double name count on their own."""
+    words = F.regexp_extract_all(persons, F.lit(f"{_BEGIN}{_WORD}"), 0)
+    return F.array_distinct(F.flatten(F.transform(words, lambda word: F.split(word, "-"))))
+
+
+def _titled(persons: Column) -> Column:
+    """By gender, the first of several words of a name after a title of that gender."""
+
+    def after(titles: Sequence[str]) -> Column:
+        title = rf"{_BEGIN}{_one_of(titles)}\.? (?:{_TITLE}\.? )*+"
+        found = F.regexp_extract_all(persons, F.lit(f"{title}({_WORD}) "), 1)
+        return F.transform(found, lambda name: F.lower(name))
+
+    return F.struct(*(after(titles).alias(gender) for gender, titles in TITLES.items() if gender))
 
 
 def _mention_pattern(text: Column, names: Column) -> Column:
     """The pattern of all mentions in this text, or null if it cannot have any."""
-    # Descending order puts a double name before its first half.
-    choices = F.concat_ws("|", F.lit("|".join(IDENTIFIERS.values())), F.sort_array(names, False))
+    name = F.concat(F.lit("(?iu:"), F.array_join(names, "|"), F.lit(")"))
+    # Without its full stop, a capital is an initial only if it is not the English "A" or "I".
+    initial = F.lit(rf"|\p{{Lu}}(?=(?:\.[ -]?|(?<![AI]) ){_LEAD}(?=\p{{Lu}})")
+    persons = F.when(F.size(names) > 0, F.concat(name, initial, name, F.lit(f"{_END})")))
+    choices = F.concat_ws("|", F.lit("|".join(IDENTIFIERS.values())), persons)
     pattern = F.concat(F.lit(f"{_BEGIN}(?:"), choices, F.lit(f"){_END}"))
     return F.when((F.size(names) > 0) | text.rlike(r"[\d@]"), pattern)
 
 
-def _replacements(mentions: Column, surrogates: Surrogates) -> Column:
+def _replacements(mentions: Column, titled: Column, surrogates: Surrogates) -> Column:
     """``kind, surrogate, redrawn`` for each mention."""
 
     def proposed(entity: Column) -> Column:
@@ -85,12 +135,12 @@ def _replacements(mentions: Column, surrogates: Surrogates) -> Column:
 
         return bind(_redraws(proposals, surrogates), with_redraws)
 
-    entities = F.transform(mentions, lambda mention: surrogates.entity(mention))
+    entities = F.transform(mentions, lambda mention: surrogates.entity(mention, titled))
     return bind(F.transform(entities, proposed), settle)
 
 
 def _replacement(mention: Column, proposal: Column, redraws: Column) -> Column:
-    kind, number = kind_of(proposal["real"]), F.array_position(redraws["real"], proposal["real"])
+    kind, number = kind_of(proposal["drawn"]), F.array_position(redraws["real"], proposal["real"])
     drawn = F.when(number == 0, proposal["drawn"]).otherwise(
         F.get(redraws["drawn"], (number - 1).cast("int"))
     )
@@ -106,7 +156,8 @@ def _redraws(proposals: Column, surrogates: Surrogates) -> Column:
         return F.filter(values, lambda value, at: value == F.get(values, at - 1))
 
     def colliding(contested: Column) -> Column:
-        losers = F.filter(proposals, lambda one: F.array_contains(contested, one["drawn"]))
+        movable = F.filter(proposals, lambda one: ~kind_of(one["real"]).isin(*RING_KINDS))
+        losers = F.filter(movable, lambda one: F.array_contains(contested, one["drawn"]))
         return F.array_distinct(losers["real"])
 
     def redraw(taken: Column, entities: Column) -> Column:
@@ -129,8 +180,7 @@ def _redraws(proposals: Column, surrogates: Surrogates) -> Column:
         return bind(bind(repeated(taken), colliding), lambda entities: redraw(taken, entities))
 
     # Every entity and its surrogate are listed once, so whatever is listed twice is a collision.
-    guarded = F.filter(proposals, lambda one: kind_of(one["real"]) != "given_name")
-    pairs = F.transform(guarded, lambda one: F.concat_ws(" ", one["real"], one["drawn"]))
+    pairs = F.transform(proposals, lambda one: F.concat_ws(" ", one["real"], one["drawn"]))
     listed = F.flatten(F.transform(F.array_distinct(pairs), lambda pair: F.split(pair, " ")))
     return bind(F.sort_array(listed), resolve)
 

@@ -1,10 +1,28 @@
 """What personal data looks like: Java patterns, given names and alphabets."""
 
+import unicodedata
+from functools import cache
+from itertools import groupby
+
+# Scripts that are written without blanks, or with particles attached, so that a word of another
+# script or a number may touch their letters.
+_UNSPACED = "".join(
+    rf"\p{{Is{script}}}" for script in "Han Hiragana Katakana Hangul Thai Lao Khmer Myanmar".split()
+)
+# The mark for a long vowel in Japanese belongs to no script of its own.
+UNSPACED_LETTER = f"[{_UNSPACED}ー]"
+SPACED_LETTER = rf"[a-zA-Z[\p{{L}}&&[^{_UNSPACED}ー]]]"
+WORD_CHARACTER = rf"[{SPACED_LETTER}\p{{N}}]"
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
-# Tried in this order. A match must not touch a letter or a digit on either side.
+# Tried in this order. A match must not touch a WORD_CHARACTER on either side.
 IDENTIFIERS = {
-    "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+    "email": (
+        rf"(?<![._%+-])(?!@)[{WORD_CHARACTER}._%+-]*+{UNSPACED_LETTER}{{0,16}}+@"
+        rf"(?:[\p{{L}}\p{{N}}-]{{1,63}}+\.){{1,8}}"
+        rf"(?:{SPACED_LETTER}{{2,24}}|{UNSPACED_LETTER}{{2}})"
+    ),
     "card": r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "ipv4": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
@@ -14,7 +32,20 @@ IDENTIFIERS = {
     ),
 }
 
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Señor Señora".split()
+# Titles by the gender that they show.
+TITLES = {
+    "female": "Mrs Ms Miss Dame Frau Mme Mlle Madame Sra Señora".split(),
+    "male": "Mr Sir Herr Monsieur Sr Señor".split(),
+    None: "Dr Prof Professor Rev".split(),
+}
+# Phrases after which two capitalised words are a name.
+CUES = ("name is", "Name:", "Author:", "Written by", "Signed by", "Regards,", "Sincerely,")
+# Lower-case words inside a name, which are kept.
+PARTICLES = "al bin da de del della den der di dos du la le van von".split()
+# Capitalised words that end a name instead of continuing it.
+NOT_NAMES = """
+    The This That And But Or If In On At To Of For From With By As Is Was Are Has Had It We You They
+""".split()
 
 # Common given names by script and gender. A name is replaced by another of its own list.
 GIVEN_NAMES = {
@@ -51,9 +82,26 @@ ALPHABETS = (
     "aeiou",
     "bcdfghjklmnpqrstvwxyz",
     "àáâäèéêëìíîïòóôöùúûü",
+    "ãåæõøœýāăąēėęěīőūůű",
+    "çñćčďđğłńňřśşšťźżž",
     "аеиоуыэюя",
     "бвгджзклмнпрстфхцчшщ",
     "αεηιουω",
     "άέήίόύώ",
     "βγδζθκλμνξπρστφχψ",
 )
+
+
+@cache
+def letter_ranges() -> list[range]:
+    """The alphabets of all other scripts: runs of eight or more lower-case or caseless letters."""
+    listed = set("".join(ALPHABETS))
+
+    def script(code: int) -> str | None:
+        letter = chr(code)
+        if letter.isalpha() and letter == letter.upper().lower() and letter not in listed:
+            return unicodedata.name(letter, "").partition(" ")[0]
+        return None
+
+    runs = (list(run) for name, run in groupby(range(0x30000), script) if name)
+    return [range(run[0], run[-1] + 1) for run in runs if len(run) >= 8]

@@ -8,13 +8,16 @@ corpus agrees on it and different values stay different, without any table to bu
 from __future__ import annotations
 
 import hmac
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tastemesh.llm.expressions import bind, characters
-from tastemesh.llm.pii_patterns import ALPHABETS, IDENTIFIERS, SURNAME_ENDINGS
+from tastemesh.llm.pii_patterns import ALPHABETS, IDENTIFIERS, SURNAME_ENDINGS, letter_ranges
+
+# These trade places within a ring of their like, so they cannot collide with each other.
+RING_KINDS = ("given_name", "initial")
 
 _DIGIT_KINDS = ("card", "ssn", "phone")
 # A phone number is known by its last digits, whether or not its country is written out.
@@ -36,7 +39,7 @@ Shift = Callable[[Column, Column], Column]
 class Surrogates:
     """The surrogates under one secret key, with given names drawn from the given lists."""
 
-    def __init__(self, key: str, name_lists: Iterable[Sequence[str]]):
+    def __init__(self, key: str, given_names: Mapping[tuple[str, str], Sequence[str]]):
         if not key:
             raise ValueError("surrogates need a key")
 
@@ -45,24 +48,32 @@ class Surrogates:
 
         self._secret = signed("surrogate symbols")
         successors = {}
-        for names in name_lists:
+        for names in [*given_names.values(), *ALPHABETS]:
             ring = sorted({name.lower() for name in names} - successors.keys(), key=signed)
             successors |= zip(ring, [*ring[1:], *ring[:1]])
         self._next_name = F.str_to_map(F.lit(",".join(map(":".join, successors.items()))))
+        self._lists = {group: " ".join(names).lower() for group, names in given_names.items()}
+
+    def entity(self, mention: Column, titled: Column) -> Column:
+        """The entity that a detected mention refers to.
 
-    def entity(self, mention: Column) -> Column:
-        """The entity that a detected mention refers to."""
+        ``titled`` has, by gender, the given names in the text that follow a title of that gender.
+        """
         digits, name = F.regexp_replace(mention, r"\D", ""), F.lower(mention)
         values = {"card": digits, "ssn": digits, "phone": F.right(digits, F.lit(_PHONE_DIGITS))}
         identifiers = (
             F.when(mention.rlike(f"^(?:{shape})$"), _entity(F.lit(kind), values.get(kind, name)))
             for kind, shape in IDENTIFIERS.items()
         )
-        role = F.when(self._given_name(name).isNull(), "surname").otherwise("given_name")
-        return F.coalesce(*identifiers, _entity(role, name))
+        in_ring = F.when(F.length(name) == 1, "initial").otherwise("given_name")
+        role = F.when(self._given_name(name).isNotNull(), in_ring)
+        for (script, gender), names in self._lists.items():
+            fits = F.array_contains(titled[gender], name) & name.rlike(f"[{_letters(names)}]")
+            role = role.when(fits, f"{script}_{gender}")
+        return F.coalesce(*identifiers, _entity(role.otherwise("surname"), name))
 
     def draw(self, entity: Column, attempt: Column) -> Column:
-        """The entity's surrogate; every ``attempt`` is another permutation, but for given names."""
+        """The entity's surrogate; every ``attempt`` is another draw, but for the ``RING_KINDS``."""
         kind, value = kind_of(entity), _value_of(entity)
         tweak = F.concat_ws(":", F.lit(self._secret), kind, attempt)
         patterns = (F.when(kind == name, f"^{pattern}$") for name, pattern in _PARTS.items())
@@ -74,8 +85,12 @@ class Surrogates:
         def finished(body: Column) -> Column:
             return F.concat(body, F.when(kind == "card", _check_digit(value, body)).otherwise(tail))
 
-        drawn = F.when(kind == "given_name", self._given_name(value)).when(kind == "ipv4", address)
-        return _entity(kind, drawn.otherwise(bind(F.concat(head, core), finished)))
+        drawn = F.when(kind.isin(*RING_KINDS), self._given_name(value))
+        drawn = drawn.when(kind == "ipv4", address).otherwise(bind(F.concat(head, core), finished))
+        lists = (F.when(kind == "_".join(group), names) for group, names in self._lists.items())
+        choices = F.split(F.coalesce(*lists, F.lit(None)), " ")
+        chosen = F.get(choices, (_keyed_number(tweak, value) % F.size(choices)).cast("int"))
+        return F.coalesce(_entity(F.lit("given_name"), chosen), _entity(kind, drawn))
 
     def _given_name(self, name: Column) -> Column:
         return F.try_element_at(self._next_name, name)
@@ -100,7 +115,16 @@ def written_like(entity: Column, mention: Column) -> Column:
     in_layout = F.transform(characters(mention), digit_for)
     in_case = F.zip_with(characters(value), characters(mention), cased)
     is_number = kind_of(entity).isin(*_DIGIT_KINDS)
-    return F.array_join(F.when(is_number, in_layout).otherwise(in_case), "")
+    written = F.array_join(F.when(is_number, in_layout).otherwise(in_case), "")
+    return F.when(mention == F.upper(mention), F.upper(written)).otherwise(written)
+
+
+def _letters(words: str) -> str:
+    return "".join(sorted(set(filter(str.isalpha, words))))
+
+
+def _keyed_number(*message: Column) -> Column:
+    return F.conv(F.left(F.sha2(F.concat_ws(":", *message), 256), F.lit(12)), 16, 10).cast("long")
 
 
 def _entity(kind: Column, value: Column) -> Column:
@@ -120,9 +144,8 @@ def _permute(symbols: Column, shift: Shift, tweak: Column) -> Column:
     def sweep(current: Column, direction: Column) -> Column:
         def shifted(symbol: Column, at: Column) -> Column:
             seen = F.least(at, F.lit(_CONTEXT_SYMBOLS))
-            message = F.concat_ws(":", tweak, direction, at, F.slice(current, at - seen + 1, seen))
-            amount = F.conv(F.left(F.sha2(message, 256), F.lit(12)), 16, 10).cast("long")
-            return shift(symbol, amount)
+            before = F.slice(current, at - seen + 1, seen)
+            return shift(symbol, _keyed_number(tweak, direction, at, before))
 
         return F.reverse(F.transform(current, shifted))
 
@@ -132,10 +155,16 @@ def _permute(symbols: Column, shift: Shift, tweak: Column) -> Column:
 def _shift_character(character: Column, amount: Column) -> Column:
     def rotated(alphabet: Column) -> Column:
         place = (F.position(character, alphabet) + amount) % F.length(alphabet)
-        return F.coalesce(F.substr(alphabet, place.cast("int") + 1, F.lit(1)), character)
+        return F.substr(alphabet, place.cast("int") + 1, F.lit(1))
+
+    def moved(run: Column) -> Column:
+        code = run[0] + (F.ascii(character) + amount) % (run[1] - run[0])
+        return F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
 
     holding = F.filter(F.lit(list(ALPHABETS)), lambda alphabet: alphabet.contains(character))
-    return bind(F.get(holding, 0), rotated)
+    runs = F.expr(f"array({', '.join(f'array({r.start}, {r.stop})' for r in letter_ranges())})")
+    around = F.filter(runs, lambda run: F.ascii(character).between(run[0], run[1] - 1))
+    return F.coalesce(bind(F.get(holding, 0), rotated), bind(F.get(around, 0), moved), character)
 
 
 def _shift_octet(octet: Column, amount: Column) -> Column:

@@ -24,6 +24,7 @@ from tastemesh.llm.token_alignment import align_corpus, group_digests
 from tastemesh.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tastemesh.llm.vector_search import build_vector_index, nearest_vectors
 from tastemesh.llm.warc import read_archives, resolve_revisits, write_warc
+from tastemesh.settings import is_local
 from tastemesh.sources.catalog import table_path
 from tastemesh.sources.workspace import new_folder
 
@@ -51,9 +52,11 @@ def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The session's secret for surrogates, or with a warning a public one for trial runs."""
+    """The session's secret for surrogates, which only a trial on one machine may leave unset."""
     if key := spark.conf.get(SURROGATE_SECRET, None):
         return key
+    if not is_local(spark):
+        raise RuntimeError(f"set {SURROGATE_SECRET} to a secret that keys the surrogates")
     warnings.warn(f"{SURROGATE_SECRET} is not set, so anyone can undo the surrogates", stacklevel=2)
     return "trial run"
 
@@ -144,15 +147,15 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return sequence_layout(corpus_table(spark, data_dir))
+    """Where each piece of each document lies in the training sequences, with its ids' CRC-32."""
+    pieces = token_pieces(corpus_table(spark, data_dir))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def sequence_layout(docs: DataFrame) -> DataFrame:
-    """Pack ``docs``; a piece carries the CRC-32 of its ids in place of the ids."""
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The tokens of ``docs``, cut to fit the training sequences."""
     vocabulary = ByteBpe.from_json(tokenizer_file("byte_bpe_50k.json"))
-    pieces = cut_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return cut_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
 
 
 def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ All names, addresses and numbers in this file are made up for the test.
 
 import ipaddress
 import re
+import unicodedata
 from itertools import product
 
 import pytest
@@ -12,7 +13,16 @@ import pytest
 from tastemesh.llm import queries
 from tastemesh.llm.pii import replace_personal_data
 from tastemesh.llm.pii_patterns import GIVEN_NAMES
-from tests.llm.corpus import DOCS, by_id, documents, physical_plan, prose, table_rows
+from tests.llm.corpus import (
+    DOCS,
+    by_id,
+    documents,
+    physical_plan,
+    prose,
+    stored_documents,
+    table_rows,
+    words,
+)
 from tests.support import frame, tuples
 
 IDENTIFIERS = {
@@ -28,7 +38,7 @@ IDENTIFIERS = {
 
 
 def rewrite(spark, texts, key="a test key"):
-    found = by_id(replace_personal_data(documents(spark, texts), key))
+    found = by_id(replace_personal_data(stored_documents(spark, texts), key))
     return [found[doc_id] for doc_id in range(len(texts))]
 
 
@@ -73,6 +83,66 @@ def test_names_keep_script_and_gender_and_later_mentions_follow(spark):
     assert re.fullmatch("[Α-Ω][α-ω]{3}ας", surnames[4])
 
 
+def test_whole_names_go_with_their_initials_and_in_any_case(spark):
+    stories = {
+        "Dr. {} {} called.": "Brian Kowalczyk",
+        "{} {}. {} spoke, and {}. {} left.": "John F Kennedy J Kennedy",
+        "Ask {} {} {} The end.": "Maria Garcia Lopez",
+        "{} {} wrote. Later {} and {} did.": "John Smith SMITH smith",
+        "{} {} signed.": "MARY QUIMBY",
+        "Prof. Dr. {}.{}. van der {} and {} {}-{}.": "K W Meulen Anna O'Neil Żuk",
+        "My name is {} {}.": "Tendai Mukwevho",
+        "Regards,\n{} {}": "Oksana Tkachenko",
+    }
+    texts = [story.format(*names.split()) for story, names in stories.items()]
+    for (story, names), row in zip(stories.items(), rewrite(spark, texts)):
+        real, drawn = names.split(), [mention.surrogate for mention in row.pii]
+        assert len(drawn) == len(real) and row.text == story.format(*drawn), row.text
+        assert all(map(str.__ne__, real, drawn))
+        assert not {name.lower() for name in real if name[1:]} & {name.lower() for name in drawn}
+        assert len({*map(str.lower, real)}) == len({*map(str.lower, drawn)})
+        for test in (str.isupper, str.islower):
+            assert [*map(test, drawn)] == [*map(test, real)]
+
+
+def test_a_title_gives_an_unlisted_name_a_listed_one_of_its_gender(spark):
+    text = "Mrs. Thandi Zulu met Herr Dr. Jörg Zulu and Mr. Тарас Шевчук. THANDI waved."
+    (row,) = rewrite(spark, [text])
+    her, _, his, _, other, _, again = (mention.surrogate for mention in row.pii)
+    assert her in GIVEN_NAMES["latin", "female"] and again == her.upper()
+    assert his in GIVEN_NAMES["latin", "male"] and other in GIVEN_NAMES["cyrillic", "male"]
+
+
+def test_unlisted_given_names_stay_apart_in_a_document(spark):
+    names = sorted({name.title() for name in words(1, 12)} | {"Mary", "Anna"})
+    (row,) = rewrite(spark, [", ".join(f"Ms. {name} Quimby" for name in names)])
+    assert len({mention.surrogate for mention in row.pii[::2]}) == len(names)
+
+
+def test_values_are_found_amid_and_respelled_in_other_scripts(spark):
+    stories = {
+        "电话{}请拨打 卡号{}": ["212-555-0147", "4111111111111111"],
+        "邮箱{}です、サーバー{}에서": ["jo@example.com", "192.0.2.44"],
+        "{} {} {}": ["张伟@example.com", "민준@example.com", "سلمان@example.org"],
+    }
+
+    def scripts(text):
+        return [unicodedata.name(character).split()[0] for character in text]
+
+    texts = [story.format(*values) for story, values in stories.items()]
+    for (story, values), row in zip(stories.items(), rewrite(spark, texts)):
+        drawn = [mention.surrogate for mention in row.pii]
+        assert row.text == story.format(*drawn)
+        assert [*map(scripts, drawn)] == [*map(scripts, values)]
+        assert not any(value.partition("@")[0] in row.text for value in values)
+
+
+def test_a_cluster_gets_no_public_key(spark, monkeypatch):
+    monkeypatch.setattr(queries, "is_local", lambda _: False)
+    with pytest.raises(RuntimeError, match="surrogateSecret"):
+        queries.surrogate_key(spark)
+
+
 def test_an_entity_has_one_surrogate_in_any_document_and_spelling(spark):
     texts = ["jo@example.com +1 (212) 555-0147", f"{prose(1, 50_000)} JO@EXAMPLE.COM 212.555.0147"]
     (mail, phone), (loud_mail, dotted) = ([m[1] for m in row.pii] for row in rewrite(spark, texts))

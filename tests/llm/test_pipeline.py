@@ -1,10 +1,17 @@
 """Each stage of the pipeline takes effect on what the stage before it kept."""
 
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
+
 import corpus_pipeline
 from tastemesh.llm import queries
-from tastemesh.sources.workspace import materialize
-from tests.llm.corpus import DOCS, by_id, prose
-from tests.support import frame
+from tastemesh.llm.bpe import Codec
+from tastemesh.sources.filesystem import Location
+from tastemesh.sources.workspace import materialize, shared_folder
+from tests.llm.corpus import DOCS, by_id, prose, write_tables
+from tests.support import frame, tuples
 
 COLUMNS = f"{DOCS}, lang string, source string, n_chars long"
 
@@ -18,12 +25,12 @@ def write_corpus(spark, folder, texts, labels):
 
 
 def test_every_stage_does_its_part(strained, tmp_path, written_plans):
-    # The insults and the address are made up for the test.
+    # The insults, the address and the password are made up for the test.
     texts = {n: prose(n, 80, vocabulary=300) for n in range(200)}
     texts |= {n: f"{prose(n, 80, vocabulary=300)} grumpf zwix" for n in range(200, 260)}
     labels = [(n, int(n >= 200)) for n in texts]
     texts |= {300: texts[0].replace(" ", "\n"), 301: f"{texts[1]} more", 302: None}
-    texts |= {303: "write to Mary Quimby at mary@example.com"}
+    texts |= {303: "write to Mary Quimby at mary@example.com password= hunter2hunter2"}
     folder = write_corpus(strained, tmp_path, texts, labels)
 
     docs, results = queries.corpus_table(strained, folder), {}
@@ -35,11 +42,38 @@ def test_every_stage_does_its_part(strained, tmp_path, written_plans):
     assert results["exact_dedup"].keys() == {*range(200), 301, 302, 303}
     assert results["jaccard_join"].keys() == results["packing"].keys() == {*range(200), 302, 303}
     rewritten = results["pii"].pop(303)
-    assert not {"Mary", "Quimby", "mary@example.com"} & set(rewritten.text.split())
+    assert not {"Mary", "Quimby", "mary@example.com", "hunter2hunter2"} & {*rewritten.text.split()}
     assert rewritten.n_chars == len(rewritten.text)
     assert results["pii"].items() < results["jaccard_join"].items()
     assert max(plan.count("ArrowEvalPython") for plan in written_plans) == 1
 
 
+def test_odd_rows_and_clashing_columns_reach_the_trainer(spark, tmp_path, vocabulary, monkeypatch):
+    long, clashing = prose(1, 60_000), ["pii", "secrets", "row", "safe", "toxicity", "kept", "ids"]
+    texts = [(1, long), (2, f"{long} more"), (3, "twice"), (3, "twice"), (None, "no id")]
+    texts += [(4, None), (5, ""), (6, "AKIA" + "MADEUP" * 3)]
+    rows = [(*row, *clashing) for row in texts]
+    schema = ", ".join([DOCS, *(f"`{name}` string" for name in clashing)])
+    session, labels = spark.newSession(), ([], "doc_id long, toxic int")
+    session.conf.set(queries.SURROGATE_SECRET, "a test key")
+    folder = write_tables(session, tmp_path, documents=(rows, schema), labels=labels)
+    packed, token_pieces = [], queries.token_pieces
+    monkeypatch.setattr(
+        queries, "token_pieces", lambda docs: packed.extend(tuples(docs)) or token_pieces(docs)
+    )
+    scratch = Location(session, f"{shared_folder(session)}/tastemesh/scratch")
+    before = scratch.children()
+
+    sequences = corpus_pipeline.write_sequences(session, folder, f"{tmp_path}/out").collect()
+
+    kept = {1: long, 3: "twice", None: "no id", 4: None, 6: "[secret]"}
+    assert Counter(packed) == Counter((*row, *clashing) for row in kept.items())
+    assert sorted(scratch.children()) == sorted(before)
+    ids = Codec(vocabulary).encode(pa.array([text or "" for text in kept.values()])).values
+    written = np.frombuffer(b"".join(row.ids for row in sequences), "<u4")
+    assert sorted(written) == sorted([*ids.to_pylist(), *[queries.END_OF_DOCUMENT] * len(kept)])
+    assert max(row.length for row in sequences) == queries.SEQUENCE_TOKENS
+
+
 def test_an_empty_corpus_passes_through(strained, tmp_path):
     assert corpus_pipeline.run(strained, write_corpus(strained, tmp_path, {}, [])).count() == 0
