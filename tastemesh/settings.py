@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 CROWD_ROWS = "spark.tastemesh.crowdRows"
 GROUP_ROWS = "spark.tastemesh.groupRows"
 COPY_SETS = "spark.tastemesh.copySets"
+BLOCK_ROWS = "spark.tastemesh.blockRows"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -28,6 +29,11 @@ def copy_sets(spark: SparkSession) -> int:
     return _positive(spark, COPY_SETS, 100)
 
 
+def block_rows(spark: SparkSession) -> int:
+    """Ratings that one task holds while a factor model is trained."""
+    return _positive(spark, BLOCK_ROWS, 1_000_000)
+
+
 def work_partitions(spark: SparkSession) -> int:
     """Tasks for a stage that multiplies its input, whose size is then no guide to its work."""
     cores = spark.sparkContext.defaultParallelism

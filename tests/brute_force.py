@@ -129,3 +129,15 @@ def best_vector(others, stars, reg):
         if (vector >= 0).all():
             solutions.append(vector)
     return min(solutions, key=lambda vector: vector @ gram @ vector - 2 * target @ vector)
+
+
+def alternate(rows, start, rounds, reg):
+    """The vectors by side and id after so many rounds from the businesses' ``start`` vectors."""
+    vectors = {("business", business): vector for business, vector in start.items()}
+    for _, (side, other) in product(range(rounds), [("user", "business"), ("business", "user")]):
+        evidence = defaultdict(list)
+        for user, business, stars in rows:
+            ids = {"user": user, "business": business}
+            evidence[side, ids[side]].append((vectors[other, ids[other]], stars))
+        vectors |= {key: best_vector(*zip(*own), reg) for key, own in evidence.items()}
+    return vectors

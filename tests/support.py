@@ -15,6 +15,7 @@ def strained_session(spark):
     session.conf.set(settings.CROWD_ROWS, "12")
     session.conf.set(settings.GROUP_ROWS, "40")
     session.conf.set(settings.COPY_SETS, "2")
+    session.conf.set(settings.BLOCK_ROWS, "300")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(settings.SHUFFLE_PARTITIONS, "3")
     return session
