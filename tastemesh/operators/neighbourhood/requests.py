@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from tastemesh import settings
 from tastemesh.concurrency import concurrently
 from tastemesh.functions.ratings import PAIR, SIDES
-from tastemesh.functions.sketches import may_contain, member_filter
 from tastemesh.operators.matrix import RatingMatrix
+from tastemesh.operators.neighbourhood.link_filter import may_be_linked, with_link_filters
 from tastemesh.operators.prepare import distinct_pairs, join_sides
 from tastemesh.operators.skew import NO_HOT_KEYS, HotKeys, Split, pair_up, suffixed, tiled_join
 from tastemesh.sources.workspace import materialize
@@ -110,13 +110,7 @@ class Requests:
         most of these pairs, they are looked up for each link instead. Only the ratings of linked
         businesses take part, so a few requests cost little more than a scan.
         """
-        ends = "stack(2, business_id, other_id, true, other_id, business_id, false)"
-        linked = materialize(
-            histories.selectExpr(f"{ends} as (business_id, partner, is_target)")
-            .groupBy("business_id")
-            .agg(F.bool_or("is_target").alias("is_target"), member_filter("partner").alias("links"))
-        )
-        cells = self.hot.join(self.matrix.cells.drop("business_degree"), linked, "business_id")
+        cells = with_link_filters(self.matrix.cells, histories, self.hot)
         users = self.matrix.crowds["user"]
         if not users.dominant:
             return _pair_with_targets(cells, users.by_degree)
@@ -142,7 +136,7 @@ def _pair_with_targets(cells: DataFrame, split: Split) -> DataFrame:
     return _as_links(
         pair_up(cells.where("is_target"), cells, _USER, split)
         .where("not is_target_2 or business_id_1 <= business_id_2")
-        .where(may_contain("links_1", "business_id_2") & may_contain("links_2", "business_id_1"))
+        .where(may_be_linked())
     )
 
 
