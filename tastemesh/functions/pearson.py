@@ -6,6 +6,7 @@ holds for ``corr``. They also let a constant side get a chosen weight instead of
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,3 +52,17 @@ def pearson(constant: float | None, no_overlap: float | None = None) -> Column:
         .when(covariance * covariance <= noise_x * noise_y, 0.0)
         .otherwise(covariance / F.sqrt(spread_x * spread_y))
     )
+
+
+def correlations(moments: np.ndarray, constant: float, no_overlap: float) -> np.ndarray:
+    """:func:`pearson` of an array that has the ``MOMENTS`` along its first axis."""
+    count, sum_x, sum_y, sum_xx, sum_yy, sum_xy = moments
+    spread_x, spread_y = count * sum_xx - sum_x * sum_x, count * sum_yy - sum_y * sum_y
+    covariance = count * sum_xy - sum_x * sum_y
+    noise_x, noise_y = count * (sum_xx + 1) * _NOISE, count * (sum_yy + 1) * _NOISE
+    with np.errstate(divide="ignore", invalid="ignore"):
+        weights = covariance / np.sqrt(spread_x * spread_y)
+    np.putmask(weights, covariance * covariance <= noise_x * noise_y, 0.0)
+    np.putmask(weights, (spread_x <= noise_x) | (spread_y <= noise_y), constant)
+    np.putmask(weights, count == 0, no_overlap)
+    return weights

@@ -6,8 +6,7 @@ other users. The prediction is the weighted mean of the user's stars for the bes
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,48 +17,22 @@ from tastemesh.functions.ratings import BUSINESS_PAIR, DEFAULT_STARS, PAIR, tie_
 from tastemesh.operators.completion import BREAKDOWN, clip_predictions, fill_cold_start
 from tastemesh.operators.hubs import Hubs
 from tastemesh.operators.matrix import RatingMatrix
-from tastemesh.operators.neighbourhood.prolific import split_off_prolific
+from tastemesh.operators.neighbourhood.choice import (
+    CONSTANT_WEIGHT,
+    NO_OVERLAP_WEIGHT,
+    TOP_HALF,
+    Neighbourhood,
+)
+from tastemesh.operators.neighbourhood.prolific import HubEvidence, split_off_prolific
 from tastemesh.operators.neighbourhood.requests import LINK, Requests, by_end
 from tastemesh.operators.neighbourhood.shared_ranking import averages_from_rankings
+from tastemesh.operators.neighbourhood.tile_selection import averages_from_tiles
 from tastemesh.operators.ranking import rank_rows
 from tastemesh.operators.skew import HotKeys
 
-# The weight of a business that shares no rater with the target, and of one whose stars, or the
-# target's, are the same from all shared raters.
-NO_OVERLAP_WEIGHT = 0.1
-CONSTANT_WEIGHT = 1.0
-
 _SIDES = {"user_id": "user", "business_id": "business", "neighbour_id": "business"}
 
 
-@dataclass(frozen=True)
-class Neighbourhood:
-    """Which of a user's businesses count: the best ``k`` or, without ``k``, the best ``fraction``.
-
-    With ``positive_only`` the choice is among those of positive weight. Several values of ``k``
-    give one prediction each, from a single pass over the weights.
-    """
-
-    fraction: float = 0.5
-    k: int | Sequence[int] | None = None
-    positive_only: bool = False
-
-    def with_sizes(self, rows: DataFrame, available: Column) -> DataFrame:
-        """Repeat rows for each ``k`` and add ``size``, the number of neighbours to keep."""
-        share = F.floor(available * self.fraction + 1e-9)
-        size = share if self.k is None else F.least("k", available)
-        return self.with_k(rows).withColumn("size", size)
-
-    def with_k(self, rows: DataFrame) -> DataFrame:
-        """Repeat rows for each ``k``; it is 0 where a fraction is kept."""
-        if isinstance(self.k, Sequence):
-            return rows.withColumn("k", F.explode(F.lit(list(self.k))))
-        return rows.withColumn("k", F.lit(self.k or 0))
-
-
-TOP_HALF = Neighbourhood()
-
-
 def predict_item_based(
     train: DataFrame | RatingMatrix,
     pairs: DataFrame,
@@ -88,11 +61,10 @@ def answer_item_based(
     ordinary, prolific = split_off_prolific(requests.where("not is_cold"), hubs)
     averages = weighted_average(_chosen_neighbours(ordinary, neighbourhood, model))
     if prolific:
-        weight = pearson(CONSTANT_WEIGHT, NO_OVERLAP_WEIGHT)
-        counted = F.when(weight > 0, weight) if neighbourhood.positive_only else weight
-        averages = averages.unionByName(
-            averages_from_rankings(prolific, hubs, counted, neighbourhood.with_sizes)
-        )
+        common, rare = HubEvidence.of(prolific, hubs).split_by_profile()
+        for evidence, method in ((common, averages_from_rankings), (rare, averages_from_tiles)):
+            if not evidence.asked.isEmpty():
+                averages = averages.unionByName(method(evidence, neighbourhood))
     basis = (
         F.when(F.col("is_cold"), "cold")
         .when(F.col("prediction").isNull(), "no_weight")

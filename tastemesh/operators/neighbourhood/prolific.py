@@ -6,12 +6,13 @@ evidence is collected from the other end: the target's raters, and what else tho
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh import settings
+from tastemesh.functions.pearson import moment_sums
 from tastemesh.functions.ratings import PAIR
 from tastemesh.operators.hubs import Hubs
 from tastemesh.operators.neighbourhood.requests import Requests
@@ -56,3 +57,48 @@ def coratings_via_raters(requests: Requests, hubs: Hubs = Hubs()) -> DataFrame:
     reached = tiled_join(raters, walked.toDF("rater_id", "other_id", "other_stars"), "rater_id")
     own = cells.drop("user_degree").toDF("user_id", "other_id", "own_stars", "other_degree")
     return lookup(materialize(reached), own, ["user_id", "other_id"])
+
+
+@dataclass(frozen=True)
+class HubEvidence:
+    """What item-based weights follow from, without a row for each request and business.
+
+    Attributes:
+        asked: each request with its ``user_degree``, and the target's ``profile_1`` less that user.
+        histories: ``user_id, user_degree, neighbour_id, stars, profile_2`` of the asking users.
+        shared: the rows of ``asked`` with each ``neighbour_id`` that has raters other than hubs in
+            common with the target, the user's ``stars`` for it and the moments over those raters.
+    """
+
+    asked: DataFrame
+    histories: DataFrame
+    shared: DataFrame
+
+    @classmethod
+    def of(cls, requests: Requests, hubs: Hubs) -> HubEvidence:
+        cells, hot = requests.matrix.cells, requests.hot
+        profiles = materialize(hubs.profiles(cells, "business_id", "user_id", "user_degree"))
+        of_others = "filter(coalesce(profile, array()), entry -> entry.hub != user_id) as profile_1"
+        asked = hot.join(requests.rows, profiles, "business_id", "left")
+        asked = materialize(asked.selectExpr(*PAIR, "user_degree", of_others))
+        rated = hot.join(cells, asked.select("user_id").distinct(), "user_id", "left_semi")
+        rated = rated.selectExpr("user_id", "user_degree", "business_id as neighbour_id", "stars")
+        rated = hot.join(rated, profiles.toDF("neighbour_id", "profile_2"), "neighbour_id", "left")
+        shared = (
+            coratings_via_raters(requests, hubs)
+            .withColumnsRenamed({"other_id": "neighbour_id", "own_stars": "stars"})
+            .groupBy(*PAIR, "neighbour_id", "stars")
+            .agg(*moment_sums("target_stars", "other_stars"))
+        )
+        return cls(asked, materialize(rated), lookup(materialize(shared), asked, PAIR))
+
+    def split_by_profile(self) -> tuple[HubEvidence, HubEvidence]:
+        """For the profiles that a user asks about a great many times, and for the rest."""
+        kind, limit = ["user_id", "profile_1"], settings.copy_sets(self.asked.sparkSession)
+        common = materialize(self.asked.groupBy(*kind).count().where(F.col("count") > limit))
+
+        def part(how: str) -> HubEvidence:
+            asked, shared = (lookup(rows, common, kind, how) for rows in (self.asked, self.shared))
+            return HubEvidence(materialize(asked), self.histories, shared)
+
+        return part("left_semi"), part("left_anti")

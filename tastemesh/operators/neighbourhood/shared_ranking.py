@@ -8,16 +8,18 @@ request: taken out at their place in the ranking and put in again where their tr
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastemesh.functions.pearson import MOMENTS, moment_sums
+from tastemesh.functions.pearson import MOMENTS, pearson
 from tastemesh.functions.ratings import PAIR, tie_safe
-from tastemesh.operators.hubs import Hubs, hub_moments, with_hub_moments
-from tastemesh.operators.neighbourhood.prolific import coratings_via_raters
-from tastemesh.operators.neighbourhood.requests import Requests
+from tastemesh.operators.hubs import hub_moments, with_hub_moments
+from tastemesh.operators.neighbourhood.choice import (
+    CONSTANT_WEIGHT,
+    NO_OVERLAP_WEIGHT,
+    Neighbourhood,
+)
+from tastemesh.operators.neighbourhood.prolific import HubEvidence
 from tastemesh.operators.ranking import running_totals
 from tastemesh.operators.reports import total_where
 from tastemesh.operators.skew import lookup, tiled_join
@@ -28,27 +30,13 @@ _RANKING = ["user_id", "profile_1"]
 _TERMS = {"place": "1", "stars_so_far": "weight * stars", "weight_so_far": "abs(weight)"}
 
 
-def averages_from_rankings(
-    requests: Requests,
-    hubs: Hubs,
-    weight: Column,
-    with_sizes: Callable[[DataFrame, Column], DataFrame],
-) -> DataFrame:
-    """``k, neighbour_count, prediction`` of each request.
-
-    ``weight`` turns moments into a weight, or into null for a business that does not count.
-    ``with_sizes`` adds ``k`` and the ``size`` of the neighbourhood, given how many do count.
-    """
-    profiles = hubs.profiles(requests.matrix.cells, "business_id", "user_id", "user_degree")
-    profiles = materialize(profiles)
-    of_others = "filter(coalesce(profile, array()), entry -> entry.hub != user_id) as profile_1"
-    asked = requests.hot.join(requests.rows, profiles, "business_id", "left")
-    asked = materialize(asked.selectExpr(*PAIR, of_others))
-    profiles = profiles.toDF("neighbour_id", "profile_2")
-
-    rows = _entries(requests, asked, profiles).unionByName(
-        _moves(requests, hubs, asked, profiles), allowMissingColumns=True
-    )
+def averages_from_rankings(evidence: HubEvidence, neighbourhood: Neighbourhood) -> DataFrame:
+    """``k, neighbour_count, prediction`` of each request."""
+    asked, weight = evidence.asked, pearson(CONSTANT_WEIGHT, NO_OVERLAP_WEIGHT)
+    if neighbourhood.positive_only:
+        weight = F.when(weight > 0, weight)
+    rankings = tiled_join(asked.select(*_RANKING).distinct(), evidence.histories, "user_id")
+    rows = with_hub_moments(rankings).unionByName(_moves(evidence), allowMissingColumns=True)
     rows = rows.select(*PAIR, "profile_1", "neighbour_id", "stars", "sign", weight.alias("weight"))
     sums = {name: F.expr(f"if(sign is null, {term}, 0)") for name, term in _TERMS.items()}
     counted = materialize(rows).where("weight is not null")
@@ -58,7 +46,7 @@ def averages_from_rankings(
     lengths = materialize(entries.groupBy(*_RANKING).agg(F.max("place").alias("length")))
     moves = ranked.where("sign is not null").drop("profile_1")
     moves = lookup(asked, lengths, _RANKING, "left").join(moves, PAIR, "left")
-    cuts = lookup(materialize(_cuts(moves, with_sizes)), entries, [*_RANKING, "place"], "left")
+    cuts = lookup(materialize(_cuts(moves, neighbourhood)), entries, [*_RANKING, "place"], "left")
     stars, total = (F.zeroifnull(f"{n}_so_far") + F.col(f"moved_{n}") for n in ("stars", "weight"))
     prediction = F.when(total > 1e-9, stars / total).alias("prediction")
     return cuts.select(*PAIR, "k", F.col("size").alias("neighbour_count"), prediction)
@@ -69,32 +57,18 @@ def _best_first() -> list[Column | str]:
     return [tie_safe(F.col("weight")).desc(), "neighbour_id", "business_id", "sign"]
 
 
-def _entries(requests: Requests, asked: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Each ranking's businesses, with the user's ``stars`` and the moments over hubs alone."""
-    users = asked.select("user_id").distinct()
-    rated = requests.hot.join(requests.matrix.cells, users, "user_id", "left_semi")
-    rated = rated.selectExpr("user_id", "business_id as neighbour_id", "stars")
-    rated = materialize(requests.hot.join(rated, profiles, "neighbour_id", "left"))
-    return with_hub_moments(tiled_join(asked.select(*_RANKING).distinct(), rated, "user_id"))
-
-
-def _moves(requests: Requests, hubs: Hubs, asked: DataFrame, profiles: DataFrame) -> DataFrame:
+def _moves(evidence: HubEvidence) -> DataFrame:
     """Each moved business with ``sign`` -1 and its ranking's moments, and with 1 and the true."""
-    stats = materialize(
-        coratings_via_raters(requests, hubs)
-        .groupBy(*PAIR, F.col("other_id").alias("neighbour_id"), F.col("own_stars").alias("stars"))
-        .agg(*moment_sums("target_stars", "other_stars"))
-    )
+    key = ["user_id", "neighbour_id"]
     moments = {name: F.expr(f"on_hubs.{name} + if(sign > 0, {name}, 0)") for name in MOMENTS}
     return (
-        lookup(stats, profiles, "neighbour_id", "left")
-        .join(asked, PAIR)
+        lookup(evidence.shared, evidence.histories.select(*key, "profile_2"), key)
         .withColumns({"on_hubs": hub_moments(), "sign": F.explode(F.lit([-1, 1]))})
         .withColumns(moments)
     )
 
 
-def _cuts(moves: DataFrame, with_sizes: Callable[[DataFrame, Column], DataFrame]) -> DataFrame:
+def _cuts(moves: DataFrame, neighbourhood: Neighbourhood) -> DataFrame:
     """The ``place`` at which each neighbourhood ends in its ranking, and what moved before it.
 
     Prolific requests are chosen to have few enough moves for a window.
@@ -109,7 +83,7 @@ def _cuts(moves: DataFrame, with_sizes: Callable[[DataFrame, Column], DataFrame]
     inside = F.col("true_place") <= F.col("size")
     place, stars, weight = (total_where(inside, F.expr(f"sign * {t}")) for t in _TERMS.values())
     return (
-        with_sizes(shifted, F.col("available"))
+        neighbourhood.with_sizes(shifted, F.col("available"))
         .groupBy(*PAIR, "profile_1", "k", "size")
         .agg(
             (F.col("size") - place).alias("place"),

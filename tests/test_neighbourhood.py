@@ -10,15 +10,19 @@ from tastemesh import (
     predict_item_based,
     predict_user_based,
     rmse,
+    settings,
 )
+from tastemesh.operators import profile_products
 from tastemesh.operators.completion import clip_predictions, fill_cold_start, keep_known_ratings
 from tastemesh.operators.evaluation import error_quantiles
 from tastemesh.operators.hubs import Hubs
 from tastemesh.operators.neighbourhood import by_similarity
 from tastemesh.operators.neighbourhood.by_similarity import answer_from_hashed_users, user_buckets
-from tastemesh.operators.neighbourhood.prolific import split_off_prolific
+from tastemesh.operators.neighbourhood.link_filter import may_be_linked, with_link_filters
+from tastemesh.operators.neighbourhood.prolific import HubEvidence, split_off_prolific
 from tastemesh.operators.neighbourhood.requests import Requests
-from tastemesh.operators.skew import tiled_join
+from tastemesh.operators.neighbourhood.tile_selection import averages_from_tiles
+from tastemesh.operators.skew import NO_HOT_KEYS, suffixed, tiled_join
 from tastemesh.plans import accuracy
 from tests import brute_force, samples
 from tests.support import frame, ratings, tuples
@@ -144,6 +148,83 @@ def test_heavy_users_who_share_their_businesses_rank_them_once_per_profile(strai
     assert predictions_of(found) == pytest.approx(expected)
 
 
+def heavy_user_ratings():
+    """Ten users who rate nearly everything at random, and others who rate a few businesses."""
+    chance = random.Random(5)
+    pairs = [(f"bot{u}", n) for u in range(10) for n in range(260) if chance.random() < 0.9]
+    for user in range(120):
+        pairs += [(f"u{user}", user // 4 * 5 + n) for n in chance.sample(range(5), 3)]
+    pairs += [("bot0", n) for n in range(300, 340)]
+    return [(user, f"b{n}", float(chance.randint(1, 5))) for user, n in pairs]
+
+
+@pytest.mark.parametrize("page_rows", [16, 1_000])
+@pytest.mark.parametrize("choice", [Neighbourhood(), Neighbourhood(0, (1, 30, 999), True)])
+def test_heavy_users_with_random_stars_choose_neighbours_in_tiles(strained, page_rows, choice):
+    train, asked = heavy_user_ratings(), [(f"bot{n % 3}", f"b{n}", None) for n in range(0, 260, 4)]
+    requests = Requests.of(ratings(strained, train), ratings(strained, asked))
+    evidence = HubEvidence.of(requests, Hubs.of(requests.matrix.crowds["user"]))
+    assert evidence.split_by_profile()[0].asked.isEmpty() and not evidence.shared.isEmpty()
+
+    strained.conf.set(settings.GROUP_ROWS, page_rows)
+    averages = averages_from_tiles(evidence, choice)
+    found = requests.matrix.decode(averages, user_id="user", business_id="business").collect()
+    truth = brute_force.Ratings(train)
+    assert len(found) == len(asked) * len(choice.sizes(1))
+    for row in found:
+        expected = truth.item_based(*row[:2], lambda n: row.k or n // 2, choice.positive_only)
+        assert min(max(row.prediction, 1), 5) == pytest.approx(expected)
+
+
+def test_common_and_rare_profiles_of_one_user_are_all_predicted(strained):
+    train = heavy_user_ratings()
+    asked = [("bot0", f"b{n}", None) for n in [*range(0, 260, 2), *range(300, 340)]]
+    found = predictions_of(predict_item_based(ratings(strained, train), ratings(strained, asked)))
+    truth = brute_force.Ratings(train)
+    assert found == pytest.approx({pair: truth.item_based(*pair) for pair in asked_pairs(asked)})
+
+
+def test_random_stars_on_twelve_hubs_are_weighed_by_matrix_products(strained, monkeypatch):
+    monkeypatch.setattr(profile_products, "_BLOCK_ROWS", 5)
+    monkeypatch.setattr(profile_products, "_BLOCK_COLUMNS", 7)
+    chance = random.Random(6)
+    train = [
+        (f"u{user}", business, chance.choice([0.0, 1.0, 2.0, 3.3, 3.3, 4.5, 5.0]))
+        for user in range(240)
+        for business in [f"b{user // 4}", *(f"hub{n}" for n in chance.sample(range(12), user % 9))]
+    ]
+    asked = [(f"u{user}", f"hub{user % 12}", None) for user in range(240)]
+    matrix, truth = RatingMatrix.of(ratings(strained, train)), brute_force.Ratings(train)
+    assert len(Hubs.of(matrix.crowds["business"])) == 12
+    found = predict_user_based(matrix, ratings(strained, asked)).collect()
+    assert len(found) == len(asked)
+    for row in found:
+        own, raters = truth.of_user[row.user_id], truth.of_business[row.business_id]
+        neighbours = [rater for rater in raters if own.keys() & truth.of_user[rater].keys()]
+        assert row.neighbour_count == (0 if row.user_id in raters else len(neighbours))
+        assert row.prediction == pytest.approx(truth.user_based(*row[:2]))
+
+
+@pytest.mark.parametrize("degree", [3, 1_000_000], ids=["rarely rated", "popular"])
+def test_a_business_with_5000_links_still_sheds_its_other_pairs(spark, degree):
+    partners = spark.range(1, 10_001).toDF("business_id")
+    links = spark.range(1, 5_001).selectExpr("0L", f"{degree}L", "id", "50L")
+    # All partners have many links among themselves too, so their own filters must not be full.
+    among = partners.selectExpr("business_id", "50L", "explode(sequence(1, 60)) as step")
+    links = links.union(among.selectExpr("business_id", "50L", "business_id + step", "50L"))
+    histories = links.toDF("business_id", "business_degree", "other_id", "other_degree")
+    cells = spark.range(10_001).selectExpr(
+        "id as business_id", f"if(id = 0, {degree}, 50) as business_degree", "2 as user_degree"
+    )
+    linked = with_link_filters(cells, histories, NO_HOT_KEYS)
+    busy, others = linked.where("business_id = 0"), linked.where("business_id > 0")
+    for first, second in ((busy, others), (others, busy)):
+        passed = suffixed(first, "_1").join(suffixed(second, "_2")).where(may_be_linked())
+        ends = {end for (end,) in tuples(passed.selectExpr("business_id_1 + business_id_2"))}
+        assert ends >= set(range(1, 5_001)) and len(ends) < 5_000 * 1.03
+    assert len(busy.first().links) == pytest.approx(1 if degree > 50 else 1_250, rel=0.01)
+
+
 def test_raters_of_twelve_hubs_vote_by_profile(strained):
     train = samples.hub_ratings(240)
     asked = [(f"u{user}", f"hub{user % 12}", None) for user in range(240)]
