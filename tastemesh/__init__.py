@@ -1,29 +1,43 @@
 """Set similarity and rating prediction over large user-business tables, on Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from tastemesh.functions.sketches import Banding
 from tastemesh.jobs.predict import run_prediction_job
+from tastemesh.jobs.publish import ModelRegistry, run_retraining_job
+from tastemesh.jobs.relist import run_relisting_job
 from tastemesh.jobs.similar import run_similarity_job
+from tastemesh.jobs.tune import choose_settings, run_tuned_job
+from tastemesh.operators.cross_validation import cross_validate
 from tastemesh.operators.evaluation import pair_errors, precision_recall, prediction_errors, rmse
 from tastemesh.operators.factors.model import AlsSettings, FactorModel, score_als
 from tastemesh.operators.factors.recommend import recommend_als
 from tastemesh.operators.factors.training import fit_als, predict_als
 from tastemesh.operators.matrix import RatingMatrix
-from tastemesh.operators.neighbourhood.item_based import Neighbourhood, predict_item_based
+from tastemesh.operators.neighbourhood.choice import Neighbourhood
+from tastemesh.operators.neighbourhood.item_based import predict_item_based
 from tastemesh.operators.neighbourhood.user_based import predict_user_based
 from tastemesh.operators.similarity.exact import exact_similar_items
 from tastemesh.operators.similarity.lsh import similar_items
 from tastemesh.sources.csv_output import write_predictions, write_similar_pairs
 from tastemesh.sources.lines import read_pairs, read_ratings
 from tastemesh.sources.workspace import scratch_scope
+from tastemesh.streaming.ratings import follow_landing_folder
 
 __all__ = [
     "AlsSettings",
     "Banding",
     "FactorModel",
+    "ModelRegistry",
     "Neighbourhood",
     "RatingMatrix",
+    "choose_settings",
+    "cross_validate",
     "exact_similar_items",
     "fit_als",
+    "follow_landing_folder",
     "pair_errors",
     "precision_recall",
     "predict_als",
@@ -35,10 +49,16 @@ __all__ = [
     "recommend_als",
     "rmse",
     "run_prediction_job",
+    "run_relisting_job",
+    "run_retraining_job",
     "run_similarity_job",
+    "run_tuned_job",
     "score_als",
     "scratch_scope",
     "similar_items",
     "write_predictions",
     "write_similar_pairs",
 ]
+
+# Tasks carry the code of this package with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

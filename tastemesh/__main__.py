@@ -1,4 +1,4 @@
-"""Command line for the two file-to-file jobs."""
+"""Command line for the jobs that start from raw files."""
 
 from __future__ import annotations
 
@@ -12,10 +12,12 @@ from tastemesh.functions.ratings import DEFAULT_STARS
 from tastemesh.functions.sketches import Banding
 from tastemesh.jobs.predict import CASES, run_prediction_job
 from tastemesh.jobs.similar import run_similarity_job
+from tastemesh.operators.cross_validation import cross_validate
 from tastemesh.operators.evaluation import precision_recall
 from tastemesh.operators.factors.model import AlsSettings
-from tastemesh.operators.neighbourhood.item_based import Neighbourhood
-from tastemesh.sources.lines import read_pairs
+from tastemesh.operators.neighbourhood.choice import Neighbourhood
+from tastemesh.sources.lines import read_pairs, read_ratings
+from tastemesh.streaming.ratings import follow_landing_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -53,6 +55,16 @@ def _parser() -> argparse.ArgumentParser:
     items.add_argument("--neighbours", type=int, help="businesses to weigh; by default half")
     items.add_argument("--positive-only", action="store_true", help="skip weights of 0 or less")
     predict.set_defaults(run=_predict)
+
+    validate = jobs.add_parser("cross-validate", help="compare the methods on one rating file")
+    validate.add_argument("ratings", help="CSV file of user,business,stars with a header")
+    validate.add_argument("--folds", type=int, default=3)
+    validate.set_defaults(run=_cross_validate)
+
+    follow = jobs.add_parser("follow", help="apply newly landed files to the current ratings")
+    follow.add_argument("landing", help="folder in which CSV files of user,business,stars land")
+    follow.add_argument("output", help="folder for the tables and the stream's progress")
+    follow.set_defaults(run=_follow)
     return parser
 
 
@@ -79,5 +91,14 @@ def _predict(spark: SparkSession, options: argparse.Namespace) -> dict:
     return run.report.first().asDict()
 
 
+def _cross_validate(spark: SparkSession, options: argparse.Namespace) -> list[dict]:
+    errors = cross_validate(read_ratings(spark, options.ratings), options.folds)
+    return [line.asDict() for line in errors.collect()]
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> dict:
+    return {"rated_pairs": follow_landing_folder(spark, options.landing, options.output).count()}
+
+
 if __name__ == "__main__":
     main()

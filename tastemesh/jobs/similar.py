@@ -32,10 +32,11 @@ def run_similarity_job(
 ) -> SimilarityRun:
     """Write the CSV folder ``pairs`` below ``output``, and the parsed lines to ``input``.
 
-    Stars are not read, so a line needs only its two ids.
+    Stars are not read, so a line needs only its two ids. They are written ``escaped``, so even
+    one with a line break, which a table of lines can hold, has its row.
     """
     visits, _ = load_file(spark, path, VISIT_LAYOUT, f"{output}/input")
     pairs = materialize(similar_items(visits, threshold, banding))
-    written = write_similar_pairs(pairs, f"{output}/pairs", "overwrite")
+    written = write_similar_pairs(pairs, f"{output}/pairs", "overwrite", escaped=True)
     log.info("wrote %d similar pairs to %s", written, output)
     return SimilarityRun(pairs, written)

@@ -43,6 +43,11 @@ def starting_ratings(train: DataFrame) -> DataFrame:
     return latest_ratings(train).select(*PAIR, "stars").withColumns(undated)
 
 
+def distinct_events(feed: DataFrame) -> DataFrame:
+    """Each usable event once, however often it was delivered."""
+    return feed.where(is_usable()).select("event_id", *PAIR, "stars", "rated_at").distinct()
+
+
 def winning_events(current: DataFrame, feed: DataFrame) -> DataFrame:
     """The usable events that replace a pair's row in ``current``, or add one.
 

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.functions.ratings import PAIR
+from tastemesh.jobs.tune import NEIGHBOURHOOD_SIZES
 from tastemesh.operators import baselines, ensemble, evaluation
+from tastemesh.operators.cross_validation import cross_validate
 from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.neighbourhood import comparison
 from tastemesh.operators.neighbourhood.item_based import answer_item_based, predict_item_based
@@ -67,8 +69,8 @@ def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_neighbourhood_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item-based RMSE for six neighbourhood sizes."""
-    actual, sizes = validation(spark, data_dir), (1, 2, 3, 5, 10, 20)
-    return comparison.neighbourhood_sweep(train(spark, data_dir), actual, sizes)
+    actual = validation(spark, data_dir)
+    return comparison.neighbourhood_sweep(train(spark, data_dir), actual, NEIGHBOURHOOD_SIZES)
 
 
 def user_based_hashed_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +83,8 @@ def blend_neighbourhood_methods(spark: SparkSession, data_dir: str) -> DataFrame
     actual = validation(spark, data_dir)
     predictions = ensemble.neighbourhood_predictions(Requests.of(train(spark, data_dir), actual))
     return ensemble.best_blend(predictions, actual)
+
+
+def cross_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of all three methods on each of three folds of the training ratings."""
+    return cross_validate(train(spark, data_dir), folds=3)

@@ -7,6 +7,7 @@ from tastemesh.plans.common_sql import (
     SIMILAR,
     TRAIN_LATEST,
     TRAIN_VISITS,
+    USABLE,
     both_methods,
     both_sides,
     business_weights,
@@ -17,6 +18,24 @@ from tastemesh.plans.common_sql import (
     user_based,
     visits,
 )
+from tastemesh.plans.similarity_sql import MATCH_NEW_LISTINGS_SQL
+
+MERGE_RELISTINGS_JOB_SQL = f"""
+WITH relistings AS (
+    SELECT new_business_id AS business_id,
+           first(old_business_id ORDER BY similarity DESC, old_business_id) AS surviving_id
+    FROM ({MATCH_NEW_LISTINGS_SQL}) WHERE shared_raters >= 2 GROUP BY 1),
+claims AS (
+    SELECT user_id, business_id, stars, true AS is_event, rated_at, event_id AS place FROM {EVENTS}
+    UNION ALL
+    SELECT user_id, business_id, stars, false, NULL, seq FROM train_ratings WHERE {USABLE})
+SELECT user_id, coalesce(surviving_id, rated_business_id) AS business_id, stars, rated_business_id,
+       count(*) OVER pair AS row_count
+FROM (SELECT * RENAME (business_id AS rated_business_id)
+      FROM claims LEFT JOIN relistings USING (business_id))
+WINDOW pair AS (PARTITION BY user_id, coalesce(surviving_id, rated_business_id))
+QUALIFY row_number() OVER (pair ORDER BY is_event DESC, rated_at DESC NULLS LAST, place DESC) = 1
+"""
 
 MERGE_RATING_FILE_SQL = f"""
 SELECT user_id, business_id, coalesce(new.stars, old.stars) AS stars, old.stars AS old_stars,
@@ -64,6 +83,11 @@ SELECT line_no, fields[1] AS user_id, fields[2] AS business_id, number AS stars
 FROM {split_lines("train_lines")} WHERE fields[1] <> '' AND fields[2] <> '' AND number IS NOT NULL
 """
 
+STREAM_LANDING_FOLDER_JOB_SQL = f"""
+SELECT user_id, business_id, arg_max(stars, line_no) AS stars, count(*) AS line_count
+FROM ({STREAM_RATING_FILE_INGEST_SQL}) GROUP BY ALL
+"""
+
 STREAM_LATEST_RATINGS_SQL = f"FROM {CURRENT_RATINGS}"
 
 STREAM_BUSINESS_TOTALS_SQL = f"""

@@ -28,6 +28,9 @@ PAIR_LAYOUT = StructType().add("business_id_1", "string").add("business_id_2", "
 OK = "ok"
 HEADER = "header"
 
+# Spark pads the number in the name of a part file to five digits.
+_SORTABLE_PARTS = 100_000
+
 
 def parse_file(spark: SparkSession, path: str, layout: StructType) -> DataFrame:
     """:func:`parse_lines` of a text file, a folder of them, or a ``.parquet`` table of lines.
@@ -122,6 +125,15 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != OK).drop(*fields)
 
 
+def write_lines(lines: DataFrame, folder: str, files: int) -> None:
+    """Turn a table of ``line_no, line`` back into a new folder of up to ``files`` text files.
+
+    They hold the unchanged lines in order, if they are taken in the order of their names.
+    """
+    ranges = lines.repartitionByRange(min(files, _SORTABLE_PARTS), "line_no")
+    ranges.sortWithinPartitions("line_no").select("line").write.text(folder)
+
+
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """``seq, user_id, business_id, stars`` of a rating file; ``seq`` is the line number."""
     parsed = parse_file(spark, path, RATING_LAYOUT)

@@ -17,6 +17,7 @@ from tastemesh.sources.lines import (
 )
 from tastemesh.sources.workspace import materialize
 from tastemesh.streaming.job import StreamJob, first_deliveries
+from tastemesh.streaming.replay import text_stream
 
 
 class LineIngest(StreamJob):
@@ -42,6 +43,46 @@ class LineIngest(StreamJob):
         return self.store.read("ratings")
 
 
+class LandedRatings(LineIngest):
+    """Upserts the lines of a :func:`~tastemesh.streaming.replay.text_stream` into ``ratings``.
+
+    A pair's last line wins, by the name of its file and then its place there. The table keeps where
+    that line stood, so files may land in any order. Other lines are appended to ``rejected``.
+    """
+
+    keys = {"ratings": PAIR}
+
+    def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
+        tables = super().changes(batch)
+        # The path is a URI, in which a plus sign stands for itself.
+        name = "url_decode(replace(substring_index(file, '/', -1), '+', '%2B')) as file_name"
+        lines = tables["ratings"].selectExpr(*PAIR, name, "line_no", "stars", "1L as line_count")
+        landed = self._last_lines(lines)
+        if "ratings" in self.store:
+            landed = materialize(landed)
+            held = self.store.read("ratings").join(landed, PAIR, "left_semi")
+            landed = self._last_lines(landed.unionByName(held))
+        return tables | {"ratings": landed}
+
+    @staticmethod
+    def _last_lines(lines: DataFrame) -> DataFrame:
+        last = F.max(F.struct("file_name", "line_no", "stars")).alias("last")
+        pairs = lines.groupBy(*PAIR).agg(last, F.sum("line_count").alias("line_count"))
+        return pairs.select(*PAIR, "last.*", "line_count")
+
+    def read(self) -> DataFrame:
+        if "ratings" not in self.store:
+            return self.spark.createDataFrame([], f"{RATING_LAYOUT.toDDL()}, line_count long")
+        return self.store.read("ratings").select(*PAIR, "stars", "line_count")
+
+
+def follow_landing_folder(
+    spark: SparkSession, landing: str, output: str, files_per_batch: int = 1_000
+) -> DataFrame:
+    """Apply the text files in ``landing`` that ``output`` has not seen; return its ratings."""
+    return LandedRatings(spark, output).catch_up(text_stream(spark, landing, files_per_batch))
+
+
 class CurrentRatings(StreamJob):
     """Upserts feed events into ``ratings``, which starts from training on the first run.
 
