@@ -129,10 +129,9 @@ class Scan:
         """
         spark = texts.sparkSession
         shards = max(text_bytes // _TEXT_BYTES_PER_SHARD, settings.work_partitions(spark))
-        held = spark.sparkContext.broadcast(self)
 
         def deal(lang: str, part: pa.Array) -> pa.RecordBatch:
-            return _deal(lang, held.value._tally(Words.of(part, BLANKS, STOPS), lang), shards)
+            return _deal(lang, self._tally(Words.of(part, BLANKS, STOPS), lang), shards)
 
         def total(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             kept = _sum_records(batches).filter(pc.field("count") >= min_count)
@@ -144,11 +143,10 @@ class Scan:
 
     def open_pieces(self, texts: DataFrame) -> DataFrame:
         """``lang, text`` of just the pieces in which this pass has something to count."""
-        held = texts.sparkSession.sparkContext.broadcast(self)
 
         def narrow(lang: str, part: pa.Array) -> pa.RecordBatch:
             words = Words.of(part, BLANKS, STOPS)
-            places = np.concatenate([own.new_places for own in held.value._levels(words, lang)])
+            places = np.concatenate([own.new_places for own in self._levels(words, lang)])
             chosen = np.unique(np.searchsorted(words.piece_bounds, places, side="right") - 1)
             ids = pa.ListArray.from_arrays(words.piece_bounds, words.ids).take(chosen)
             spelled = pa.ListArray.from_arrays(ids.offsets, words.vocabulary.take(ids.values))

@@ -111,16 +111,14 @@ def find_phrases(
 
 
 def _search(index: PositionalIndex, phrases: pa.Array, slop: int) -> DataFrame:
-    context = index.segments.sparkSession.sparkContext
-    held = context.broadcast((phrases, Words.of(phrases, SEPARATORS)))
+    words = Words.of(phrases, SEPARATORS)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, words = held.value
         for batch in batches:
             for row in batch.to_struct_array():
                 segment = _Segment(row)
                 for phrase, start in segment.starts(words, slop):
-                    yield segment.matches(words, texts, phrase, start, slop)
+                    yield segment.matches(words, phrases, phrase, start, slop)
 
     id_type = index.documents().schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, row_no long, phrase string, start long, end long"
