@@ -222,8 +222,8 @@ def encode_text(
     ``decoded_bytes`` of :func:`decode_ids` without sending the ids to Python a second time.
 
     A null text has no tokens, and the spelling of a special token is ordinary text. Rows are
-    encoded one by one and whole, repeated ones too. Input columns with the names of the new ones
-    are replaced.
+    encoded one by one and whole, repeated ones too, so an empty table stays empty. Input columns
+    with the names of the new ones are replaced.
     """
     columns = dict.fromkeys(["ids", "starts", "ends"] if offsets else ["ids"], "array<int>")
     columns |= {"decoded_bytes": "binary"} if round_trip else {}

@@ -70,8 +70,8 @@ def pack_pieces(
     """Add the ``sequence_id`` of each row and its gapless ``offset`` there, given its ``length``.
 
     A task packs about ``group_items`` items at a time. A row whose length is null, negative or
-    over ``capacity`` fits nowhere and gets nulls. Repeated rows are placed separately, and input
-    columns with the names of the new ones are replaced.
+    over ``capacity`` fits nowhere and gets nulls. Repeated rows are placed separately, an empty
+    table stays empty, and input columns with the names of the new ones are replaced.
     """
     # Until a row is placed, its own number serves as its sequence.
     rows = pieces.drop("offset").withColumn("sequence_id", F.monotonically_increasing_id())

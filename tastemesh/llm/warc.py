@@ -61,7 +61,8 @@ def write_warc(
     Of equal payloads with at least ``min_revisit_bytes``, the largest ``page_id`` is stored as a
     response and the others revisit it. A null id counts as the smallest, and rows that tie for the
     largest are all responses. Null html is empty, a null URL is ``about:blank``, and other columns
-    are ignored. ``folder`` must be new or empty.
+    are ignored. A very long page is one record like any other, and an empty table gives no records.
+    ``folder`` must be new or empty.
     """
     target = Location(pages.sparkSession, folder)
     if target.children():
