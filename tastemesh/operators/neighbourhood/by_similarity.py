@@ -125,11 +125,9 @@ def answer_from_hashed_users(
 
 
 def _votes_one_by_one(requests: Requests, buckets: DataFrame) -> DataFrame:
-    met = materialize(_bucket_mates(requests, buckets.drop("hub_buckets")))
-    users = ["user_id", "neighbour_id"]
-    shared = _shared_ratings(requests, met.select(*users, "user_degree", "degree").distinct())
-    weights = user_pearson(shared.groupBy(*users).agg(*moment_sums("own_stars", "other_stars")))
-    return weighted_deviation(met.join(weights, users))
+    shared = _shared_ratings(requests, _bucket_mates(requests, buckets.drop("hub_buckets")))
+    by_mate = shared.groupBy(*PAIR, "neighbour_id", "neighbour_stars")
+    return weighted_deviation(user_pearson(by_mate.agg(*moment_sums("own_stars", "other_stars"))))
 
 
 def _votes_of_crowds(requests: Requests, buckets: DataFrame, hubs: Hubs) -> DataFrame:
@@ -182,7 +180,7 @@ def _bucket_mates(requests: Requests, buckets: DataFrame) -> DataFrame:
         signed = requests.hot.join(rows, buckets, "user_id")
         return signed.select(*rows.columns, F.explode("buckets").alias("bucket"))
 
-    asking = materialize(in_buckets(requests.rows.where(UNRATED).select(*PAIR, "user_degree")))
+    asking = in_buckets(requests.rows.where(UNRATED).select(*PAIR, "user_degree"))
     wanted = materialize(asking.groupBy("business_id").agg(member_filter("bucket").alias("wanted")))
     raters = in_buckets(requests.hot.join(requests.matrix.cells, wanted, "business_id"))
     raters = raters.where(may_contain("wanted", "bucket")).selectExpr(
