@@ -2,31 +2,28 @@
 
 Texts with the same words are one node. Parity sketches put nodes that may link into buckets, and
 every link is verified on the words. A bucket is never paired off. Its nodes first try its most
-typical one, which joins a crowd of near copies in linear work. After that, only nodes outside the
-bucket's largest component are compared with the others, by Hamming distance and in tiles.
+typical one, which joins a tight crowd of near copies at once. A loose crowd is then linked within
+blocks of its nodes and contracted, pass by pass. Only the nodes that are still outside a bucket's
+largest component are at last compared with all the others, which makes the result exact.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh import settings
 from tastemesh.llm.batches import per_row
 from tastemesh.llm.parity_buckets import candidate_buckets, identify
-from tastemesh.llm.parity_sketch import Resemblance, folded_sketch, split_words, stack_sketches
+from tastemesh.llm.parity_sketch import Resemblance, folded_sketch, split_words
+from tastemesh.llm.parity_tiles import close_pairs, deal_tiles, plan_grids
 from tastemesh.llm.selection import elect_keepers, handle_columns, kept_documents, pick_documents
 from tastemesh.operators.graph import connected_components
-from tastemesh.operators.ranking import top_per_group
 from tastemesh.operators.skew import HotKeys, lookup
-from tastemesh.sources.workspace import materialize
+from tastemesh.sources.workspace import LoopTable, distil, materialize, scratch_scope
 
 # One link joins a node to a crowd, so it first tries few partners, and more only while some remain.
 _FIRST_PARTNERS = 2
-_PARTNER_STEP = 16
+_EFFORT_STEP = 4
 
 
 def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
@@ -34,7 +31,8 @@ def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataF
 
     A component is named by its smallest ``doc_id``, where null comes last, and exactly one row with
     that id is kept. A null or wordless text has no shingles and stands alone. Repeated rows link
-    like any copies, and columns other than ``doc_id`` and ``text`` are ignored.
+    like any copies, and columns other than ``doc_id`` and ``text`` are ignored. Texts are read
+    whole, however long, and an empty table gives no rows.
     """
     return _choose(docs, rule).selectExpr(
         "doc_id", "n_shingles", "keep_id as component_id", "group_size as component_size", "kept"
@@ -47,16 +45,20 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 
 
 def _choose(docs: DataFrame, rule: Resemblance) -> DataFrame:
+    return elect_keepers(distil(lambda: _label(docs, rule)), "component")
+
+
+def _label(docs: DataFrame, rule: Resemblance) -> DataFrame:
+    """Each row's handle, ``n_shingles`` and ``component``."""
     profiles = materialize(_profiles(docs, rule))
-    members = materialize(_bucket_members(docs, profiles, rule))
+    members = distil(lambda: _bucket_members(docs, profiles, rule))
     centre = F.max(F.struct("votes", "node"))["node"].alias("centre")
     buckets = members.groupBy("bucket").agg(F.count("*").alias("nodes"), centre)
     buckets = materialize(buckets.where("nodes > 1"))
     hot = HotKeys.of_counts(buckets, "nodes", "bucket")
     texts = materialize(_node_texts(docs, hot.join(members, buckets, "bucket"), rule))
     labelled = lookup(profiles, _components(members, hot, texts, rule), "node", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    return elect_keepers(materialize(labelled.drop("node", "tag")), "component")
+    return labelled.withColumn("component", F.coalesce("component", "node")).drop("node", "tag")
 
 
 def _profiles(docs: DataFrame, rule: Resemblance) -> DataFrame:
@@ -115,21 +117,34 @@ def _components(members: DataFrame, hot: HotKeys, texts: DataFrame, rule: Resemb
         joined = popular.join(stars, merged.toDF("star", "component"), "star", "left")
         return joined.selectExpr("node", "coalesce(component, star) as component", "size", "sketch")
 
-    merged = _connect(stars.where("is_centre").select("node", "star"))
-    partners = _FIRST_PARTNERS
-    while True:
-        placed = materialize(members.select("bucket", "node").join(labelled(merged), "node"))
-        close = materialize(_close_pairs(placed, hot, rule, partners))
-        most = close.agg(F.zeroifnull(F.max("rank"))).first()[0]
-        if most:
-            merged = _connect(merged.union(_verify(close, texts, rule)))
-        if most < partners:
-            return labelled(merged).select("node", "component")
-        partners *= _PARTNER_STEP
-
-
-def _connect(links: DataFrame) -> DataFrame:
-    return materialize(connected_components(links, *links.columns))
+    merged_table, unsettled_table = LoopTable(), LoopTable()
+    merged = merged_table.replace(connected_components(stars.where("is_centre"), "node", "star"))
+    unsettled, effort = members.select("bucket", "node"), 1
+    while not unsettled.isEmpty():
+        with scratch_scope():
+            placed = materialize(unsettled.join(labelled(merged), "node"))
+            if (grids := materialize(plan_grids(placed, effort))).isEmpty():
+                break
+            close, remaining = _search(placed, grids, hot, rule, _FIRST_PARTNERS * effort**2)
+            if not close.isEmpty():
+                links = merged.union(_verify(close, texts, rule))
+                merged = merged_table.replace(connected_components(links, *links.columns))
+            unsettled = unsettled_table.replace(remaining)
+        effort *= _EFFORT_STEP
+    return labelled(merged).select("node", "component")
+
+
+def _search(
+    placed: DataFrame, grids: DataFrame, hot: HotKeys, rule: Resemblance, partners: int
+) -> tuple[DataFrame, DataFrame]:
+    """The close pairs of one pass, and ``bucket, node`` of the buckets that may hold more.
+
+    A bucket is settled if its grid was whole and none of its nodes had partners to spare.
+    """
+    close = materialize(close_pairs(deal_tiles(hot.join(placed, grids, "bucket")), rule, partners))
+    cut_short = placed.join(close.where(F.col("rank") == partners), "node", "left_semi")
+    again = grids.where("reach < cols").select("bucket").union(cut_short.select("bucket"))
+    return close, hot.join(placed.select("bucket", "node"), again.distinct(), "bucket")
 
 
 def _links(rule: Resemblance, first: str, second: str) -> Column:
@@ -142,59 +157,3 @@ def _verify(pairs: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
     for end in ("node", "partner"):
         pairs = hot.join(pairs, texts.selectExpr(f"node as {end}", f"text as {end}_text"), end)
     return pairs.where(_links(rule, "node_text", "partner_text")).select("ours", "theirs")
-
-
-def _close_pairs(placed: DataFrame, hot: HotKeys, rule: Resemblance, partners: int) -> DataFrame:
-    """Each node's closest admissible ``partners`` in other components, by ``rank``."""
-    spark = placed.sparkSession
-    side = settings.crowd_rows(spark)
-    grids = (
-        placed.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.max(F.struct("count", "component"))["component"].alias("largest"),
-            F.ceil((F.sum("count") - F.max("count")) / side).alias("rows"),
-            F.ceil(F.sum("count") / side).alias("cols"),
-        )
-        .where("rows > 0")
-    )
-    divided = hot.join(placed, grids, "bucket")
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, rule, partners)
-
-    # Every node is offered to one column of its bucket's grid, and an outsider asks along one row.
-    own = "pmod(xxhash64(node), if(asks, rows, cols))"
-    tiles = (
-        divided.withColumn("asks", F.explode(F.lit([False, True])))
-        .where("not asks or component != largest")
-        .withColumn("step", F.expr("explode(sequence(0, if(asks, cols, rows) - 1))"))
-        .withColumn("tile", F.expr(f"if(asks, {own} * cols + step, step * cols + {own})"))
-        .repartition(settings.work_partitions(spark), "bucket", "tile")
-        .groupBy("bucket", "tile")
-    )
-    columns = "node binary, partner binary, ours binary, theirs binary, distance long"
-    found = tiles.applyInArrow(compare, columns).groupBy("node", "partner", "ours", "theirs")
-    distinct = found.agg(F.max("distance").alias("distance"))
-    return top_per_group(distinct, ["node"], ["distance", "partner"], partners, "rank")
-
-
-def _compare_tile(tile: pa.Table, rule: Resemblance, partners: int) -> pa.Table:
-    """Two outsiders meet twice, so the one in the smaller-named component does the asking."""
-    tile = tile.sort_by("asks")
-    offered = len(tile) - pc.sum(tile["asks"]).as_py()
-    sketches, sizes = tile["sketch"].to_pylist(), tile["size"].to_numpy()
-    bits = stack_sketches(sketches, min(map(len, sketches)))
-    order = pc.rank(tile["component"], tiebreaker="dense").to_numpy()
-    order = np.where(pc.equal(tile["component"], tile["largest"]), len(tile) + 1, order)
-    found = [np.empty((3, 0), np.int64)]
-    for at in range(offered, len(tile)):
-        later = np.flatnonzero(order[:offered] > order[at])
-        distance = np.bitwise_count(bits[later] ^ bits[at]).sum(axis=1, dtype=np.int64)
-        close = np.flatnonzero(rule.admits(distance, sizes[at], sizes[later]))
-        close = close[np.argsort(distance[close], kind="stable")[:partners]]
-        found.append(np.stack([np.full_like(close, at), later[close], distance[close]]))
-    asking, answering, distance = np.concatenate(found, axis=1)
-    ends = [tile[name].take(rows) for name in ("node", "component") for rows in (asking, answering)]
-    return pa.table([*ends, distance], ["node", "partner", "ours", "theirs", "distance"])

@@ -84,15 +84,49 @@ def test_sets_at_the_threshold_pass_both_filters(common, percent, draw):
     assert distance <= spare and rule.admits(distance, *map(len, sets))
 
 
+def counted_rows(monkeypatch, step):
+    """The number of rows that each call of one of the join's steps is given."""
+    counts, original = [], getattr(jaccard_join, step)
+
+    def counting(rows, *arguments):
+        counts.append(rows.count())
+        return original(rows, *arguments)
+
+    monkeypatch.setattr(jaccard_join, step, counting)
+    return counts
+
+
+def loose_crowd(size):
+    """Copies of one text with two words replaced in each, so that few pairs of them link."""
+    for seed in range(size):
+        text = words(1, 120)
+        for at in random.Random(seed).sample(range(len(text)), 2):
+            text[at] = f"new{seed}x{at}"
+        yield seed, " ".join(text)
+
+
 def test_a_crowd_of_near_copies_needs_little_beyond_its_centres(spark, monkeypatch):
-    verified, verify = [], jaccard_join._verify
-    monkeypatch.setattr(
-        jaccard_join, "_verify", lambda pairs, *rest: verified.append(pairs) or verify(pairs, *rest)
-    )
+    verified = counted_rows(monkeypatch, "_verify")
     rows = [(n, edited(words(1, 200), n, 1), "x", 0) for n in range(1_000)]
     kept = drop_near_duplicates(frame(spark, rows, f"{DOCS}, node string, text_hash int"))
     assert tuples(kept) == rows[:1]
-    assert sum(pairs.count() for pairs in verified) <= 0.1 * len(rows)
+    assert sum(verified) <= 0.1 * len(rows)
+
+
+@pytest.mark.parametrize("rule", [Resemblance(5, 80), Resemblance(4, 85)])
+def test_a_loose_crowd_has_the_components_of_all_pairs(strained, rule):
+    rows = list(loose_crowd(150))
+    found = near_duplicates(frame(strained, rows, DOCS), rule).drop("component_size", "kept")
+    assert_same_rows(tuples(found), list(brute_force(rows, rule)))
+
+
+def test_twice_the_loose_crowd_takes_about_twice_the_tile_rows(spark, monkeypatch):
+    tiled, totals = counted_rows(monkeypatch, "close_pairs"), []
+    for size in (3_000, 6_000):
+        assert drop_near_duplicates(frame(spark, loose_crowd(size), DOCS)).count() == 1
+        totals.append(sum(tiled))
+        tiled.clear()
+    assert totals[1] <= 2.5 * totals[0]
 
 
 def test_boilerplate_alone_forms_no_buckets(spark):
