@@ -14,6 +14,7 @@ from tastemesh.sources.workspace import materialize
 
 # Up to this many handles of 16 bytes are sent to the documents, which then stay where they are.
 MAX_BROADCAST_HANDLES = 1_000_000
+_FILTER_CELLS = MAX_BROADCAST_HANDLES
 
 
 def handle_columns() -> list[Column]:
@@ -51,13 +52,30 @@ def elect_keepers(rows: DataFrame, group: str) -> DataFrame:
 def pick_documents(docs: DataFrame, handles: DataFrame, how: str = "left_semi") -> DataFrame:
     """The documents that the written ``handles`` name or, with ``left_anti``, all others.
 
-    Beyond ``MAX_BROADCAST_HANDLES`` the documents are shuffled, once.
+    Beyond ``MAX_BROADCAST_HANDLES``, a Bloom filter of the same size is sent in their place, and
+    only the documents that it lets through are shuffled. The fuller it is, the more those are.
     """
     named = handles.select(F.col("doc_id").alias("named_id"), "text_hash")
+    text_hash = F.xxhash64(docs["text"])
+    is_named = docs["doc_id"].eqNullSafe(named["named_id"]) & (text_hash == named["text_hash"])
     if handles.count() <= MAX_BROADCAST_HANDLES:
-        named = F.broadcast(named)
-    same_text = F.xxhash64(docs["text"]) == named["text_hash"]
-    return docs.join(named, docs["doc_id"].eqNullSafe(named["named_id"]) & same_text, how)
+        return docs.join(F.broadcast(named), is_named, how)
+
+    cell, mask = _filter_bits(F.col("text_hash"))
+    cells = materialize(named.groupBy(cell.alias("cell")).agg(F.bit_or(mask).alias("bits")))
+    cell, mask = _filter_bits(text_hash)
+    passes = (cell == cells["cell"]) & (mask.bitwiseAND(cells["bits"]) == mask)
+    picked = docs.join(F.broadcast(cells), passes, "left_semi").join(named, is_named, how)
+    if how == "left_semi":
+        return picked
+    return picked.union(docs.join(F.broadcast(cells), passes, "left_anti"))
+
+
+def _filter_bits(text_hash: Column) -> tuple[Column, Column]:
+    """The 64-bit cell of the filter that a hash falls into, and its two bits there."""
+    places = (F.shiftright(text_hash, by).bitwiseAND(63).cast("int") for by in (0, 6))
+    first, second = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+    return F.pmod(F.shiftright(text_hash, 12), F.lit(_FILTER_CELLS)), first.bitwiseOR(second)
 
 
 def kept_documents(docs: DataFrame, choices: DataFrame) -> DataFrame:
