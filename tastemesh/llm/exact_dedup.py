@@ -1,9 +1,10 @@
 """Exact deduplication by content-defined chunk recipes.
 
 A text is cut where its own bytes say so, and becomes a recipe: the ordered identifiers of its
-chunks. Chunks cross the network once, in bounded rows and combined on the map side, to prove that
-an identifier names one byte string. Only recipes are compared after that, so equality never rests
-on a hash and no document is shuffled.
+chunks. Their fingerprints are counted first. One that occurs once needs no proof, and sets its text
+apart from all others. Only the chunks of the remaining texts cross the network, in bounded rows and
+combined on the map side, to prove that an identifier names one byte string. Recipes are compared
+after that, so equality never rests on a hash and the shuffle follows the duplicated share.
 """
 
 from __future__ import annotations
@@ -17,9 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.concurrency import concurrently
 from tastemesh.llm.batches import per_row
-from tastemesh.llm.selection import elect_keepers, handle_columns, kept_documents
+from tastemesh.llm.selection import elect_keepers, handle_columns, kept_documents, pick_documents
 from tastemesh.operators.skew import lookup
 from tastemesh.sources.workspace import materialize
 
@@ -61,7 +61,8 @@ def exact_duplicates(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFr
 
     Texts are equal if they are identical once each run of ASCII white space is one blank; null is
     empty. Exactly one row of a group is kept, even among repeated rows: one with the smallest
-    ``doc_id``, where null comes last. Columns other than ``doc_id`` and ``text`` are ignored.
+    ``doc_id``, where null comes last. Columns other than ``doc_id`` and ``text`` are ignored. Texts
+    are compared whole, however long, and an empty table gives no rows.
     """
     return _choose(docs, chunking).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
@@ -72,13 +73,11 @@ def drop_exact_duplicates(docs: DataFrame, chunking: Chunking = Chunking()) -> D
 
 
 def _choose(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    recipes, variants = concurrently(
-        docs.sparkSession,
-        lambda: materialize(_recipes(docs, chunking)),
-        lambda: materialize(_variants(_chunks(docs, chunking))),
-    )
-    if not variants.isEmpty():
-        recipes = materialize(_with_variants(recipes, _chunks(docs, chunking), variants))
+    recipes = materialize(_recipes(docs, chunking))
+    suspects = pick_documents(docs.select("doc_id", "text"), materialize(_suspects(recipes)))
+    chunks = _chunks(suspects, chunking)
+    if not (variants := materialize(_variants(chunks))).isEmpty():
+        recipes = materialize(_with_variants(recipes, chunks, variants))
     return elect_keepers(recipes, "recipe")
 
 
@@ -98,6 +97,14 @@ def _recipes(docs: DataFrame, chunking: Chunking) -> DataFrame:
     return rows.select("*", "found.*").drop("found")
 
 
+def _suspects(recipes: DataFrame) -> DataFrame:
+    """The handles of the rows that may have a copy, since each of their fingerprints recurs."""
+    uses = recipes.select("row_no", F.explode("recipe").alias("fingerprint"))
+    counted = uses.groupBy("fingerprint").agg(F.expr("count(*) uses"), F.expr("min(row_no) row_no"))
+    unique = counted.where("uses = 1").select("row_no")
+    return recipes.select("doc_id", "text_hash", "row_no").join(unique, "row_no", "left_anti")
+
+
 def _chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
     """``text_sha256, position, fingerprint, chunk`` for each chunk of each row."""
 
