@@ -18,7 +18,8 @@ from tastemesh.llm.positional_index import PositionalIndex, build_positional_ind
 from tastemesh.llm.secret_scan import scan_secrets
 from tastemesh.llm.token_alignment import align_corpus
 from tastemesh.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from tastemesh.llm.vector_search import build_vector_index, nearest_vectors
+from tastemesh.llm.vector_index import build_vector_index
+from tastemesh.llm.vector_search import nearest_vectors
 from tastemesh.llm.warc import read_warc, resolve_revisits, write_warc
 
 __all__ = [

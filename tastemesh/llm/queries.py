@@ -22,7 +22,8 @@ from tastemesh.llm.positional_index import build_positional_index
 from tastemesh.llm.secret_scan import SHAPES, scan_secrets
 from tastemesh.llm.token_alignment import align_corpus, group_digests
 from tastemesh.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-from tastemesh.llm.vector_search import build_vector_index, nearest_vectors
+from tastemesh.llm.vector_index import build_vector_index
+from tastemesh.llm.vector_search import nearest_vectors
 from tastemesh.llm.warc import read_archives, resolve_revisits, write_warc
 from tastemesh.settings import is_local
 from tastemesh.sources.catalog import table_path

@@ -1,99 +1,38 @@
-"""Approximate search for the largest inner products, by randomly rotated one-bit codes.
+"""Approximate search for the largest inner products in an inverted file of one-bit codes.
 
-A vector is centred, rotated at random and reduced to the signs of its coordinates. With two
-correction scalars the signs give an unbiased estimate of any inner product and a bound on its
-error (Gao and Long, "RaBitQ", 2024). Only vectors whose upper bound reaches the best exact scores
-so far are scored exactly.
+The cells lie end to end on pages of even size. A query first scans the page of its own cell, and
+then ever more of the others. The codes give each entry an interval for its score, and the ``k``-th
+highest lower end so far is the query's *floor*. A page whose cells cannot reach the floor is not
+visited, and an entry whose interval does not reach it is passed over. Only the vectors of the few
+entries that are left are fetched, and scored exactly.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemesh import settings
-from tastemesh.llm.batches import cut_bytes, flat_bytes
+from tastemesh.llm.vector_index import (
+    Cells,
+    Quantizer,
+    VectorIndex,
+    estimate_products,
+    usable_vectors,
+)
 from tastemesh.operators.ranking import top_per_group
-from tastemesh.sources.workspace import materialize
+from tastemesh.operators.skew import HotKeys, lookup
+from tastemesh.sources.workspace import LoopTable, materialize, scratch_scope
 
-_QUERIES_PER_PRODUCT = 64
-# Queries are rounded to whole numbers up to this size, whose sums are exact in single precision.
-_QUERY_LEVELS = 1_023
-
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-
-
-@dataclass(frozen=True)
-class Quantizer:
-    """The centre of the vectors, and an orthonormal map from their space into that of the codes."""
-
-    centre: np.ndarray
-    rotation: np.ndarray
-
-    def encode(self, vectors: np.ndarray) -> pa.Array:
-        """Each row's packed sign ``code``, its estimate's ``scale`` and its error ``spread``."""
-        bits = self.rotation.shape[1]
-        directions, lengths = _directions(vectors - self.centre)
-        rotated = directions @ self.rotation
-        # The cosine between a direction and its code; a vector at the centre has no error.
-        cosine = np.where(lengths > 0, np.abs(rotated).sum(axis=1) / math.sqrt(bits), 1.0)
-        tangent = np.sqrt(np.maximum(1 - cosine**2, 0)) / cosine
-        codes = np.packbits(rotated > 0, axis=1)
-        return pa.StructArray.from_arrays(
-            [
-                cut_bytes(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1]),
-                lengths / (cosine * math.sqrt(bits)),
-                lengths * tangent / math.sqrt(bits - 1),
-            ],
-            ["code", "scale", "spread"],
-        )
-
-
-@dataclass(frozen=True)
-class VectorIndex:
-    """``entries`` holds ``vec_id, vector, code, scale, spread`` for all ``size`` usable vectors."""
-
-    entries: DataFrame
-    size: int
-    quantizer: Quantizer
-
-
-def build_vector_index(
-    rows: DataFrame,
-    key: str = "vec_id",
-    vector: str = "embedding",
-    min_bits: int = 256,
-    seed: int = 42,
-) -> VectorIndex:
-    """Index every usable vector, with one bit per dimension and ``min_bits`` at least.
-
-    A row takes no part if its key is null, or if its vector is null, empty, zero or holds a null
-    or non-finite component. Vectors shorter than the longest are padded with zeros. Repeated rows
-    are separate entries, and other columns are ignored.
-    """
-    usable = _usable(rows, key, vector)
-    by_axis = usable.select(F.posexplode("vector")).groupBy("pos")
-    axes = sorted(by_axis.agg(F.sum("col"), F.count("*")).collect())
-    size = axes[0][2] if axes else 0
-    # Any centre is valid. Rounding keeps the order of summation out of the codes.
-    centre = np.array([float(f"{total / size:.3g}") for _, total, _ in axes] or [0.0])
-    bits = 64 * math.ceil(max(min_bits, len(centre)) / 64)
-    gaussian = np.random.default_rng(seed).standard_normal((bits, len(centre)))
-    quantizer = Quantizer(np.nan_to_num(centre, posinf=0, neginf=0), np.linalg.qr(gaussian).Q.T)
-
-    def encode(vectors: pa.Array) -> pa.Array:
-        return quantizer.encode(_matrix(vectors, len(quantizer.centre)))
-
-    coded = F.arrow_udf(encode, "code binary, scale double, spread double")("vector")
-    entries = usable.withColumn("coded", coded).select("vec_id", "vector", "coded.*")
-    return VectorIndex(materialize(entries), size, quantizer)
+# Each pass takes a query to so many times the pages that it has been offered before.
+_PAGE_STEP = 8
+_FOUND = "query_id long, slot long, lower double, upper double"
 
 
 def nearest_vectors(
@@ -105,109 +44,162 @@ def nearest_vectors(
     skip_own_id: bool = True,
     confidence: float = 2.5,
     block_entries: int = 16_384,
-    block_queries: int = 1_024,
+    block_queries: int = 4_096,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` best entries, with exact scores.
 
     Ties go to the smaller id. Queries are usable by the rules of :func:`build_vector_index`, and
-    rows with the same key are one query, that with the smallest vector. An entry is passed over
-    only if its estimate lies ``confidence`` standard errors below what it has to beat. A task
-    meets one block of queries with one block of entries at a time, both dealt by hash.
+    rows with the same key are one query, that with the smallest vector; without any, there are no
+    rows. An entry is passed over only if its estimate lies ``confidence`` standard errors below
+    those of ``k`` others. A task meets one page of codes with one block of its queries at a time.
     """
-    asked = _usable(queries, key, vector).groupBy(F.col("vec_id").alias("query_id"))
-    asked = materialize(asked.agg(F.min("vector").alias("vector")))
-    query_blocks = max(math.ceil(asked.count() / block_queries), 1)
-    entry_blocks = max(math.ceil(index.size / block_entries), 1)
-    tasks = settings.work_partitions(queries.sparkSession)
-    quantizer = index.quantizer
+    asked = usable_vectors(queries, key, vector).groupBy(F.col("vec_id").alias("query_id"))
+    pages, quantizer = _Pages.of(index, block_entries), index.quantizer
+    asked = materialize(asked.agg(F.min("vector").alias("query")).withColumn("home", pages.home()))
+    entries = _contenders(index.entries, k)
+    codes = entries.drop("vector", "across").withColumn("page", pages.of_entry())
+
+    def search(block: pa.Table, page: pa.Table) -> pa.Table:
+        return _search_tile(block, page, quantizer, k, confidence / 2, skip_own_id)
+
+    candidate_table, floor_table = LoopTable(), LoopTable()
+    candidates, floors = None, asked.withColumn("floor", F.lit(-math.inf))
+    steps = range(1)
+    while steps:
+        with scratch_scope():
+            routed = materialize(floors.withColumn("pages", pages.worth_a_visit(steps)))
+            probes = routed.select("query_id", "query", "floor", F.explode("pages").alias("page"))
+            found = materialize(_scan(probes, codes, search, block_queries))
+            found = found if candidates is None else found.unionByName(candidates)
+            floors = floor_table.replace(_with_floors(asked, found, k))
+            reaching = found.join(floors, "query_id").where("upper >= floor")
+            candidates = candidate_table.replace(reaching.select(found.columns))
+        steps = range(steps.stop, min(steps.stop * _PAGE_STEP, pages.count))
+    return _rerank(candidates.select("query_id", "slot"), entries, asked, k)
 
-    def one_of(blocks: int, *identity: str) -> Column:
-        return F.pmod(F.xxhash64(*identity), F.lit(blocks)).cast("int")
 
-    def each_of(blocks: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+@dataclass(frozen=True)
+class _Pages:
+    """``count`` pages of ``size`` entries, and the places on them where the cells end."""
 
-    def search(block: pa.Table, entries: pa.Table) -> pa.Table:
-        return _search_tile(block, entries, quantizer, k, confidence, skip_own_id)
+    quantizer: Quantizer
+    cells: Cells
+    ends: np.ndarray
+    count: int
+    size: int
 
-    # An entry's place in its file spreads even the rows that share an id.
-    entry_block = one_of(entry_blocks, "vec_id", "_metadata.row_index")
-    sides = (
-        asked.withColumns({"row": one_of(query_blocks, "query_id"), "col": each_of(entry_blocks)}),
-        index.entries.withColumn("col", entry_block).withColumn("row", each_of(query_blocks)),
-    )
-    left, right = (side.repartition(tasks, "row", "col").groupBy("row", "col") for side in sides)
-    found = left.cogroup(right).applyInArrow(search, "query_id long, vec_id long, score double")
-    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    @classmethod
+    def of(cls, index: VectorIndex, max_size: int) -> _Pages:
+        ends = np.cumsum(index.cells.sizes).astype(np.int64)
+        total = max(ends.item(-1), 1)
+        size = math.ceil(total / math.ceil(total / max_size))
+        return cls(index.quantizer, index.cells, ends, math.ceil(total / size), size)
 
+    def of_entry(self) -> Column:
+        """An entry's page. Those of a large cell are spread over all the pages that it covers."""
+        starts = F.expr(f"array(0L, {', '.join(f'{end}L' for end in self.ends)})")
+        start, end = F.get(starts, "cell"), F.get(starts, F.col("cell") + 1)
+        return F.floor((start + F.pmod(F.xxhash64("slot"), end - start)) / self.size)
 
-def _search_tile(
-    block: pa.Table,
-    entries: pa.Table,
-    quantizer: Quantizer,
-    k: int,
-    confidence: float,
-    skip_own_id: bool,
-) -> pa.Table:
-    """The ``k`` best entries of one block for each query of one block."""
-    if not len(block) or not len(entries):
-        return _FOUND.empty_table()
-    entries = entries.sort_by("vec_id")
-    width = len(quantizer.centre)
-    ids, vectors = entries["vec_id"].to_numpy(), _matrix(entries["vector"].combine_chunks(), width)
-    queries = _matrix(block["vector"].combine_chunks(), width)
-    found = []
-    bounds = estimate_products(queries, entries, quantizer)
-    for query_id, query, (estimates, errors) in zip(block["query_id"].to_pylist(), queries, bounds):
-        others = np.flatnonzero(ids != query_id) if skip_own_id else np.arange(len(ids))
-        if len(others) > k:
-            likeliest = others[np.argpartition(estimates[others], -k)[-k:]]
-            to_beat = (vectors[likeliest] * query).sum(axis=1).min()
-            hopeless = estimates + confidence * errors < to_beat - 1e-9 * abs(to_beat)
-            hopeless[likeliest] = False
-            others = others[~hopeless[others]]
-        # Summing row by row gives equal vectors exactly equal scores.
-        scores = (vectors[others] * query).sum(axis=1)
-        best = np.argsort(-scores, kind="stable")[:k]
-        found.append((np.full(len(best), query_id), ids[others[best]], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], _FOUND)
-
-
-def estimate_products(
-    queries: np.ndarray, entries: pa.Table, quantizer: Quantizer
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per query, the estimated inner product with each entry and its standard error."""
-    packed = flat_bytes(entries["code"].combine_chunks())[0].reshape(len(entries), -1)
-    signs = 2 * np.unpackbits(packed, axis=1).astype(np.float32) - 1
-    scale, spread = entries["scale"].to_numpy(), entries["spread"].to_numpy()
-    for first in range(0, len(queries), _QUERIES_PER_PRODUCT):
-        some = queries[first : first + _QUERIES_PER_PRODUCT]
-        directions, lengths = _directions(some)
-        rounded = np.rint(directions @ quantizer.rotation * _QUERY_LEVELS).astype(np.float32)
-        for agreement, length, base in zip(rounded @ signs.T, lengths, some @ quantizer.centre):
-            yield base + agreement * scale * (length / _QUERY_LEVELS), length * spread
-
-
-def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
-    rows = rows.select(
-        F.col(key).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector")
-    )
-    finite = F.forall("vector", lambda component: F.abs(component) < math.inf)
-    nonzero = F.exists("vector", lambda component: component != 0)
-    return rows.where(F.col("vec_id").isNotNull() & finite & nonzero)
+    def home(self) -> Column:
+        """The first page of the cell that promises each ``query`` most."""
+        first_pages = (self.ends - self.cells.sizes) // self.size % self.count
+
+        def choose(queries: pa.Array) -> pa.Array:
+            rows = self.quantizer.matrix(queries)
+            best = [(self.quantizer.axes @ query * self.cells.high).argmax() for query in rows]
+            return pa.array(first_pages[best].astype(np.int64))
+
+        return F.arrow_udf(choose, "long")("query")
+
+    def worth_a_visit(self, steps: range) -> Column:
+        """The pages so many ``steps`` after ``home`` on which a cell can reach the ``floor``."""
+        edges = np.minimum(np.arange(self.count + 1) * self.size, self.ends[-1])
+        firsts = np.searchsorted(self.ends[:-1], edges[:-1], side="right")
+        lasts = np.searchsorted(self.ends[:-1], edges[1:] - 1, side="right")
+
+        def route(query: np.ndarray, home: int, floor: float) -> np.ndarray:
+            bounds = self.cells.bounds(*self.quantizer.split(query))
+            reach = np.maximum(np.maximum.reduceat(bounds, firsts), bounds[lasts])
+            offered = (home + np.arange(steps.start, steps.stop)) % self.count
+            return offered[~(reach[offered] < floor)]
 
+        def choose(queries: pa.Array, homes: pa.Array, floors: pa.Array) -> pa.Array:
+            routes = map(route, self.quantizer.matrix(queries), homes.to_numpy(), floors.to_numpy())
+            return pa.array(routes, pa.list_(pa.int64()))
 
-def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
-    """One row per vector, padded with zeros or cut to ``width``."""
-    vectors = pc.list_slice(vectors, 0, width)
-    matrix = np.zeros((len(vectors), width))
-    present = np.arange(width) < vectors.value_lengths().to_numpy()[:, None]
-    matrix[present] = vectors.flatten().to_numpy()
-    return matrix
+        return F.arrow_udf(choose, "array<long>")("query", "home", "floor")
 
 
-def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row divided by its length, and the lengths. A zero row stays zero."""
-    lengths = np.linalg.norm(vectors, axis=1)
-    return vectors / np.where(lengths > 0, lengths, 1)[:, None], lengths
+def _contenders(entries: DataFrame, k: int) -> DataFrame:
+    """The entries that can be in an answer at all.
+
+    Equal vectors tie, so only their ``k + 1`` smallest ids can, and each of those ``k`` times.
+    """
+    hashed = entries.withColumn("digest", F.xxhash64("vector"))
+    crowds = materialize(hashed.groupBy("digest").count().where(F.col("count") > k + 1))
+    if crowds.isEmpty():
+        return entries
+    hot = HotKeys.of_counts(crowds, "count", "digest")
+    crowded, others = (hot.join(hashed, crowds, "digest", how) for how in ("semi", "anti"))
+    few = top_per_group(crowded, ["vector", "vec_id"], ["slot"], k, "copy")
+    by_id = Window.partitionBy("vector").orderBy("vec_id")
+    firsts = few.withColumn("place", F.dense_rank().over(by_id)).where(F.col("place") <= k + 1)
+    return materialize(others.select(entries.columns).union(firsts.select(entries.columns)))
+
+
+def _scan(
+    probes: DataFrame,
+    codes: DataFrame,
+    search: Callable[[pa.Table, pa.Table], pa.Table],
+    block_queries: int,
+) -> DataFrame:
+    """Bring the codes of each page to every block of the queries that probe it."""
+    blocks = F.ceil(F.count("*") / block_queries).alias("blocks")
+    loads = materialize(probes.groupBy("page").agg(blocks))
+    own, each = F.expr("pmod(hash(query_id), blocks)"), F.expr("explode(sequence(0, blocks - 1))")
+    sides = (
+        lookup(probes, loads, "page").withColumn("block", own).drop("blocks"),
+        codes.join(loads, "page").withColumn("block", each).drop("blocks"),
+    )
+    tasks, tile = settings.work_partitions(probes.sparkSession), ("page", "block")
+    left, right = (side.repartition(tasks, *tile).groupBy(*tile) for side in sides)
+    return left.cogroup(right).applyInArrow(search, _FOUND)
+
+
+def _search_tile(
+    block: pa.Table, page: pa.Table, quantizer: Quantizer, k: int, margin: float, skip_own_id: bool
+) -> pa.Table:
+    """The entries whose intervals, of ``margin`` errors to each side, reach each query's floor."""
+    found = [(np.empty(0, np.int64),) * 2 + (np.empty(0),) * 2]
+    if len(block) and len(page):
+        ids, slots = page["vec_id"].to_numpy(), page["slot"].to_numpy()
+        queries = quantizer.matrix(block["query"].combine_chunks())
+        asking = zip(block["query_id"].to_pylist(), block["floor"].to_pylist())
+        for (query_id, floor), told in zip(asking, estimate_products(queries, page, quantizer)):
+            estimates, errors = told
+            slack = margin * errors + 1e-13 * np.abs(estimates)
+            lower, upper = estimates - slack, estimates + slack
+            allowed = (ids != query_id) | (not skip_own_id)
+            near = np.flatnonzero(allowed & ~(upper < floor))
+            if len(near) > k:
+                near = near[~(upper[near] < np.partition(lower[near], -k)[-k])]
+            found.append((np.full(len(near), query_id), slots[near], lower[near], upper[near]))
+    return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "slot", "lower", "upper"])
+
+
+def _with_floors(asked: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Add each query's ``floor``, which is minus infinity until it has ``k`` candidates."""
+    best = top_per_group(found.select("query_id", "lower"), ["query_id"], [F.desc("lower")], k, "n")
+    floors = best.where(F.col("n") == k).selectExpr("query_id", "lower as floor")
+    return asked.join(floors, "query_id", "left").fillna({"floor": -math.inf})
+
+
+def _rerank(pairs: DataFrame, entries: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """Fetch both vectors of each of the written ``query_id, slot``, and rank by exact scores."""
+    fetched = lookup(pairs, entries.select("slot", "vec_id", "vector"), "slot")
+    terms = F.zip_with("vector", "query", lambda ours, theirs: ours.cast("double") * theirs)
+    score = F.aggregate(terms, F.lit(0.0), lambda total, term: F.coalesce(total + term, total))
+    scored = fetched.join(asked, "query_id").select("query_id", "vec_id", score.alias("score"))
+    best = top_per_group(scored, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    return best.select("query_id", "rank", "vec_id", "score")

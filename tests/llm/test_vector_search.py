@@ -5,8 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from tastemesh.llm import queries
-from tastemesh.llm.vector_search import build_vector_index, estimate_products, nearest_vectors
+from tastemesh.llm import queries, vector_search
+from tastemesh.llm.vector_index import build_vector_index, estimate_products
+from tastemesh.llm.vector_search import nearest_vectors
 from tests.llm.corpus import table_rows
 from tests.support import frame, tuples
 
@@ -40,6 +41,45 @@ def test_blocks_find_the_neighbours_among_uneven_lengths_and_a_crowd_of_copies(s
     assert recall(tuples(found), vectors, range(0, 3_000, 50), 10) >= 0.99
 
 
+def search_with_costs(spark, monkeypatch, matrix, **options):
+    """The recall for every 20th row, and per query the pages probed and the vectors fetched."""
+    probed, fetched = [], []
+    scan, rerank = vector_search._scan, vector_search._rerank
+
+    def counting_scan(probes, codes, *rest):
+        assert "vector" not in codes.columns
+        probed.append(probes.count())
+        return scan(probes, codes, *rest)
+
+    def counting_rerank(pairs, *rest):
+        fetched.append(pairs.count())
+        return rerank(pairs, *rest)
+
+    monkeypatch.setattr(vector_search, "_scan", counting_scan)
+    monkeypatch.setattr(vector_search, "_rerank", counting_rerank)
+    vectors, asked = dict(enumerate(matrix.tolist())), range(0, len(matrix), 20)
+    rows = frame(spark, vectors.items(), VECTORS)
+    found = nearest_vectors(build_vector_index(rows), rows.where("vec_id % 20 = 0"), 10, **options)
+    costs = (sum(counts) / len(asked) for counts in (probed, fetched))
+    return recall(tuples(found), vectors, asked, 10), *costs
+
+
+def test_the_bounds_of_clustered_vectors_spare_most_pages(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    centres = draw.standard_normal((20, 32))[draw.integers(20, size=8_000)]
+    matrix = centres + 0.1 * draw.standard_normal(centres.shape)
+    found, pages, fetched = search_with_costs(spark, monkeypatch, matrix, block_entries=200)
+    assert found >= 0.98 and pages < 8 and fetched < 80
+
+
+def test_a_crowd_of_nearly_equal_vectors_is_not_fetched_whole(spark, monkeypatch):
+    matrix = np.random.default_rng(4).standard_normal((3_000, 32))
+    matrix[:1_000] = matrix[-1] + 1e-4 * matrix[:1_000]
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    found, _, fetched = search_with_costs(spark, monkeypatch, matrix)
+    assert found >= 0.98 and fetched < 80
+
+
 def test_estimates_are_unbiased_and_their_errors_are_as_stated(spark):
     draw = np.random.default_rng(2)
     matrix, asked = draw.standard_normal((500, 64)), draw.standard_normal((70, 64))
