@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemesh.llm import queries
+from tastemesh.llm.batches import use_small_batches
 from tastemesh.llm.exact_dedup import drop_exact_duplicates
 from tastemesh.llm.jaccard_join import drop_near_duplicates
 from tastemesh.llm.packing import assemble_sequences, pack_pieces
@@ -20,8 +21,12 @@ from tastemesh.llm.parity_sketch import Resemblance
 from tastemesh.llm.pii import replace_personal_data
 from tastemesh.llm.secret_scan import without_secrets
 from tastemesh.llm.toxicity import drop_toxic
+from tastemesh.sources.catalog import table_path
 from tastemesh.sources.workspace import LoopTable, scratch_scope, write_table
 
+# All stages run in the same Python workers, each of which keeps the peak of every stage before.
+BATCH_MEGABYTES = 2
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the folder's labels rejects.
@@ -29,6 +34,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     Null and empty texts hold no evidence of toxicity. Repeated rows share their fate, and a score
     exactly at the threshold goes. Without labels of both kinds, all documents stay.
     """
+    use_small_batches(spark, BATCH_MEGABYTES)
     return drop_toxic(docs, queries.toxicity_model(docs, sf_dir), queries.TOXIC_FROM)
 
 
@@ -38,6 +44,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Null and empty texts are copies of each other. A null id comes last, and of repeated rows one
     stays.
     """
+    use_small_batches(spark, BATCH_MEGABYTES)
     return drop_exact_duplicates(docs)
 
 
@@ -47,6 +54,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Null and wordless texts link with nothing and all stay. A null id comes last, and of other
     repeated rows one stays.
     """
+    use_small_batches(spark, BATCH_MEGABYTES)
     return drop_near_duplicates(docs, Resemblance(width=5, percent=80))
 
 
@@ -72,6 +80,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text is the end token alone. Every row is packed, even if its ``doc_id`` is null
     or repeated, and other columns are dropped.
     """
+    use_small_batches(spark, BATCH_MEGABYTES)
     return pack_pieces(queries.token_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
@@ -86,7 +95,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. A finished stage frees its input and its work."""
-    docs, latest = queries.corpus_table(spark, sf_dir), LoopTable()
+    docs, latest = spark.read.parquet(table_path(sf_dir, "documents")), LoopTable()
     for _, stage in STAGES:
         with scratch_scope():
             docs = latest.replace(stage(spark, docs, sf_dir))

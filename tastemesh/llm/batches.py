@@ -16,13 +16,13 @@ from pyspark.sql.types import DataType
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Send texts to Python 8 MB at a time, unless the session has chosen a size itself.
+def use_small_batches(spark: SparkSession, megabytes: int = 8) -> None:
+    """Send texts to Python so many ``megabytes`` at a time, unless the session has a size already.
 
     A batch is held several times over, off the heap and in the worker, and workers keep their peak.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, 8 << 20)
+        spark.conf.set(_BATCH_BYTES, megabytes << 20)
 
 
 def whole_text(column: str) -> Column:
