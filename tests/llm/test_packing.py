@@ -97,7 +97,8 @@ def test_sequences_give_back_the_tokens_of_odd_documents(spark, vocabulary):
 
 
 def test_an_empty_table_packs_to_nothing(spark):
-    assert queries.sequence_layout(documents(spark, [])).count() == 0
+    pieces = queries.token_pieces(documents(spark, []))
+    assert pack_pieces(pieces, queries.SEQUENCE_TOKENS).count() == 0
 
 
 def test_the_query_cuts_and_packs_the_whole_corpus(spark, corpus_dir, vocabulary):

@@ -8,8 +8,8 @@ import pyarrow as pa
 import corpus_pipeline
 from tastemesh.llm import queries
 from tastemesh.llm.bpe import Codec
-from tastemesh.sources.filesystem import Location
-from tastemesh.sources.workspace import materialize, shared_folder
+from tastemesh.sources import workspace
+from tastemesh.sources.workspace import materialize
 from tests.llm.corpus import DOCS, by_id, prose, write_tables
 from tests.support import frame, tuples
 
@@ -61,14 +61,13 @@ def test_odd_rows_and_clashing_columns_reach_the_trainer(spark, tmp_path, vocabu
     monkeypatch.setattr(
         queries, "token_pieces", lambda docs: packed.extend(tuples(docs)) or token_pieces(docs)
     )
-    scratch = Location(session, f"{shared_folder(session)}/tastemesh/scratch")
-    before = scratch.children()
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: f"{tmp_path}/shared")
 
     sequences = corpus_pipeline.write_sequences(session, folder, f"{tmp_path}/out").collect()
 
     kept = {1: long, 3: "twice", None: "no id", 4: None, 6: "[secret]"}
     assert Counter(packed) == Counter((*row, *clashing) for row in kept.items())
-    assert sorted(scratch.children()) == sorted(before)
+    assert not any((tmp_path / "shared/tastemesh/scratch").iterdir())
     ids = Codec(vocabulary).encode(pa.array([text or "" for text in kept.values()])).values
     written = np.frombuffer(b"".join(row.ids for row in sequences), "<u4")
     assert sorted(written) == sorted([*ids.to_pylist(), *[queries.END_OF_DOCUMENT] * len(kept)])
