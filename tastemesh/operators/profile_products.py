@@ -3,11 +3,16 @@
 With a row per profile and a column per hub, let ``X`` hold the stars and ``M`` a 1 wherever there
 are any. Over the hubs that two profiles share, their count is then ``M1 M2'``, the first one's sum
 ``X1 M2'``, the sum of products ``X1 X2'``, and so on.
+
+Profiles with the same hubs see the others only through those hubs, where most of them look alike.
+Merging these first leaves a number of columns that no longer grows with the number of profiles.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +20,44 @@ import pyarrow as pa
 # The six moments of a block of this size stay in the processor's cache.
 _BLOCK_ROWS = 32
 _BLOCK_COLUMNS = 1_024
+# Merging the columns on one hub costs about as much as multiplying them with so many rows.
+_ROWS_PER_MERGED_HUB = 2
 
 
 class Profiles:
     """A column of profiles; a null one has no hubs."""
 
     def __init__(self, column: pa.ChunkedArray):
-        lists = column.combine_chunks()
+        self._column, lists = column, column.combine_chunks()
         lengths, entries = lists.value_lengths().fill_null(0).to_numpy(), lists.flatten()
         self._bounds = np.cumsum(np.append(0, lengths))
         self._owners = np.repeat(np.arange(len(lists)), lengths)
         self._hubs, self._stars = (entries.field(name).to_numpy() for name in ("hub", "stars"))
 
+    def __len__(self) -> int:
+        return len(self._column)
+
+    def facing(
+        self, others: Profiles, totals: np.ndarray
+    ) -> Iterator[tuple[list[int], Profiles, Profiles, np.ndarray]]:
+        """Divide these profiles into parts, each with those ``others`` that it can tell apart.
+
+        ``totals`` has a column for each of the others. A part comes as its row numbers, its
+        profiles, one of each kind of the others, and the summed totals of each kind.
+        """
+        by_hubs, rest = defaultdict(list), []
+        for row, hubs in enumerate(np.split(self._hubs, self._bounds[1:])[:-1]):
+            by_hubs[tuple(hubs.tolist())].append(row)
+        for hubs, rows in by_hubs.items():
+            if len(rows) < _ROWS_PER_MERGED_HUB * len(hubs):
+                rest += rows
+                continue
+            firsts, kinds = others._kinds_on(hubs)
+            summed = np.array([np.bincount(kinds, total) for total in totals])
+            yield rows, self._take(rows), others._take(firsts), summed
+        if rest:
+            yield rest, self._take(rest), others, totals
+
     def row_blocks(self) -> Iterator[slice]:
         """The ranges of profiles to pass to :meth:`moments`."""
         return self._ranges(_BLOCK_ROWS)
@@ -43,8 +74,27 @@ class Profiles:
                 np.matmul(first, second.T, out=product)
             yield columns, sums
 
+    def _take(self, rows: list[int] | np.ndarray) -> Profiles:
+        return Profiles(self._column.take(rows))
+
+    @cached_property
+    def _digits(self) -> np.ndarray:
+        """The stars of each entry, numbered from 1."""
+        return np.unique(self._stars, return_inverse=True)[1] + 1
+
+    def _kinds_on(self, hubs: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """The first profile of each kind and the kind of each, if only these hubs are seen."""
+        base, codes = self._digits.max(initial=0) + 1, np.zeros(len(self), np.int64)
+        for hub in hubs:
+            if codes.max(initial=0) >= np.iinfo(np.int64).max // base:
+                codes = np.unique(codes, return_inverse=True)[1]
+            entries = np.flatnonzero(self._hubs == hub)
+            codes *= base
+            codes[self._owners[entries]] += self._digits[entries]
+        return np.unique(codes, return_index=True, return_inverse=True)[1:]
+
     def _ranges(self, length: int) -> Iterator[slice]:
-        count = len(self._bounds) - 1
+        count = len(self)
         return (slice(start, min(start + length, count)) for start in range(0, count, length))
 
     def _dense(self, rows: slice, hubs: np.ndarray) -> np.ndarray:

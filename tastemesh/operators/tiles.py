@@ -36,17 +36,20 @@ def map_tiles(
     grids: DataFrame,
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: pa.Schema,
+    left_row: Column | None = None,
 ) -> DataFrame:
     """Call ``work`` so that every left row meets every right row of its key exactly once.
 
     ``grids`` has the key's columns and the ``rows`` and ``cols`` to deal its two sides into. Both
-    sides must be written tables, so that a retried task deals them in the same way.
+    sides must be written tables, so that a retried task deals them in the same way. Rows are dealt
+    by their hash, unless ``left_row`` gives each left one a number below its grid's ``rows``.
     """
     key, grids = grids.drop("rows", "cols").columns, materialize(grids)
     tasks, tile = settings.work_partitions(left.sparkSession), [*key, "_rows", "_cols"]
 
-    def dealt(side: DataFrame, among: str, to_all: str) -> GroupedData:
-        own = F.pmod(F.xxhash64(*side.columns), among)
+    def dealt(side: DataFrame, among: str, to_all: str, own: Column | None = None) -> GroupedData:
+        if own is None:
+            own = F.pmod(F.xxhash64(*side.columns), among)
         placed = lookup(side, grids, key).withColumn(f"_{among}", own)
         repeated = placed.withColumn(f"_{to_all}", F.expr(f"explode(sequence(0, {to_all} - 1))"))
         # Fresh aliases keep the two sides apart where they stem from one table.
@@ -56,5 +59,5 @@ def map_tiles(
     def on_tile(first: pa.Table, second: pa.Table) -> pa.Table:
         return work(first, second).cast(schema) if first and second else schema.empty_table()
 
-    met = dealt(left, "rows", "cols").cogroup(dealt(right, "cols", "rows"))
+    met = dealt(left, "rows", "cols", left_row).cogroup(dealt(right, "cols", "rows"))
     return met.applyInArrow(on_tile, from_arrow_schema(schema))
