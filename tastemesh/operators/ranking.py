@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemesh import settings
+from tastemesh.operators.skew import row_hash_sql
 from tastemesh.sources.workspace import materialize
 
 Order = Sequence[Column | str]
 
 # Ranges are later hashed to tasks, which evens out only if each task gets several.
 _RANGES_PER_TASK = 8
+# If a task cannot merge the winners of this many heats, a tournament takes too many shuffles.
+_FEWEST_HEATS_MERGED = 8
 
 
 def running_totals(
@@ -70,15 +74,39 @@ def top_per_group(
     """The first ``k`` rows of each group, numbered from 1.
 
     Spark trims every task's rows to ``k`` per group before the shuffle, but only for a small
-    ``k``. Beyond that the rows are ranked in ranges.
+    ``k``. A larger one is selected by a tournament, and one near a task's capacity in ranges.
     """
-    trimmed_up_to = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if k <= trimmed_up_to:
-        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-        ranked = rows.withColumn(name, position)
-    else:
-        ranked = _rank_in_ranges(rows, group, order, name).drop("group_size")
-    return ranked.where(F.col(name) <= k)
+    spark = rows.sparkSession
+    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        merged = settings.group_rows(spark) // k
+        if merged < _FEWEST_HEATS_MERGED:
+            ranked = _rank_in_ranges(rows, group, order, name)
+            return ranked.drop("group_size").where(F.col(name) <= k)
+        rows = _finalists(rows, group, order, k, merged)
+    return _first_rows(rows, group, order, k, name)
+
+
+def _first_rows(
+    rows: DataFrame, group: Sequence[str], order: Order, k: int, name: str
+) -> DataFrame:
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(name, position).where(F.col(name) <= k)
+
+
+def _finalists(
+    rows: DataFrame, group: Sequence[str], order: Order, k: int, merged: int
+) -> DataFrame:
+    """At most ``merged * k`` rows of each group, among them its first ``k``.
+
+    A group is dealt into one heat per task, and the winners of ``merged`` heats meet in the next.
+    """
+    heats = settings.work_partitions(rows.sparkSession)
+    rows = rows.withColumn("_heat", F.expr(f"pmod({row_hash_sql(rows)}, {heats})"))
+    while heats > 1:
+        winners = _first_rows(rows, [*group, "_heat"], order, k, "_place").drop("_place")
+        rows = winners.withColumn("_heat", F.expr(f"_heat div {merged}"))
+        heats = math.ceil(heats / merged)
+    return rows.drop("_heat")
 
 
 def _rank_in_ranges(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:

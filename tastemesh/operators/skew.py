@@ -84,18 +84,8 @@ class Split(ABC):
         return scattered.repartition(tasks, *_names(key), "_part").drop("_part")
 
     def scatter(self, rows: DataFrame, key: Key, name: str) -> DataFrame:
-        """Give each row one part of its key, in the column ``name``.
-
-        A retried task must choose the same part again, so the choice hashes the row and leaves
-        out floating-point columns, whose last digits can depend on the order of summation.
-        """
-        stable = [
-            column.name
-            for column in rows.schema
-            if isinstance(column.dataType, AtomicType)
-            and not isinstance(column.dataType, DoubleType | FloatType)
-        ]
-        part = f"int(pmod({_hash_sql(stable)}, {self._parts_sql(key)}))"
+        """Give each row one part of its key, in the column ``name``."""
+        part = f"int(pmod({row_hash_sql(rows)}, {self._parts_sql(key)}))"
         return rows.withColumn(name, F.expr(f"if({self._is_hot_sql(key)}, {part}, 0)"))
 
     def repeat(self, rows: DataFrame, key: Key, name: str) -> DataFrame:
@@ -272,6 +262,21 @@ def most_parts(spark: SparkSession) -> int:
     return 8 * settings.work_partitions(spark)
 
 
+def row_hash_sql(rows: DataFrame) -> str:
+    """A hash to deal rows by.
+
+    A retried task must deal them in the same way, so the hash leaves out floating-point columns,
+    whose last digits can depend on the order of summation.
+    """
+    stable = [
+        column.name
+        for column in rows.schema
+        if isinstance(column.dataType, AtomicType)
+        and not isinstance(column.dataType, DoubleType | FloatType)
+    ]
+    return _hash_sql(stable)
+
+
 def _names(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 

@@ -93,6 +93,19 @@ def test_top_rows_are_the_same_beyond_the_limit_that_spark_trims_to(shuffling):
     assert sorted(tuples(top_per_group(rows, ["key"], ["n"], 20, "place"))) == trimmed
 
 
+def test_a_tournament_finds_the_top_rows_without_writing_a_table(shuffling, written_plans):
+    shuffling.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "2")
+    shuffling.conf.set("spark.sql.shuffle.partitions", "11")
+    rows = frame(shuffling, SKEWED, "key string, n int")
+    expected = [
+        (key, n, place)
+        for key in dict(SKEWED)
+        for place, n in enumerate([n for own, n in SKEWED[::-1] if own == key][:5], 1)
+    ]
+    found = top_per_group(rows, ["key"], [F.desc("n")], 5, "place")
+    assert Counter(tuples(found)) == Counter(expected) and not written_plans
+
+
 def test_a_hot_group_is_cut_into_full_pages(shuffling):
     rows = frame(shuffling, SKEWED * 2, "key string, n int")
     pages = sorted(tuples(group_members(rows, "key", "n", page_size=70).where("key = 'hot'")))
