@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tastemesh.llm.batches import per_row
 from tastemesh.llm.parity_buckets import candidate_buckets, identify
 from tastemesh.llm.parity_sketch import Resemblance, folded_sketch, split_words
-from tastemesh.llm.parity_tiles import close_pairs, deal_tiles, plan_grids
+from tastemesh.llm.parity_tiles import close_pairs, closest_partners, deal_tiles, plan_grids
 from tastemesh.llm.selection import elect_keepers, handle_columns, kept_documents, pick_documents
 from tastemesh.operators.graph import connected_components
 from tastemesh.operators.skew import HotKeys, lookup
@@ -137,14 +137,20 @@ def _components(members: DataFrame, hot: HotKeys, texts: DataFrame, rule: Resemb
 def _search(
     placed: DataFrame, grids: DataFrame, hot: HotKeys, rule: Resemblance, partners: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The close pairs of one pass, and ``bucket, node`` of the buckets that may hold more.
+    """The close pairs of one pass, and ``bucket, node`` of the nodes that may have more.
 
-    A bucket is settled if its grid was whole and none of its nodes had partners to spare.
+    A bucket is settled if its grid was whole and none of its nodes had partners to spare. If some
+    had, only the ends of its admissible pairs go on, so that no whole grid is laid out twice.
     """
-    close = materialize(close_pairs(deal_tiles(hot.join(placed, grids, "bucket")), rule, partners))
-    cut_short = placed.join(close.where(F.col("rank") == partners), "node", "left_semi")
-    again = grids.where("reach < cols").select("bucket").union(cut_short.select("bucket"))
-    return close, hot.join(placed.select("bucket", "node"), again.distinct(), "bucket")
+    found = materialize(close_pairs(deal_tiles(hot.join(placed, grids, "bucket")), rule, partners))
+    close = materialize(closest_partners(found, partners))
+    asking = found.select("bucket", "node").distinct()
+    cut_short = asking.join(close.where(F.col("rank") == partners), "node", "left_semi")
+    ends = found.select("bucket", F.explode(F.array("node", "partner")).alias("node"))
+    undecided = hot.join(ends, cut_short.select("bucket").distinct(), "bucket")
+    sparse = grids.where("reach < cols").select("bucket")
+    unmet = hot.join(placed.select("bucket", "node"), sparse, "bucket")
+    return close, undecided.union(unmet).distinct()
 
 
 def _links(rule: Resemblance, first: str, second: str) -> Column:

@@ -18,6 +18,8 @@ from tastemesh import settings
 from tastemesh.llm.parity_sketch import Resemblance, stack_sketches
 from tastemesh.operators.ranking import top_per_group
 
+_PAIRS = "bucket long, node binary, partner binary, ours binary, theirs binary, distance long"
+
 
 def plan_grids(placed: DataFrame, effort: int) -> DataFrame:
     """``bucket, largest, rows, cols, reach`` for each bucket that holds several components.
@@ -54,16 +56,25 @@ def deal_tiles(divided: DataFrame) -> DataFrame:
 
 
 def close_pairs(tiles: DataFrame, rule: Resemblance, partners: int) -> DataFrame:
-    """Each node's closest admissible ``partners`` in other components, by ``rank``."""
+    """Admissible pairs of each ``bucket`` that would join two components.
+
+    A tile lists the closest ``partners`` of each asking node, and one pair for each node that was
+    passed over. So a node that is in no listed pair of a whole grid has no link to add there.
+    """
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, rule, partners)
 
     tasks = settings.work_partitions(tiles.sparkSession)
     by_tile = tiles.repartition(tasks, "bucket", "tile").groupBy("bucket", "tile")
-    columns = "node binary, partner binary, ours binary, theirs binary, distance long"
-    found = by_tile.applyInArrow(compare, columns).groupBy("node", "partner", "ours", "theirs")
-    distinct = found.agg(F.max("distance").alias("distance"))
+    # Most tasks find next to nothing, and would each write a file for it.
+    return by_tile.applyInArrow(compare, _PAIRS).hint("rebalance", "node", "partner")
+
+
+def closest_partners(pairs: DataFrame, partners: int) -> DataFrame:
+    """Of :func:`close_pairs`, each node's closest ``partners`` in all its buckets, by ``rank``."""
+    by_pair = pairs.groupBy("node", "partner", "ours", "theirs")
+    distinct = by_pair.agg(F.max("distance").alias("distance"))
     return top_per_group(distinct, ["node"], ["distance", "partner"], partners, "rank")
 
 
@@ -75,13 +86,17 @@ def _compare_tile(tile: pa.Table, rule: Resemblance, partners: int) -> pa.Table:
     bits = stack_sketches(sketches, min(map(len, sketches)))
     order = pc.rank(tile["component"], tiebreaker="dense").to_numpy()
     order = np.where(pc.equal(tile["component"], tile["largest"]), len(tile) + 1, order)
-    found = [np.empty((3, 0), np.int64)]
+    found, passed_over = [], np.full((3, offered), -1)
     for at in range(offered, len(tile)):
         later = np.flatnonzero(order[:offered] > order[at])
         distance = np.bitwise_count(bits[later] ^ bits[at]).sum(axis=1, dtype=np.int64)
         close = np.flatnonzero(rule.admits(distance, sizes[at], sizes[later]))
-        close = close[np.argsort(distance[close], kind="stable")[:partners]]
-        found.append(np.stack([np.full_like(close, at), later[close], distance[close]]))
+        close = close[np.argsort(distance[close], kind="stable")]
+        pairs = np.stack([np.full_like(close, at), later[close], distance[close]])
+        found.append(pairs[:, :partners].copy())
+        passed_over[:, pairs[1, partners:]] = pairs[:, partners:]
+    found.append(passed_over[:, passed_over[0] >= 0])
     asking, answering, distance = np.concatenate(found, axis=1)
     ends = [tile[name].take(rows) for name in ("node", "component") for rows in (asking, answering)]
-    return pa.table([*ends, distance], ["node", "partner", "ours", "theirs", "distance"])
+    names = ["bucket", "node", "partner", "ours", "theirs", "distance"]
+    return pa.table([tile["bucket"].take(asking), *ends, distance], names)

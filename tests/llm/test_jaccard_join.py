@@ -13,6 +13,8 @@ from tastemesh.llm import jaccard_join, queries, queries_sql
 from tastemesh.llm.jaccard_join import drop_near_duplicates, near_duplicates
 from tastemesh.llm.parity_buckets import candidate_buckets
 from tastemesh.llm.parity_sketch import Resemblance, folded_sketch, split_words, stack_sketches
+from tastemesh.llm.parity_tiles import plan_grids
+from tastemesh.operators.skew import NO_HOT_KEYS
 from tests.llm.corpus import DOCS, documents, prose, sql_rows, words
 from tests.support import assert_same_rows, frame, tuples
 
@@ -129,6 +131,20 @@ def test_twice_the_loose_crowd_takes_about_twice_the_tile_rows(spark, monkeypatc
     assert totals[1] <= 2.5 * totals[0]
 
 
+def test_only_the_ends_of_admissible_pairs_outlast_a_whole_grid(spark):
+    rule = Resemblance()
+    texts = [edited(words(1, 200), n, 1) for n in range(6)] + [prose(n, 200) for n in range(2, 40)]
+    rows = [
+        (7, bytes([n]), bytes([1 if 0 < n < 6 else n]), len(own), folded_sketch(own))
+        for n, own in enumerate(rule.addresses(split_words(text.encode())) for text in texts)
+    ]
+    schema = "bucket long, node binary, component binary, size long, sketch binary"
+    placed = frame(spark, rows, schema)
+    close, remaining = jaccard_join._search(placed, plan_grids(placed, 1), NO_HOT_KEYS, rule, 2)
+    assert close.count() == 2
+    assert sorted(tuples(remaining)) == [(7, bytes([n])) for n in range(6)]
+
+
 def test_boilerplate_alone_forms_no_buckets(spark):
     docs = documents(spark, [f"{prose(0, 50)} {prose(seed, 150)}" for seed in range(1, 300)])
     assert candidate_buckets(docs, Resemblance(), 60_000).count() == 0
