@@ -17,16 +17,20 @@ from tastemesh.operators.skew import lookup, most_parts
 from tastemesh.sources.workspace import materialize
 
 
-def square_grids(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` and ``cols`` of near-square tiles for each key: enough for all tasks, if big."""
+def wide_grids(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` and ``cols`` of tiles for each key: enough for all tasks, if it is big.
+
+    A tile gets as many right rows as a task may hold, which suits work that first merges them.
+    """
     spark = left.sparkSession
     heights, widths = (
-        rows.groupBy(*key).agg(F.count("*").cast("double").alias(name))
+        rows.groupBy(*key).agg(F.count("*").alias(name))
         for rows, name in ((left, "height"), (right, "width"))
     )
-    even = f"sqrt(height * width / {most_parts(spark)})"
-    side = f"least(greatest({even}, {settings.crowd_rows(spark)}), {settings.group_rows(spark)})"
-    shape = f"ceil(height / {side}) as rows", f"ceil(width / {side}) as cols"
+    shortest, longest = settings.crowd_rows(spark), settings.group_rows(spark)
+    cols = f"ceil(width / {longest})"
+    side = f"least(greatest(height / {most_parts(spark)} * {cols}, {shortest}), {longest})"
+    shape = f"ceil(height / {side}) as rows", f"{cols} as cols"
     return heights.join(widths, list(key)).selectExpr(*key, *shape)
 
 
