@@ -41,6 +41,9 @@ _WORD = (
 )
 # What may stand between the words of a name: initials, then particles.
 _LEAD = rf"(?:\p{{Lu}}(?:\.[ -]?| )){{0,3}}(?:(?:{'|'.join(PARTICLES)}) ){{0,2}}"
+# The name of a mailbox fills its field, which keeps the "Ask" of "Ask Jo Zulu <...>" out of it.
+_FIELD_START = r"""(?:^|(?<=[\n"])|(?<=[:,;]\s{1,8}))"""
+_BEFORE_ADDRESS = r"""(?="? ?<[^\s<>@]{1,64}+@)"""
 _ATTEMPTS = 64
 
 
@@ -52,10 +55,10 @@ def replace_personal_data(
 ) -> DataFrame:
     """Rewrite ``text`` and add ``pii``, an array of ``kind, surrogate, redrawn`` per mention.
 
-    A person is recognised by a title, a listed given name or a phrase such as "my name is". The
-    name runs on for up to four capitalised words, with initials and particles among them. Its words
-    are then replaced all over the document and in any letter case, even where they are ordinary
-    words, and so are the initials before them.
+    A person is recognised by a title, a listed given name, a phrase such as "my name is" or a
+    mailbox such as ``From: Jo Zulu <jo@example.com>``. The name runs on for up to four capitalised
+    words, with initials and particles among them. Its words are then replaced all over the document
+    and in any letter case, even where they are ordinary words, and so are the initials before them.
 
     Under one ``key`` an entity has the same surrogate in every document and spelling, unless it
     collides in a document with another surrogate or a real value there. It is then ``redrawn`` for
@@ -88,10 +91,12 @@ def _persons(text: Column, known: Sequence[str]) -> Column:
     first, further = f"{_LEAD}{_WORD}", f"(?: {_LEAD}{_WORD})"
     titled = rf"(?:{_TITLE}\.? ){{1,3}}+{first}{further}{{0,3}}"
     listed = f"(?={_one_of(known)}[ -]){_WORD}{further}{{1,3}}"
-    cued = rf"(?<={_one_of(CUES)}\s){first}{further}{{1,3}}"
+    cued = rf"(?<={_one_of(CUES)}\s{{1,8}}){first}{further}{{1,3}}"
+    mailbox = f"{_FIELD_START}{first}{further}{{1,3}}{_BEFORE_ADDRESS}"
+    forms = "|".join((titled, listed, cued, mailbox))
     # The look-ahead spares most capitals the long lists of alternatives.
     likely = rf"(?=\p{{Lu}}[\p{{L}}-]{{0,62}}+\.? {_LEAD}\p{{Lu}}){_BEGIN}"
-    found = F.regexp_extract_all(text, F.lit(f"{likely}(?:{titled}|{listed}|{cued})"), 0)
+    found = F.regexp_extract_all(text, F.lit(f"{likely}(?:{forms})"), 0)
     return F.array_join(F.array_distinct(found), "\n")
 
 

@@ -113,6 +113,27 @@ def test_a_title_gives_an_unlisted_name_a_listed_one_of_its_gender(spark):
     assert his in GIVEN_NAMES["latin", "male"] and other in GIVEN_NAMES["cyrillic", "male"]
 
 
+def test_unlisted_names_are_found_in_forms_signatures_and_mailboxes(spark):
+    # The names are made up for the test.
+    names = ["Thandi Zulu", "Jörg Öztürk", "Xiadani Quispe Mamani", "Тарас Шевчук"]
+    telling = [
+        "Dr. {} called.",
+        "Hello, my name is {}.",
+        "Name:\t\t{}",
+        "Regards,\r\n{}",
+        "Sincerely,\n\n{}",
+        "{} <box@example.com>",
+        "From: {} <box@example.com>",
+        'Cc: jo@example.com, "{}" <box@example.com>',
+    ]
+    silent = ["we flew to {} in spring", "Topic: {} <b>today</b>"]
+    cases = [(story, name) for story in telling + silent for name in names]
+    rows = rewrite(spark, [story.format(name) for story, name in cases])
+    for (story, name), row in zip(cases, rows, strict=True):
+        left = [word for word in name.split() if word in row.text]
+        assert left == ([] if story in telling else name.split()), row.text
+
+
 def test_unlisted_given_names_stay_apart_in_a_document(spark):
     names = sorted({name.title() for name in words(1, 12)} | {"Mary", "Anna"})
     (row,) = rewrite(spark, [", ".join(f"Ms. {name} Quimby" for name in names)])
