@@ -23,6 +23,7 @@ from tests.llm.corpus import (
     stored_documents,
     table_rows,
     words,
+    write_tables,
 )
 from tests.support import frame, tuples
 
@@ -167,6 +168,15 @@ def test_a_cluster_gets_no_public_key(spark, monkeypatch):
     assert key != runpy.run_path(queries.__file__)["_APPLICATION_SECRET"]
 
 
+def test_the_query_runs_on_a_cluster_without_a_secret(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(queries, "is_local", lambda _: False)
+    rows = list(enumerate(["jo@example.com"] * 2))
+    folder = write_tables(spark, tmp_path, documents=(rows, DOCS))
+    with pytest.warns(UserWarning, match="surrogateSecret"):
+        first, second = queries.pseudonymised_documents(spark.newSession(), folder).collect()
+    assert first.text == second.text != "jo@example.com" and first.kinds == "email"
+
+
 def test_an_entity_has_one_surrogate_in_any_document_and_spelling(spark):
     texts = ["jo@example.com +1 (212) 555-0147", f"{prose(1, 50_000)} JO@EXAMPLE.COM 212.555.0147"]
     (mail, phone), (loud_mail, dotted) = ([m[1] for m in row.pii] for row in rewrite(spark, texts))
