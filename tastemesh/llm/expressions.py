@@ -49,23 +49,25 @@ def running_sums(values: Column) -> Column:
     return bind(bind(values, in_blocks), summed)
 
 
-def located_matches(text: Column, pattern: str, group: int = 0) -> Column:
+def located_matches(text: Column, pattern: str, group: int = 0, whole: bool = False) -> Column:
     """``array<value, start, end>`` of the leftmost, non-overlapping matches, in code points.
 
-    The value is the given group, which must reach to the end of the match.
+    The value is the given group, which must reach to the end of the match. The start is that of
+    the value, or of the ``whole`` match.
     """
 
+    def sized(value: Column, spanned: Column) -> Column:
+        return F.struct(value.alias("value"), F.length(spanned).alias("length"))
+
+    def placed(match: Column, end: Column) -> Column:
+        start = end - match["length"]
+        return F.struct(match["value"].alias("value"), start.alias("start"), end.alias("end"))
+
     def locate(values: Column) -> Column:
         matches = F.regexp_extract_all(text, F.lit(pattern), 0) if group else values
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         ends = F.when(F.size(values) > 0, running_sums(steps)).otherwise(F.array())
-        return F.zip_with(
-            values,
-            ends,
-            lambda value, end: F.struct(
-                value.alias("value"), (end - F.length(value)).alias("start"), end.alias("end")
-            ),
-        )
+        return F.zip_with(F.zip_with(values, matches if whole else values, sized), ends, placed)
 
     return bind(F.regexp_extract_all(text, F.lit(pattern), group), locate)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import secrets
 import warnings
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,7 +138,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of known shapes."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of known shapes.
+
+    The span of an assignment runs from its keyword to the end of its value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -147,7 +151,8 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(labels, ",")
 
     known = [shape.kind for shape in SHAPES]
-    return scan_secrets(corpus_table(spark, data_dir)).select(
+    shapes = [replace(shape, whole=True) for shape in SHAPES]
+    return scan_secrets(corpus_table(spark, data_dir), shapes=shapes).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in known),
         F.sha2(listed(of_kinds(*known)), 256).alias("base_sha256"),

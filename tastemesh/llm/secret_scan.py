@@ -21,12 +21,16 @@ _UNITS_PER_BIT = 10**9
 
 @dataclass(frozen=True)
 class Shape:
-    """A pattern whose last ``group`` is a secret if it has ``min_length`` characters."""
+    """A pattern whose last ``group`` is a secret if it has ``min_length`` characters.
+
+    The span that is reported is the secret's own, or that of the ``whole`` match.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole: bool = False
 
 
 @dataclass(frozen=True)
@@ -140,7 +144,7 @@ def _span(match: Column, rank: int, kind: str, entropy: Column) -> Column:
 
 
 def _shaped(text: Column, shape: Shape, rank: int) -> Column:
-    matches = located_matches(text, shape.pattern, shape.group)
+    matches = located_matches(text, shape.pattern, shape.group, shape.whole)
     long_enough = F.filter(matches, lambda match: F.length(match["value"]) >= shape.min_length)
     return F.transform(long_enough, lambda match: _span(match, rank, shape.kind, F.lit(None)))
 

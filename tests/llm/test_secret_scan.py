@@ -35,9 +35,9 @@ ASSIGN = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z
 KINDS = {"assign": (ASSIGN, 2, 8), "access": ("AKIA[A-Z0-9]+", 0, 16), "hex": ("[0-9a-f]+", 0, 32)}
 
 
-def known_shapes(text):
+def known_shapes(text, whole=False):
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, (pattern, group, shortest) in KINDS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -50,8 +50,8 @@ def best_entropy(run, width):
     return max(-sum(c / width * math.log2(c / width) for c in own.values()) for own in windows)
 
 
-def all_spans(text):
-    spans = known_shapes(text)
+def all_spans(text, whole=False):
+    spans = known_shapes(text, whole)
     for members in CHARACTER_CLASSES:
         for run in re.finditer(f"[{re.escape(members.alphabet)}]{{{members.window},}}", text or ""):
             allowed = (pattern.replace(r"\p{XDigit}", "[0-9A-Fa-f]") for pattern in ALLOW_LIST)
@@ -133,11 +133,12 @@ def test_the_query_counts_and_digests_the_known_shapes(spark, corpus_dir):
     found = by_id(result)
     assert any(row.n_assign for row in found.values())
     for doc_id, text in table_rows(corpus_dir, "documents", "doc_id", "text"):
-        spans, row = known_shapes(text), found[doc_id]
+        spans, row = known_shapes(text, whole=True), found[doc_id]
         labels = [":".join(map(str, span)) for span in spans]
         counts = [sum(span[0] == kind for span in spans) for kind in KINDS]
         assert row[1:5] == (*counts, hashlib.sha256(",".join(labels).encode()).hexdigest())
-        assert row.spans == ",".join(":".join(map(str, span)) for span in all_spans(text))
+        expected = all_spans(text, whole=True)
+        assert row.spans == ",".join(":".join(map(str, span)) for span in expected)
 
 
 def test_the_query_reports_planted_random_keys_from_parquet(spark, tmp_path):
@@ -146,7 +147,15 @@ def test_the_query_reports_planted_random_keys_from_parquet(spark, tmp_path):
     found = by_id(queries.secret_findings(spark, folder))
     assert sum("entropy" in row.spans for row in found.values()) > 100
     for doc_id, text in rows:
-        assert found[doc_id].spans == ",".join(":".join(map(str, span)) for span in all_spans(text))
+        expected = all_spans(text, whole=True)
+        assert found[doc_id].spans == ",".join(":".join(map(str, span)) for span in expected)
+
+
+def test_the_query_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    rows = list(enumerate(['😀 Token = "abcdefgh"', "password=1234567", f"secret:{'a' * 32}"]))
+    folder = write_tables(spark, tmp_path, documents=(rows, DOCS))
+    found = by_id(queries.secret_findings(spark, folder))
+    assert [found[n].spans for n in range(3)] == ["assign:2:19", "", "assign:0:39,hex:7:39"]
 
 
 def test_redaction_blanks_out_exactly_the_reported_spans(spark):
