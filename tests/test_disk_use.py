@@ -82,3 +82,8 @@ def test_a_written_table_leaves_no_shuffle_files_and_no_setting(spark):
 def test_the_blend_reads_the_stored_answers_of_both_methods(cramped, odd_dir, written):
     check(accuracy.blend_neighbourhood_methods, cramped, odd_dir)
     assert sum("basis" in columns for columns in written) == 2
+
+
+def test_user_weights_get_their_ids_in_passes(cramped, odd_dir, written):
+    result = check(prediction.user_pearson_weights, cramped, odd_dir)
+    assert written.count(result.columns) == 1 + 4
