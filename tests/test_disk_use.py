@@ -87,3 +87,9 @@ def test_the_blend_reads_the_stored_answers_of_both_methods(cramped, odd_dir, wr
 def test_user_weights_get_their_ids_in_passes(cramped, odd_dir, written):
     result = check(prediction.user_pearson_weights, cramped, odd_dir)
     assert written.count(result.columns) == 1 + 4
+
+
+def test_the_item_model_is_summed_in_passes(cramped, odd_dir, written):
+    cramped.conf.set(settings.CROWD_ROWS, "12")
+    check(prediction.item_pearson_model, cramped, odd_dir)
+    assert sum("sum_xy" in columns for columns in written) == 4
