@@ -93,3 +93,8 @@ def test_the_item_model_is_summed_in_passes(cramped, odd_dir, written):
     cramped.conf.set(settings.CROWD_ROWS, "12")
     check(prediction.item_pearson_model, cramped, odd_dir)
     assert sum("sum_xy" in columns for columns in written) == 4
+
+
+def test_the_item_model_is_refreshed_in_passes(cramped, odd_dir, written):
+    check(upkeep.refresh_item_pearson_model, cramped, odd_dir)
+    assert sum("old_weight" in columns for columns in written) == 8
