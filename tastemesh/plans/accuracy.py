@@ -11,9 +11,9 @@ from tastemesh.operators import baselines, ensemble, evaluation
 from tastemesh.operators.cross_validation import cross_validate
 from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.neighbourhood import comparison
-from tastemesh.operators.neighbourhood.item_based import answer_item_based, predict_item_based
+from tastemesh.operators.neighbourhood.item_based import predict_item_based
 from tastemesh.operators.neighbourhood.requests import Requests
-from tastemesh.operators.neighbourhood.user_based import answer_user_based, predict_user_based
+from tastemesh.operators.neighbourhood.user_based import predict_user_based
 from tastemesh.operators.prepare import one_side
 from tastemesh.operators.reports import stack_labelled
 from tastemesh.sources.catalog import train, validation
@@ -30,11 +30,10 @@ def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def neighbourhood_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """MSE and RMSE of the user-based and item-based methods, with and without cold pairs."""
     actual = validation(spark, data_dir)
-    requests = Requests.of(train(spark, data_dir), actual)
-    methods = {"user_based": answer_user_based, "item_based": answer_item_based}
+    answers = ensemble.neighbourhood_answers(Requests.of(train(spark, data_dir), actual))
     scores = {
-        method: evaluation.rmse_with_and_without_cold(answer(requests), actual)
-        for method, answer in methods.items()
+        method: evaluation.rmse_with_and_without_cold(predictions, actual)
+        for method, predictions in answers.items()
     }
     return stack_labelled(scores, "method")
 

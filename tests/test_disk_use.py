@@ -95,6 +95,11 @@ def test_the_item_model_is_summed_in_passes(cramped, odd_dir, written):
     assert sum("sum_xy" in columns for columns in written) == 4
 
 
+def test_both_methods_are_scored_from_their_stored_answers(cramped, odd_dir, written):
+    check(accuracy.neighbourhood_rmse, cramped, odd_dir)
+    assert sum("basis" in columns for columns in written) == 2
+
+
 def test_the_item_model_is_refreshed_in_passes(cramped, odd_dir, written):
     check(upkeep.refresh_item_pearson_model, cramped, odd_dir)
     assert sum("old_weight" in columns for columns in written) == 8
