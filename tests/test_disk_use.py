@@ -103,3 +103,15 @@ def test_both_methods_are_scored_from_their_stored_answers(cramped, odd_dir, wri
 def test_the_item_model_is_refreshed_in_passes(cramped, odd_dir, written):
     check(upkeep.refresh_item_pearson_model, cramped, odd_dir)
     assert sum("old_weight" in columns for columns in written) == 8
+
+
+def test_a_large_search_stores_every_round_and_finds_the_same_errors(spark, cramped, written):
+    def errors(session):
+        grid = [AlsSettings(rank=rank, max_iter=3) for rank in (1, 2)]
+        rows = samples.odd_train(), samples.odd_validation()
+        return tuples(search_als(*(ratings(session, own) for own in rows), grid)[0])
+
+    in_turn = errors(cramped)
+    assert written.count(["block", "label", "values"]) == 2 * 3
+    assert sum("prediction_0" in columns for columns in written) == 4
+    assert_same_rows(in_turn, errors(spark))
