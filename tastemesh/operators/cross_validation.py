@@ -7,12 +7,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastemesh.concurrency import concurrently
 from tastemesh.functions.ratings import PAIR, is_usable, squared_error
 from tastemesh.operators.ensemble import neighbourhood_predictions
 from tastemesh.operators.factors.model import AlsSettings
 from tastemesh.operators.factors.training import DEFAULT_ALS, predict_als
 from tastemesh.operators.neighbourhood.requests import Requests
+from tastemesh.operators.passes import sharing_disk
 from tastemesh.operators.prepare import latest_ratings
 from tastemesh.operators.ranking import running_totals
 from tastemesh.operators.reports import report
@@ -36,17 +36,17 @@ def held_out_predictions(
     """Each pair's rating with its ``fold``, ``is_cold`` and ``als, user_based, item_based``.
 
     A fold is predicted from the rows of the other folds' pairs, so no earlier rating of a held-out
-    pair is trained on. The folds run side by side, and each frees its scratch tables as it ends.
+    pair is trained on. Large folds run in turn, and each frees its scratch tables as it ends.
     """
-    dealt = materialize(assign_folds(train, folds))
+    dealt = distil(lambda: assign_folds(train, folds))
     usable = train.where(is_usable()).select("seq", *PAIR, "stars")
     with_repeats = materialize(lookup(usable, dealt.select(*PAIR, "fold"), PAIR))
 
     def predict(fold: int) -> DataFrame:
         is_held = F.col("fold") == fold
         held = dealt.where(is_held)
-        by_factors, by_neighbours = concurrently(
-            train.sparkSession,
+        by_factors, by_neighbours = sharing_disk(
+            dealt,
             lambda: predict_als(with_repeats.where(~is_held), held, settings=als),
             lambda: neighbourhood_predictions(Requests.of(dealt.where(~is_held), held)),
         )
@@ -54,7 +54,7 @@ def held_out_predictions(
         return held.join(both, PAIR).select(*PAIR, "stars", "fold", "is_cold", *_ERRORS.values())
 
     runs = (partial(distil, partial(predict, fold)) for fold in range(folds))
-    return reduce(DataFrame.union, concurrently(train.sparkSession, *runs))
+    return reduce(DataFrame.union, sharing_disk(dealt, *runs))
 
 
 def cross_validate(train: DataFrame, folds: int = 3, als: AlsSettings = DEFAULT_ALS) -> DataFrame:

@@ -115,3 +115,8 @@ def test_a_large_search_stores_every_round_and_finds_the_same_errors(spark, cram
     assert written.count(["block", "label", "values"]) == 2 * 3
     assert sum("prediction_0" in columns for columns in written) == 4
     assert_same_rows(in_turn, errors(spark))
+
+
+def test_large_folds_are_predicted_in_turn(cramped, threads):
+    assert cross_validation.held_out_predictions(ratings(cramped, FEW), 2).count() == len(FEW)
+    assert threads == [threading.current_thread()] * 2 * 3
