@@ -120,3 +120,8 @@ def test_a_large_search_stores_every_round_and_finds_the_same_errors(spark, cram
 def test_large_folds_are_predicted_in_turn(cramped, threads):
     assert cross_validation.held_out_predictions(ratings(cramped, FEW), 2).count() == len(FEW)
     assert threads == [threading.current_thread()] * 2 * 3
+
+
+def test_links_are_looked_up_in_the_stored_model_in_passes(cramped, odd_dir, written):
+    check(upkeep.item_based_from_stored_model, cramped, odd_dir)
+    assert sum({"low", "sum_xy"} <= set(columns) for columns in written) == 8
