@@ -125,3 +125,8 @@ def test_large_folds_are_predicted_in_turn(cramped, threads):
 def test_links_are_looked_up_in_the_stored_model_in_passes(cramped, odd_dir, written):
     check(upkeep.item_based_from_stored_model, cramped, odd_dir)
     assert sum({"low", "sum_xy"} <= set(columns) for columns in written) == 8
+
+
+def test_a_large_stack_runs_its_methods_in_turn(cramped, threads):
+    assert ensemble.predict_stacked(ratings(cramped, FEW), ratings(cramped, FEW[:4])).count() == 4
+    assert threads == [threading.current_thread()] * 2 * 3
