@@ -130,3 +130,22 @@ def test_links_are_looked_up_in_the_stored_model_in_passes(cramped, odd_dir, wri
 def test_a_large_stack_runs_its_methods_in_turn(cramped, threads):
     assert ensemble.predict_stacked(ratings(cramped, FEW), ratings(cramped, FEW[:4])).count() == 4
     assert threads == [threading.current_thread()] * 2 * 3
+
+
+def test_tuning_frees_the_factor_search_before_it_tries_neighbourhoods(cramped, monkeypatch):
+    files = []
+
+    def search(*arguments):
+        errors, model = search_als(*arguments)
+        files.extend(Path(file.removeprefix("file:")) for file in model.vectors.inputFiles())
+        return errors, model
+
+    def sweep(*_):
+        assert files and not any(file.exists() for file in files)
+        return cramped.sql("select 3 as k, 1D as rmse")
+
+    monkeypatch.setattr(tune, "search_als", search)
+    monkeypatch.setattr(tune, "neighbourhood_sweep", sweep)
+    choice, rows = AlsSettings(max_iter=1), ratings(cramped, FEW)
+    tuning = tune.choose_settings(rows, rows, [choice])
+    assert (tuning.als, tuning.neighbourhood.k) == (choice, 3)
