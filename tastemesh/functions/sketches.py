@@ -38,6 +38,12 @@ class Banding:
     def num_hashes(self) -> int:
         return self.bands * self.rows
 
+    def buckets(self, signature: str) -> Column:
+        """Every band of the named signature, together with its number, hashed to one value."""
+        keys = [f"slice({signature}, {n * self.rows + 1}, {self.rows})" for n in range(self.bands)]
+        keys = [f"sort_array({key})" for key in keys] if self.sort_band else keys
+        return F.expr(f"array({', '.join(f'xxhash64({n}, {key})' for n, key in enumerate(keys))})")
+
     def collision_chance(self, similarity: Column) -> Column:
         """Chance that two sets this similar agree, by position, in at least one band."""
         return 1 - F.pow(1 - F.pow(similarity, self.rows), self.bands)

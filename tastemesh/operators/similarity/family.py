@@ -22,8 +22,9 @@ from tastemesh.functions.sketches import (
     minhash,
     parity_bitmap,
 )
+from tastemesh.operators.narrowing import narrowed
 from tastemesh.operators.similarity.copies import IDENTITY, SET_PAIR, Copies, smaller_id_first
-from tastemesh.operators.skew import HotKeys, suffixed, tiled_join
+from tastemesh.operators.skew import NO_HOT_KEYS, HotKeys, suffixed, tiled_join
 from tastemesh.sources.workspace import materialize
 
 SIZED_PAIR = [*SET_PAIR, "size_1", "size_2"]
@@ -33,8 +34,14 @@ SMALLER_FIRST = "size_1 < size_2 or size_1 = size_2 and set_id_1 < set_id_2"
 def set_edges(
     rows: DataFrame, set_column: str = "business_id", member_column: str = "user_id"
 ) -> DataFrame:
-    """The distinct ``set_id, member`` rows that have both."""
-    return rows.select(set_column, member_column).toDF("set_id", "member").dropna().distinct()
+    """The distinct ``set_id, member`` rows that have both, in ranges of even size."""
+    edges = rows.select(set_column, member_column).toDF("set_id", "member").dropna()
+    return edges.repartitionByRange("set_id", "member").distinct()
+
+
+def store_edges(edges: DataFrame) -> DataFrame:
+    """Write edges set by set, so that a set's id is compressed away here and in later shuffles."""
+    return materialize(edges.sortWithinPartitions("set_id"), compact=True)
 
 
 def sketch_sets(
@@ -42,19 +49,31 @@ def sketch_sets(
 ) -> DataFrame:
     """``set_id, size, bitmap, fingerprint`` and, given a banding, ``signature``.
 
-    Signing reads the edges twice unless the ``hot`` sets are given.
+    Signing reads the edges once more unless the ``hot`` sets are given.
     """
-    members = edges.withColumn("member_hash", F.xxhash64("member"))
     sketches = [
         F.count("*").alias("size"),
         parity_bitmap("member_hash").alias("bitmap"),
         fingerprint("member").alias("fingerprint"),
     ]
-    if banding:
-        # A partial signature is twenty times the size of an edge, so it is the edges that move.
-        members = (HotKeys.of(edges, "set_id") if hot is None else hot).cluster(members, "set_id")
-        sketches.append(minhash("member_hash", banding.num_hashes, banding.seed).alias("signature"))
-    return members.groupBy("set_id").agg(*sketches)
+
+    def sketched(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("member_hash", F.xxhash64("member")).groupBy("set_id").agg(*sketches)
+
+    if not banding:
+        return sketched(edges)
+    sketches.append(minhash("member_hash", banding.num_hashes, banding.seed).alias("signature"))
+    # A partial signature is twenty times the size of an edge, so only a hot set is signed in parts.
+    hot = HotKeys.of(edges, "set_id") if hot is None else hot
+    ordinary = sketched(NO_HOT_KEYS.cluster(edges.where(~hot.contain("set_id")), "set_id"))
+    return ordinary.union(sketched(edges.where(hot.contain("set_id")))) if hot else ordinary
+
+
+def banded(sketches: DataFrame, banding: Banding | None) -> DataFrame:
+    """Replace any ``signature`` by the shorter ``band_buckets``, which are all a search needs."""
+    if "signature" not in sketches.columns:
+        return sketches
+    return sketches.withColumn("band_buckets", banding.buckets("signature")).drop("signature")
 
 
 def grow_sketches(stored: DataFrame, added: DataFrame) -> DataFrame:
@@ -91,11 +110,20 @@ class SetFamily:
     hot: HotKeys
 
     @classmethod
-    def of(cls, edges: DataFrame, banding: Banding | None = None, min_size: int = 1) -> SetFamily:
-        """Prepare the sets of :func:`set_edges` that have at least ``min_size`` members."""
-        edges = materialize(edges)
-        sketches = sketch_sets(edges, banding).where(F.col("size") >= min_size)
-        return cls.of_stored(edges, materialize(sketches))
+    def of(
+        cls,
+        edges: DataFrame,
+        banding: Banding | None = None,
+        min_size: int = 1,
+        signatures: bool = True,
+    ) -> SetFamily:
+        """Prepare the sets of :func:`set_edges` that have at least ``min_size`` members.
+
+        Without ``signatures`` they are stored :func:`banded`.
+        """
+        edges = store_edges(edges)
+        sets = sketch_sets(edges, banding).where(F.col("size") >= min_size)
+        return cls.of_stored(edges, materialize(sets if signatures else banded(sets, banding)))
 
     @classmethod
     def of_stored(cls, edges: DataFrame, sketches: DataFrame) -> SetFamily:
@@ -115,11 +143,11 @@ class SetFamily:
     @property
     def outlines(self) -> DataFrame:
         """The narrow columns of ``sets``, which travel with a set through the candidate joins."""
-        return self.sets.drop("fingerprint", "signature")
+        return self.sets.drop("fingerprint", "signature", "band_buckets")
 
     def verify(self, candidates: DataFrame, threshold: float) -> DataFrame:
         """:meth:`similar_among` distinct sized pairs whose shared members are yet to be counted."""
-        counted = count_shared(materialize(candidates), self.edges, self.hot, tiles=self.hot)
+        counted = count_shared(materialize(candidates), self.edges, tiles=self.hot)
         return self.similar_among(counted, threshold)
 
     def similar_among(self, counted: DataFrame, threshold: float) -> DataFrame:
@@ -136,10 +164,8 @@ class SetFamily:
         return similar.union(identical.select(*SET_PAIR, "size", F.lit(1.0)))
 
 
-def count_shared(
-    pairs: DataFrame, edges: DataFrame, hot: HotKeys, tiles: HotKeys | None = None
-) -> DataFrame:
-    """Add the number of ``shared`` members to distinct pairs with ``size_1`` and ``size_2``.
+def count_shared(pairs: DataFrame, edges: DataFrame, tiles: HotKeys | None = None) -> DataFrame:
+    """Add the number of ``shared`` members to stored, distinct pairs with both their sizes.
 
     Each member of the smaller set is looked up in the larger one, so a pair costs as much as its
     smaller set however large the other is. Without ``tiles``, crowded sets are counted first.
@@ -148,7 +174,7 @@ def count_shared(
     smaller = F.when(first_is_smaller, F.col("set_id_1")).otherwise(F.col("set_id_2"))
     larger = F.when(first_is_smaller, F.col("set_id_2")).otherwise(F.col("set_id_1"))
     walked, probed = (
-        hot.join(edges, pairs.select(chosen.alias("set_id")).distinct(), "set_id", "left_semi")
+        narrowed(edges, pairs.select(chosen.alias("set_id")), "set_id")
         for chosen in (smaller, larger)
     )
     walks = pairs.select(*SIZED_PAIR, smaller.alias("set_id"))
@@ -188,11 +214,11 @@ def verify_jaccard(
     member_column: str = "user_id",
 ) -> DataFrame:
     """Exact ``shared, total, similarity, is_similar`` of listed pairs whose sets both exist."""
-    edges = materialize(set_edges(rows, set_column, member_column))
+    edges = store_edges(set_edges(rows, set_column, member_column))
     sizes = edges.groupBy("set_id").agg(F.count("*").alias("size"))
     sized = materialize(attach_to_pairs(pairs, sizes, set_column))
     similarity = jaccard(F.col("shared"))
-    verified = count_shared(sized, edges, HotKeys.of(edges, "set_id")).select(
+    verified = count_shared(sized, edges).select(
         *SET_PAIR,
         "shared",
         F.expr("size_1 + size_2 - shared as total"),

@@ -8,19 +8,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.sketches import Banding
+from tastemesh.operators.narrowing import narrowed
 from tastemesh.operators.similarity.copies import SET_PAIR
 from tastemesh.operators.similarity.exact import exact_pairs
-from tastemesh.operators.similarity.family import SetFamily, grow_sketches, sketch_sets
+from tastemesh.operators.similarity.family import (
+    SetFamily,
+    banded,
+    grow_sketches,
+    sketch_sets,
+    store_edges,
+)
 from tastemesh.operators.similarity.lsh import hashed_pairs, sharing_a_bucket
 from tastemesh.operators.skew import HotKeys
 from tastemesh.sources.workspace import materialize
 
 _EDGE = ["set_id", "member"]
+_VERSION = ["set_id", "size"]
 
 
 @dataclass(frozen=True)
 class SimilarityIndex:
-    """Edges, sketches and similar pairs, either whole or as the changes to them."""
+    """Edges, sketches and similar pairs, either whole or as the changes to them.
+
+    A set's earlier sketches may still be there. Sets only grow, so the largest is the current one.
+    """
 
     edges: DataFrame
     sketches: DataFrame
@@ -35,7 +46,7 @@ class SimilaritySearch:
     banding: Banding | None = None
 
     def build(self, edges: DataFrame) -> SimilarityIndex:
-        edges = materialize(edges)
+        edges = store_edges(edges)
         sketches = materialize(sketch_sets(edges, self.banding))
         return SimilarityIndex(edges, sketches, self._pairs(edges, sketches))
 
@@ -45,15 +56,25 @@ class SimilaritySearch:
         Pairs have ``old_similarity`` and ``similarity``, each null where the pair is not similar.
         Only pairs with an altered set can differ, so only those are sought.
         """
-        # Narrowing a stored table first lets a small delivery be matched without shuffling it.
-        held = index.edges.join(edges, _EDGE, "left_semi")
-        added = materialize(edges.join(held, _EDGE, "left_anti"))
-        growing = index.sketches.join(added.select("set_id").distinct(), "set_id", "left_semi")
+        # Narrowing a stored table first lets a delivery be matched without shuffling that table.
+        edges = store_edges(edges)
+        added = store_edges(edges.join(narrowed(index.edges, edges, *_EDGE), _EDGE, "left_anti"))
+        current = materialize(
+            index.sketches.select(*_VERSION)
+            .unionByName(added.select("set_id"), allowMissingColumns=True)
+            .groupBy("set_id")
+            .agg(F.max("size").alias("size"), F.bool_or(F.isnull("size")).alias("grows")),
+            compact=True,
+        )
+        growing = _current_sketches(index.sketches, current.where("grows"))
         grown = materialize(grow_sketches(growing, sketch_sets(added, self.banding)))
-        partners = index.sketches.join(grown, "set_id", "left_anti")
+        others = current.where("not grows")
         if self.banding:
-            partners = materialize(sharing_a_bucket(partners, grown, self.banding))
-        sketches = grown.withColumn("focus", F.lit(True)).unionByName(
+            signed = narrowed(index.sketches, others, *_VERSION)
+            near = sharing_a_bucket(signed, grown, self.banding)
+            others = materialize(others.join(near, "set_id", "left_semi"))
+        partners = materialize(banded(_current_sketches(index.sketches, others), self.banding))
+        sketches = banded(grown, self.banding).withColumn("focus", F.lit(True)).unionByName(
             partners.withColumn("focus", F.lit(False))
         )
         now = self._pairs(index.edges.unionByName(added), sketches)
@@ -78,3 +99,11 @@ class SimilaritySearch:
         else:
             found = exact_pairs(family, self.threshold)
         return family.copies.expand(found).select(*SET_PAIR, "similarity")
+
+
+def _current_sketches(sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """The sketches of some sets, each given with its current size. Few others are shuffled."""
+    sizes = sets.select("set_id", F.col("size").alias("current_size"))
+    sized = narrowed(sketches, sets, *_VERSION).join(sizes, "set_id")
+    # Written as an equality, the size would become a join key and cost later joins a shuffle.
+    return sized.where("size >= current_size").drop("current_size")

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemesh import settings
 from tastemesh.functions.sketches import Banding, may_reach
+from tastemesh.operators.narrowing import narrowed
 from tastemesh.operators.prepare import group_members
 from tastemesh.operators.similarity.copies import SET_PAIR, Copies
 from tastemesh.operators.similarity.exact import Popularity, rare_member_candidates
@@ -21,12 +22,13 @@ from tastemesh.operators.similarity.family import (
     SMALLER_FIRST,
     SetFamily,
     attach_to_pairs,
+    banded,
     check_threshold,
     name_pair,
     set_edges,
     sketch_sets,
 )
-from tastemesh.operators.skew import NO_HOT_KEYS, HotKeys, pair_up, tiled_join
+from tastemesh.operators.skew import NO_HOT_KEYS, HotKeys, lookup, pair_up, tiled_join
 from tastemesh.sources.workspace import materialize
 
 DEFAULT_BANDING = Banding()
@@ -61,6 +63,11 @@ def bucket_of(values: str = "band_key") -> Column:
     return F.xxhash64("band", values)
 
 
+def handle_of() -> Column:
+    """A set's id as one number, which travels with its buckets in place of its other columns."""
+    return F.xxhash64("set_id").alias("handle")
+
+
 def lsh_buckets(
     signatures: DataFrame, banding: Banding = DEFAULT_BANDING, set_column: str = "business_id"
 ) -> DataFrame:
@@ -115,9 +122,15 @@ def shared_buckets(entries: DataFrame) -> tuple[DataFrame, HotKeys]:
 def sharing_a_bucket(sets: DataFrame, probes: DataFrame, banding: Banding) -> DataFrame:
     """The signed ``sets`` that agree with one of the signed ``probes`` in some band."""
     bucket = bucket_of().alias("bucket")
-    probed = materialize(lsh_bands(probes, banding).select(bucket).distinct())
-    entries = lsh_bands(sets, banding).select("set_id", bucket)
-    return sets.join(entries.join(probed, "bucket", "left_semi"), "set_id", "left_semi")
+    probed = lsh_bands(probes, banding).select(bucket).distinct()
+    near = lsh_bands(sets, banding).select(handle_of(), bucket).join(probed, "bucket", "left_semi")
+    return sets.select("*", handle_of()).join(near, "handle", "left_semi").drop("handle")
+
+
+def entry_columns() -> list[Column]:
+    """``bucket, check, set_id`` of a band, as :func:`collisions` needs them."""
+    # A band's first value tells apart the rare buckets that share a number.
+    return [bucket_of().alias("bucket"), F.col("band_key")[0].alias("check"), F.col("set_id")]
 
 
 def band_entries(bands: DataFrame, *carried: Column | str) -> tuple[DataFrame, HotKeys]:
@@ -198,8 +211,10 @@ def hashed_pairs(family: SetFamily, banding: Banding, threshold: float) -> DataF
     paired off: its sets are searched by their rare members, which finds the same similar pairs.
     """
     check_threshold(threshold)
-    outline, bands = family.outlines.columns, lsh_bands(family.sets, banding)
-    entries, hot = shared_buckets(bands.select(bucket_of().alias("bucket"), *outline))
+    bucket, focus = F.explode("band_buckets").alias("bucket"), ["focus"] if family.focused else []
+    shared, hot = shared_buckets(banded(family.sets, banding).select(bucket, handle_of(), *focus))
+    outlines = family.outlines.select("*", handle_of())
+    entries = shared.drop("focus").join(outlines, "handle").drop("handle")
     is_crowded = F.col("bucket_size") > settings.crowd_rows(entries.sparkSession)
     roomy = entries.where(~is_crowded)
     candidates = (
@@ -219,7 +234,8 @@ def _candidates_in_crowds(family: SetFamily, entries: DataFrame, threshold: floa
     """Rare-member candidates that share a bucket. A set is in one bucket per band at most."""
     buckets = F.collect_list("bucket").alias("buckets")
     sets = materialize(entries.groupBy(*family.outlines.columns).agg(buckets))
-    edges = materialize(family.hot.join(family.edges, sets, "set_id", "left_semi"))
+    edges = narrowed(family.edges, sets, "set_id")
+    edges = materialize(family.hot.join(edges, sets, "set_id", "left_semi"))
     return rare_member_candidates(
         replace(family, sets=sets, edges=edges),
         Popularity.of(edges),
