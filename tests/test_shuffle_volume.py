@@ -78,3 +78,14 @@ def test_a_small_delivery_does_not_shuffle_the_stored_raters(session, tmp_path):
     delivery = ratings(session, [("u", "a", 1.0), ("u", "b", 1.0)])
     assert shuffled_bytes(session, lambda: table.refresh(delivery)) < ROWS * ID_BYTES / 4
     assert tuples(table.read()) == [("a", "b", 1.0)]
+
+
+def test_refreshing_two_vectors_does_not_shuffle_all_ratings(session):
+    train, rows = long_ids(session), []
+    model, recent = flat_model(train), train.where("seq = 0")
+
+    def refresh():
+        rows.extend(tuples(refresh_vectors(model, train, recent).select("side", "row_count")))
+
+    assert shuffled_bytes(session, refresh) < ROWS * ID_BYTES / 4
+    assert sorted(rows) == [("business", 65), ("user", 66)]
