@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemesh.functions.ratings import BUSINESS_PAIR, PAIR, is_usable, squared_error
+from tastemesh.operators.narrowing import narrowed
 from tastemesh.operators.prepare import distinct_pairs
 from tastemesh.operators.reports import report
 from tastemesh.operators.skew import lookup
@@ -108,7 +109,9 @@ def list_precision_recall(lists: DataFrame, train: DataFrame, later: DataFrame)
 
     Only the lists of users with a target count.
     """
-    targets = distinct_pairs(later).join(distinct_pairs(train), PAIR, "left_anti")
+    known = distinct_pairs(narrowed(train, later, *PAIR))
+    targets = distinct_pairs(later).join(known, PAIR, "left_anti")
+    lists = narrowed(lists, later, "user_id")
     targets, listed = (
         pairs.select(*PAIR, F.lit(True).alias(mark))
         for pairs, mark in ((targets, "is_target"), (lists, "is_listed"))

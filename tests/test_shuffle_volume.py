@@ -89,3 +89,10 @@ def test_refreshing_two_vectors_does_not_shuffle_all_ratings(session):
 
     assert shuffled_bytes(session, refresh) < ROWS * ID_BYTES / 4
     assert sorted(rows) == [("business", 65), ("user", 66)]
+
+
+def test_scoring_lists_shuffles_only_what_the_later_ratings_touch(session):
+    rows = long_ids(session, ROWS)
+    scores = list_precision_recall(rows, rows.where("seq > 0"), rows.where("seq < 2"))
+    assert shuffled_bytes(session, scores.collect) < ROWS * ID_BYTES / 4
+    assert tuples(scores) == [(1, 1, 1, 1.0, 1.0)]
