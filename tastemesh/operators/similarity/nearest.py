@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh import settings
 from tastemesh.functions.pearson import pearson
 from tastemesh.functions.ratings import PAIR, tie_safe
 from tastemesh.functions.sketches import jaccard
@@ -12,7 +13,7 @@ from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.ranking import top_per_group
 from tastemesh.operators.similarity.copies import SET_PAIR, both_ways
 from tastemesh.operators.similarity.overlap import Overlaps
-from tastemesh.operators.skew import HotKeys
+from tastemesh.operators.skew import NO_HOT_KEYS, HotKeys
 from tastemesh.sources.workspace import materialize
 
 
@@ -67,19 +68,37 @@ def recommend_by_audience(ratings: DataFrame, k: int = 10, neighbours: int = 10)
     Every business that the user rated votes for its ``neighbours`` with their similarity.
     """
     matrix = RatingMatrix.of_visits(ratings)
-    rated = matrix.cells.select(*PAIR)
-    votes = matrix.hot.join(rated, materialize(_business_lists(matrix, neighbours)), "business_id")
+    kept = F.collect_list(F.struct("neighbour_id", "similarity")).alias("kept")
+    ballots = _business_lists(matrix, neighbours).groupBy("business_id").agg(kept)
+    ballots = materialize(ballots.select("business_id", "kept.neighbour_id", "kept.similarity"))
+    is_crowded = F.col("user_degree") > settings.crowd_rows(matrix.spark)
+    ordinary, crowded = (
+        matrix.hot.join(matrix.cells.where(chosen).select(*PAIR), ballots, "business_id", "left")
+        for chosen in (~is_crowded, is_crowded)
+    )
+    # Ballots reach an ordinary user whole, and are then summed and ranked without another shuffle.
+    lists = _most_voted(NO_HOT_KEYS.cluster(ordinary, "user_id"), k)
+    if matrix.crowds["user"].degrees:
+        lists = lists.union(_most_voted(crowded, k))
+    return _with_ids(matrix, lists, business_id="business", user_id="user")
+
+
+def _most_voted(rated: DataFrame, k: int) -> DataFrame:
+    """Each user's list, from their businesses with arrays ``neighbour_id`` and ``similarity``."""
+    # The rated business itself comes last, where no similarity is left for it.
+    votes = rated.selectExpr(
+        "user_id",
+        "inline(arrays_zip(array_append(coalesce(neighbour_id, array()), business_id),"
+        " coalesce(similarity, array()))) as (business_id, similarity)",
+    )
     scores = (
-        votes.select("user_id", F.col("neighbour_id").alias("business_id"), "similarity")
-        .unionByName(rated, allowMissingColumns=True)
-        .groupBy(*PAIR)
+        votes.groupBy(*PAIR)
         .agg(F.sum("similarity").alias("score"), F.expr("bool_or(similarity is null) as is_rated"))
         .where("not is_rated")
     )
     order = [tie_safe(F.col("score")).desc(), "business_id"]
     lists = top_per_group(scores, ["user_id"], order, k, "list_rank")
-    columns = ["user_id", "list_rank", "business_id", "score"]
-    return _with_ids(matrix, lists.select(*columns), user_id="user", business_id="business")
+    return lists.select("user_id", "list_rank", "business_id", "score")
 
 
 def _with_ids(matrix: RatingMatrix, lists: DataFrame, **sides: str) -> DataFrame:

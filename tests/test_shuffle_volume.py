@@ -96,3 +96,9 @@ def test_scoring_lists_shuffles_only_what_the_later_ratings_touch(session):
     scores = list_precision_recall(rows, rows.where("seq > 0"), rows.where("seq < 2"))
     assert shuffled_bytes(session, scores.collect) < ROWS * ID_BYTES / 4
     assert tuples(scores) == [(1, 1, 1, 1.0, 1.0)]
+
+
+def test_votes_are_summed_where_they_are_ranked(session, written_plans):
+    assert recommend_by_audience(ratings(session, FEW)).count() == 7 * 5 - len(FEW)
+    (plan,) = (plan for plan in written_plans if "list_rank" in plan)
+    assert not re.search(BY_PAIR, plan)
