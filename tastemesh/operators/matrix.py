@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastemesh import settings
 from tastemesh.concurrency import concurrently
-from tastemesh.functions.ratings import PAIR, SIDES
-from tastemesh.operators.prepare import distinct_pairs, join_sides, latest_ratings, side_means
+from tastemesh.functions.ratings import PAIR, SIDES, has_ids, other_side
+from tastemesh.operators.prepare import distinct_pairs, latest_ratings
 from tastemesh.operators.skew import NO_HOT_KEYS, ByCount, HotKeys, Split, most_parts
-from tastemesh.sources.workspace import LoopTable, materialize
+from tastemesh.operators.slots import heavy_keys
+from tastemesh.sources.workspace import LoopTable, materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -83,29 +85,28 @@ class RatingMatrix:
         """The matrix of each pair's latest usable rating."""
         if isinstance(train, RatingMatrix):
             return train
-        return cls._of_distinct(latest_ratings(train).select(*PAIR, "stars"))
+        return cls._of_distinct(latest_ratings(_in_ranges(train, "business"), carried=["_part"]))
 
     @classmethod
     def of_visits(cls, ratings: DataFrame) -> RatingMatrix:
         """The matrix of who rated what, with a 1 in every cell whatever the stars were."""
-        return cls._of_distinct(distinct_pairs(ratings).withColumn("stars", F.lit(1.0)))
+        visits = distinct_pairs(_in_ranges(ratings, "business"), carried=["_part"])
+        return cls._of_distinct(visits.withColumn("stars", F.lit(1.0)))
 
     @classmethod
     def _of_distinct(cls, ratings: DataFrame) -> RatingMatrix:
-        stored = LoopTable()
-        ratings = stored.replace(ratings)
-        in_order = side_means(ratings).orderBy("id", "side")
-        ids = materialize(in_order.withColumn("code", F.monotonically_increasing_id()))
-        crowds = Crowd.of_sides(ids)
-        hot = crowds["user"].hot | crowds["business"].hot
-        cells = join_sides(ratings, ids, "code", "degree", how="inner", hot=hot).selectExpr(
-            "user_code as user_id",
-            "business_code as business_id",
-            "stars",
-            "user_degree",
-            "business_degree",
-        )
-        return cls(ids, stored.replace(cells), crowds)
+        """From ratings in ranges of businesses. They move once more, to ranges of users."""
+        stored_ids, stored_cells = LoopTable(), LoopTable()
+        with scratch_scope():
+            businesses, ratings = _number(ratings.select(*PAIR, "_part", "stars"), "business")
+            users, ratings = _number(_in_ranges(ratings, "user"), "user")
+            coded = ratings.select(*PAIR, "stars", "user_degree", "business_degree")
+            ids, cells = concurrently(
+                ratings.sparkSession,
+                lambda: stored_ids.replace(users.union(businesses)),
+                lambda: stored_cells.replace(coded),
+            )
+        return cls(ids, cells, Crowd.of_sides(ids))
 
     @property
     def spark(self) -> SparkSession:
@@ -132,3 +133,54 @@ class RatingMatrix:
             rows = (hot or self.crowds[side].hot).join(rows, entries, column)
             rows = rows.drop(column).withColumnRenamed("_new", column)
         return rows.select(*order)
+
+
+def _in_ranges(ratings: DataFrame, side: str) -> DataFrame:
+    """Ranges of one side's ids. A heavy id fills several, with each pair in one ``_part``."""
+    key, ratings = f"{side}_id", ratings.where(has_ids())
+    parts = F.when(heavy_keys(ratings, key).contain(key), most_parts(ratings.sparkSession))
+    part = F.pmod(F.hash(f"{other_side(side)}_id"), parts.otherwise(1))
+    return ratings.withColumn("_part", part).repartitionByRange(key, "_part")
+
+
+def _number(ranged: DataFrame, side: str) -> tuple[DataFrame, DataFrame]:
+    """One side's ``ids``, and the ratings with its codes and degrees, without moving a rating.
+
+    An id's code follows from the place of its first rating in the order of all ranges. Each part is
+    summed where it lies, and only the few ids with several parts are then put together.
+    """
+    key = f"{side}_id"
+    part = Window.partitionBy(key, "_part")
+    places = {"range": F.spark_partition_id(), "place": F.monotonically_increasing_id() % (1 << 33)}
+    sums = {"first": F.min("place"), "degree": F.count("*"), "total": F.sum("stars")}
+    # Range bounds are drawn anew for every run of a plan, so they are fixed by writing the rows.
+    rows = materialize(
+        ranged.sortWithinPartitions(key, "_part")
+        .withColumns(places)
+        .withColumns({name: own.over(part) for name, own in sums.items()})
+        .withColumn("is_first", F.col("place") == F.col("first"))
+        .drop("place"),
+        compact=True,
+    )
+    ranges = rows.groupBy("range").agg(F.count("*"), F.max("_part")).collect()
+    sizes = {number: size for number, size, _ in ranges}
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    start = F.expr(f"array({', '.join(f'{own}L' for own in starts)})")[F.col("range")]
+    rows = rows.withColumn("first", start + F.col("first"))
+    first, degree, total = map(F.col, sums)
+    if any(last_part for *_, last_part in ranges):
+        rows = rows.join(F.broadcast(_whole_sums(rows.where("is_first"), key)), key, "left")
+        first, degree, total = (F.coalesce(f"whole_{name}", name) for name in sums)
+    code = first * len(SIDES) + SIDES.index(side)
+    ids = rows.where(F.col("is_first") & (F.col("first") == first))
+    ids = ids.select(F.lit(side), key, degree, total / degree, code)
+    coded = code.alias(key), degree.alias(f"{side}_degree"), *ranged.drop(key, "_part").columns
+    return ids.toDF("side", "id", "degree", "mean", "code"), rows.select(*coded)
+
+
+def _whole_sums(parts: DataFrame, key: str) -> DataFrame:
+    """The sums of the ids that were split, of which there are :func:`most_parts` at most."""
+    split = parts.join(F.broadcast(parts.where("_part > 0").select(key).distinct()), key)
+    sums = {"first": F.min("first"), "degree": F.sum("degree"), "total": F.sum("total")}
+    named = (whole.alias(f"whole_{name}") for name, whole in sums.items())
+    return materialize(split.groupBy(key).agg(*named))

@@ -89,7 +89,9 @@ def user_buckets(matrix: RatingMatrix, bands: int = USER_BANDS) -> DataFrame:
         "code as business_id", "xxhash64(side, id) as business_hash"
     )
     crowd = matrix.crowds["business"]
-    rated = crowd.hot.join(matrix.cells, businesses, "business_id")
+    rated = crowd.hot.join(matrix.cells.select(*PAIR, "business_degree"), businesses, "business_id")
+    # A rating is smaller than its draws, so it moves to its user before they are made.
+    rated = matrix.crowds["user"].hot.cluster(rated.drop("business_id"), "user_id")
     drawn = rated.groupBy("user_id").agg(
         *(F.expr(f"xxhash64({n}, min({draw(n)})) as bucket_{n}") for n in range(bands)),
         *(F.expr(f"min_by(business_degree, {draw(n)}) as degree_{n}") for n in range(bands)),

@@ -6,6 +6,8 @@ are ignored, and so are rows without finite stars wherever stars matter.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,9 @@ from tastemesh.operators.ranking import running_totals
 from tastemesh.operators.skew import HotKeys
 
 
-def distinct_pairs(ratings: DataFrame) -> DataFrame:
-    """Who rated what, whatever the stars."""
-    return ratings.where(has_ids()).select(*PAIR).distinct()
+def distinct_pairs(ratings: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Who rated what, whatever the stars. ``carried`` columns must follow from the pair."""
+    return ratings.where(has_ids()).select(*PAIR, *carried).distinct()
 
 
 def interaction_counts(ratings: DataFrame) -> DataFrame:
@@ -25,12 +27,15 @@ def interaction_counts(ratings: DataFrame) -> DataFrame:
     return pairs.agg(F.count("*").alias("row_count"))
 
 
-def latest_ratings(ratings: DataFrame, order_by: str | None = None) -> DataFrame:
+def latest_ratings(
+    ratings: DataFrame, order_by: str | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
     """One usable rating per pair: the last by ``order_by``.
 
     The order defaults to ``seq``. A table without it has no order and keeps the highest stars.
+    ``carried`` columns must follow from the pair.
     """
-    pairs = ratings.where(is_usable()).groupBy(*PAIR)
+    pairs = ratings.where(is_usable()).groupBy(*PAIR, *carried)
     if order_by is None and "seq" not in ratings.columns:
         return pairs.agg(F.max("stars").alias("stars"))
     order = order_by or "seq"

@@ -102,3 +102,22 @@ def test_votes_are_summed_where_they_are_ranked(session, written_plans):
     assert recommend_by_audience(ratings(session, FEW)).count() == 7 * 5 - len(FEW)
     (plan,) = (plan for plan in written_plans if "list_rank" in plan)
     assert not re.search(BY_PAIR, plan)
+
+
+def test_a_matrix_shuffles_three_ids_for_each_rating(session):
+    train = long_ids(session, ROWS, ROWS + 1)
+    assert shuffled_bytes(session, lambda: RatingMatrix.of(train)) < 4 * ROWS * ID_BYTES
+
+
+def test_an_id_that_fills_several_ranges_has_one_code_in_order(strained):
+    strained.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    pairs = [(f"{n:03d}", "050") for n in range(100)] + [("050", f"{n:03d}") for n in range(100)]
+    rated_twice = [(*pair, stars) for stars in (1.0, 4.0) for pair in pairs]
+    matrix = RatingMatrix.of(ratings(strained, rated_twice))
+    ids = sorted(tuples(matrix.ids), key=lambda row: row[-1])
+    for side in SIDES:
+        expected = [(side, f"{n:03d}", 100 if n == 50 else 1, 4.0) for n in range(100)]
+        assert [row[:-1] for row in ids if row[0] == side] == expected
+    names = {code: name for _, name, *_, code in ids}
+    assert len(names) == len(ids)
+    assert sorted((names[u], names[b]) for u, b, *_ in tuples(matrix.cells)) == sorted(set(pairs))
