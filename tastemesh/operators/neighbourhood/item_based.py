@@ -81,8 +81,7 @@ def answer_item_based(
 def item_weights(train: DataFrame | RatingMatrix, pairs: DataFrame) -> DataFrame:
     """:func:`item_pearson` of every business that each warm pair's user has rated."""
     requests = Requests.of(train, pairs).where("not is_cold")
-    weights = item_pearson(item_corating_stats(requests)).drop("user_degree")
-    return requests.matrix.decode(weights, requests.hot, **_SIDES)
+    return _with_ids(requests, item_pearson(item_corating_stats(requests)))
 
 
 def item_neighbours(
@@ -156,6 +155,15 @@ def weighted_average(neighbours: DataFrame) -> DataFrame:
     )
 
 
+def _with_ids(requests: Requests, neighbours: DataFrame) -> DataFrame:
+    """Decode rows about requests. A request still has both its ids, so one join restores them."""
+    matrix, key = requests.matrix, [*PAIR, "user_degree"]
+    named = matrix.decode(neighbours, requests.hot, neighbour_id="business")
+    asked = requests.rows.select(*key, "asked_user", "asked_business")
+    joined = replace(requests, rows=matrix.crowds["user"].by_degree.join(named, asked, key))
+    return joined.described().select(*neighbours.drop("user_degree").columns)
+
+
 def _best_first() -> list[Column]:
     return [tie_safe(F.col("weight")).desc(), F.col("neighbour_id")]
 

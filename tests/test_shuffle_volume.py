@@ -121,3 +121,8 @@ def test_an_id_that_fills_several_ranges_has_one_code_in_order(strained):
     names = {code: name for _, name, *_, code in ids}
     assert len(names) == len(ids)
     assert sorted((names[u], names[b]) for u, b, *_ in tuples(matrix.cells)) == sorted(set(pairs))
+
+
+def test_item_weights_take_both_ids_from_their_request(session):
+    plan = final_plan(item_based.item_weights(ratings(session, FEW), ratings(session, FEW[:3])))
+    assert "asked_user" in plan and "= user)" not in plan
