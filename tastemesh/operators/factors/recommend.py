@@ -14,9 +14,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh import settings
 from tastemesh.functions.ratings import PAIR, is_usable
 from tastemesh.functions.vectors import dot, norm
 from tastemesh.operators.factors.model import FactorModel
+from tastemesh.operators.narrowing import narrowed
 from tastemesh.operators.prepare import distinct_pairs
 from tastemesh.operators.ranking import top_per_group
 from tastemesh.operators.skew import tiled_join
@@ -39,18 +41,19 @@ def recommend_als(
     rank = model.settings.rank
     businesses, waiting = model.side("business"), model.side("user")
     business_count = businesses.count()
-    rated = distinct_pairs(train.where(is_usable()))
+    rated = train.where(is_usable())
     best_unseen = norm(F.col("user_factors"), rank) * F.col("lowest_ceiling")
     settles_list = (F.col("list_rank") == k) & (F.col("score") + tolerance >= best_unseen)
 
     depth, steps, finished = 3 * k, _FIRST_GRID_STEPS, []
     while True:
         users, cones = _group_into_cones(waiting, rank, steps)
-        lists = _best_of(users, _shortlists(businesses, cones, rank, depth), rated, rank, k)
+        listed = _shortlists(businesses, cones, rank, depth)
+        lists = _best_of(_unrated(users, listed, rated, depth), rank, k)
         if depth >= business_count:
             finished.append(lists)
             break
-        lists = materialize(lists)
+        lists = materialize(lists, compact=True)
         waiting = materialize(waiting.join(lists.where(settles_list), "user_id", "left_anti"))
         finished.append(lists.join(waiting, "user_id", "left_anti"))
         if waiting.isEmpty():
@@ -116,10 +119,27 @@ def _shortlists(businesses: DataFrame, cones: Column, rank: int, depth: int) ->
     return heads.drop("ceiling", "position").join(F.broadcast(lowest), "cone")
 
 
-def _best_of(users: DataFrame, listed: DataFrame, rated: DataFrame, rank: int, k: int) -> DataFrame:
-    candidates = (
-        tiled_join(users, listed, "cone")
-        .join(rated, PAIR, "left_anti")
-        .withColumn("score", dot(F.col("user_factors"), F.col("business_factors"), rank))
+def _unrated(users: DataFrame, listed: DataFrame, rated: DataFrame, depth: int) -> DataFrame:
+    """Each user with the businesses on their cone's shortlist that they have not rated.
+
+    Short lists are sent to the users, whose candidates are then ranked where they are made.
+    """
+    spark = users.sparkSession
+    if MAX_CONES * depth > settings.group_rows(spark):
+        rated = distinct_pairs(narrowed(rated, users, "user_id"))
+        return tiled_join(users, listed, "cone").join(rated, PAIR, "left_anti")
+    on_lists = rated.join(F.broadcast(listed.select("business_id")), "business_id", "left_semi")
+    seen = on_lists.groupBy("user_id").agg(F.collect_set("business_id").alias("seen"))
+    return (
+        users.repartition(settings.work_partitions(spark), "user_id")
+        .join(seen, "user_id", "left")
+        .join(F.broadcast(listed), "cone")
+        .where("seen is null or not array_contains(seen, business_id)")
+        .drop("seen")
     )
-    return top_per_group(candidates, ["user_id"], [F.desc("score"), "business_id"], k, "list_rank")
+
+
+def _best_of(candidates: DataFrame, rank: int, k: int) -> DataFrame:
+    score = dot(F.col("user_factors"), F.col("business_factors"), rank)
+    scored = candidates.withColumn("score", score)
+    return top_per_group(scored, ["user_id"], [F.desc("score"), "business_id"], k, "list_rank")

@@ -126,3 +126,9 @@ def test_an_id_that_fills_several_ranges_has_one_code_in_order(strained):
 def test_item_weights_take_both_ids_from_their_request(session):
     plan = final_plan(item_based.item_weights(ratings(session, FEW), ratings(session, FEW[:3])))
     assert "asked_user" in plan and "= user)" not in plan
+
+
+def test_candidates_for_recommendation_are_not_shuffled(session, written_plans):
+    train = ratings(session, FEW)
+    assert materialize(recommend_als(flat_model(train), train)).count() == 7 * 5 - len(FEW)
+    assert not re.search(BY_PAIR, "".join(written_plans))
