@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tastemesh.functions.ratings import DEFAULT_STARS, PAIR, is_usable, squared_error
 from tastemesh.operators.factors.model import AlsSettings, FactorModel, score_als
 from tastemesh.operators.factors.training import DEFAULT_ALS, fit_als
+from tastemesh.operators.narrowing import narrowed
 from tastemesh.operators.prepare import distinct_events, distinct_pairs
 from tastemesh.operators.skew import lookup
 from tastemesh.sources.store import TableStore
@@ -129,7 +130,8 @@ def run_retraining_job(
     old = decision.old_version if decision else old
 
     actual = held_out.where(is_usable())
-    unseen = materialize(distinct_pairs(actual).join(distinct_pairs(ratings), PAIR, "left_anti"))
+    seen = distinct_pairs(narrowed(ratings, actual, *PAIR))
+    unseen = materialize(distinct_pairs(actual).join(seen, PAIR, "left_anti"))
 
     def predictions(version: int | None, prefix: str = "") -> DataFrame:
         return score_als(registry.load(version), unseen).select(

@@ -132,3 +132,18 @@ def test_candidates_for_recommendation_are_not_shuffled(session, written_plans):
     train = ratings(session, FEW)
     assert materialize(recommend_als(flat_model(train), train)).count() == 7 * 5 - len(FEW)
     assert not re.search(BY_PAIR, "".join(written_plans))
+
+
+def test_crowded_ids_are_found_without_a_count_for_every_id(session):
+    train, totals = long_ids(session, ROWS, 1), {}
+    moved = shuffled_bytes(session, lambda: totals.update(_crowded_ids(train, ROWS // 4)[1]))
+    assert moved < ROWS * ID_BYTES / 4 and totals == {"rows": ROWS, "business": 1}
+
+
+def test_spare_shuffle_partitions_add_no_blocks(session):
+    cores = session.sparkContext.defaultParallelism
+    session.conf.set(settings.SHUFFLE_PARTITIONS, 5 * cores)
+    session.conf.set(settings.BLOCK_ROWS, 20)
+    train = ratings(session, [(f"u{n}", f"b{n}", 3.0) for n in range(10 * cores)])
+    with rating_blocks(train) as (users, _):
+        assert users.count == cores
