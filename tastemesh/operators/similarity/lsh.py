@@ -29,6 +29,7 @@ from tastemesh.operators.similarity.family import (
     sketch_sets,
 )
 from tastemesh.operators.skew import NO_HOT_KEYS, HotKeys, lookup, pair_up, tiled_join
+from tastemesh.operators.slots import may_be_heavy
 from tastemesh.sources.workspace import materialize
 
 DEFAULT_BANDING = Banding()
@@ -109,14 +110,20 @@ def shared_buckets(entries: DataFrame) -> tuple[DataFrame, HotKeys]:
     Nearly all entries are alone, so what is left is small. If entries have a ``focus``, buckets
     without one in focus go as well.
     """
-    wanted = F.bool_or("focus") if "focus" in entries.columns else F.lit(True)
-    sizes = materialize(
-        entries.groupBy("bucket")
-        .agg(F.when(wanted, F.count("*")).alias("bucket_size"))
-        .where("bucket_size > 1")
-    )
-    hot = HotKeys.of_counts(sizes, "bucket_size", "bucket")
-    return materialize(hot.join(entries, sizes, "bucket")), hot
+    crowd, bucket = settings.crowd_rows(entries.sparkSession), Window.partitionBy("bucket")
+    wanted = F.bool_or("focus" if "focus" in entries.columns else F.lit(True))
+    size = F.when(wanted.over(bucket), F.count("*").over(bucket))
+    # One shuffle sizes a bucket and finds its entries, but a heavy one must not meet in one task.
+    is_heavy = may_be_heavy(entries, "bucket")
+    if is_heavy is None:
+        sized = entries.withColumn("bucket_size", size)
+    else:
+        heavy = materialize(entries.where(is_heavy), compact=True)
+        sizes = heavy.groupBy("bucket").agg(F.when(wanted, F.count("*")).alias("bucket_size"))
+        sized = entries.where(~is_heavy).withColumn("bucket_size", size)
+        sized = sized.unionByName(lookup(heavy, sizes.where("bucket_size > 1"), "bucket"))
+    shared = materialize(sized.where("bucket_size > 1"), compact=True)
+    return shared, HotKeys.of(shared.where(F.col("bucket_size") > crowd), "bucket")
 
 
 def sharing_a_bucket(sets: DataFrame, probes: DataFrame, banding: Banding) -> DataFrame:
@@ -199,7 +206,8 @@ def similar_items(
     min_size: int = 1,
 ) -> DataFrame:
     """Candidate pairs whose exact ``similarity`` reaches the threshold, smaller id first."""
-    family = SetFamily.of(set_edges(rows, set_column, member_column), banding, min_size)
+    edges = set_edges(rows, set_column, member_column)
+    family = SetFamily.of(edges, banding, min_size, signatures=False)
     pairs = family.copies.expand(hashed_pairs(family, banding, threshold))
     return name_pair(pairs.drop("shared"), set_column)
 

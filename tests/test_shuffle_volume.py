@@ -147,3 +147,10 @@ def test_spare_shuffle_partitions_add_no_blocks(session):
     train = ratings(session, [(f"u{n}", f"b{n}", 3.0) for n in range(10 * cores)])
     with rating_blocks(train) as (users, _):
         assert users.count == cores
+
+
+def test_a_hashed_search_stores_no_signature_and_shuffles_its_buckets_once(session, written_plans):
+    lsh.similar_items(ratings(session, FEW))
+    assert not re.search(r"FileScan parquet \[[^\]]*signature#", "".join(written_plans))
+    (plan,) = (plan for plan in written_plans if "explode(band_buckets" in plan)
+    assert plan.count("Exchange") == 1
