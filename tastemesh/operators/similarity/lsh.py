@@ -140,11 +140,9 @@ def entry_columns() -> list[Column]:
     return [bucket_of().alias("bucket"), F.col("band_key")[0].alias("check"), F.col("set_id")]
 
 
-def band_entries(bands: DataFrame, *carried: Column | str) -> tuple[DataFrame, HotKeys]:
+def band_entries(bands: DataFrame) -> tuple[DataFrame, HotKeys]:
     """The :func:`shared_buckets` of the bands, ready for :func:`collisions`."""
-    # A band's first value tells apart the rare buckets that share a number.
-    key = bucket_of().alias("bucket"), F.col("band_key")[0].alias("check")
-    return shared_buckets(bands.select(*key, "set_id", *carried))
+    return shared_buckets(bands.select(*entry_columns()))
 
 
 def collisions(entries: DataFrame, hot: HotKeys) -> DataFrame:

@@ -20,11 +20,13 @@ from tastemesh.operators.similarity.exact import exact_pairs
 from tastemesh.operators.similarity.family import SetFamily
 from tastemesh.operators.similarity.lsh import (
     DEFAULT_BANDING,
-    band_entries,
     bucket_of,
     collisions,
+    entry_columns,
+    handle_of,
     hashed_pairs,
     lsh_bands,
+    shared_buckets,
 )
 from tastemesh.operators.skew import NO_HOT_KEYS, HotKeys, suffixed
 from tastemesh.sources.workspace import materialize
@@ -111,15 +113,31 @@ def banding_sweep(
 
 
 def _layout_entries(sets: DataFrame, bandings: Sequence[Banding]) -> tuple[DataFrame, HotKeys]:
-    """The :func:`band_entries` of every ``layout``, each also with its ``positional`` bucket."""
+    """The :func:`band_entries` of every ``layout``, each also with its ``positional`` bucket.
+
+    Buckets are sized from bare handles. Only the entries of shared ones are then spelled out.
+    """
+    bare = _layout_bands(sets, bandings).select(bucket_of().alias("bucket"), handle_of())
+    shared, hot = shared_buckets(bare)
+    sizes = F.map_from_entries(F.collect_set(F.struct("bucket", "bucket_size"))).alias("sizes")
+    by_set = shared.repartition("handle").groupBy("handle").agg(sizes)
+    entries = _layout_bands(sets.select("*", handle_of()).join(by_set, "handle"), bandings).select(
+        *entry_columns(),
+        "layout",
+        bucket_of("band_values").alias("positional"),
+        F.try_element_at("sizes", bucket_of()).alias("bucket_size"),
+    )
+    return materialize(entries.where("bucket_size > 1"), compact=True), hot
+
+
+def _layout_bands(sets: DataFrame, bandings: Sequence[Banding]) -> DataFrame:
     cuts = (
         lsh_bands(sets, banding).withColumns(
             {"layout": F.lit(index), "band": F.col("band") * len(bandings) + index}
         )
         for index, banding in enumerate(bandings)
     )
-    bands = reduce(DataFrame.unionByName, cuts)
-    return band_entries(bands, "layout", bucket_of("band_values").alias("positional"))
+    return reduce(DataFrame.unionByName, cuts)
 
 
 def _tally(

@@ -154,3 +154,15 @@ def test_a_hashed_search_stores_no_signature_and_shuffles_its_buckets_once(sessi
     assert not re.search(r"FileScan parquet \[[^\]]*signature#", "".join(written_plans))
     (plan,) = (plan for plan in written_plans if "explode(band_buckets" in plan)
     assert plan.count("Exchange") == 1
+
+
+def test_layouts_are_sized_without_the_ids_of_their_sets(session, monkeypatch):
+    columns = []
+
+    def recording(entries):
+        columns.append(entries.columns)
+        return lsh.shared_buckets(entries)
+
+    monkeypatch.setattr(tuning, "shared_buckets", recording)
+    tuning.banding_sweep(set_edges(ratings(session, FEW)), [(2, 2), (4, 1)])
+    assert columns == [["bucket", "handle"]]
