@@ -18,10 +18,19 @@ from tastemesh import settings
 from tastemesh.concurrency import concurrently
 from tastemesh.functions.ratings import PAIR, SIDES
 from tastemesh.operators.matrix import RatingMatrix
+from tastemesh.operators.narrowing import narrowed
 from tastemesh.operators.neighbourhood.link_filter import may_be_linked, with_link_filters
 from tastemesh.operators.prepare import distinct_pairs, join_sides
-from tastemesh.operators.skew import NO_HOT_KEYS, HotKeys, Split, pair_up, suffixed, tiled_join
-from tastemesh.sources.workspace import materialize
+from tastemesh.operators.skew import (
+    NO_HOT_KEYS,
+    HotKeys,
+    Split,
+    fits_broadcast,
+    pair_up,
+    suffixed,
+    tiled_join,
+)
+from tastemesh.sources.workspace import LoopTable, materialize
 
 # The two businesses of a link, whichever of them is the target.
 LINK = ["low", "high"]
@@ -61,8 +70,12 @@ class Requests:
             "user_id is null or business_id is null as is_cold",
             "if(is_cold, xxhash64(asked_user, asked_business), 0) as spread",
         )
-        known = matrix.cells.selectExpr(*PAIR, "stars as known_stars", "0L as spread")
-        rows = materialize(coded.join(known, [*PAIR, "spread"], "left").drop("spread"))
+        stored, known = LoopTable(), matrix.cells
+        if not fits_broadcast(known):
+            coded = stored.replace(coded)
+            known = narrowed(known, coded, *PAIR)
+        known = known.selectExpr(*PAIR, "stars as known_stars", "0L as spread")
+        rows = stored.replace(coded.join(known, [*PAIR, "spread"], "left").drop("spread"))
         is_covered = (asked_hot | matrix.hot) == matrix.hot
         return cls(matrix, rows, matrix.hot if is_covered else matrix.hot | HotKeys.of(rows, *PAIR))
 
@@ -92,7 +105,7 @@ class Requests:
         """
         users = self.matrix.crowds["user"]
         asked = self.rows.select(*PAIR, "user_degree", "business_degree", "known_stars")
-        rated = self.matrix.cells.withColumnsRenamed(
+        rated = narrowed(self.matrix.cells, asked, "user_id").withColumnsRenamed(
             {"business_id": "other_id", "stars": "own_stars", "business_degree": "other_degree"}
         )
         if users.dominant or self.hot != self.matrix.hot:

@@ -166,3 +166,9 @@ def test_layouts_are_sized_without_the_ids_of_their_sets(session, monkeypatch):
     monkeypatch.setattr(tuning, "shared_buckets", recording)
     tuning.banding_sweep(set_edges(ratings(session, FEW)), [(2, 2), (4, 1)])
     assert columns == [["bucket", "handle"]]
+
+
+def test_a_few_requests_do_not_shuffle_the_whole_matrix(session):
+    train = session.range(ROWS).selectExpr("id % 149 user_id", "id % 151 business_id", "3D stars")
+    matrix, asked = RatingMatrix.of(train), train.where("user_id = 0 and business_id = 0")
+    assert shuffled_bytes(session, lambda: Requests.of(matrix, asked).histories()) < 2 * ROWS
