@@ -32,8 +32,6 @@ from tastemesh.operators.ranking import rank_rows
 from tastemesh.operators.skew import HotKeys
 from tastemesh.sources.workspace import materialize
 
-_SIDES = {"user_id": "user", "business_id": "business", "neighbour_id": "business"}
-
 
 def predict_item_based(
     train: DataFrame | RatingMatrix,
@@ -90,9 +88,9 @@ def item_neighbours(
     """The businesses that each warm pair's prediction rests on, by ``neighbour_rank``."""
     requests = Requests.of(train, pairs).where("not is_cold")
     chosen = _chosen_neighbours(requests, neighbourhood).select(
-        *PAIR, "neighbour_rank", "neighbour_id", "weight", "neighbour_stars"
+        *PAIR, "user_degree", "neighbour_rank", "neighbour_id", "weight", "neighbour_stars"
     )
-    return requests.matrix.decode(chosen, requests.hot, **_SIDES)
+    return _with_ids(requests, chosen)
 
 
 def item_corating_stats(requests: Requests, model: DataFrame | None = None) -> DataFrame:

@@ -172,3 +172,8 @@ def test_a_few_requests_do_not_shuffle_the_whole_matrix(session):
     train = session.range(ROWS).selectExpr("id % 149 user_id", "id % 151 business_id", "3D stars")
     matrix, asked = RatingMatrix.of(train), train.where("user_id = 0 and business_id = 0")
     assert shuffled_bytes(session, lambda: Requests.of(matrix, asked).histories()) < 2 * ROWS
+
+
+def test_item_neighbours_take_both_ids_from_their_request(session):
+    plan = final_plan(item_based.item_neighbours(ratings(session, FEW), ratings(session, FEW[:3])))
+    assert "asked_user" in plan and "= user)" not in plan
