@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tastemesh import settings
 from tastemesh.functions.pearson import MOMENTS, moment_sums
 from tastemesh.functions.ratings import other_side
 from tastemesh.functions.sketches import fingerprint
@@ -19,10 +20,12 @@ from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.ranking import running_totals, top_per_group
 from tastemesh.operators.similarity.copies import Copies, both_ways
 from tastemesh.operators.similarity.family import SIZED_PAIR
-from tastemesh.operators.skew import Split, lookup, pair_up, suffixed
+from tastemesh.operators.skew import Split, lookup, most_parts, pair_up, suffixed
 from tastemesh.sources.workspace import materialize
 
 _SET = ["set_id", "size", "profile"]
+# Lists of meetings grow severalfold when they are unpacked, so they are dealt to more tasks.
+_UNPACKING_SPREAD = 4
 
 
 @dataclass(frozen=True)
@@ -58,10 +61,33 @@ class Overlaps:
         return cls(cells, copies, hubs, matrix.crowds[other].by_degree)
 
     def meetings(self) -> DataFrame:
-        """A row for each ordinary member that two sets share, smaller id first."""
+        """Who meets whom on each ordinary member, smaller id first.
+
+        Columns ending in ``_1`` describe a set, and those in ``_2`` are lists of its partners. The
+        sets of a crowded member are paired in tiles, with one partner to a row.
+        """
+        spark = self.cells.sparkSession
+        names = ["set_id", *self.cells.drop("set_id", "member", "popularity").columns]
         ordinary = self.cells.where(~self.hubs.contain("popularity"))
-        met = pair_up(ordinary, ordinary, ["member", "popularity"], self.split)
-        return met.where("set_id_1 < set_id_2")
+        is_crowded = F.col("popularity") > settings.crowd_rows(spark)
+        in_lists = (
+            ordinary.where(~is_crowded if self.split else "true")
+            .repartition(settings.work_partitions(spark), "member")
+            .groupBy("member")
+            .agg(F.sort_array(F.collect_list(F.struct(*names))).alias("sets"))
+            .where("size(sets) > 1")
+            .select(*(f"sets.{name}" for name in names))
+            .withColumn("nth", F.expr("explode(sequence(1, size(set_id) - 1))"))
+            .selectExpr(
+                *(f"element_at({name}, nth) as {name}_1" for name in names),
+                *(f"slice({name}, nth + 1, size(set_id) - nth) as {name}_2" for name in names),
+            )
+        )
+        if not self.split:
+            return in_lists
+        crowded = ordinary.where(is_crowded)
+        met = pair_up(crowded, crowded, ["member", "popularity"], self.split)
+        return _with_singles(in_lists, met.where("set_id_1 < set_id_2"))
 
     def with_smallest_on_hubs(self, meetings: DataFrame, count: int) -> DataFrame:
         """Also introduce each set of a hub to the ``count`` smallest of each profile there."""
@@ -84,7 +110,8 @@ class Overlaps:
             return meetings
         meetings = materialize(meetings)
         ranked_too = F.size(F.array_intersect("profile_1.hub", "profile_2.hub")) >= min_shared
-        met = both_ways(meetings.where(ranked_too)).groupBy(F.col("set_id_1").alias("set_id"))
+        met = both_ways(_one_by_one(meetings).where(ranked_too))
+        met = met.groupBy(F.col("set_id_1").alias("set_id"))
         sets = self.cells.where(F.size("profile") >= min_shared).select(*_SET).distinct()
         depth = (count + F.zeroifnull("count")).alias("depth")
         sets = materialize(sets.join(met.count(), "set_id", "left").select(*_SET, depth))
@@ -95,12 +122,13 @@ class Overlaps:
     def pairs(self, meetings: DataFrame) -> DataFrame:
         """The sized pairs that meet, with ``hub_count`` and ``MOMENTS`` over all they share."""
         sums = moment_sums("stars_1", "stars_2")
+        meetings, pair = _one_by_one(_by_first_set(meetings)), [*SIZED_PAIR, "share"]
         if not self.hubs:
-            return meetings.groupBy(*SIZED_PAIR).agg(F.lit(0).alias("hub_count"), *sums)
+            return meetings.groupBy(*pair).agg(F.lit(0).alias("hub_count"), *sums).drop("share")
         totals = (F.expr(f"zeroifnull({name}) + on_hubs.{name} as {name}") for name in MOMENTS)
         return (
             meetings.withColumn("on_hubs", hub_moments())
-            .groupBy(*SIZED_PAIR, "on_hubs")
+            .groupBy(*pair, "on_hubs")
             .agg(*sums)
             .select(*SIZED_PAIR, F.col("on_hubs.shared_count").alias("hub_count"), *totals)
         )
@@ -110,7 +138,40 @@ def _introduce(meetings: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add pairs as meetings without stars, which make a pair known and count for nothing."""
     pairs = pairs.select(*(f"{name}_{end}" for name in _SET for end in "12"))
     in_order = both_ways(pairs, "size", "profile").where("set_id_1 < set_id_2")
-    return meetings.unionByName(in_order, allowMissingColumns=True)
+    no_stars = dict.fromkeys(("stars_1", "stars_2"), F.lit(None))
+    return _with_singles(meetings, in_order.withColumns(no_stars))
+
+
+def _partner_lists(meetings: DataFrame) -> list[str]:
+    return [name for name in meetings.columns if name.endswith("_2")]
+
+
+def _with_singles(meetings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add plain pairs, as meetings with one partner each."""
+    singles = pairs.withColumns({name: F.array(name) for name in _partner_lists(meetings)})
+    return meetings.union(singles.select(*meetings.columns))
+
+
+def _one_by_one(meetings: DataFrame) -> DataFrame:
+    """A row for each partner."""
+    lists = _partner_lists(meetings)
+    return meetings.select(*meetings.drop(*lists).columns, F.inline(F.arrays_zip(*lists)))
+
+
+def _by_first_set(meetings: DataFrame) -> DataFrame:
+    """Bring all meetings of a pair into one task. A crowded set has a ``share`` of them in each."""
+    spark, lists = meetings.sparkSession, _partner_lists(meetings)
+    is_crowded = f"size_1 > {settings.crowd_rows(spark)}"
+    pieces = f"explode(if({is_crowded}, sequence(1, size(set_id_2)), array(0)))"
+    cut = {name: F.expr(f"if(nth > 0, slice({name}, nth, 1), {name})") for name in lists}
+    share = f"if(nth > 0, pmod(xxhash64(set_id_2), {most_parts(spark)}), 0)"
+    return (
+        meetings.withColumn("nth", F.expr(pieces))
+        .withColumns(cut)
+        .withColumn("share", F.expr(share))
+        .drop("nth")
+        .repartition(_UNPACKING_SPREAD * settings.work_partitions(spark), "set_id_1", "share")
+    )
 
 
 def _rank_by_profile(sets: DataFrame, score: Column) -> DataFrame:

@@ -177,3 +177,10 @@ def test_a_few_requests_do_not_shuffle_the_whole_matrix(session):
 def test_item_neighbours_take_both_ids_from_their_request(session):
     plan = final_plan(item_based.item_neighbours(ratings(session, FEW), ratings(session, FEW[:3])))
     assert "asked_user" in plan and "= user)" not in plan
+
+
+def test_the_raters_of_a_business_meet_in_one_row_each(session):
+    matrix = RatingMatrix.of(ratings(session, [(f"u{n}", "b", 3.0) for n in range(40)]))
+    overlaps = Overlaps.of(matrix, "user")
+    assert overlaps.meetings().count() == 39
+    assert overlaps.pairs(overlaps.meetings()).where("shared_count = 1").count() == 40 * 39 // 2
