@@ -151,9 +151,10 @@ def _tally(
     """
     is_crowded = F.col("bucket_size") > settings.crowd_rows(entries.sparkSession)
     by_position = F.col("positional_1") == F.col("positional_2")
+    # Both ends have one layout. Reading the same columns of each lets them share a shuffle.
+    layout = F.least("layout_1", "layout_2")
     verdicts = (
-        F.max(F.when(F.col("layout_1") == n, by_position)).alias(f"layout_{n}")
-        for n in range(layouts)
+        F.max(F.when(layout == n, by_position)).alias(f"layout_{n}") for n in range(layouts)
     )
     met = collisions(entries.where(~is_crowded), NO_HOT_KEYS).groupBy(*SET_PAIR).agg(*verdicts)
     listed = family.copies.weigh(met.join(pairs, SET_PAIR, "full"))

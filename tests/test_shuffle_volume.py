@@ -184,3 +184,8 @@ def test_the_raters_of_a_business_meet_in_one_row_each(session):
     overlaps = Overlaps.of(matrix, "user")
     assert overlaps.meetings().count() == 39
     assert overlaps.pairs(overlaps.meetings()).where("shared_count = 1").count() == 40 * 39 // 2
+
+
+def test_both_ends_of_a_collision_share_one_shuffle(session):
+    plan = final_plan(tuning.recall_report(set_edges(ratings(session, FEW))))
+    assert re.search(r"ReusedExchange \[bucket#", plan)
