@@ -19,6 +19,7 @@ from tastemesh.operators.similarity import lsh, tuning
 from tastemesh.operators.similarity.family import set_edges
 from tastemesh.operators.similarity.nearest import recommend_by_audience
 from tastemesh.operators.similarity.overlap import Overlaps
+from tastemesh.plans.files import prediction_cases_report
 from tastemesh.sources.workspace import FREE_SHUFFLES, materialize
 from tastemesh.streaming.models import HASHED_SEARCH
 from tests.support import ratings, tuples
@@ -189,3 +190,8 @@ def test_the_raters_of_a_business_meet_in_one_row_each(session):
 def test_both_ends_of_a_collision_share_one_shuffle(session):
     plan = final_plan(tuning.recall_report(set_edges(ratings(session, FEW))))
     assert re.search(r"ReusedExchange \[bucket#", plan)
+
+
+def test_the_cases_of_a_report_share_one_matrix(spark, odd_dir, written_plans):
+    assert prediction_cases_report(spark, odd_dir).count() == 3
+    assert sum("rangepartitioning(business_id" in plan for plan in written_plans) == 1
