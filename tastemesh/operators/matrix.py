@@ -96,7 +96,7 @@ class RatingMatrix:
     @classmethod
     def _of_distinct(cls, ratings: DataFrame) -> RatingMatrix:
         """From ratings in ranges of businesses. They move once more, to ranges of users."""
-        stored_ids, stored_cells = LoopTable(), LoopTable()
+        stored_ids, stored_cells = LoopTable(compact=True), LoopTable(compact=True)
         with scratch_scope():
             businesses, ratings = _number(ratings.select(*PAIR, "_part", "stars"), "business")
             users, ratings = _number(_in_ranges(ratings, "user"), "user")

@@ -96,14 +96,14 @@ def materialize(
 class LoopTable:
     """The scratch table that a loop hands from pass to pass, in the scope where the loop began."""
 
-    def __init__(self) -> None:
-        self._scope = _scoped_tables.get()
+    def __init__(self, compact: bool = False) -> None:
+        self._scope, self._compact = _scoped_tables.get(), compact
         self._location: Location | None = None
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """:func:`materialize`, then free the table that the call before this one wrote."""
         previous = self._location
-        table, self._location = _write_scratch(rows, rows.sparkSession, self._scope)
+        table, self._location = _write_scratch(rows, rows.sparkSession, self._scope, self._compact)
         if previous:
             previous.delete()
         return table

@@ -195,3 +195,9 @@ def test_both_ends_of_a_collision_share_one_shuffle(session):
 def test_the_cases_of_a_report_share_one_matrix(spark, odd_dir, written_plans):
     assert prediction_cases_report(spark, odd_dir).count() == 3
     assert sum("rangepartitioning(business_id" in plan for plan in written_plans) == 1
+
+
+def test_a_matrix_is_stored_compactly(session):
+    matrix = RatingMatrix.of(ratings(session, FEW))
+    for table in (matrix.ids, matrix.cells):
+        assert all(file.endswith(".zstd.parquet") for file in table.inputFiles())
