@@ -18,7 +18,7 @@ from tastemesh import settings
 from tastemesh.concurrency import concurrently
 from tastemesh.functions.ratings import PAIR, SIDES
 from tastemesh.operators.matrix import RatingMatrix
-from tastemesh.operators.narrowing import narrowed
+from tastemesh.operators.narrowing import marked, narrowed
 from tastemesh.operators.neighbourhood.link_filter import may_be_linked, with_link_filters
 from tastemesh.operators.prepare import distinct_pairs, join_sides
 from tastemesh.operators.skew import (
@@ -30,7 +30,7 @@ from tastemesh.operators.skew import (
     suffixed,
     tiled_join,
 )
-from tastemesh.sources.workspace import LoopTable, materialize
+from tastemesh.sources.workspace import LoopTable, materialize, scratch_scope
 
 # The two businesses of a link, whichever of them is the target.
 LINK = ["low", "high"]
@@ -53,29 +53,19 @@ class Requests:
 
     @classmethod
     def of(cls, train: DataFrame | RatingMatrix, pairs: DataFrame) -> Requests:
-        matrix, asked, asked_hot = concurrently(
+        matrix, asked_hot = concurrently(
             pairs.sparkSession,
             lambda: RatingMatrix.of(train),
-            lambda: materialize(distinct_pairs(pairs)),
             lambda: HotKeys.of(pairs.dropna(subset=PAIR), *PAIR),
         )
+        asked = distinct_pairs(pairs)
         coded = join_sides(asked, matrix.ids, "code", "degree", "mean", hot=asked_hot)
         coded = coded.withColumnsRenamed(
             {f"{side}_id": f"asked_{side}" for side in SIDES}
             | {f"{side}_code": f"{side}_id" for side in SIDES}
         )
-        # Cold rows match nothing. Hashed by their null codes alone, they would fill one task.
-        coded = coded.selectExpr(
-            "*",
-            "user_id is null or business_id is null as is_cold",
-            "if(is_cold, xxhash64(asked_user, asked_business), 0) as spread",
-        )
-        stored, known = LoopTable(), matrix.cells
-        if not fits_broadcast(known):
-            coded = stored.replace(coded)
-            known = narrowed(known, coded, *PAIR)
-        known = known.selectExpr(*PAIR, "stars as known_stars", "0L as spread")
-        rows = stored.replace(coded.join(known, [*PAIR, "spread"], "left").drop("spread"))
+        is_cold = F.expr("user_id is null or business_id is null")
+        rows = _with_known_stars(coded.withColumn("is_cold", is_cold), matrix.cells)
         is_covered = (asked_hot | matrix.hot) == matrix.hot
         return cls(matrix, rows, matrix.hot if is_covered else matrix.hot | HotKeys.of(rows, *PAIR))
 
@@ -144,6 +134,21 @@ class Requests:
         return _as_links(raters.join(second, ["user_id", "business_id_2"]))
 
 
+def _with_known_stars(coded: DataFrame, cells: DataFrame) -> DataFrame:
+    """The stored requests. Few of them were rated, so only those that may have been are joined."""
+    stored, known = LoopTable(compact=True), cells.selectExpr(*PAIR, "stars as known_stars")
+    if fits_broadcast(cells):
+        return stored.replace(coded.join(F.broadcast(known), PAIR, "left"))
+    coded = stored.replace(coded)
+    with scratch_scope():
+        known = materialize(narrowed(known, coded, *PAIR), compact=True)
+        coded = marked(coded, known, "may_match", *PAIR)
+        # Cold rows match nothing. Hashed by their null codes, they would fill one task.
+        joined = coded.where("may_match and not is_cold").join(known, PAIR, "left")
+        rows = joined.unionByName(coded.where("is_cold or not may_match"), allowMissingColumns=True)
+        return stored.replace(rows.drop("may_match"))
+
+
 def _pair_with_targets(cells: DataFrame, split: Split) -> DataFrame:
     """Each pair once, less most of those that are no link: they go before they are shuffled."""
     # A condition on one side alone would be pushed down, and the sides would not share a shuffle.

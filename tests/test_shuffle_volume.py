@@ -201,3 +201,14 @@ def test_a_matrix_is_stored_compactly(session):
     matrix = RatingMatrix.of(ratings(session, FEW))
     for table in (matrix.ids, matrix.cells):
         assert all(file.endswith(".zstd.parquet") for file in table.inputFiles())
+
+
+def test_only_requests_that_may_be_rated_move_to_find_their_stars(session):
+    rows = long_ids(session, 1_009, 1_013)
+    matrix, plain = RatingMatrix.of(rows.where("seq < 2000")), rows.where("seq >= 1990")
+    found = []
+    moved = shuffled_bytes(session, lambda: found.append(Requests.of(matrix, plain)))
+    assert found[0].rows.where("known_stars = 3").count() == 10
+    assert found[0].rows.count() == 18_010
+    # Both ids move to drop repeats and to meet each side's codes, but not a fourth time.
+    assert moved < 3 * 18_010 * 2 * ID_BYTES
