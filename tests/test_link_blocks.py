@@ -92,3 +92,19 @@ def test_blocks_equal_brute_force_beside_crowded_businesses(session, crowded):
     expected = {p: truth.item_based(*p, positive_only=choice.positive_only) for p in wanted}
     found = predictions_of(predict_item_based(matrix, pairs, neighbourhood=choice))
     assert found == pytest.approx(expected)
+
+
+def test_item_neighbours_are_ranked_where_they_are_weighed(session):
+    requests = Requests.of(*busy_town(session))
+    moved = shuffled_bytes(session, lambda: answer_item_based(requests).collect())
+    assert moved < 25 * USERS * HISTORY
+
+
+def test_a_sweep_shuffles_no_row_for_each_size(session):
+    (train, asked), sizes = town(), (1, 3, 20)
+    sweep = neighbourhood_sweep(ratings(session, train), ratings(session, asked), sizes)
+    assert not re.search(r"Exchange hashpartitioning\(.*\bk#", final_plan(sweep))
+    truth = brute_force.Ratings(train)
+    for k, row_count, rmse in tuples(sweep):
+        errors = [stars - truth.item_based(*pair, lambda _: k) for *pair, stars in asked]
+        assert row_count == len(asked) and rmse == pytest.approx(np.mean(np.square(errors)) ** 0.5)
