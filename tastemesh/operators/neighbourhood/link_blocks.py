@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,9 +20,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tastemesh import settings
 from tastemesh.functions.ratings import PAIR
+from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.narrowing import marked
 from tastemesh.operators.neighbourhood.requests import Requests
 from tastemesh.operators.parcels import (
@@ -70,19 +73,47 @@ class Raters(NamedTuple):
 Work = Callable[[Histories, Raters], Batches]
 
 
+@dataclass(frozen=True)
+class ServingMatrix(RatingMatrix):
+    """A matrix for one set of requests after another, whose raters' histories move only once.
+
+    The first large set has them cached in the blocks of all uncrowded businesses. Blocks that are
+    lost with an executor, or released, are made again from the stored cells.
+    """
+
+    @classmethod
+    def around(cls, matrix: RatingMatrix) -> ServingMatrix:
+        return cls(matrix.ids, matrix.cells, matrix.crowds)
+
+    @cached_property
+    def target_blocks(self) -> tuple[DataFrame, int]:
+        """The parcels of each block in the partition of its number, and the number of blocks."""
+        count = block_count(self.spark, self.cells.agg(F.sum("user_degree")).first()[0])
+        users = _in_user_blocks(self, self.cells.withColumn("on_target", F.lit(True)))
+        posted = users.mapInArrow(partial(_send_histories, crowded=None, count=count), PARCELS)
+        cached = delivered(posted, count).sortWithinPartitions("block").persist()
+        # Spark knows how a cached table is partitioned only once it is filled.
+        cached.count()
+        return cached, count
+
+    def release(self) -> None:
+        if held := vars(self).pop("target_blocks", None):
+            held[0].unpersist()
+
+
 @dataclass(frozen=True)
 class LinkBlocks:
     """Warm requests and the ratings, in blocks of users.
 
     Attributes:
-        reach: a bound on the ratings that the blocks of targets hold or pair between them.
+        listed: the ratings of the asking users, summed over the requests.
         crowded: the code of the only crowded business, if it is asked about.
         left_over: the requests about one of several crowded businesses, if there are any.
     """
 
     requests: Requests
     users: DataFrame
-    reach: int
+    listed: int
     crowded: int | None
     left_over: Requests | None
 
@@ -103,17 +134,19 @@ class LinkBlocks:
         elif on_crowded:
             requests, left_over = requests.where(~is_crowded), requests.where(is_crowded)
 
-        rated = marked(matrix.cells, requests.rows, "on_target", "business_id")
-        rated = rated.select(*PAIR, "stars", (F.col("on_target") & ~is_crowded).cast("double"))
-        asked = requests.rows.select(*PAIR, F.coalesce("known_stars", F.lit(math.nan)))
-        count, at_once = block_count(spark, cells), settings.block_rows(spark)
-        posted = post(rated, "ratings", count, at_once).union(post(asked, "asked", count, at_once))
-        reach = listed + matrix.cells.agg(F.sum("user_degree")).first()[0]
-        return cls(requests, delivered(posted, count), reach, crowded, left_over)
+        if isinstance(matrix, ServingMatrix):
+            rated = matrix.cells.withColumn("on_target", F.lit(False))
+        else:
+            rated = marked(matrix.cells, requests.rows, "on_target", "business_id")
+        return cls(requests, _in_user_blocks(matrix, rated, requests), listed, crowded, left_over)
 
     def by_target(self, work: Work, schema: str) -> DataFrame:
         """``work`` on the requests about uncrowded targets. Each lies whole in one block."""
-        count = block_count(self.users.sparkSession, self.reach)
+        matrix = self.requests.matrix
+        if isinstance(matrix, ServingMatrix):
+            return self._visit_cached(*matrix.target_blocks, work, schema)
+        reach = self.listed + matrix.cells.agg(F.sum("user_degree")).first()[0]
+        count = block_count(matrix.spark, reach)
         send = partial(_send_histories, crowded=self.crowded, count=count)
         return self._visit(send, count, _links_of_targets, work, schema)
 
@@ -137,6 +170,20 @@ class LinkBlocks:
 
         return delivered(self.users.mapInArrow(send, PARCELS), count).mapInArrow(in_block, schema)
 
+    def _visit_cached(self, raters: DataFrame, count: int, work: Work, schema: str) -> DataFrame:
+        layout = to_arrow_schema(StructType.fromDDL(schema))
+
+        def in_block(held: pa.Table, asked: pa.Table) -> pa.Table:
+            if not asked:
+                return layout.empty_table()
+            received = opened(asked.to_batches())
+            received = {**received, "askers": received["ratings"], **opened(held.to_batches())}
+            return pa.Table.from_batches(work(*_links_of_targets(received)), layout)
+
+        send = partial(_send_histories, crowded=self.crowded, count=count)
+        asked = delivered(self.users.mapInArrow(send, PARCELS), count).groupBy("block")
+        return raters.groupBy("block").cogroup(asked).applyInArrow(in_block, schema)
+
 
 def block_count(spark: SparkSession, rows: int) -> int:
     """The blocks to hash so many rows into."""
@@ -158,6 +205,20 @@ def coratings(histories: Histories, raters: Raters, most: int) -> Iterator[Colum
         yield [rows[own], theirs]
 
 
+def _in_user_blocks(
+    matrix: RatingMatrix, cells: DataFrame, requests: Requests | None = None
+) -> DataFrame:
+    """Parcels of the ``requests``, and of cells that say whether they are ``on_target``."""
+    spark = matrix.spark
+    count, at_once = block_count(spark, matrix.crowds["user"].cells), settings.block_rows(spark)
+    is_routed = F.col("on_target") & (F.col("business_degree") <= settings.crowd_rows(spark))
+    posted = post(cells.select(*PAIR, "stars", is_routed.cast("double")), "ratings", count, at_once)
+    if requests:
+        asked = requests.rows.select(*PAIR, F.coalesce("known_stars", F.lit(math.nan)))
+        posted = posted.union(post(asked, "asked", count, at_once))
+    return delivered(posted, count)
+
+
 def _matches(keys: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of all pairs of equal values, in the order of ``keys``."""
     starts = np.searchsorted(ordered, keys)
@@ -192,12 +253,16 @@ def _send_histories(batches: Batches, crowded: int | None, count: int) -> Batche
 
 
 def _links_of_targets(received: dict[str, Columns]) -> tuple[Histories, Raters]:
+    """The askers' histories are among the raters', unless they have come apart as ``askers``."""
     (users, businesses, stars), (askers, targets, known) = received["ratings"], received["asked"]
-    distinct, numbers = numbered(businesses)
-    wanted, (request, own) = _places(targets, distinct), _matches(askers, users)
-    links, link = numbered(wanted[request] * len(distinct) + numbers[own])
+    owners, others, own_stars = received.get("askers", received["ratings"])
+    request, own = _matches(askers, owners)
+    distinct, numbers = numbered(np.concatenate([businesses, others[own]]))
+    numbers, listed = np.split(numbers, [len(businesses)])
+    wanted = _places(targets, distinct)
+    links, link = numbered(wanted[request] * len(distinct) + listed)
     about = (column[request] for column in (askers, targets, np.bincount(request), known))
-    histories = Histories(link, *about, businesses[own], stars[own])
+    histories = Histories(link, *about, others[own], own_stars[own])
 
     on_targets = np.flatnonzero(np.isin(numbers, wanted))
     rating, other = _matches(users[on_targets], users)

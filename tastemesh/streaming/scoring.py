@@ -9,6 +9,7 @@ from tastemesh.functions.ratings import PAIR, has_ids
 from tastemesh.operators.evaluation import prediction_errors
 from tastemesh.operators.matrix import RatingMatrix
 from tastemesh.operators.neighbourhood.item_based import predict_item_based
+from tastemesh.operators.neighbourhood.link_blocks import ServingMatrix
 from tastemesh.operators.neighbourhood.user_based import predict_user_based
 from tastemesh.operators.skew import lookup
 from tastemesh.streaming.job import StreamJob
@@ -20,7 +21,13 @@ class ItemBasedScorer(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, train: DataFrame | RatingMatrix):
         super().__init__(spark, folder)
-        self._matrix = RatingMatrix.of(train)
+        self._matrix = ServingMatrix.around(RatingMatrix.of(train))
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        try:
+            return super().catch_up(stream)
+        finally:
+            self._matrix.release()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(has_ids()).drop("stars")

@@ -108,3 +108,19 @@ def test_a_sweep_shuffles_no_row_for_each_size(session):
     for k, row_count, rmse in tuples(sweep):
         errors = [stars - truth.item_based(*pair, lambda _: k) for *pair, stars in asked]
         assert row_count == len(asked) and rmse == pytest.approx(np.mean(np.square(errors)) ** 0.5)
+
+
+def test_a_stream_sends_the_raters_to_their_targets_once(session, tmp_path, written_plans):
+    session.conf.set(settings.CROWD_ROWS, "30")
+    session.conf.set(settings.BLOCK_ROWS, "400")
+    train, asked = town("x")
+    cached = session.sparkContext._jsc.getPersistentRDDs().size()
+    scorer = ItemBasedScorer(session, str(tmp_path), ratings(session, train))
+    stream = replay(materialize(ratings(session, asked)), "seq", batches=2)
+    found = scorer.catch_up(stream).select("user_id", "business_id", "prediction")
+    truth = brute_force.Ratings(train)
+    expected = {pair: truth.item_based(*pair) for pair in asked_pairs(asked)}
+    assert found.count() == len(asked)
+    assert {row[:2]: row.prediction for row in found.collect()} == pytest.approx(expected)
+    assert sum("InMemoryTableScan" in plan for plan in written_plans) >= 2
+    assert session.sparkContext._jsc.getPersistentRDDs().size() <= cached
